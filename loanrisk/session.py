@@ -1,0 +1,40 @@
+"""Spark sessions for the command line, and a way to keep one busy with several jobs."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
+MAX_CONCURRENT_JOBS = 9
+
+
+def get_session(app_name: str = "loanrisk", settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Start or reuse a session. Master, memory and the shared folder come from ``spark-submit``."""
+    defaults = {
+        "spark.ui.enabled": "false",
+        "spark.sql.session.timeZone": "UTC",
+        # Recording the Python call site of every column expression makes wide plans slow to build.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+    }
+    return SparkSession.builder.appName(app_name).config(map={**defaults, **(settings or {})}).getOrCreate()
+
+
+def concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    """Apply ``work``, which runs Spark jobs, to all items at once and return the results in order.
+
+    One iterative fit leaves the cluster idle between its passes; overlapping fits fill those gaps.
+    The jobs inherit the caller's job group and tags, so they are cancelled together.
+    """
+    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item) for item in items
+        ]
+        return [future.result() for future in futures]

@@ -1,0 +1,50 @@
+"""Small file operations on any file system that Spark can reach."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class Files:
+    """The Hadoop file system that holds ``location``, with the session's credentials."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self._jvm = spark._jvm
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def last_match(self, pattern: str) -> str | None:
+        """The last path, in name order, that matches a glob pattern."""
+        matches = self._system.globStatus(self._path(pattern))
+        return matches[-1].getPath().toString() if matches else None
+
+    def size(self, folder: str) -> int:
+        """The bytes in a folder; 0 if it does not exist."""
+        path = self._path(folder)
+        return self._system.getContentSummary(path).getLength() if self._system.exists(path) else 0
+
+    def read_text(self, path: str) -> str:
+        stream = self._system.open(self._path(path))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def publish_text(self, path: str, text: str) -> None:
+        """Create a file that appears whole or not at all. An existing file is never replaced."""
+        staged, target = self._path(f"{path}.{uuid.uuid4().hex}.draft"), self._path(path)
+        stream = self._system.create(staged, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if self._system.exists(target) or not self._system.rename(staged, target):
+            raise FileExistsError(f"{path} was written by another job in the meantime")
+
+    def remove(self, folder: str) -> None:
+        self._system.delete(self._path(folder), True)
+
+    def remove_on_exit(self, folder: str) -> None:
+        self._system.deleteOnExit(self._path(folder))

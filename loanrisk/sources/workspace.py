@@ -1,0 +1,65 @@
+"""Intermediate tables in the folder that all machines of the cluster share."""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
+from pyspark.sql import DataFrame, SparkSession
+
+from loanrisk.sources.files import Files
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+_scoped_folders: ContextVar[list[str] | None] = ContextVar("scoped_folders", default=None)
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a local session may fall back on a temporary one."""
+    context = spark.sparkContext
+    configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if configured:
+        return configured.rstrip("/")
+    if not context.master.startswith("local"):
+        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="loanrisk-"))
+    return context.getCheckpointDir()
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused path in the shared folder."""
+    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once and continue from a written table.
+
+    Unlike a cache, the table survives the loss of executors, tells the planner its true size and lets
+    each reader skip the columns it does not need. It is removed at the end of the enclosing
+    ``scratch_scope``, or else when the application ends.
+    """
+    spark = rows.sparkSession
+    folder = new_folder(spark, "scratch")
+    rows.write.parquet(folder)
+    scope = _scoped_folders.get()
+    if scope is None:
+        Files(spark, folder).remove_on_exit(folder)
+    else:
+        scope.append(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables materialized within the block, so that a long-lived application stays small."""
+    folders: list[str] = []
+    previous = _scoped_folders.set(folders)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(previous)
+        for folder in folders:
+            Files(spark, folder).remove(folder)
