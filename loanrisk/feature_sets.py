@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 from loanrisk.schema import source_column
@@ -46,6 +46,11 @@ class FeatureSet:
         return max(2, wanted, *self.arities(vocabulary_sizes).values())
 
 
+def all_features(feature_sets: Iterable[FeatureSet]) -> list[str]:
+    """The features that any of the sets has, each once."""
+    return list(dict.fromkeys(feature for each in feature_sets for feature in each.features))
+
+
 CORE4 = FeatureSet("core4", ("dti", "loan_amount", "funded_amount", "annual_income"))
 
 NUMERIC13 = FeatureSet(

@@ -1 +1,5 @@
-"""Column expressions. All are made of Spark's built-in functions, so no row leaves the JVM."""
+"""Column expressions. All are made of Spark's built-in functions, so no row leaves the JVM.
+
+They take column names or SQL expressions as text. Each reaches the JVM in one call, whereas a
+20-feature projection assembled operator by operator takes thousands, and longer than a small job runs.
+"""

@@ -2,31 +2,27 @@
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Iterable, Mapping
-from functools import reduce
 from typing import Any
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def all_of(conditions: Iterable[Column]) -> Column:
-    return reduce(operator.and_, conditions, F.lit(True))
+def none_null(columns: Iterable[str]) -> Column:
+    """Whether all the columns have a value. Unlike ``dropna``, this takes NaN for one."""
+    return F.expr(" AND ".join(f"{column} IS NOT NULL" for column in columns))
 
 
-def any_of(conditions: Iterable[Column]) -> Column:
-    return reduce(operator.or_, conditions, F.lit(False))
-
-
-def count_true(conditions: Iterable[Column]) -> Column:
+def count_true(conditions: Iterable[str]) -> Column:
     """How many of the conditions hold in a row; null if any of them is null."""
-    return reduce(operator.add, (condition.cast("int") for condition in conditions), F.lit(0))
+    return F.expr(" + ".join(f"int({condition})" for condition in conditions) or "0")
 
 
-def names_where(conditions: Mapping[str, Column]) -> Column:
+def names_where(conditions: Mapping[str, str]) -> Column:
     """The names whose condition holds, sorted and separated by commas; empty if there are none."""
-    return F.concat_ws(",", *(F.when(conditions[name], name) for name in sorted(conditions)))
+    candidates = ", ".join(f"CASE WHEN {conditions[name]} THEN '{name}' END" for name in sorted(conditions))
+    return F.expr(f"concat_ws(',', {candidates})")
 
 
 def named(values: Mapping[str, Any]) -> list[Column]:

@@ -1,23 +1,25 @@
 """Quality measures over the confusion counts ``tp``, ``fp``, ``fn`` and ``tn``. Late is positive."""
 
+from __future__ import annotations
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 CONFUSION = ("tp", "fp", "fn", "tn")
 
 
-def _share(part: Column, whole: Column) -> Column:
-    return F.coalesce(F.try_divide(part, whole), F.lit(0.0))
+def _share(part: str, whole: str) -> Column:
+    return F.expr(f"coalesce(try_divide({part}, {whole}), 0)")
 
 
 def recall() -> Column:
     """The share of late loans that were called late; 0 if there are none."""
-    return _share(F.col("tp"), F.col("tp") + F.col("fn"))
+    return _share("tp", "tp + fn")
 
 
 def precision() -> Column:
     """The share of late calls that were right; 0 if there are none."""
-    return _share(F.col("tp"), F.col("tp") + F.col("fp"))
+    return _share("tp", "tp + fp")
 
 
 def f1() -> Column:
@@ -26,8 +28,7 @@ def f1() -> Column:
     It takes a single division of whole numbers, so equal fractions give equal doubles and ties
     between models or thresholds are exact.
     """
-    hits = 2 * F.col("tp")
-    return _share(hits, hits + F.col("fp") + F.col("fn"))
+    return _share("2 * tp", "2 * tp + fp + fn")
 
 
 def half_f1() -> Column:
@@ -40,6 +41,6 @@ def rates() -> list[Column]:
     return [recall().alias("recall"), precision().alias("precision"), f1().alias("f1")]
 
 
-def metric_report() -> list[Column]:
+def metric_report() -> list[Column | str]:
     """The confusion counts and all four measures."""
-    return [*map(F.col, CONFUSION), *rates(), half_f1().alias("half_f1")]
+    return [*CONFUSION, *rates(), half_f1().alias("half_f1")]

@@ -18,8 +18,7 @@ def draw(seed: int = SEED) -> Column:
     Unlike a random generator it gives the same value on any cluster, after any retry and for every
     repeat of a loan, so no loan leaks from training into testing.
     """
-    digest = F.md5(F.concat(F.col("id").cast("string"), F.lit(f":{seed}")))
-    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint")
+    return F.expr(f"bigint(conv(left(md5(string(id) || ':{seed}'), 8), 16, 10))")
 
 
 def drawn_within(share: float, seed: int = SEED) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from loanrisk.functions.columns import any_of
+from loanrisk.functions.values import token
 
 STATUS = "loan_status"
 
@@ -27,21 +27,30 @@ LATE_PREFIXES = ("Late", "Default", "I", "Cha")
 OFF_POLICY_REPAID = "Does not meet the credit policy. Status:Fully Paid"
 OFF_POLICY_CHARGED_OFF = "Does not meet the credit policy. Status:Charged Off"
 
+_IS_OPEN = f"{STATUS} = '{OPEN_STATUS}'"
+_IS_HISTORY = f"{STATUS} NOT IN ('{OPEN_STATUS}', '{JUNK_STATUS}') AND {STATUS} NOT LIKE '{JUST_ISSUED_PREFIX}%'"
+_HAS_LATE_PREFIX = " OR ".join(f"{STATUS} LIKE '{prefix}%'" for prefix in LATE_PREFIXES)
+_OUTCOME = f"""
+    CASE WHEN {_IS_HISTORY} THEN
+        CASE WHEN {_HAS_LATE_PREFIX} OR {STATUS} = '{OFF_POLICY_CHARGED_OFF}' THEN '{LATE}'
+             WHEN {STATUS} = '{OFF_POLICY_REPAID}' THEN '{REPAID}'
+             ELSE {STATUS} END
+    END"""
+
 
 def is_open() -> Column:
     """The loan is still being paid, so its outcome is to be forecast."""
-    return F.col(STATUS) == OPEN_STATUS
+    return F.expr(_IS_OPEN)
 
 
 def is_history() -> Column:
     """The loan has an outcome that models can learn from."""
-    status = F.col(STATUS)
-    return ~status.isin(OPEN_STATUS, JUNK_STATUS) & ~status.startswith(JUST_ISSUED_PREFIX)
+    return F.expr(_IS_HISTORY)
 
 
 def cohort() -> Column:
     """``history``, ``open``, or ``dropped`` for missing and junk statuses and loans only just issued."""
-    return F.when(is_open(), OPEN).when(is_history(), HISTORY).otherwise(DROPPED)
+    return F.expr(f"CASE WHEN {_IS_OPEN} THEN '{OPEN}' WHEN {_IS_HISTORY} THEN '{HISTORY}' ELSE '{DROPPED}' END")
 
 
 def outcome() -> Column:
@@ -50,12 +59,14 @@ def outcome() -> Column:
     A status that no rule covers stays as it is and becomes a class of its own, rather than being
     guessed to be one of the two.
     """
-    status = F.col(STATUS)
-    late = any_of(map(status.startswith, LATE_PREFIXES)) | (status == OFF_POLICY_CHARGED_OFF)
-    reduced = F.when(late, LATE).when(status == OFF_POLICY_REPAID, REPAID).otherwise(status)
-    return F.when(is_history(), reduced)
+    return F.expr(_OUTCOME)
+
+
+def outcome_token() -> Column:
+    """The token of the outcome, which decides the label. It is empty outside history."""
+    return token(_OUTCOME)
 
 
 def is_late(label: str = "label") -> Column:
     """Whether a column of labels or predictions says late. Every other class counts as not late."""
-    return F.col(label) == LATE_LABEL
+    return F.expr(f"{label} = {LATE_LABEL}")

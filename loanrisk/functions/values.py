@@ -1,42 +1,42 @@
 """Readers for the dirty values of a loan book. None of them fails: what is unusable becomes null."""
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def is_finite(value: Column) -> Column:
+def is_finite(value: str) -> Column:
     """False for NaN and the infinities. Spark orders NaN above infinity, so one comparison does."""
-    return F.abs(value) < math.inf
+    return F.expr(f"abs({value}) < double('Infinity')")
 
 
-def number(value: Column) -> Column:
+def number(value: str) -> Column:
     """Text or a number as a finite double: ``' 36 '`` and ``'1E3'`` convert, ``'83.7%'`` does not."""
-    converted = value.try_cast("double")
-    return F.when(is_finite(converted), converted)
+    converted = f"try_cast({value} AS DOUBLE)"
+    # Only a finite number gives 0 when taken from itself. A condition that names the cast twice also
+    # makes Spark compute it once and reuse it for the result.
+    return F.expr(f"CASE WHEN {converted} - {converted} = 0 THEN {converted} END")
 
 
-def whole_number(text: Column) -> Column:
+def whole_number(text: str) -> Column:
     """Optionally signed digits within 64 bits as a bigint. Spaces and decimal points are refused."""
-    return F.when(text.rlike(r"\A[+-]?[0-9]+\z"), text.try_cast("bigint"))
+    return F.expr(rf"CASE WHEN {text} RLIKE r'\A[+-]?[0-9]+\z' THEN try_cast({text} AS BIGINT) END")
 
 
-def zip_prefix(zip_code: Column) -> Column:
+def zip_prefix(zip_code: str) -> Column:
     """The first three characters of a masked zip code as a number: ``'860xx'`` gives 860."""
-    return number(F.when(F.length(zip_code) >= 3, F.substring(zip_code, 1, 3)))
+    return number(f"substr(CASE WHEN length({zip_code}) >= 3 THEN {zip_code} END, 1, 3)")
 
 
-def term_months(term: Column) -> Column:
+def term_months(term: str) -> Column:
     """The number before the word ``months``, or a bare number: ``' 36 months'`` gives 36."""
-    return number(F.substring_index(term, "months", 1))
+    return number(f"substring_index({term}, 'months', 1)")
 
 
-def issue_year(issue_month: Column) -> Column:
+def issue_year(month: str) -> Column:
     """The year of a month written like ``'Jan-2010'``."""
-    return F.when(issue_month.rlike(r"\A[A-Za-z]{3}-[0-9]{4}\z"), F.substring(issue_month, 5, 4)).cast("int")
+    return F.expr(rf"CASE WHEN {month} RLIKE r'\A[A-Za-z]{{3}}-[0-9]{{4}}\z' THEN int(right({month}, 4)) END")
 
 
-def token(text: Column) -> Column:
+def token(text: str) -> Column:
     """Text without spaces and in lower case, so that spellings fall together. Null gives ``''``."""
-    return F.lower(F.replace(F.coalesce(text, F.lit("")), F.lit(" ")))
+    return F.expr(f"lower(replace(coalesce({text}, ''), ' ', ''))")

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any, ClassVar
 
@@ -12,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanrisk.feature_sets import FeatureSet
-from loanrisk.operators.features import has_features
+from loanrisk.operators.frames import cached
 from loanrisk.operators.vocabulary import Vocabulary
 
 VECTOR = "features"
@@ -39,22 +41,26 @@ class TrainingSet:
     n_rows: int
     max_bins: int
 
-    @classmethod
-    def of(cls, examples: DataFrame, vocabulary: Vocabulary, feature_set: FeatureSet) -> TrainingSet:
-        """Take the encoded rows that have all features of the set. Fails if there are none."""
-        rows = examples.where(has_features(feature_set)).select("label", *feature_set.features)
-        label_counts = dict(rows.groupBy("label").count().collect())
+
+@contextmanager
+def training_set(examples: DataFrame, vocabulary: Vocabulary, feature_set: FeatureSet) -> Iterator[TrainingSet]:
+    """Cache complete encoded rows as vectors, because a fit reads them several times. Fails without rows.
+
+    The cache keeps its lineage, so Spark recomputes whatever a lost executor held.
+    """
+    rows = examples.select("label", *feature_set.features)
+    for feature, arity in feature_set.arities(vocabulary.sizes).items():
+        rows = as_nominal(rows, feature, arity)
+    with cached(with_vector(rows, feature_set).select("label", VECTOR)) as vectors:
+        label_counts = dict(vectors.groupBy("label").count().collect())
         if not label_counts:
             raise ValueError(f"no training row is usable for the feature set {feature_set.name}")
         n_rows, max_bins = sum(label_counts.values()), feature_set.max_bins(vocabulary.sizes)
         if n_rows < max_bins:
             # Spark wants a row for every bin. Repeating all rows equally often changes no proportion.
             copies = F.sequence(F.lit(1), F.lit(math.ceil(max_bins / n_rows)))
-            rows = rows.withColumn("copy", F.explode(copies))
-        for feature, arity in feature_set.arities(vocabulary.sizes).items():
-            rows = as_nominal(rows, feature, arity)
-        vectors = with_vector(rows, feature_set).select("label", VECTOR)
-        return cls(feature_set, vectors, tuple(sorted(label_counts)), n_rows, max_bins)
+            vectors = vectors.withColumn("copy", F.explode(copies))
+        yield TrainingSet(feature_set, vectors, tuple(sorted(label_counts)), n_rows, max_bins)
 
 
 @dataclass(frozen=True)

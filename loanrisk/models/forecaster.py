@@ -9,15 +9,14 @@ from pyspark.sql import functions as F
 
 from loanrisk.feature_sets import MIXED20, FeatureSet
 from loanrisk.functions.columns import count_true
-from loanrisk.functions.split import TRAIN, split_by_id
 from loanrisk.functions.status import is_late
-from loanrisk.models.base import Classifier, TrainingSet
+from loanrisk.models.base import Classifier
 from loanrisk.models.persistence import load_classifier, load_vocabulary, save_classifier, save_vocabulary
 from loanrisk.models.training import Examples
 from loanrisk.models.trees import DecisionTree
-from loanrisk.operators.cleaning import is_usable
 from loanrisk.operators.cohorts import open_loans
 from loanrisk.operators.features import Kept, encode
+from loanrisk.operators.frames import where_computed
 from loanrisk.operators.vocabulary import Vocabulary
 from loanrisk.sources.store import Draft, Version
 
@@ -30,12 +29,6 @@ def forecast_counts(prediction: str = "prediction") -> dict[str, Column]:
     return {"n_repay": F.count_if(~late), "n_late": F.count_if(late), "n_scored": F.count(prediction)}
 
 
-def training_side(loans: DataFrame, vocabulary: Vocabulary, feature_set: FeatureSet = MIXED20) -> TrainingSet:
-    """The training rows of a raw book, for jobs that have no use for its test rows."""
-    examples = Examples.from_loans(loans.where(split_by_id() == TRAIN), [feature_set], vocabulary)
-    return examples.training_set(feature_set)
-
-
 @dataclass(frozen=True)
 class Forecaster:
     """A classifier and the vocabulary it was trained with: all that is needed to score raw loans."""
@@ -48,8 +41,8 @@ class Forecaster:
         cls, loans: DataFrame, algorithm: type[Classifier] = DecisionTree, feature_set: FeatureSet = MIXED20
     ) -> Forecaster:
         """Learn from the training side of history, so that holdout metrics describe this very model."""
-        vocabulary = Vocabulary.learn(loans)
-        return cls(vocabulary, algorithm.fit(training_side(loans, vocabulary, feature_set)))
+        examples = Examples.from_loans(loans, [feature_set])
+        return cls(examples.vocabulary, examples.train.fit(algorithm.fit, feature_set))
 
     @classmethod
     def load(cls, version: Version, name: str = FORECAST_MODEL) -> Forecaster:
@@ -73,9 +66,9 @@ class Forecaster:
 
     def score_open(self, loans: DataFrame, keep: Kept = ("id",)) -> DataFrame:
         """``score`` for just the open loans that are usable."""
-        return self.score(open_loans(loans).where(is_usable(self.model.feature_set)), keep)
+        return where_computed(self.score(open_loans(loans), keep), F.isnotnull("prediction"))
 
 
 def count_unseen(feature_set: FeatureSet) -> Column:
     """How many categories of an encoded row have the code 0."""
-    return count_true(F.col(name) == 0 for name in feature_set.categories)
+    return count_true(f"{name} = 0" for name in feature_set.categories)

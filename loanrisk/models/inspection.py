@@ -82,6 +82,7 @@ def accuracy_by_depth(
     cutting it off gives the very tree that a shallower fit would. One fit and one pass serve all depths.
     """
     sizes = [f"n_{name}" for name in groups]
+    sums = [F.sum(size).alias(size) for size in sizes]
     per_leaf = tree.route(rows).groupBy("leaf_id", "label").agg(
         *(F.count_if(member).alias(size) for size, member in zip(sizes, groups.values()))
     )
@@ -89,12 +90,12 @@ def accuracy_by_depth(
     per_node = (
         per_leaf.withColumn("max_depth", F.explode(F.lit(list(depths))))
         .groupBy("max_depth", cut_off.alias("node_id"), "label")
-        .agg(*(F.sum(size).alias(size) for size in sizes))
+        .agg(*sums)
         .groupBy("max_depth", "node_id")
-        .agg(*(F.sum(size).alias(size) for size in sizes), _at_commonest_label(F.struct(*sizes), sizes[0]).alias("hits"))
+        .agg(*sums, _at_commonest_label(F.struct(*sizes), sizes[0]).alias("hits"))
     )
     return per_node.groupBy("max_depth").agg(
-        *(F.sum(size).alias(size) for size in sizes),
+        *sums,
         *(F.try_divide(F.sum(f"hits.n_{name}"), F.sum(f"n_{name}")).alias(f"{name}_accuracy") for name in groups),
     )
 

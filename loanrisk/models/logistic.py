@@ -93,15 +93,18 @@ def _fit_weights(training: TrainingSet) -> np.ndarray:
     rows = ElementwiseProduct(scalingVec=Vectors.dense(scale), inputCol=VECTOR, outputCol="scaled").transform(rows)
     rotation = PCA(k=len(scale), inputCol="scaled", outputCol="components").fit(rows)
     n_varying = max(1, int(np.sum(rotation.explainedVariance.toArray() > _FLAT_VARIANCE)))
-    slicer = VectorSlicer(indices=list(range(n_varying)), inputCol="components", outputCol="varying")
     varying, flat = np.split(rotation.pc.toArray().T * scale, [n_varying])
+    rows, components = rotation.transform(rows), "components"
+    if len(flat):
+        slicer = VectorSlicer(indices=list(range(n_varying)), inputCol=components, outputCol="varying")
+        rows, components = slicer.transform(rows), "varying"
 
     # Spark ignores a constant feature, such as a single loan term, although it can act as an intercept.
     constant = flat @ moments.mean.toArray()
     has_constant = bool(np.linalg.norm(constant) > _MIN_CONSTANT)
     model = LogisticRegression(
-        featuresCol="varying", fitIntercept=has_constant, regParam=0.0, maxIter=MAX_ITERATIONS, tol=TOLERANCE
-    ).fit(slicer.transform(rotation.transform(rows)))
+        featuresCol=components, fitIntercept=has_constant, regParam=0.0, maxIter=MAX_ITERATIONS, tol=TOLERANCE
+    ).fit(rows)
 
     weights = model.coefficientMatrix.toArray() @ varying
     if has_constant:

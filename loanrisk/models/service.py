@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from loanrisk.feature_sets import MIXED20
 from loanrisk.functions.metrics import f1
-from loanrisk.functions.split import split_by_id
 from loanrisk.functions.status import NO_LABEL
 from loanrisk.models.comparison import count_by_model, holdout_counts, is_first
 from loanrisk.models.persistence import load_classifier, load_vocabulary, save_classifier, save_vocabulary
@@ -60,8 +59,7 @@ class TrainingTable:
 
     def examples(self, version: Version) -> Examples:
         """The rows that can be trained on. Those from the feed have a ``record_id``."""
-        rows = _EXAMPLES.read(version).where(is_trainable())
-        return Examples(rows.withColumn("split", split_by_id()), self.vocabulary)
+        return Examples(_EXAMPLES.read(version).where(is_trainable()), self.vocabulary)
 
 
 class TreeVersions:
@@ -106,7 +104,7 @@ class TreeVersions:
 
     def _fit_next(self, draft: Draft, examples: Examples) -> tuple[int, DecisionTree]:
         number = draft.notes["latest_tree"] = draft.notes.get("latest_tree", 0) + 1
-        tree = DecisionTree.fit(examples.train.training_set(MIXED20))
+        tree = examples.train.fit(DecisionTree.fit)
         save_classifier(draft, _tree_name(number), tree)
         return number, tree
 

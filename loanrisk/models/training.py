@@ -1,33 +1,34 @@
-"""Preparing history once and fitting many classifiers on it."""
+"""Fitting many classifiers on the history of a book."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from itertools import product
+from itertools import chain
+from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from loanrisk.feature_sets import FEATURE_SETS, FeatureSet
-from loanrisk.functions.split import TEST, TRAIN, split_by_id
-from loanrisk.models.base import Classifier, TrainingSet
+from loanrisk.feature_sets import FEATURE_SETS, MIXED20, FeatureSet, all_features
+from loanrisk.functions.split import TRAIN_SHARE, drawn_within
+from loanrisk.models.base import Classifier, TrainingSet, training_set
 from loanrisk.models.logistic import LogisticModel
 from loanrisk.models.trees import DecisionTree, RandomForest
-from loanrisk.operators.features import Kept, encode, has_features, labelled_history
+from loanrisk.operators.features import Kept, complete_rows, encode, labelled_history
 from loanrisk.operators.vocabulary import Vocabulary
 from loanrisk.session import concurrently
-from loanrisk.sources.workspace import materialize
 
 ALGORITHMS: tuple[type[Classifier], ...] = (LogisticModel, DecisionTree, RandomForest)
 
+Fitted = TypeVar("Fitted")
+
 
 @dataclass(frozen=True)
 class Examples:
-    """Labelled, encoded history with its ``split``, and the vocabulary it was encoded with.
+    """Labelled, encoded history, and the vocabulary it was encoded with.
 
-    One table serves all feature sets: an unusable feature is null, and each set reads only its own
-    columns and complete rows.
+    One plan serves all feature sets: an unusable feature is null, and each set computes only its own
+    columns and keeps only its own complete rows.
     """
 
     rows: DataFrame
@@ -41,34 +42,38 @@ class Examples:
         vocabulary: Vocabulary | None = None,
         keep: Kept = (),
     ) -> Examples:
-        """Clean and encode a raw book, and write the result, because every fit reads it several times."""
+        """Clean and encode a raw book, by default with a vocabulary learned from it."""
         vocabulary = vocabulary or Vocabulary.learn(loans)
-        features = list(dict.fromkeys(name for each in feature_sets for name in each.features))
-        kept = ["id", "label", split_by_id().alias("split"), *keep]
-        return cls(materialize(encode(labelled_history(loans, vocabulary), vocabulary, features, kept)), vocabulary)
+        history = labelled_history(loans, vocabulary)
+        return cls(encode(history, vocabulary, all_features(feature_sets), ["id", "label", *keep]), vocabulary)
 
     def where(self, condition: Column) -> Examples:
         return replace(self, rows=self.rows.where(condition))
 
     @property
     def train(self) -> Examples:
-        return self.where(F.col("split") == TRAIN)
+        return self.where(drawn_within(TRAIN_SHARE))
 
     @property
     def test(self) -> Examples:
-        return self.where(F.col("split") == TEST)
+        return self.where(~drawn_within(TRAIN_SHARE))
 
-    def complete(self, feature_set: FeatureSet) -> DataFrame:
+    def complete(self, feature_set: FeatureSet = MIXED20) -> DataFrame:
         """The rows that have all features of the set."""
-        return self.rows.where(has_features(feature_set))
+        return complete_rows(self.rows, feature_set)
 
-    def training_set(self, feature_set: FeatureSet) -> TrainingSet:
-        return TrainingSet.of(self.rows, self.vocabulary, feature_set)
+    def fit(self, learn: Callable[[TrainingSet], Fitted], feature_set: FeatureSet = MIXED20) -> Fitted:
+        """Call ``learn``, such as ``DecisionTree.fit``, on these rows. They are cached while it runs."""
+        with training_set(self.complete(feature_set), self.vocabulary, feature_set) as training:
+            return learn(training)
 
-    def fit(
+    def fit_all(
         self, feature_sets: Sequence[FeatureSet] = FEATURE_SETS, algorithms: Sequence[type[Classifier]] = ALGORITHMS
     ) -> list[Classifier]:
-        """Fit every algorithm on every feature set of these rows, all at the same time."""
+        """Fit every algorithm on every feature set, all at the same time."""
         spark = self.rows.sparkSession
-        training_sets = concurrently(spark, self.training_set, feature_sets)
-        return concurrently(spark, lambda pair: pair[1].fit(pair[0]), product(training_sets, algorithms))
+
+        def every_algorithm(training: TrainingSet) -> list[Classifier]:
+            return concurrently(spark, lambda algorithm: algorithm.fit(training), algorithms)
+
+        return list(chain(*concurrently(spark, lambda each: self.fit(every_algorithm, each), feature_sets)))

@@ -131,12 +131,8 @@ class RandomForest(Classifier):
 
 def majority(votes: Sequence[str]) -> Column:
     """The commonest of the labels in the given columns, the lowest on ties."""
-    labels = [F.col(vote) for vote in votes]
-    ranked = (
-        F.struct(count_true(other != label for other in labels).alias("against"), label.alias("label"))
-        for label in labels
-    )
-    return F.array_min(F.array(*ranked))["label"]
+    against = F.array(*(count_true(f"{other} != {vote}" for other in votes if other != vote) for vote in votes))
+    return F.array_min(F.arrays_zip(against, F.array(*votes).alias("label")))["label"]
 
 
 def _with_class_count(training: TrainingSet) -> DataFrame:

@@ -23,7 +23,7 @@ SKETCH_MERGE_TASKS = 256
 def _count_raw_values(loans: DataFrame, attributes: Sequence[str]) -> DataFrame:
     values = attribute_values(recoded_history(loans), attributes)
     counts = values.groupBy("attribute", "raw_value").agg(F.count("*").alias("n"))
-    return counts.select("attribute", "raw_value", token(F.col("raw_value")).alias("token"), "n")
+    return counts.select("attribute", "raw_value", token("raw_value").alias("token"), "n")
 
 
 def spellings(loans: DataFrame, attributes: Sequence[str]) -> DataFrame:
@@ -54,7 +54,7 @@ def estimated_cardinalities(loans: DataFrame, attributes: Sequence[str]) -> Data
     tokens = both_cohorts(loans).select(
         "cohort",
         (F.spark_partition_id() % SKETCH_MERGE_TASKS).alias("merge_task"),
-        *(F.nullif(token(F.col(name)), F.lit("")).alias(name) for name in attributes),
+        *(F.nullif(token(name), F.lit("")).alias(name) for name in attributes),
     )
     partial = tokens.groupBy("cohort", "merge_task").agg(
         *(
@@ -82,7 +82,7 @@ def unknown_values(rows: DataFrame, vocabulary: Vocabulary, keep: Sequence[str])
         {"attribute": name, "raw_value": F.col(name), "code": F.col(f"{name}_code")} for name in CATEGORIES
     )
     unknown = vocabulary.with_codes(rows, CATEGORIES).select(*keep, values).where(F.col("code") == 0)
-    return unknown.select(*keep, "attribute", token(F.col("raw_value")).alias("token"))
+    return unknown.select(*keep, "attribute", token("raw_value").alias("token"))
 
 
 def unknown_in_open_loans(loans: DataFrame, vocabulary: Vocabulary) -> DataFrame:

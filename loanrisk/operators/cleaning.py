@@ -2,67 +2,76 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanrisk.feature_sets import CATEGORIES, CORE4, MIXED20, NUMERIC13, FeatureSet
-from loanrisk.functions.columns import all_of, as_rows, named, names_where
-from loanrisk.functions.status import HISTORY, OPEN, is_history, outcome
-from loanrisk.functions.values import number, term_months, token, zip_prefix
+from loanrisk.feature_sets import CATEGORIES, CORE4, FEATURE_SETS, MIXED20, NUMERIC13, FeatureSet, all_features
+from loanrisk.functions.columns import names_where, none_null
+from loanrisk.functions.status import HISTORY, OPEN, is_history, outcome_token
+from loanrisk.functions.values import number, term_months, zip_prefix
 from loanrisk.operators.cohorts import both_cohorts, history, with_readable_names
+from loanrisk.operators.frames import where_computed
 from loanrisk.schema import source_column
 from loanrisk.sources.tables import small_table
 
+# The stages of cleaning, from the laxest to the strictest
+STAGES = ("raw", HISTORY, CORE4.name, NUMERIC13.name, MIXED20.name)
+
 _READERS = {"zip_code": zip_prefix, "term": term_months}
 
 
 def feature_value(feature: str) -> Column:
     """A feature of a raw loan row, or null if it is unusable. Categories stay text."""
-    raw = F.col(source_column(feature))
-    return raw if feature in CATEGORIES else _READERS.get(feature, number)(raw)
+    reader = F.col if feature in CATEGORIES else _READERS.get(feature, number)
+    return reader(source_column(feature))
+
 
+def with_usability(loans: DataFrame, feature_sets: Sequence[FeatureSet] = FEATURE_SETS) -> DataFrame:
+    """Add a flag named after each feature set, which tells whether the raw row has all its features."""
+    flags = {each.name: none_null(f"parsed_{feature}" for feature in each.features) for each in feature_sets}
+    return _with_checks(loans, all_features(feature_sets), flags)
 
-def is_usable(feature_set: FeatureSet) -> Column:
-    """Whether a raw loan row has every feature of the set."""
-    return all_of(feature_value(feature).isNotNull() for feature in feature_set.features)
+
+def _with_checks(loans: DataFrame, features: Iterable[str], checks: dict[str, Column]) -> DataFrame:
+    """Add columns that refer to the value of each feature as ``parsed_<feature>``."""
+    values = {f"parsed_{feature}": feature_value(feature) for feature in features}
+    return loans.withColumns(values).withColumns(checks).drop(*values)
 
 
 def complete_history(loans: DataFrame, feature_set: FeatureSet) -> DataFrame:
     """The unconverted columns of a set for the history rows without a null in them. NaN is no null."""
     selected = with_readable_names(history(loans)).select("id", "outcome", *feature_set.features)
-    return selected.where(all_of(map(F.isnotnull, feature_set.features)))
+    return selected.where(none_null(feature_set.features))
 
 
-def funnel_stages() -> dict[str, Column]:
-    """For each stage of cleaning, from the laxest to the strictest, whether a raw loan row reaches it."""
-    labelled = token(outcome()) != ""
-    cleaned = {each.name: labelled & is_usable(each) for each in (CORE4, NUMERIC13, MIXED20)}
-    return {"raw": F.lit(True), HISTORY: is_history(), **cleaned}
+def with_stages(loans: DataFrame) -> DataFrame:
+    """Add a flag named after each of the ``STAGES``, which tells whether the raw row reaches it."""
+    labelled = outcome_token() != ""
+    cleaned = {each.name: labelled & F.col(each.name) for each in FEATURE_SETS}
+    return with_usability(loans).withColumns({"raw": F.lit(True), HISTORY: is_history(), **cleaned})
 
 
 def count_funnel(loans: DataFrame) -> DataFrame:
     """The number of rows, ``n``, that reach each ``stage`` of cleaning, counted in one pass."""
-    stages = funnel_stages()
-    counts = loans.select(*named(stages)).agg(*(F.count_if(stage).alias(stage) for stage in stages))
-    return counts.select(as_rows({"stage": stage, "n": F.col(stage)} for stage in stages))
+    counts = with_stages(loans).agg(*(F.count_if(stage).alias(stage) for stage in STAGES))
+    return counts.unpivot([], None, "stage", "n")
 
 
 def with_faults(loans: DataFrame, feature_set: FeatureSet = MIXED20) -> DataFrame:
     """Add ``missing_columns`` and ``unparsable_columns``, each a comma-separated list."""
-    missing = {source: F.isnull(source) for source in feature_set.sources}
-    unparsable = {
-        source: F.isnotnull(source) & F.isnull(feature_value(feature))
-        for feature, source in zip(feature_set.features, feature_set.sources)
-        if feature not in CATEGORIES
-    }
-    return loans.withColumns(
-        {"missing_columns": names_where(missing), "unparsable_columns": names_where(unparsable)}
-    )
+    parsed = {feature: source_column(feature) for feature in feature_set.features if feature not in CATEGORIES}
+    missing = {source: f"{source} IS NULL" for source in feature_set.sources}
+    unparsable = {source: f"{source} IS NOT NULL AND parsed_{feature} IS NULL" for feature, source in parsed.items()}
+    faults = {"missing_columns": names_where(missing), "unparsable_columns": names_where(unparsable)}
+    return _with_checks(loans, parsed, faults)
 
 
 def unusable_loans(loans: DataFrame, feature_set: FeatureSet = MIXED20) -> DataFrame:
     """The raw history and open rows that cleaning drops, with their cohort and the columns at fault."""
-    return with_faults(both_cohorts(loans).where(~is_usable(feature_set)), feature_set)
+    checked = with_faults(both_cohorts(loans), feature_set)
+    return where_computed(checked, F.concat("missing_columns", "unparsable_columns") != "")
 
 
 def loss_by_column(loans: DataFrame, feature_set: FeatureSet = MIXED20) -> DataFrame:

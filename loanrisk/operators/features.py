@@ -8,11 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanrisk.feature_sets import CATEGORIES, FEATURE_SETS, MIXED20, FeatureSet
-from loanrisk.functions.columns import all_of
+from loanrisk.functions.columns import named, none_null
 from loanrisk.functions.split import split_by_id
 from loanrisk.functions.status import NO_LABEL, is_history
-from loanrisk.operators.cleaning import feature_value, is_usable
+from loanrisk.operators.cleaning import feature_value, with_usability
 from loanrisk.operators.cohorts import open_loans
+from loanrisk.operators.frames import where_computed
 from loanrisk.operators.vocabulary import Vocabulary
 from loanrisk.sources.tables import small_table
 
@@ -22,47 +23,47 @@ Kept = Sequence[str | Column]
 def encode(loans: DataFrame, vocabulary: Vocabulary, features: Sequence[str], keep: Kept = ("id",)) -> DataFrame:
     """The ``keep`` columns and the features of every row. An unusable feature is null."""
     coded = vocabulary.with_codes(loans, [name for name in features if name in CATEGORIES])
-    values = (
-        (F.col(f"{name}_code").cast("double") if name in CATEGORIES else feature_value(name)).alias(name)
-        for name in features
-    )
-    return coded.select(*keep, *values)
+    values = {name: F.expr(f"double({name}_code)") if name in CATEGORIES else feature_value(name) for name in features}
+    return coded.select(*keep, *named(values))
 
 
 def has_features(feature_set: FeatureSet) -> Column:
     """Whether an encoded row has every feature of the set."""
-    return all_of(map(F.isnotnull, feature_set.features))
+    return none_null(feature_set.features)
+
+
+def complete_rows(encoded: DataFrame, feature_set: FeatureSet) -> DataFrame:
+    """The encoded rows that have every feature of the set."""
+    return where_computed(encoded, has_features(feature_set))
 
 
 def labelled_history(loans: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """The raw history rows whose outcome has a ``label``."""
-    return vocabulary.with_label(loans.where(is_history())).where(F.col("label") != NO_LABEL)
+    return where_computed(vocabulary.with_label(loans.where(is_history())), F.col("label") != NO_LABEL)
 
 
 def history_features(
     loans: DataFrame, vocabulary: Vocabulary, feature_set: FeatureSet, keep: Kept = ("id",)
 ) -> DataFrame:
     """Label and features of the history rows that are usable for the set."""
-    usable = labelled_history(loans.where(is_history() & is_usable(feature_set)), vocabulary)
-    return encode(usable, vocabulary, feature_set.features, [*keep, "label"])
+    encoded = encode(labelled_history(loans, vocabulary), vocabulary, feature_set.features, [*keep, "label"])
+    return complete_rows(encoded, feature_set)
 
 
 def open_features(
     loans: DataFrame, vocabulary: Vocabulary, feature_set: FeatureSet = MIXED20, keep: Kept = ("id",)
 ) -> DataFrame:
     """Features of the open loans that are usable for the set, with the label -1."""
-    usable = open_loans(loans).where(is_usable(feature_set))
-    return encode(usable, vocabulary, feature_set.features, [*keep, F.lit(NO_LABEL).alias("label")])
+    encoded = encode(open_loans(loans), vocabulary, feature_set.features, [*keep, F.lit(NO_LABEL).alias("label")])
+    return complete_rows(encoded, feature_set)
 
 
 def split_membership(
     loans: DataFrame, vocabulary: Vocabulary, feature_sets: Sequence[FeatureSet] = FEATURE_SETS
 ) -> DataFrame:
     """For each feature set, the id, label and side of the split of its rows, from one pass."""
-    flags = labelled_history(loans, vocabulary).select(
-        "id", "label", split_by_id().alias("split"), *(is_usable(each).alias(each.name) for each in feature_sets)
-    )
-    per_set = flags.unpivot(["id", "label", "split"], None, "feature_set", "usable")
+    flagged = with_usability(labelled_history(loans, vocabulary), feature_sets).withColumn("split", split_by_id())
+    per_set = flagged.unpivot(["id", "label", "split"], [each.name for each in feature_sets], "feature_set", "usable")
     return per_set.where("usable").select("feature_set", "id", "label", "split")
 
 

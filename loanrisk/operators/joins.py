@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
@@ -17,11 +14,6 @@ HOT_SHARE = 0.01
 _BYTES_PER_FIELD = 16
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of frames with the same column names."""
-    return reduce(lambda left, right: left.unionByName(right), frames)
-
-
 def lookup_join(
     rows: DataFrame, table: DataFrame, key: str, how: str = "inner", keys: DataFrame | None = None
 ) -> DataFrame:

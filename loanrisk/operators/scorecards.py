@@ -12,9 +12,10 @@ from loanrisk.functions.metrics import f1, precision, rates, recall
 from loanrisk.functions.status import LATE, is_late
 from loanrisk.functions.values import is_finite
 from loanrisk.operators.changes import latest
-from loanrisk.operators.cleaning import is_usable
+from loanrisk.operators.cleaning import with_usability
 from loanrisk.operators.cohorts import history, open_loans
 from loanrisk.operators.evaluation import best_f1_point, confusion, tally, threshold_curve
+from loanrisk.operators.frames import where_computed
 from loanrisk.operators.joins import lookup_join, salted_join
 from loanrisk.operators.quantiles import approximate_quantiles, count_above, in_few_partitions
 from loanrisk.sources.workspace import materialize
@@ -24,14 +25,14 @@ SCORECARD = "scorecard_id"
 
 def latest_scores(scores: DataFrame) -> DataFrame:
     """The newest finite ``score`` of each loan ``id`` under each scorecard."""
-    finite = scores.where(is_finite(F.col("score")))
+    finite = scores.where(is_finite("score"))
     newest = latest(finite, key=["loan_id", SCORECARD], version=["scored_at", "score_id"])
     return newest.select(SCORECARD, F.col("loan_id").alias("id"), "score")
 
 
 def with_cutoff(scorecards: DataFrame) -> DataFrame:
     """The scorecards that can call a loan late."""
-    return scorecards.where(is_finite(F.col("cutoff")))
+    return scorecards.where(is_finite("cutoff"))
 
 
 def reaches_cutoff() -> Column:
@@ -108,7 +109,7 @@ def sketched_curves(pairs: DataFrame, points: int = 100) -> DataFrame:
 
 def forecast_by_scorecard(loans: DataFrame, scores: DataFrame, scorecards: DataFrame) -> DataFrame:
     """What each scorecard expects of the open loans that the forecasting tree can score."""
-    covered = open_loans(loans).where(is_usable(MIXED20))
+    covered = where_computed(with_usability(open_loans(loans), [MIXED20]), F.col(MIXED20.name))
     per_loan = materialize(covered.groupBy("id").agg(F.count("*").alias("n")))
     callers = with_cutoff(scorecards)
     counts = (

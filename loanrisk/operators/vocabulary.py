@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Sequence
 from functools import cached_property
 
@@ -9,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanrisk.feature_sets import CATEGORIES
-from loanrisk.functions.status import LATE, LATE_LABEL, NO_LABEL, REPAID, REPAID_LABEL, STATUS, outcome
+from loanrisk.functions.status import LATE_LABEL, NO_LABEL, REPAID_LABEL, STATUS, outcome_token
 from loanrisk.functions.values import token
 from loanrisk.operators.cohorts import recoded_history
 from loanrisk.operators.joins import lookup_join
@@ -26,7 +27,7 @@ MAX_INLINE_TOKENS = 512
 def attribute_values(rows: DataFrame, attributes: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row per input row and ``attribute``, with its ``raw_value`` and ``token``."""
     values = rows.unpivot(list(keep), list(attributes), "attribute", "raw_value")
-    return values.withColumn("token", token(F.col("raw_value")))
+    return values.withColumn("token", token("raw_value"))
 
 
 def count_tokens(loans: DataFrame, attributes: Sequence[str]) -> DataFrame:
@@ -54,16 +55,16 @@ def number_many_tokens(tokens: DataFrame) -> DataFrame:
 
 
 def _numbered(tokens: DataFrame, totals: Callable[..., DataFrame]) -> DataFrame:
-    is_outcome = F.col("attribute") == STATUS
-    fixed = F.when(F.col("token") == "", 0).when(is_outcome, _fixed_label(F.col("token")))
-    counted = totals(tokens.withColumn("step", fixed.isNull().cast("int")), ["attribute"], F.col("token"), ["step"])
-    code = F.coalesce(fixed, F.col("running_step") + is_outcome.cast("int"))
-    return counted.select(*tokens.columns, code.alias("code"))
+    is_outcome = f"attribute = '{STATUS}'"
+    fixed = f"CASE WHEN token = '' THEN 0 WHEN {is_outcome} THEN {_fixed_label('token')} END"
+    steps = tokens.selectExpr("*", f"int({fixed} IS NULL) AS step")
+    counted = totals(steps, ["attribute"], F.col("token"), ["step"])
+    return counted.selectExpr(*tokens.columns, f"coalesce({fixed}, running_step + int({is_outcome})) AS code")
 
 
-def _fixed_label(outcome_token: Column) -> Column:
-    repaid, late = token(F.lit(REPAID)), token(F.lit(LATE))
-    return F.when(outcome_token == repaid, int(REPAID_LABEL)).when(outcome_token == late, int(LATE_LABEL))
+def _fixed_label(text: str) -> str:
+    """SQL for the labels that two outcome tokens have in any book, even one in which they never occur."""
+    return f"CASE {text} WHEN 'fullypaid' THEN {REPAID_LABEL:.0f} WHEN 'late' THEN {LATE_LABEL:.0f} END"
 
 
 class Vocabulary:
@@ -97,26 +98,24 @@ class Vocabulary:
 
     def with_codes(self, rows: DataFrame, attributes: Sequence[str]) -> DataFrame:
         """Add ``<attribute>_code``: 0 for a blank or unknown value, null for a null one."""
-        coded = self._look_up(rows, {attribute: F.col(attribute) for attribute in attributes})
+        coded = self._look_up(rows, {attribute: token(attribute) for attribute in attributes})
         return coded.withColumns(
-            {f"{name}_code": F.when(F.isnotnull(name), F.zeroifnull(f"{name}_code")) for name in attributes}
+            {f"{name}_code": F.expr(f"if({name} IS NULL, NULL, coalesce({name}_code, 0))") for name in attributes}
         )
 
     def with_label(self, loans: DataFrame) -> DataFrame:
         """Add ``label``, the code of a raw loan's outcome; -1 if it has none or an unknown one."""
-        code = f"{STATUS}_code"
-        label = F.coalesce(F.col(code), _fixed_label(token(outcome())), F.lit(NO_LABEL))
-        return self._look_up(loans, {STATUS: outcome()}).withColumn("label", label).drop(code)
+        coded = self._look_up(loans.withColumn("_outcome", outcome_token()), {STATUS: F.col("_outcome")})
+        label = F.expr(f"coalesce({STATUS}_code, {_fixed_label('_outcome')}, {NO_LABEL}D)")
+        return coded.withColumn("label", label).drop("_outcome", f"{STATUS}_code")
 
-    def _look_up(self, rows: DataFrame, values: dict[str, Column]) -> DataFrame:
-        """Add ``<attribute>_code`` for each attribute's value, null if the vocabulary lacks it."""
+    def _look_up(self, rows: DataFrame, tokens: dict[str, Column]) -> DataFrame:
+        """Add ``<attribute>_code`` for each attribute's token, null if the vocabulary lacks it."""
         if self._inline is not None:
-            return rows.withColumns(
-                {f"{name}_code": self._literal_map(name)[token(value)] for name, value in values.items()}
-            )
+            return rows.withColumns({f"{name}_code": self._literal_map(name)[text] for name, text in tokens.items()})
         coded = rows
-        for name, value in values.items():
-            key = token(value).alias("_token")
+        for name, text in tokens.items():
+            key = text.alias("_token")
             entries = self.table.where(F.col("attribute") == name)
             entries = entries.select(F.col("token").alias("_token"), F.col("code").alias(f"{name}_code"))
             coded = lookup_join(coded.select("*", key), entries, "_token", "left", rows.select(key))
@@ -124,10 +123,8 @@ class Vocabulary:
         return coded
 
     def _literal_map(self, attribute: str) -> Column:
-        codes = self._inline.get(attribute, {})
-        return F.map_from_arrays(
-            F.lit(list(codes)).cast("array<string>"), F.lit(list(codes.values())).cast("array<bigint>")
-        )
+        """An attribute's codes as a constant. Spark reads the JSON once, when it optimizes the plan."""
+        return F.from_json(F.lit(json.dumps(self._inline.get(attribute, {}))), "map<string, bigint>")
 
     def additions(self, loans: DataFrame, attributes: Sequence[str] = CATEGORIES) -> DataFrame:
         """Entries for the category tokens that the history of ``loans`` has and this vocabulary lacks.

@@ -41,7 +41,7 @@ def encode_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     loans = read_loans(spark, data_dir)
     vocabulary = Vocabulary.learn(loans)
     coded = vocabulary.with_codes(vocabulary.with_label(both_cohorts(loans)), CATEGORIES)
-    return coded.select("id", "cohort", "label", *(F.col(f"{name}_code").cast("int").alias(name) for name in CATEGORIES))
+    return coded.selectExpr("id", "cohort", "label", *(f"int({name}_code) AS {name}" for name in CATEGORIES))
 
 
 def unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:

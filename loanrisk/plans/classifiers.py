@@ -14,7 +14,7 @@ from loanrisk.models.logistic import LogisticModel
 from loanrisk.models.training import Examples
 from loanrisk.models.trees import DecisionTree, RandomForest
 from loanrisk.operators.evaluation import percent_curve
-from loanrisk.operators.joins import union_all
+from loanrisk.operators.frames import union_all
 from loanrisk.session import concurrently
 from loanrisk.sources.tables import read_loans
 
@@ -29,7 +29,7 @@ def _holdout_predictions(loans: DataFrame, algorithm: type[Classifier]) -> DataF
         predicted = model.vote(rows) if isinstance(model, RandomForest) else model.predict(rows)
         return predicted.drop(*feature_set.features)
 
-    return union_all(map(predictions, examples.train.fit(algorithms=[algorithm])))
+    return union_all(map(predictions, examples.train.fit_all(algorithms=[algorithm])))
 
 
 def logistic_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +52,7 @@ def logistic_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     train = Examples.from_loans(read_loans(spark, data_dir)).train
 
     def report(feature_set: FeatureSet) -> DataFrame:
-        model = LogisticModel.fit_lateness(train.training_set(feature_set))
+        model = train.fit(LogisticModel.fit_lateness, feature_set)
         return inspection.weight_report(model, train.complete(feature_set))
 
     return union_all(concurrently(spark, report, FEATURE_SETS))
@@ -61,7 +61,7 @@ def logistic_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 def logistic_threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what recall costs in precision, by cutting the 20-feature regression at every whole percent."""
     examples = Examples.from_loans(read_loans(spark, data_dir))
-    model = LogisticModel.fit_lateness(examples.train.training_set(MIXED20))
+    model = examples.train.fit(LogisticModel.fit_lateness)
     curve = percent_curve(examples.test.complete(MIXED20), model.late_chance(), is_late())
     n_late = F.col("tp") + F.col("fn")
     n_test = n_late + F.col("fp") + F.col("tn")
@@ -71,10 +71,10 @@ def logistic_threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 def tree_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spell out the forecasting tree as rules with row counts, to explain why a loan is called late."""
     train = Examples.from_loans(read_loans(spark, data_dir)).train
-    return inspection.node_report(DecisionTree.fit(train.training_set(MIXED20)), train.complete(MIXED20))
+    return inspection.node_report(train.fit(DecisionTree.fit), train.complete(MIXED20))
 
 
 def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the features of each set by the impurity that the forest's splits on them remove."""
     train = Examples.from_loans(read_loans(spark, data_dir)).train
-    return inspection.importance_report(spark, train.fit(algorithms=[RandomForest]))
+    return inspection.importance_report(spark, train.fit_all(algorithms=[RandomForest]))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from loanrisk.feature_sets import FEATURE_SETS, NUMERIC13
 from loanrisk.operators import cleaning
 from loanrisk.operators.cleaning import feature_value
-from loanrisk.operators.joins import union_all
+from loanrisk.operators.frames import union_all
 from loanrisk.sources.store import Store
 from loanrisk.sources.tables import read_loans
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from loanrisk.functions.status import HISTORY, OPEN, STATUS
 from loanrisk.operators import cohorts
-from loanrisk.operators.joins import union_all
+from loanrisk.operators.frames import union_all
 from loanrisk.operators.vocabulary import Vocabulary
 from loanrisk.schema import READABLE_NAMES
 from loanrisk.sources.store import Store

@@ -102,7 +102,8 @@ def book_tables(source: str) -> str:
     vocabulary AS (
         SELECT attribute, token, n,
             CASE WHEN fixed THEN (token = 'late')::INT
-                 ELSE (attribute = 'loan_status')::INT + row_number() OVER (PARTITION BY attribute, fixed ORDER BY token)
+                 ELSE (attribute = 'loan_status')::INT
+                     + row_number() OVER (PARTITION BY attribute, fixed ORDER BY token)
             END::INT AS code
         FROM token_counts),
     coded AS ({encoded("book")})"""
@@ -112,7 +113,8 @@ WITH_BOOK = f"WITH {book_tables('loans')}"
 
 FEED_TABLES = f"""
     feed AS ({judged("(SELECT DISTINCT * FROM loan_feed)")}),
-    newest AS (SELECT * FROM feed QUALIFY row_number() OVER (PARTITION BY id ORDER BY changed_at DESC, record_id DESC) = 1)"""
+    newest AS (
+        SELECT * FROM feed QUALIFY row_number() OVER (PARTITION BY id ORDER BY changed_at DESC, record_id DESC) = 1)"""
 
 SCORE_TABLES = """
     scores AS (

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,15 +11,15 @@ from pyspark.sql import functions as F
 
 from loanrisk.feature_sets import FEATURE_SETS, MIXED20, NUMERIC13, FeatureSet
 from loanrisk.functions.metrics import CONFUSION, f1
-from loanrisk.functions.split import TEST, TRAIN, drawn_within, fold
+from loanrisk.functions.split import TRAIN_SHARE, drawn_within, fold
 from loanrisk.functions.values import issue_year
-from loanrisk.models.base import Classifier
+from loanrisk.models.base import Classifier, TrainingSet
 from loanrisk.models.comparison import MODEL_KEY, confusion_by_model, is_first, metrics_by_threshold
 from loanrisk.models.inspection import accuracy_by_depth
-from loanrisk.models.persistence import VOCABULARY, load_vocabulary, save_classifier
+from loanrisk.models.persistence import VOCABULARY, load_vocabulary, save_classifier, save_vocabulary
 from loanrisk.models.training import ALGORITHMS, Examples
 from loanrisk.models.trees import DecisionTree
-from loanrisk.operators.joins import union_all
+from loanrisk.operators.frames import union_all
 from loanrisk.operators.vocabulary import Vocabulary
 from loanrisk.session import concurrently
 from loanrisk.sources.store import Store
@@ -36,17 +37,17 @@ _COUNTS = ("n_test", "n_test_late", *CONFUSION)
 def model_comparison(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fit three algorithms on three feature sets and publish their holdout ``metrics`` by threshold."""
     examples = Examples.from_loans(read_loans(spark, data_dir))
-    confusions = confusion_by_model(examples.test.rows, examples.train.fit())
+    confusions = confusion_by_model(examples.test.rows, examples.train.fit_all())
     return Store(spark, output).publish(metrics=metrics_by_threshold(confusions)).read("metrics")
 
 
 def cross_validated_comparison(spark: SparkSession, data_dir: str, folds: int = FOLDS) -> DataFrame:
     """Test each algorithm on every fold of the 20-feature set, to see whether a lead is more than luck."""
-    examples = Examples.from_loans(read_loans(spark, data_dir), keep=[fold(folds).alias("fold")])
+    examples = Examples.from_loans(read_loans(spark, data_dir))
 
     def test_on(number: int) -> DataFrame:
-        held_out = F.col("fold") == number
-        models = examples.where(~held_out).fit([MIXED20])
+        held_out = fold(folds) == number
+        models = examples.where(~held_out).fit_all([MIXED20])
         return confusion_by_model(examples.rows.where(held_out), models).withColumn("fold", F.lit(number))
 
     results = union_all(concurrently(spark, test_on, range(folds)))
@@ -56,19 +57,19 @@ def cross_validated_comparison(spark: SparkSession, data_dir: str, folds: int =
 def out_of_time_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test on the newest year of issue after training on the earlier ones, as a real forecast must."""
     year = F.col("year")
-    examples = Examples.from_loans(read_loans(spark, data_dir), keep=[issue_year(F.col("issue_d")).alias("year")])
+    examples = Examples.from_loans(read_loans(spark, data_dir), keep=[issue_year("issue_d").alias("year")])
     (test_year,) = examples.complete(MIXED20).agg(F.max(year)).first()
-    models = examples.where(year < test_year).fit([MIXED20])
+    models = examples.where(year < test_year).fit_all([MIXED20])
     results = confusion_by_model(examples.rows.where(year == test_year), models)
     return results.select("algorithm", F.lit(test_year).alias("test_year"), "n_train", *_COUNTS)
 
 
 def tree_depth_search(spark: SparkSession, data_dir: str, depths: Sequence[int] = DEPTHS) -> DataFrame:
     """Choose the depth of the forecasting tree on validation rows, keeping the test rows out of the choice."""
-    fitted_on = F.col("fitted_on")
-    examples = Examples.from_loans(read_loans(spark, data_dir), keep=[drawn_within(FIT_SHARE).alias("fitted_on")])
-    deepest = DecisionTree.fit(examples.where(fitted_on).training_set(MIXED20), max(depths))
-    groups = {"fit": fitted_on, "validation": ~fitted_on & (F.col("split") == TRAIN), "test": F.col("split") == TEST}
+    examples = Examples.from_loans(read_loans(spark, data_dir))
+    fitting, training = drawn_within(FIT_SHARE), drawn_within(TRAIN_SHARE)
+    deepest = examples.where(fitting).fit(partial(DecisionTree.fit, max_depth=max(depths)))
+    groups = {"fit": fitting, "validation": training & ~fitting, "test": ~training}
     accuracies = accuracy_by_depth(deepest, examples.complete(MIXED20), groups, depths)
     return accuracies.withColumn("chosen", is_first(F.desc("validation_accuracy"), "max_depth"))
 
@@ -85,28 +86,35 @@ def continue_comparison(loans: DataFrame, output: str, feature_sets: Sequence[Fe
         (feature_set, kind): Store(spark, f"{output}/models/{feature_set.name}/{kind.algorithm}")
         for feature_set, kind in product(feature_sets, ALGORITHMS)
     }
-    unfinished = [model for model, store in stores.items() if "metrics" not in store.current()]
+    unfinished = {model: store for model, store in stores.items() if "metrics" not in store.current()}
     if unfinished:
         with Store(spark, output).update() as draft:
             attempt = draft.notes["attempts"] = draft.notes.get("attempts", 0) + 1
             if VOCABULARY not in draft:
-                draft.replace(VOCABULARY, Vocabulary.learn(loans).table)
-        needed = list(dict.fromkeys(feature_set for feature_set, _ in unfinished))
-        examples = Examples.from_loans(loans, needed, load_vocabulary(draft))
-        training_sets = dict(zip(needed, concurrently(spark, examples.train.training_set, needed)))
-
-        def finish(wanted: tuple[FeatureSet, type[Classifier]]) -> None:
-            feature_set, kind = wanted
-            model = kind.fit(training_sets[feature_set])
-            metrics = confusion_by_model(examples.test.rows, [model]).withColumn("attempt", F.lit(attempt))
-            with stores[wanted].update() as model_draft:
-                save_classifier(model_draft, "model", model)
-                model_draft.replace("metrics", metrics)
-
-        concurrently(spark, finish, unfinished)
+                save_vocabulary(draft, Vocabulary.learn(loans))
+        _finish_models(Examples.from_loans(loans, feature_sets, load_vocabulary(draft)), unfinished, attempt)
     return union_all(store.read("metrics") for store in stores.values()).select(*MODEL_KEY, "attempt", *_COUNTS)
 
 
+def _finish_models(
+    examples: Examples, stores: Mapping[tuple[FeatureSet, type[Classifier]], Store], attempt: int
+) -> None:
+    spark = examples.rows.sparkSession
+
+    def finish(training: TrainingSet, algorithm: type[Classifier]) -> None:
+        model = algorithm.fit(training)
+        metrics = confusion_by_model(examples.test.rows, [model]).withColumn("attempt", F.lit(attempt))
+        with stores[training.feature_set, algorithm].update() as draft:
+            save_classifier(draft, "model", model)
+            draft.replace("metrics", metrics)
+
+    def finish_all_on(training: TrainingSet) -> None:
+        algorithms = [algorithm for feature_set, algorithm in stores if feature_set == training.feature_set]
+        concurrently(spark, partial(finish, training), algorithms)
+
+    concurrently(spark, partial(examples.fit, finish_all_on), {feature_set for feature_set, _ in stores})
+
+
 def resume_model_comparison(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run the comparison in two sittings, the numeric models first, without fitting any model twice."""
     folder = Store(spark, output).root

@@ -58,17 +58,19 @@ def csv_class_profile(spark: SparkSession, csv_path: str, output: str | None = N
     )
 
 
-def loan_risk_report(spark: SparkSession, csv_path: str, output: str | None = None) -> DataFrame:
+def loan_risk_report(
+    spark: SparkSession, csv_path: str, output: str | None = None, ignore_ids: bool = False
+) -> DataFrame:
     """Run the whole analysis: count and clean the loans, compare nine models, forecast the open loans.
 
     Publishes ``row_counts``, ``classes``, ``vocabulary``, ``confusions``, ``metrics`` and ``forecast``
     together, and returns a summary of them with one row per model.
     """
-    exports = CsvExports.read(spark, csv_path)
+    exports = CsvExports.read(spark, csv_path, ignore_ids)
     exports.require(REQUIRED_COLUMNS)
     loans = _parsed_once(exports)
     examples = Examples.from_loans(loans)
-    models = examples.train.fit()
+    models = examples.train.fit_all()
     (tree,) = (model for model in models if isinstance(model, DecisionTree) and model.feature_set == MIXED20)
     predictions = Forecaster(examples.vocabulary, tree).score(open_loans(loans))
 

@@ -10,7 +10,7 @@ from loanrisk.functions.split import split_by_id, split_by_row
 from loanrisk.functions.status import OPEN, STATUS
 from loanrisk.operators.cohorts import history
 from loanrisk.operators.features import describe_slots, history_features, open_features, split_membership
-from loanrisk.operators.joins import union_all
+from loanrisk.operators.frames import union_all
 from loanrisk.operators.vocabulary import Vocabulary
 from loanrisk.sources.store import Store
 from loanrisk.sources.tables import read_loans

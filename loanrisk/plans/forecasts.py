@@ -14,7 +14,7 @@ from loanrisk.functions.status import LATE, REPAID, is_late, is_open, outcome
 from loanrisk.functions.values import token
 from loanrisk.models.base import Classifier
 from loanrisk.models.comparison import MODEL_KEY, confusion_by_model, count_by_model, is_first
-from loanrisk.models.forecaster import Forecaster, count_unseen, forecast_counts, training_side
+from loanrisk.models.forecaster import Forecaster, count_unseen, forecast_counts
 from loanrisk.models.logistic import LogisticModel
 from loanrisk.models.persistence import load_classifier, load_vocabulary, save_classifier, save_vocabulary
 from loanrisk.models.training import ALGORITHMS, Examples
@@ -47,7 +47,7 @@ def score_open_loans(spark: SparkSession, data_dir: str, output: str | None = No
 def forecast_by_grade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the forecast per grade in loans and in money, and show how many loans it has to leave out."""
     loans = read_loans(spark, data_dir)
-    scored = Forecaster.fit(loans).score(open_loans(loans), keep=[token(F.col("grade")).alias("grade_token")])
+    scored = Forecaster.fit(loans).score(open_loans(loans), keep=[token("grade").alias("grade_token")])
     counts = forecast_counts()
     funded = {
         "funded_scored": F.sum(F.when(F.isnotnull("prediction"), F.col("funded_amount")).otherwise(0.0)),
@@ -81,10 +81,10 @@ def member_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def riskiest_open_loans_by_zip(spark: SparkSession, data_dir: str, top: int = LOANS_PER_ZIP) -> DataFrame:
     """Pick for follow-up the open loans of each zip area that the regression finds likeliest to go late."""
     loans = read_loans(spark, data_dir)
-    vocabulary = Vocabulary.learn(loans)
-    model = LogisticModel.fit_lateness(training_side(loans, vocabulary))
+    examples = Examples.from_loans(loans)
+    model = examples.train.fit(LogisticModel.fit_lateness)
     chances = (
-        open_features(loans, vocabulary)
+        open_features(loans, examples.vocabulary)
         .groupBy(F.col("zip_code").alias("zip_prefix"), "id")
         .agg(F.max(model.late_chance()).alias("late_chance"))
     )
@@ -118,7 +118,7 @@ def best_model_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     loans = read_loans(spark, data_dir)
     examples = Examples.from_loans(loans)
-    models = examples.train.fit()
+    models = examples.train.fit_all()
     quality = confusion_by_model(examples.test.complete(MIXED20), models).withColumn("f1", f1())
     forecasts = count_by_model(open_features(loans, examples.vocabulary), models, forecast_counts)
     return (
@@ -179,10 +179,8 @@ def score_with_saved_models(loans: DataFrame, folder: str, keep: Kept = ("id",))
 
 
 def _fit_all_algorithms(loans: DataFrame) -> tuple[Vocabulary, dict[str, Classifier]]:
-    vocabulary = Vocabulary.learn(loans)
-    training = training_side(loans, vocabulary)
-    models = concurrently(loans.sparkSession, lambda kind: kind.fit(training), ALGORITHMS)
-    return vocabulary, {model.algorithm: model for model in models}
+    examples = Examples.from_loans(loans)
+    return examples.vocabulary, {model.algorithm: model for model in examples.train.fit_all([MIXED20])}
 
 
 def _predict_open(

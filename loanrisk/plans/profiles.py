@@ -8,8 +8,8 @@ from loanrisk.functions.split import TRAIN, split_by_id
 from loanrisk.functions.status import OPEN, REPAID_LABEL, is_late, is_open
 from loanrisk.operators import profiles
 from loanrisk.operators.categories import late_rates
-from loanrisk.operators.cleaning import is_usable
-from loanrisk.operators.features import encode
+from loanrisk.operators.features import encode, has_features
+from loanrisk.operators.frames import where_computed
 from loanrisk.operators.vocabulary import Vocabulary
 from loanrisk.plans.features import features_numeric13
 from loanrisk.sources.tables import read_loans
@@ -30,9 +30,9 @@ def feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     loans = read_loans(spark, data_dir)
     vocabulary = Vocabulary.learn(loans, CATEGORIES)
     group = F.when(is_open(), OPEN).when(is_late(), "late").when(F.col("label") == REPAID_LABEL, "repaid")
-    grouped = vocabulary.with_label(loans.where(is_usable(MIXED20))).withColumn("loan_group", group)
-    features = encode(grouped.dropna(subset="loan_group"), vocabulary, MIXED20.features, ["loan_group"])
-    return profiles.summarize_features(features, "loan_group", MIXED20.features)
+    encoded = encode(vocabulary.with_label(loans), vocabulary, MIXED20.features, [group.alias("loan_group")])
+    usable = where_computed(encoded, F.isnotnull("loan_group") & has_features(MIXED20))
+    return profiles.summarize_features(usable, "loan_group", MIXED20.features)
 
 
 def approx_feature_bins(spark: SparkSession, data_dir: str) -> DataFrame:

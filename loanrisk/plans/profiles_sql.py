@@ -30,7 +30,8 @@ BEST_SINGLE_CUTOFFS = f"""{WITH_BOOK},
     training AS (SELECT * FROM coded WHERE label >= 0 AND has_numeric13 AND split = 'train'),
     long(feature, cutoff, late) AS ({stacked("SELECT '@', x_@, label = 1 FROM training", FEATURES["numeric13"])}),
     sides AS (
-        SELECT DISTINCT feature, cutoff, count(*) OVER up_to AS n_left, count(*) FILTER (late) OVER up_to AS n_left_late,
+        SELECT DISTINCT feature, cutoff,
+            count(*) OVER up_to AS n_left, count(*) FILTER (late) OVER up_to AS n_left_late,
             count(*) OVER whole - n_left AS n_right, count(*) FILTER (late) OVER whole - n_left_late AS n_right_late
         FROM long WINDOW whole AS (PARTITION BY feature), up_to AS (PARTITION BY feature ORDER BY cutoff))
 SELECT feature, cutoff,

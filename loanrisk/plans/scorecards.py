@@ -1,7 +1,6 @@
 """Jobs that judge outside scorecards by the outcomes in the book."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from loanrisk.functions.metrics import metric_report, rates
 from loanrisk.functions.values import token
@@ -50,7 +49,7 @@ def predicted_class_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metrics_by_grade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break each scorecard's calls down by loan grade, to find where it fails."""
-    grade = token(F.col("grade")).alias("grade")
+    grade = token("grade").alias("grade")
     tallies = scorecards.outcome_tallies(read_loans(spark, data_dir), read_scores(spark, data_dir), by=[grade])
     counts = scorecards.confusion_at_cutoff(tallies, read_scorecards(spark, data_dir), by=["grade"])
     return counts.select("*", *rates())

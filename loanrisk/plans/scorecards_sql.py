@@ -4,7 +4,8 @@ from loanrisk.plans.common_sql import CONFUSION_AT_CUTOFF, SCORE_TABLES, WITH_BO
 
 _WITH_PAIRS = f"""{WITH_BOOK}, {SCORE_TABLES},
     pairs AS (
-        SELECT scorecard_id, id, score, (outcome = 'Late')::DOUBLE AS label, grade FROM history JOIN scores USING (id))"""
+        SELECT scorecard_id, id, score, (outcome = 'Late')::DOUBLE AS label, grade
+        FROM history JOIN scores USING (id))"""
 
 
 def _curve(pairs: str) -> str:
@@ -37,7 +38,8 @@ CURVE_AREAS = f"""{_WITH_PAIRS},
         FROM ranked GROUP BY scorecard_id),
     trapezoids AS (
         SELECT scorecard_id,
-            (recall - lag(recall, 1, 0) OVER falling) * (precision + lag(precision, 1, precision) OVER falling) / 2 AS area
+            (recall - lag(recall, 1, 0) OVER falling)
+                * (precision + lag(precision, 1, precision) OVER falling) / 2 AS area
         FROM ({_curve("pairs")}) WINDOW falling AS (PARTITION BY scorecard_id ORDER BY threshold DESC))
 SELECT roc.*, CASE WHEN n_late > 0 THEN area END AS area_pr
 FROM roc JOIN (SELECT scorecard_id, sum(area) AS area FROM trapezoids GROUP BY scorecard_id) USING (scorecard_id)
@@ -46,15 +48,18 @@ FROM roc JOIN (SELECT scorecard_id, sum(area) AS area FROM trapezoids GROUP BY s
 BEST_F1_THRESHOLD = f"""{_WITH_PAIRS},
     best AS (
         SELECT * FROM ({_curve("pairs")})
-        QUALIFY row_number() OVER (PARTITION BY scorecard_id ORDER BY tp / (2 * tp + fp + fn) DESC, threshold DESC) = 1),
-    in_use AS (SELECT scorecard_id, cutoff, {CONFUSION_AT_CUTOFF} FROM pairs JOIN cutoffs USING (scorecard_id) GROUP BY ALL)
+        QUALIFY row_number()
+            OVER (PARTITION BY scorecard_id ORDER BY tp / (2 * tp + fp + fn) DESC, threshold DESC) = 1),
+    in_use AS (
+        SELECT scorecard_id, cutoff, {CONFUSION_AT_CUTOFF} FROM pairs JOIN cutoffs USING (scorecard_id) GROUP BY ALL)
 SELECT scorecard_id, threshold, recall, precision, f1, cutoff,
     CASE WHEN u.tp = 0 THEN 0 ELSE 2 * u.tp / (2 * u.tp + u.fp + u.fn) END AS f1_at_cutoff
 FROM best LEFT JOIN in_use u USING (scorecard_id)
 """
 
 PREDICTED_CLASS_METRICS = f"""{_WITH_PAIRS},
-    calls AS (SELECT scorecard_id, (score >= cutoff)::DOUBLE AS score, label FROM pairs JOIN cutoffs USING (scorecard_id))
+    calls AS (
+        SELECT scorecard_id, (score >= cutoff)::DOUBLE AS score, label FROM pairs JOIN cutoffs USING (scorecard_id))
 SELECT scorecard_id, scorecard_name, curve.* EXCLUDE (scorecard_id)
 FROM ({_curve("calls")}) curve JOIN cutoffs USING (scorecard_id)
 """

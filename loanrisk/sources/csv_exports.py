@@ -16,10 +16,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType
+from pyspark.sql.types import DoubleType, LongType, StringType
 
 from loanrisk.feature_sets import REQUIRED_COLUMNS
-from loanrisk.functions.values import number, whole_number
+from loanrisk.functions.values import is_finite, number, whole_number
 from loanrisk.operators.joins import lookup_join
 from loanrisk.schema import LOAN_SCHEMA
 from loanrisk.sources.tables import MAX_BATCH_BYTES
@@ -38,9 +38,16 @@ _WITHIN_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
 _FIELD = f'(?:"{_WITHIN_QUOTES}"|{_PLAIN})'
 _WELL_QUOTED_LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _FIELD_CONTENT = rf'\G"?+((?<="){_WITHIN_QUOTES}|{_PLAIN})"?+,'
-_DECIMAL = r"\A[\x00-\x20]*+[-+.0-9eE]++[\x00-\x20]*+\z"
+_FEW_DIGITS = r"\A[0-9]{1,9}+\z"
+_LIKE_A_NUMBER = r"\A[\x00-\x20]*+[-+.0-9][-+.0-9eE]*+[\x00-\x20]*+\z"
 _PART_OF_EXPORT = r"\A(.*/file_name=([^/]*))/[^/]*\z"
 
+_CONVERSIONS = {
+    LongType(): whole_number,
+    DoubleType(): number,
+    StringType(): lambda text: F.expr(f"CASE WHEN {text} != '' THEN {text} END"),
+}
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of a CSV file, or of all files below a folder."""
@@ -58,18 +65,28 @@ def _located(text: DataFrame) -> DataFrame:
 
 
 class CsvExports:
-    """A set of exports. Creating it takes one pass over the lines to find the headers."""
+    """A set of exports. Creating it takes one pass over the lines to find the headers.
+
+    With ``ignore_ids``, for anonymized exports, each record gets a hash of its line as its id.
+    """
 
-    def __init__(self, lines: DataFrame):
+    def __init__(self, lines: DataFrame, ignore_ids: bool = False):
         self._headers = materialize(_headers(lines))
-        split = lines.where(_is_filled(F.col("line"))).withColumn("fields", _fields(F.col("line")))
-        reason = F.when(F.isnull("fields"), BAD_QUOTING).when(F.isnull(_loan_column("id")), BAD_ID)
-        # Header lines are among these, always with a reason: a header's own id field is no number.
-        self._lines = lookup_join(split, self._headers.drop("header"), "file_path").withColumn("reason", reason)
+        split = lines.where(_is_filled("line")).withColumn("fields", _fields(F.col("line")))
+        if ignore_ids:
+            loan_id = F.when(F.col("line") != F.col("header"), F.xxhash64("line"))
+        else:
+            loan_id = whole_number(f"get(fields, positions[{LOAN_SCHEMA.names.index('id')}])")
+        # Header lines are among these, always with a reason, because a header has no id.
+        self._lines = (
+            lookup_join(split, self._headers, "file_path")
+            .withColumn("id", loan_id)
+            .withColumn("reason", F.when(F.isnull("fields"), BAD_QUOTING).when(F.isnull("id"), BAD_ID))
+        )
 
     @classmethod
-    def read(cls, spark: SparkSession, path: str) -> CsvExports:
-        return cls(read_lines(spark, path))
+    def read(cls, spark: SparkSession, path: str, ignore_ids: bool = False) -> CsvExports:
+        return cls(read_lines(spark, path), ignore_ids)
 
     def require(self, columns: Sequence[str] = REQUIRED_COLUMNS) -> None:
         """Fail if one of the columns is in no header."""
@@ -83,8 +100,12 @@ class CsvExports:
 
         Empty and absent fields are null, as are numbers that do not convert. Unknown columns are ignored.
         """
-        accepted = self._lines.where(F.isnull("reason"))
-        return accepted.select(*keep, *(_loan_column(name).alias(name) for name in LOAN_SCHEMA.names))
+        in_order = F.transform("positions", lambda position: _undoubled(F.get("fields", position)))
+        columns = (
+            "id" if column.name == "id" else _CONVERSIONS[column.dataType](f"texts[{index}]").alias(column.name)
+            for index, column in enumerate(LOAN_SCHEMA)
+        )
+        return self._lines.where(F.isnull("reason")).withColumn("texts", in_order).select(*keep, *columns)
 
     def rejected_lines(self) -> DataFrame:
         """The lines with broken quoting or without a usable id, with their file and that ``reason``."""
@@ -125,7 +146,7 @@ class CsvExports:
             .select("fields", F.posexplode("names").alias("position", "column_name"))
             .where(F.isnotnull("column_name"))
             .select("column_name", F.get("fields", F.col("position")).alias("text"))
-            .select("column_name", _narrowest_type(F.col("text")).alias("type"))
+            .select("column_name", _narrowest_type("text").alias("type"))
         )
         text = INFERRED_TYPES.index("string")
         return values.groupBy("column_name").agg(
@@ -143,7 +164,7 @@ class CsvExports:
 def _headers(lines: DataFrame) -> DataFrame:
     """Per file, its export's ``header``, the ``names`` in it and the ``positions`` of the loan columns."""
     # A task reads each block of a file from front to back, so the generated ids rise within a block.
-    place = F.when(_is_filled(F.col("line")), F.struct("file_block_start", F.monotonically_increasing_id()))
+    place = F.when(_is_filled("line"), F.struct("file_block_start", F.monotonically_increasing_id()))
     first_lines = lines.withColumn("place", place).groupBy("file_path").agg(F.min_by("line", "place").alias("line"))
 
     folder, folder_name = (F.regexp_extract("file_path", _PART_OF_EXPORT, group) for group in (1, 2))
@@ -168,7 +189,7 @@ def _headers(lines: DataFrame) -> DataFrame:
     )
 
 
-def _is_filled(line: Column) -> Column:
+def _is_filled(line: str) -> Column:
     return F.ltrim(line) != ""
 
 
@@ -186,26 +207,17 @@ def _undoubled(field: Column) -> Column:
     return F.replace(field, F.lit('""'), F.lit('"'))
 
 
-def _loan_column(name: str) -> Column:
-    """A column of the loan book, taken from wherever the line's header puts it."""
-    field = F.get("fields", F.get("positions", LOAN_SCHEMA.names.index(name)))
-    data_type = LOAN_SCHEMA[name].dataType
-    if data_type == LongType():
-        return whole_number(field)
-    if data_type == DoubleType():
-        return number(field)
-    return F.when(field != "", _undoubled(field))
-
-
-def _narrowest_type(text: Column) -> Column:
+def _narrowest_type(column: str) -> Column:
     """The index in ``INFERRED_TYPES`` of the first type that holds the text; null for an empty field."""
     as_int, as_bigint, as_double, as_string = range(len(INFERRED_TYPES))
-    whole = whole_number(text)
-    # The pattern spares ordinary words the cost of a failing conversion.
-    is_double = (text.rlike(_DECIMAL) & number(text).isNotNull()) | text.isin("NaN", "Infinity", "-Infinity")
+    text, whole = F.col(column), whole_number(column)
+    # The two patterns settle most values cheaply, and spare ordinary words a failing conversion.
     return (
-        F.when(whole.try_cast("int").isNotNull(), as_int)
-        .when(whole.isNotNull(), as_bigint)
-        .when(is_double, as_double)
-        .when(text != "", as_string)
+        F.when(text.isNull() | (text == ""), None)
+        .when(text.rlike(_FEW_DIGITS), as_int)
+        .when(text.isin("NaN", "Infinity", "-Infinity"), as_double)
+        .when(~text.rlike(_LIKE_A_NUMBER), as_string)
+        .when(whole.isNotNull(), F.when(whole.between(-(2**31), 2**31 - 1), as_int).otherwise(as_bigint))
+        .when(is_finite(f"try_cast({column} AS DOUBLE)"), as_double)
+        .otherwise(as_string)
     )

@@ -12,7 +12,7 @@ from loanrisk.models.forecaster import FORECAST_MODEL, Forecaster
 from loanrisk.operators.changes import VERSION, unversioned
 from loanrisk.operators.cohorts import open_loans
 from loanrisk.sources.changing import LatestTable
-from loanrisk.sources.store import Store
+from loanrisk.sources.store import Draft, Store
 from loanrisk.sources.tables import read_loans, stream_feed
 from loanrisk.streaming.delivery import first_deliveries, follow
 from loanrisk.streaming.totals import LiveTotals
@@ -22,8 +22,12 @@ def follow_predictions(loans: DataFrame, feed: DataFrame, store: Store, interval
     """Append one row to ``predictions`` for each usable record of an open loan."""
     scored = _saved_forecaster(store, loans).score_open(feed, keep=["id", *VERSION])
     predictions = scored.select("record_id", "id", "changed_at", "n_unseen", "prediction", "forecast")
+
+    def append(batch: DataFrame, draft: Draft) -> None:
+        draft.append("predictions", batch)
+
     store.declare(predictions=predictions.schema)
-    return follow(first_deliveries(predictions), store, lambda batch, draft: draft.append("predictions", batch), interval)
+    return follow(first_deliveries(predictions), store, append, interval)
 
 
 def follow_forecast(loans: DataFrame, feed: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:

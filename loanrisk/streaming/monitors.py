@@ -9,11 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 from loanrisk.feature_sets import CATEGORIES
 from loanrisk.functions.columns import named
 from loanrisk.functions.metrics import f1
-from loanrisk.functions.status import HISTORY, LATE, OPEN_STATUS, STATUS, is_open, outcome
+from loanrisk.functions.status import LATE, OPEN, OPEN_STATUS, STATUS, is_open, outcome
 from loanrisk.functions.values import is_finite
 from loanrisk.operators.categories import unknown_values
 from loanrisk.operators.changes import VERSION
-from loanrisk.operators.cleaning import funnel_stages
+from loanrisk.operators.cleaning import STAGES, with_stages
 from loanrisk.operators.evaluation import tally
 from loanrisk.operators.scorecards import SCORECARD, confusion_at_cutoff
 from loanrisk.operators.vocabulary import Vocabulary
@@ -42,18 +42,15 @@ def follow_funnel(feed: DataFrame, store: Store, interval: str | None = None) ->
     """Keep ``daily_funnel``: per UTC day of change, how many records pass each stage of cleaning."""
     changed, sent = F.unix_micros("changed_at"), F.unix_micros("sent_at")
     day = F.date_from_unix_date(F.floor(changed / DAY_MICROSECONDS).cast("int"))
-    stages = funnel_stages()
-    flags = {
-        "n_raw": stages.pop("raw"),
-        "n_history": stages.pop(HISTORY),
-        "n_open": is_open(),
-        **{f"n_{name}": reached for name, reached in stages.items()},
-        "n_delayed": sent - changed > DAY_MICROSECONDS,
-    }
-    records = feed.select("record_id", day.alias("change_date"), *named(flags))
+    flags = (*STAGES[:2], OPEN, *STAGES[2:], "delayed")
+    records = (
+        with_stages(feed)
+        .withColumns({"change_date": day, OPEN: is_open(), "delayed": sent - changed > DAY_MICROSECONDS})
+        .select("record_id", "change_date", *flags)
+    )
 
     def count(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("change_date").agg(*(F.count_if(name).alias(name) for name in flags))
+        return rows.groupBy("change_date").agg(*(F.count_if(flag).alias(f"n_{flag}") for flag in flags))
 
     def add(batch: DataFrame, draft: Draft) -> None:
         add_to_totals(draft, "daily_funnel", ["change_date"], count(batch))
@@ -101,7 +98,7 @@ def follow_scorecards(
     cutoffs = store.read("scorecards")
 
     outcomes = feed.select("id", *VERSION, (outcome() == LATE).alias("went_late"))
-    calls = scores.where(is_finite(F.col("score"))).withColumnsRenamed(
+    calls = scores.where(is_finite("score")).withColumnsRenamed(
         {"loan_id": "id", "scored_at": "changed_at", "score_id": "record_id"}
     )
     facts = outcomes.unionByName(calls, allowMissingColumns=True)

@@ -26,7 +26,8 @@ FROM feed GROUP BY change_date
 """
 
 UNKNOWN_FEED_CATEGORIES = f"""{WITH_BOOK}, {FEED_TABLES},
-    sightings(attribute, token, changed_at) AS ({stacked(f"SELECT '@', {token('@')}, changed_at FROM feed", CATEGORIES)})
+    sightings(attribute, token, changed_at) AS (
+        {stacked(f"SELECT '@', {token('@')}, changed_at FROM feed", CATEGORIES)})
 SELECT attribute, token, count(*) AS n_records, make_timestamp(epoch_us(min(changed_at))) AS first_changed_at,
     make_timestamp(epoch_us(max(changed_at))) AS last_changed_at
 FROM sightings ANTI JOIN vocabulary USING (attribute, token) WHERE token <> '' GROUP BY attribute, token

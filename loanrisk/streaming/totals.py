@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from loanrisk.functions.columns import any_of
 from loanrisk.sources.changing import LatestTable
 from loanrisk.sources.store import Draft, Store
 from loanrisk.sources.tables import small_table
@@ -20,7 +19,7 @@ def add_to_totals(draft: Draft, name: str, by: Sequence[str], changes: DataFrame
     """Add the counts in ``changes`` to a stored table. A group whose counts all reach 0 disappears."""
     counts = [column for column in changes.columns if column not in by]
     totals = draft.read(name).unionByName(changes).groupBy(*by).agg(*(F.sum(count).alias(count) for count in counts))
-    draft.replace(name, totals.where(any_of(F.col(count) != 0 for count in counts)) if by else totals)
+    draft.replace(name, totals.where(" OR ".join(f"{count} != 0" for count in counts)) if by else totals)
 
 
 @dataclass(frozen=True)
