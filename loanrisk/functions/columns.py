@@ -25,6 +25,15 @@ def names_where(conditions: Mapping[str, str]) -> Column:
     return F.expr(f"concat_ws(',', {candidates})")
 
 
+def computed_once(value: Column) -> Column:
+    """A costly column, such as a prediction, that later steps take as given. Use it in ``withColumn``.
+
+    Spark copies an ordinary column's expression into every filter on it, and fuses adjacent projections
+    into one Java method until that is too large for the JVM to compile. It does neither across ``explode``.
+    """
+    return F.explode(F.array(value))
+
+
 def named(values: Mapping[str, Any]) -> list[Column]:
     """Columns or constants under the given names."""
     return [F.lit(value).alias(name) for name, value in values.items()]

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanrisk.feature_sets import FeatureSet
+from loanrisk.functions.columns import computed_once
+from loanrisk.operators.features import has_features
 from loanrisk.operators.frames import cached
 from loanrisk.operators.vocabulary import Vocabulary
 
@@ -74,11 +76,17 @@ class Classifier(ABC):
 
     @classmethod
     @abstractmethod
-    def fit(cls, training: TrainingSet) -> Classifier: ...
+    def fit(cls, training: TrainingSet) -> Classifier:
+        """Fit with the algorithm's default settings."""
 
-    @abstractmethod
     def predict(self, rows: DataFrame, output: str = "prediction") -> DataFrame:
         """Add the predicted label to encoded rows; null for rows that lack one of the features."""
+        if_complete = F.when(has_features(self.feature_set), F.col(output))
+        return self._classify(rows, output).select(*rows.columns, computed_once(if_complete).alias(output))
+
+    @abstractmethod
+    def _classify(self, rows: DataFrame, output: str) -> DataFrame:
+        """Add a label, which may be anything for incomplete rows, and any working columns."""
 
     @abstractmethod
     def dump(self, folder: str) -> dict[str, Any]:

@@ -16,7 +16,6 @@ from loanrisk.models.training import Examples
 from loanrisk.models.trees import DecisionTree
 from loanrisk.operators.cohorts import open_loans
 from loanrisk.operators.features import Kept, encode
-from loanrisk.operators.frames import where_computed
 from loanrisk.operators.vocabulary import Vocabulary
 from loanrisk.sources.store import Draft, Version
 
@@ -66,7 +65,7 @@ class Forecaster:
 
     def score_open(self, loans: DataFrame, keep: Kept = ("id",)) -> DataFrame:
         """``score`` for just the open loans that are usable."""
-        return where_computed(self.score(open_loans(loans), keep), F.isnotnull("prediction"))
+        return self.score(open_loans(loans), keep).where(F.isnotnull("prediction"))
 
 
 def count_unseen(feature_set: FeatureSet) -> Column:

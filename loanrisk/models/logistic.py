@@ -63,7 +63,7 @@ class LogisticModel(Classifier):
         against = self.margin(LATE_LABEL) * F.when(is_late(), -1).otherwise(1)
         return F.greatest(against, F.lit(0.0)) + F.log1p(F.exp(-F.abs(against)))
 
-    def predict(self, rows: DataFrame, output: str = "prediction") -> DataFrame:
+    def _classify(self, rows: DataFrame, output: str) -> DataFrame:
         margins = rows.withColumn(output, F.array(*map(self.margin, self.labels)))
         likeliest = F.array_position(output, F.array_max(output)).cast("int")
         return margins.withColumn(output, F.element_at(F.lit(self.labels), likeliest))

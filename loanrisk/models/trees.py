@@ -20,7 +20,6 @@ from loanrisk.feature_sets import FeatureSet
 from loanrisk.functions.columns import count_true
 from loanrisk.functions.split import SEED
 from loanrisk.models.base import VECTOR, Classifier, TrainingSet, as_nominal, with_vector
-from loanrisk.operators.features import has_features
 
 MAX_DEPTH = 5
 FOREST_SIZE = 5
@@ -53,9 +52,8 @@ class DecisionTree(Classifier):
         learner = DecisionTreeClassifier(impurity="gini", maxDepth=max_depth, maxBins=training.max_bins, seed=SEED)
         return cls(training.feature_set, training.n_rows, learner.fit(_with_class_count(training)))
 
-    def predict(self, rows: DataFrame, output: str = "prediction") -> DataFrame:
-        predicted = _apply(self.model, with_vector(rows, self.feature_set), predictionCol=output)
-        return predicted.withColumn(output, F.when(has_features(self.feature_set), F.col(output))).drop(VECTOR)
+    def _classify(self, rows: DataFrame, output: str) -> DataFrame:
+        return _apply(self.model, with_vector(rows, self.feature_set), predictionCol=output)
 
     def route(self, rows: DataFrame, output: str = "leaf_id") -> DataFrame:
         """Add the node id of the leaf in which each complete encoded row ends."""
@@ -110,15 +108,15 @@ class RandomForest(Classifier):
         return [DecisionTree(self.feature_set, self.n_train, tree) for tree in self.model.trees]
 
     def vote(self, rows: DataFrame, output: str = "prediction") -> DataFrame:
-        """Like ``predict``, and with the label from each tree as ``vote_1``, ``vote_2`` and so on."""
+        """Add to complete encoded rows each tree's label, as ``vote_1`` and so on, and their majority."""
         voted, votes = with_vector(rows, self.feature_set), []
         for position, tree in enumerate(self.model.trees, start=1):
             votes.append(f"vote_{position}")
             voted = _apply(tree, voted, predictionCol=votes[-1])
-        return voted.withColumn(output, F.when(has_features(self.feature_set), majority(votes))).drop(VECTOR)
+        return voted.withColumn(output, majority(votes)).drop(VECTOR)
 
-    def predict(self, rows: DataFrame, output: str = "prediction") -> DataFrame:
-        return self.vote(rows, output).select(*rows.columns, output)
+    def _classify(self, rows: DataFrame, output: str) -> DataFrame:
+        return self.vote(rows, output)
 
     def dump(self, folder: str) -> dict[str, Any]:
         self.model.save(f"{folder}/forest")

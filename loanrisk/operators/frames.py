@@ -7,7 +7,8 @@ from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+
+from loanrisk.functions.columns import computed_once
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -27,7 +28,6 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def where_computed(rows: DataFrame, condition: Column) -> DataFrame:
     """``where`` for a condition on columns that are costly to compute, such as parsed numbers.
 
-    Spark moves an ordinary filter in front of the projection and computes the columns a second time
-    for it, although no scan could use such a condition. It does not move one in front of ``explode``.
+    An ordinary filter would be moved towards the scan, which cannot use it, and compute them again there.
     """
-    return rows.withColumn("_passes", F.explode(F.array(condition))).where("_passes").drop("_passes")
+    return rows.withColumn("_passes", computed_once(condition)).where("_passes").drop("_passes")

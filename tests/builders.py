@@ -164,10 +164,11 @@ def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
 
 
 def deliver(folder: Path | str, name: str, rows: list[dict]) -> None:
-    """Add one file to a table."""
+    """Add one file to a table. It is hidden until it is complete, in case a stream is watching."""
     table = Path(folder) / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(rows, SCHEMAS[name]), table / f"part-{len(list(table.iterdir()))}.parquet")
+    pq.write_table(pa.Table.from_pylist(rows, SCHEMAS[name]), table / ".arriving")
+    (table / ".arriving").rename(table / f"part-{len(list(table.iterdir()))}.parquet")
 
 
 def write_tables(folder: Path, **tables: list[dict]) -> str:
