@@ -108,3 +108,18 @@ def percent_curve(rows: DataFrame, chance: Column, went_late: Column) -> DataFra
         .groupBy("threshold_percent")
         .agg(*confusion(F.col("reached") >= F.col("threshold_percent")))
     )
+
+
+def calibration(rows: DataFrame, chance: Column, went_late: Column, bands: int = 10) -> DataFrame:
+    """Per equally wide band of a probability that has rows, its mean beside the share that did go late."""
+    lower_edge = F.least(F.floor(F.col("chance") * bands), F.lit(bands - 1)) / bands
+    return (
+        rows.select(chance.alias("chance"), went_late.cast("int").alias("late"))
+        .groupBy(lower_edge.alias("chance_from"))
+        .agg(
+            F.count("*").alias("n"),
+            F.sum("late").alias("n_late"),
+            F.avg("chance").alias("mean_chance"),
+            F.avg("late").alias("late_rate"),
+        )
+    )

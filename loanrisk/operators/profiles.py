@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loanrisk.feature_sets import CATEGORIES
 from loanrisk.functions.columns import as_rows, named
-from loanrisk.functions.status import LATE, is_history, is_late, is_open, outcome
+from loanrisk.functions.status import LATE, STATUS, is_history, is_late, is_open, outcome
+from loanrisk.functions.values import issue_year
+from loanrisk.operators.changes import VERSION, latest
 from loanrisk.operators.cleaning import feature_value
 from loanrisk.operators.cohorts import both_cohorts
 from loanrisk.operators.quantiles import approximate_quantiles, exact_medians, in_few_partitions
@@ -34,6 +37,52 @@ def zip_areas(loans: DataFrame) -> DataFrame:
     return counts.join(medians, "zip_prefix", "left")
 
 
+def vintages(loans: DataFrame) -> DataFrame:
+    """Per year of issue and term, how many loans have ended and how many of those went late."""
+    n_history, n_late = F.count_if(is_history()), F.count_if(outcome() == LATE)
+    return (
+        both_cohorts(loans)
+        .groupBy(issue_year("issue_d").alias("issue_year"), feature_value("term").alias("term_months"))
+        .agg(
+            n_history.alias("n_history"),
+            F.count_if(is_open()).alias("n_open"),
+            n_late.alias("n_late"),
+            (n_history / F.count("*")).alias("share_ended"),
+            F.try_divide(n_late, n_history).alias("late_rate"),
+        )
+    )
+
+
+def transitions(loans: DataFrame, feed: DataFrame) -> DataFrame:
+    """The book's rows by their status in the book and after the feed. A loan without a record stays as it is."""
+    before = loans.groupBy("id", F.col(STATUS).alias("from_status")).agg(F.count("*").alias("n"))
+    after = latest(feed.select("id", *VERSION, STATUS))
+    to_status = F.when(F.isnull("record_id"), F.col("from_status")).otherwise(F.col(STATUS)).alias("to_status")
+    moves = before.join(after, "id", "left").groupBy("from_status", to_status).agg(F.sum("n").alias("n"))
+    return moves.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy("from_status")))
+
+
+def drift(rows: DataFrame, in_first: Column, features: Sequence[str]) -> DataFrame:
+    """Per feature, the largest gap that one rule on it opens between the shares of two groups of rows.
+
+    For a number the rule is a cutoff, which makes this the exact Kolmogorov-Smirnov distance. For a
+    category it is a set of codes, which makes it the total variation distance. Null if a group is empty.
+    """
+    per_value = (
+        rows.withColumn("in_first", in_first)
+        .unpivot("in_first", list(features), "feature", "value")
+        .groupBy("feature", "value")
+        .agg(F.count_if("in_first").alias("first"), F.count_if(~F.col("in_first")).alias("second"))
+    )
+
+    def gap(prefix: str) -> Column:
+        return F.abs(F.try_divide(f"{prefix}first", "total_first") - F.try_divide(f"{prefix}second", "total_second"))
+
+    largest = F.when(F.col("feature").isin(*CATEGORIES), F.sum(gap("")) / 2).otherwise(F.max(gap("running_")))
+    totals = running_totals(per_value, ["feature"], F.col("value"), ["first", "second"])
+    return totals.groupBy("feature").agg(largest.alias("drift"))
+
+
 def summarize_features(rows: DataFrame, by: str, features: Sequence[str]) -> DataFrame:
     """Count, mean, sample standard deviation and range of each feature within each group."""
     return (

@@ -13,7 +13,7 @@ from loanrisk.models.base import Classifier
 from loanrisk.models.logistic import LogisticModel
 from loanrisk.models.training import Examples
 from loanrisk.models.trees import DecisionTree, RandomForest
-from loanrisk.operators.evaluation import percent_curve
+from loanrisk.operators.evaluation import calibration, percent_curve
 from loanrisk.operators.frames import union_all
 from loanrisk.session import concurrently
 from loanrisk.sources.tables import read_loans
@@ -68,6 +68,13 @@ def logistic_threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return curve.select("threshold_percent", n_test.alias("n_test"), n_late.alias("n_test_late"), *CONFUSION, *rates())
 
 
+def logistic_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check on the test rows whether the regression's chances of lateness can be taken at face value."""
+    examples = Examples.from_loans(read_loans(spark, data_dir))
+    model = examples.train.fit(LogisticModel.fit_lateness)
+    return calibration(examples.test.complete(MIXED20), model.late_chance(), is_late())
+
+
 def tree_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spell out the forecasting tree as rules with row counts, to explain why a loan is called late."""
     train = Examples.from_loans(read_loans(spark, data_dir)).train

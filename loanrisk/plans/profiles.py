@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from loanrisk.feature_sets import CATEGORIES, DEFAULT_BINS, MIXED20, NUMERIC13
 from loanrisk.functions.split import TRAIN, split_by_id
-from loanrisk.functions.status import OPEN, REPAID_LABEL, is_late, is_open
+from loanrisk.functions.status import OPEN, REPAID_LABEL, STATUS, is_late, is_open, outcome_token
 from loanrisk.operators import profiles
 from loanrisk.operators.categories import late_rates
-from loanrisk.operators.features import encode, has_features
+from loanrisk.operators.features import complete_rows, encode, has_features
 from loanrisk.operators.frames import where_computed
 from loanrisk.operators.vocabulary import Vocabulary
 from loanrisk.plans.features import features_numeric13
-from loanrisk.sources.tables import read_loans
+from loanrisk.sources.tables import read_feed, read_loans
 
 
 def late_rate_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,6 +25,24 @@ def late_rate_by_zip(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.zip_areas(read_loans(spark, data_dir))
 
 
+def late_rate_by_vintage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the late rate per year of issue and term, beside the share of loans that it already rests on."""
+    return profiles.vintages(read_loans(spark, data_dir))
+
+
+def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how statuses moved since the book was taken, and so how often a loan labelled late recovers."""
+    return profiles.transitions(read_loans(spark, data_dir), read_feed(spark, data_dir))
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure from 0 to 1 how far each feature of the open loans lies from the history that models learn."""
+    loans = read_loans(spark, data_dir)
+    known = loans.where(is_open() | (outcome_token() != ""))
+    encoded = encode(known, Vocabulary.learn(loans, CATEGORIES), MIXED20.features, keep=[STATUS])
+    return profiles.drift(complete_rows(encoded, MIXED20), is_open(), MIXED20.features)
+
+
 def feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set the features of repaid, late and open loans side by side, to reveal signal and drift."""
     loans = read_loans(spark, data_dir)

@@ -1,6 +1,6 @@
 """The results of ``profiles`` in DuckDB SQL."""
 
-from loanrisk.plans.common_sql import CATEGORIES, FEATURES, WITH_BOOK, stacked, token
+from loanrisk.plans.common_sql import CATEGORIES, FEATURES, FEED_TABLES, WITH_BOOK, stacked, token
 
 LATE_RATE_BY_CATEGORY = f"""{WITH_BOOK},
     outcomes(attribute, token, outcome) AS ({stacked(f"SELECT '@', {token('@')}, outcome FROM history", CATEGORIES)})
@@ -16,6 +16,33 @@ SELECT x_zip_code AS zip_prefix, count(outcome) AS n_history, count(*) FILTER (c
 FROM book WHERE cohort <> 'dropped' AND x_zip_code IS NOT NULL GROUP BY x_zip_code
 """
 
+LATE_RATE_BY_VINTAGE = f"""{WITH_BOOK}
+SELECT CASE WHEN regexp_full_match(issue_d, '[A-Za-z]{{3}}-[0-9]{{4}}') THEN issue_d[5:]::INT END AS issue_year,
+    x_term AS term_months, count(outcome) AS n_history, count(*) - n_history AS n_open,
+    count(*) FILTER (outcome = 'Late') AS n_late, n_history / count(*) AS share_ended,
+    n_late / nullif(n_history, 0) AS late_rate
+FROM book WHERE cohort <> 'dropped' GROUP BY 1, 2
+"""
+
+STATUS_TRANSITIONS = f"""WITH {FEED_TABLES}
+SELECT *, n / sum(n) OVER (PARTITION BY from_status) AS share
+FROM (
+    SELECT loans.loan_status AS from_status,
+        CASE WHEN newest.id IS NULL THEN loans.loan_status ELSE newest.loan_status END AS to_status, count(*) AS n
+    FROM loans LEFT JOIN newest ON loans.id = newest.id GROUP BY 1, 2)
+"""
+
+FEATURE_DRIFT = f"""{WITH_BOOK},
+    usable AS (SELECT *, cohort = 'open' AS is_open FROM coded WHERE has_mixed20 AND (label >= 0 OR cohort = 'open')),
+    long(feature, x, is_open) AS ({stacked("SELECT '@', x_@::DOUBLE, is_open FROM usable", FEATURES["mixed20"])}),
+    gaps AS (
+        SELECT feature, x, count(*) FILTER (is_open) / (SELECT nullif(count(*), 0) FROM usable WHERE is_open)
+            - count(*) FILTER (NOT is_open) / (SELECT nullif(count(*), 0) FROM usable WHERE NOT is_open) AS gap
+        FROM long GROUP BY feature, x)
+SELECT feature, CASE WHEN feature IN {CATEGORIES} THEN sum(gap * (gap > 0)::INT) ELSE max(abs(gap_so_far)) END AS drift
+FROM (SELECT *, sum(gap) OVER (PARTITION BY feature ORDER BY x) AS gap_so_far FROM gaps) GROUP BY feature
+"""
+
 FEATURE_PROFILE = f"""{WITH_BOOK},
     grouped AS (
         SELECT *, CASE label WHEN 0 THEN 'repaid' WHEN 1 THEN 'late' ELSE 'open' END AS loan_group

@@ -40,7 +40,9 @@ _WELL_QUOTED_LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _FIELD_CONTENT = rf'\G"?+((?<="){_WITHIN_QUOTES}|{_PLAIN})"?+,'
 _FEW_DIGITS = r"\A[0-9]{1,9}+\z"
 _LIKE_A_NUMBER = r"\A[\x00-\x20]*+[-+.0-9][-+.0-9eE]*+[\x00-\x20]*+\z"
-_PART_OF_EXPORT = r"\A(.*/file_name=([^/]*))/[^/]*\z"
+
+# The folder and the name of an export in parts. Spark writes a placeholder for an empty name.
+_PART_OF_EXPORT = r"\A(.*/file_name=(?:__HIVE_DEFAULT_PARTITION__|([^/]*)))/[^/]*\z"
 
 _CONVERSIONS = {
     LongType(): whole_number,

@@ -48,6 +48,9 @@ DEFINITIONS = {
     features.training_tables_publish: features_sql.TRAINING_TABLE_BALANCE,
     profiles.late_rate_by_category: profiles_sql.LATE_RATE_BY_CATEGORY,
     profiles.late_rate_by_zip: profiles_sql.LATE_RATE_BY_ZIP,
+    profiles.late_rate_by_vintage: profiles_sql.LATE_RATE_BY_VINTAGE,
+    profiles.status_transitions: profiles_sql.STATUS_TRANSITIONS,
+    profiles.feature_drift: profiles_sql.FEATURE_DRIFT,
     profiles.feature_profile: profiles_sql.FEATURE_PROFILE,
     profiles.best_single_cutoffs: profiles_sql.BEST_SINGLE_CUTOFFS,
     scorecards.score_outcome_pairs: scorecards_sql.SCORE_OUTCOME_PAIRS,

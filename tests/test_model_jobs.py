@@ -1,5 +1,7 @@
 """The model jobs count rows exactly, and predict about as well as independent fits."""
 
+from itertools import product
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -72,7 +74,8 @@ def assert_tested_like_an_independent_fit(result, train, test, algorithm, featur
 def test_holdout_predictions(spark, sample_dir, book, job, algorithm, tolerance):
     predictions = job(spark, sample_dir).toPandas()
     for name in FEATURES:
-        own, train, test = predictions[predictions.feature_set == name], *(book.history(name, s) for s in ("train", "test"))
+        own = predictions[predictions.feature_set == name]
+        train, test = book.history(name, "train"), book.history(name, "test")
         assert tuples(own, "id", "label") == tuples(test, "id", "label")
         accuracy = (brute_force.predict(algorithm, train, test, name) == test.label).mean()
         assert (own.prediction == own.label).mean() == pytest.approx(accuracy, abs=tolerance)
@@ -94,7 +97,7 @@ def test_model_comparison(spark, sample_dir, book):
 
 def test_cross_validation(spark, sample_dir, book):
     results, rows = comparisons.cross_validated_comparison(spark, sample_dir).collect(), book.history()
-    assert sorted((row.algorithm, row.fold) for row in results) == [(a, f) for a in sorted(ALGORITHMS) for f in range(3)]
+    assert sorted((row.algorithm, row.fold) for row in results) == sorted(product(ALGORITHMS, range(3)))
     for result in results:
         held_out = rows.draw % 3 == result.fold
         assert result.n_train == (~held_out).sum()
@@ -182,6 +185,17 @@ def test_the_probability_curve(spark, sample_dir, book):
         assert (point.n_test, point.n_test_late) == (len(test), late.sum())
 
 
+def test_the_calibration_bands(spark, sample_dir, book):
+    test = book.history("mixed20", "test")
+    chances = brute_force.late_chances(book.history("mixed20", "train"), test)
+    bands = classifiers.logistic_calibration(spark, sample_dir).collect()
+    assert sum(band.n for band in bands) == len(test)
+    for band in bands:
+        inside = (chances >= band.chance_from) & (chances < band.chance_from + 0.1)
+        assert (band.n, band.n_late) == pytest.approx((inside.sum(), (test.label[inside] == 1).sum()), abs=2)
+        assert band.mean_chance == pytest.approx(chances[inside].mean(), abs=0.005)
+
+
 def test_the_riskiest_loans_of_each_zip_area(spark, sample_dir, book):
     loans = book.open().assign(chance=brute_force.late_chances(book.history("mixed20", "train"), book.open()))
     best = loans.groupby(["zip_code", "id"], as_index=False).chance.max().sort_values("chance", ascending=False)

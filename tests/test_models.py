@@ -61,7 +61,12 @@ def test_the_majority_is_the_lowest_of_the_commonest_votes(spark):
 
 @pytest.mark.parametrize(
     "second_feature",
-    [lambda x, noise: 1e5 * noise, lambda x, noise: x + noise / 500, lambda x, noise: 3 * x, lambda x, noise: 36 + 0 * x],
+    [
+        lambda x, noise: 1e5 * noise,
+        lambda x, noise: x + noise / 500,
+        lambda x, noise: 3 * x,
+        lambda x, noise: np.full_like(x, 36),
+    ],
     ids=["another scale", "almost equal", "a multiple", "constant"],
 )
 def test_the_regression_reaches_the_likeliest_weights(spark, second_feature):

@@ -6,8 +6,16 @@ from pyspark.sql import functions as F
 from loanrisk.operators import joins, vocabulary
 from loanrisk.operators.quantiles import count_above, exact_medians
 from loanrisk.operators.running import running_totals, small_running_totals
-from loanrisk.plans import categories, categories_sql, features, features_sql, profiles, profiles_sql
-from loanrisk.plans import refresh, refresh_sql
+from loanrisk.plans import (
+    categories,
+    categories_sql,
+    features,
+    features_sql,
+    profiles,
+    profiles_sql,
+    refresh,
+    refresh_sql,
+)
 from loanrisk.streaming import monitors, monitors_sql
 from tests.support import assert_matches_sql, assert_same_rows, plan_of, rows_of
 
@@ -22,7 +30,7 @@ def largest_partition_share(rows):
 @pytest.fixture
 def skewed(spark):
     """Half of the rows have the key 0."""
-    return spark.range(0, 20_000, numPartitions=32).selectExpr("if(id % 2 = 0, 0, id % 499) AS key", "id", "id % 5 AS n")
+    return spark.range(20_000, numPartitions=32).selectExpr("if(id % 2 = 0, 0, id % 499) AS key", "id", "id % 5 AS n")
 
 
 def test_running_totals_spread_a_hot_group_and_equal_a_window(skewed, configured):
