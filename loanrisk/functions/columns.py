@@ -19,6 +19,11 @@ def count_true(conditions: Iterable[str]) -> Column:
     return F.expr(" + ".join(f"int({condition})" for condition in conditions) or "0")
 
 
+def counts_where(**conditions: str) -> dict[str, Column]:
+    """For each name, an aggregate that counts the rows in which its condition holds."""
+    return {name: F.expr(f"count(if({condition}, 1, NULL))") for name, condition in conditions.items()}
+
+
 def names_where(conditions: Mapping[str, str]) -> Column:
     """The names whose condition holds, sorted and separated by commas; empty if there are none."""
     candidates = ", ".join(f"CASE WHEN {conditions[name]} THEN '{name}' END" for name in sorted(conditions))

@@ -5,29 +5,30 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from loanrisk.functions.columns import as_rows, named
+from loanrisk.functions.columns import as_rows, counts_where, named
 from loanrisk.functions.metrics import metric_report
-from loanrisk.functions.status import is_late
+from loanrisk.functions.status import LATE_LABEL
 from loanrisk.models.base import Classifier
 from loanrisk.operators.evaluation import class_curve
+from loanrisk.sources.tables import small_table
 
 MODEL_KEY = ("feature_set", "algorithm")
 
 
 def holdout_counts(prediction: str = "prediction") -> dict[str, Column]:
     """Aggregates that hold a column of predictions against ``label``. Rows without one do not count."""
-    called, late = is_late(prediction), is_late()
-    return {
-        "n_test": F.count(prediction),
-        "n_test_late": F.count_if(late & F.isnotnull(prediction)),
-        "tp": F.count_if(called & late),
-        "fp": F.count_if(called & ~late),
-        "fn": F.count_if(~called & late),
-        "tn": F.count_if(~called & ~late),
-    }
+    called, late = f"{prediction} = {LATE_LABEL}", f"label = {LATE_LABEL}"
+    return counts_where(
+        n_test=f"{prediction} IS NOT NULL",
+        n_test_late=f"{prediction} IS NOT NULL AND {late}",
+        tp=f"{called} AND {late}",
+        fp=f"{called} AND NOT {late}",
+        fn=f"NOT {called} AND {late}",
+        tn=f"NOT {called} AND NOT {late}",
+    )
 
 
 def count_by_model(
@@ -64,6 +65,8 @@ def metrics_by_threshold(confusions: DataFrame) -> DataFrame:
     return class_curve(confusions).select(*MODEL_KEY, "threshold", "n_test", "n_test_late", *metric_report())
 
 
-def is_first(*order: Column | str) -> Column:
-    """True in the one row that sorts first. Only for reports that have a row per model."""
-    return F.row_number().over(Window.orderBy(*order)) == 1
+def mark_first(report: DataFrame, flag: str, order: Callable[[Row], Any]) -> DataFrame:
+    """Add a ``flag`` that is true in just the first row by ``order``. Only for reports with a row per model."""
+    ranked = sorted(report.collect(), key=order)
+    schema = report.withColumn(flag, F.lit(True)).schema
+    return small_table(report.sparkSession, [(*row, rank == 0) for rank, row in enumerate(ranked)], schema)

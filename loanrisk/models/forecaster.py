@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanrisk.feature_sets import MIXED20, FeatureSet
-from loanrisk.functions.columns import count_true
-from loanrisk.functions.status import is_late
+from loanrisk.functions.columns import count_true, counts_where
+from loanrisk.functions.status import LATE_LABEL, is_late
 from loanrisk.models.base import Classifier
 from loanrisk.models.persistence import load_classifier, load_vocabulary, save_classifier, save_vocabulary
 from loanrisk.models.training import Examples
@@ -24,8 +24,8 @@ FORECAST_MODEL = "forecast_model"
 
 def forecast_counts(prediction: str = "prediction") -> dict[str, Column]:
     """Aggregates that sum up a column of predictions. Every class but late counts as repaid."""
-    late = is_late(prediction)
-    return {"n_repay": F.count_if(~late), "n_late": F.count_if(late), "n_scored": F.count(prediction)}
+    late = f"{prediction} = {LATE_LABEL}"
+    return counts_where(n_repay=f"NOT {late}", n_late=late, n_scored=f"{prediction} IS NOT NULL")
 
 
 @dataclass(frozen=True)

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanrisk.feature_sets import MIXED20
+from loanrisk.feature_sets import MIXED20, REQUIRED_COLUMNS
 from loanrisk.functions.metrics import f1
 from loanrisk.functions.status import NO_LABEL
-from loanrisk.models.comparison import count_by_model, holdout_counts, is_first
+from loanrisk.models.base import Classifier
+from loanrisk.models.comparison import count_by_model, holdout_counts, mark_first
 from loanrisk.models.persistence import load_classifier, load_vocabulary, save_classifier, save_vocabulary
 from loanrisk.models.training import Examples
 from loanrisk.models.trees import DecisionTree
@@ -16,11 +17,13 @@ from loanrisk.operators.changes import VERSION
 from loanrisk.operators.features import encode, has_features, history_features
 from loanrisk.operators.vocabulary import Vocabulary
 from loanrisk.sources.changing import LoanTable
-from loanrisk.sources.store import Draft, Version
+from loanrisk.sources.store import Draft, Store, Version
 
 COMPARISONS = "comparisons"
 
 _EXAMPLES = LoanTable("examples")
+_IN_SERVICE = "tree_in_service"
+_LATEST = "latest_tree"
 
 
 def is_trainable() -> Column:
@@ -35,26 +38,28 @@ class TrainingTable:
         self.vocabulary = vocabulary
 
     @classmethod
-    def create(cls, draft: Draft, loans: DataFrame) -> TrainingTable:
+    def open(cls, store: Store, loans: DataFrame) -> TrainingTable:
+        """The store's table. If there is none yet, it is built from ``loans``."""
+        if _EXAMPLES.name in store.current():
+            return cls(load_vocabulary(store.current()))
         vocabulary = Vocabulary.learn(loans)
-        save_vocabulary(draft, vocabulary)
-        _EXAMPLES.create(draft, history_features(loans, vocabulary, MIXED20))
+        with store.update() as draft:
+            save_vocabulary(draft, vocabulary)
+            _EXAMPLES.create(draft, history_features(loans, vocabulary, MIXED20))
         return cls(vocabulary)
 
-    @classmethod
-    def load(cls, version: Version) -> TrainingTable:
-        return cls(load_vocabulary(version))
-
     def add(self, draft: Draft, records: DataFrame) -> DataFrame:
         """Take in feed records, and return the newest of each loan.
 
         Records that cannot be trained on are stored too. They are what removes a loan's earlier
         example, and what keeps an older record that arrives late from bringing it back.
         """
-        labelled = self.vocabulary.with_label(records)
-        return _EXAMPLES.add(draft, encode(labelled, self.vocabulary, MIXED20.features, ["id", *VERSION, "label"]))
+        newest = _EXAMPLES.newest(records.select("id", *VERSION, *REQUIRED_COLUMNS))
+        labelled, keep = self.vocabulary.with_label(newest), ["id", *VERSION, "label"]
+        return _EXAMPLES.add_newest(draft, encode(labelled, self.vocabulary, MIXED20.features, keep))
 
     def settle(self, draft: Draft) -> None:
+        """Rewrite the table with all records taken in so far."""
         _EXAMPLES.settle(draft)
 
     def examples(self, version: Version) -> Examples:
@@ -63,26 +68,26 @@ class TrainingTable:
 
 
 class TreeVersions:
-    """Numbered forecasting trees, of which one is in service. A new one has to earn its place."""
+    """Numbered forecasting trees, of which one is in service. A new one has to earn its place.
 
-    def __init__(self) -> None:
-        self._serving: tuple[str, DecisionTree] | None = None
+    The object remembers the tree in service. If a draft that it wrote to fails, open a new one.
+    """
 
-    @staticmethod
-    def number_in_service(version: Version) -> int:
-        return version.notes["tree_in_service"]
+    def __init__(self, number: int, tree: Classifier):
+        self.number_in_service = number
+        self.in_service = tree
 
-    def in_service(self, version: Version) -> DecisionTree:
-        """The tree in service. It is loaded again only when it has been replaced."""
-        name = _tree_name(self.number_in_service(version))
-        (folder,) = version.folders(name)
-        if self._serving is None or self._serving[0] != folder:
-            self._serving = folder, load_classifier(version, name)
-        return self._serving[1]
-
-    def start(self, draft: Draft, examples: Examples) -> None:
-        """Fit the first tree and put it in service."""
-        self._put_in_service(draft, *self._fit_next(draft, examples))
+    @classmethod
+    def open(cls, store: Store, table: TrainingTable) -> TreeVersions:
+        """The store's trees. If there are none yet, the first is fitted on ``table`` and put in service."""
+        stored = store.current()
+        if _IN_SERVICE in stored.notes:
+            number = stored.notes[_IN_SERVICE]
+            return cls(number, load_classifier(stored, _tree_name(number)))
+        with store.update() as draft:
+            number, tree = _fit_next(draft, table.examples(draft))
+            draft.notes[_IN_SERVICE] = number
+        return cls(number, tree)
 
     def challenge(self, draft: Draft, examples: Examples) -> DataFrame:
         """Fit and save a candidate, and put it in service if its F1 on the test rows is the better one.
@@ -90,27 +95,24 @@ class TreeVersions:
         Returns the comparison, which is also added to the table ``comparisons``. An id never changes
         sides, so the test rows are as new to the incumbent as to the candidate.
         """
-        number, candidate = self._fit_next(draft, examples)
+        number, candidate = _fit_next(draft, examples)
         tags = [
-            {"model": "incumbent", "model_version": self.number_in_service(draft), "challenger": number},
+            {"model": "incumbent", "model_version": self.number_in_service, "challenger": number},
             {"model": "candidate", "model_version": number, "challenger": number},
         ]
-        counts = count_by_model(examples.test.rows, [self.in_service(draft), candidate], holdout_counts, tags)
-        verdict = counts.withColumn("f1", f1()).withColumn("in_service", is_first(F.desc("f1"), "model_version"))
-        comparison = draft.append(COMPARISONS, verdict)
-        if comparison.where("in_service").first()["model_version"] == number:
-            self._put_in_service(draft, number, candidate)
-        return comparison
-
-    def _fit_next(self, draft: Draft, examples: Examples) -> tuple[int, DecisionTree]:
-        number = draft.notes["latest_tree"] = draft.notes.get("latest_tree", 0) + 1
-        tree = examples.train.fit(DecisionTree.fit)
-        save_classifier(draft, _tree_name(number), tree)
-        return number, tree
-
-    def _put_in_service(self, draft: Draft, number: int, tree: DecisionTree) -> None:
-        draft.notes["tree_in_service"] = number
-        self._serving = draft.folders(_tree_name(number))[0], tree
+        counts = count_by_model(examples.test.rows, [self.in_service, candidate], holdout_counts, tags)
+        comparison = mark_first(counts.withColumn("f1", f1()), "in_service", lambda row: (-row.f1, row.model_version))
+        if comparison.where("in_service").first().model_version == number:
+            draft.notes[_IN_SERVICE] = number
+            self.number_in_service, self.in_service = number, candidate
+        return draft.append(COMPARISONS, comparison)
+
+
+def _fit_next(draft: Draft, examples: Examples) -> tuple[int, DecisionTree]:
+    number = draft.notes[_LATEST] = draft.notes.get(_LATEST, 0) + 1
+    tree = examples.train.fit(DecisionTree.fit)
+    save_classifier(draft, _tree_name(number), tree)
+    return number, tree
 
 
 def _tree_name(number: int) -> str:

@@ -24,6 +24,8 @@ from loanrisk.models.base import VECTOR, Classifier, TrainingSet, as_nominal, wi
 MAX_DEPTH = 5
 FOREST_SIZE = 5
 
+_ABOVE_ANY_LABEL = 2.0**32
+
 # A line of Spark's description of a tree, which lists the nodes from the top down and left to right.
 _NODE_LINE = re.compile(r"If \(feature (?P<slot>\d+) (?:<= (?P<threshold>\S+)|in \{(?P<codes>\S*)\})\)|Predict:")
 
@@ -129,8 +131,9 @@ class RandomForest(Classifier):
 
 def majority(votes: Sequence[str]) -> Column:
     """The commonest of the labels in the given columns, the lowest on ties."""
-    against = F.array(*(count_true(f"{other} != {vote}" for other in votes if other != vote) for vote in votes))
-    return F.array_min(F.arrays_zip(against, F.array(*votes).alias("label")))["label"]
+    # One number per vote orders them by the votes against first and by the label second.
+    against = {vote: count_true(f"{other} != {vote}" for other in votes if other != vote) for vote in votes}
+    return F.array_min(F.array(*(against[vote] * _ABOVE_ANY_LABEL + F.col(vote) for vote in votes))) % _ABOVE_ANY_LABEL
 
 
 def _with_class_count(training: TrainingSet) -> DataFrame:

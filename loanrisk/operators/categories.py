@@ -8,16 +8,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanrisk.feature_sets import CATEGORIES
-from loanrisk.functions.columns import as_rows
+from loanrisk.functions.columns import as_rows, named
 from loanrisk.functions.status import HISTORY, LATE, OPEN, REPAID
 from loanrisk.functions.values import token
 from loanrisk.operators.cohorts import both_cohorts, history, open_loans, recoded_history
+from loanrisk.operators.frames import for_sketching
 from loanrisk.operators.vocabulary import Vocabulary, attribute_values, number_tokens
 from loanrisk.sources.tables import small_table
 
 # A sketch of 2^14 buckets has a standard error of 0.8%.
 SKETCH_BITS = 14
-SKETCH_MERGE_TASKS = 256
 
 
 def _count_raw_values(loans: DataFrame, attributes: Sequence[str]) -> DataFrame:
@@ -48,21 +48,15 @@ def cardinalities(loans: DataFrame, attributes: Sequence[str]) -> DataFrame:
 def estimated_cardinalities(loans: DataFrame, attributes: Sequence[str]) -> DataFrame:
     """Filled values and estimated distinct tokens per attribute, for history, open loans and ``both``.
 
-    Only fixed-size sketches are shuffled. They are merged in two steps, so that no single task
-    receives one from every input partition.
+    Only fixed-size sketches are shuffled, and ``both`` is the union of the other two.
     """
-    tokens = both_cohorts(loans).select(
-        "cohort",
-        (F.spark_partition_id() % SKETCH_MERGE_TASKS).alias("merge_task"),
-        *(F.nullif(token(name), F.lit("")).alias(name) for name in attributes),
-    )
-    partial = tokens.groupBy("cohort", "merge_task").agg(
-        *(
-            F.struct(F.count(name).alias("n"), F.hll_sketch_agg(name, SKETCH_BITS).alias("sketch")).alias(name)
-            for name in attributes
-        )
-    )
-    sketches = partial.unpivot("cohort", list(attributes), "attribute", "summary").select(
+    tokens = both_cohorts(loans).withColumns({name: F.nullif(token(name), F.lit("")) for name in attributes})
+    summaries = {
+        name: F.expr(f"struct(count({name}) AS n, hll_sketch_agg({name}, {SKETCH_BITS}) AS sketch)")
+        for name in attributes
+    }
+    per_cohort = for_sketching(tokens).groupBy("cohort").agg(*named(summaries))
+    sketches = per_cohort.unpivot("cohort", list(attributes), "attribute", "summary").select(
         "attribute", F.explode(F.array("cohort", F.lit("both"))).alias("cohort"), "summary.n", "summary.sketch"
     )
     placeholders = [(name, cohort, 0, None) for name in attributes for cohort in (HISTORY, OPEN, "both")]

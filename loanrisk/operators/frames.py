@@ -10,12 +10,22 @@ from pyspark.sql import Column, DataFrame
 
 from loanrisk.functions.columns import computed_once
 
+MAX_SKETCHES = 8192
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of frames with the same column names."""
     return reduce(lambda left, right: left.unionByName(right), frames)
 
 
+def for_sketching(rows: DataFrame) -> DataFrame:
+    """The same rows in a bounded number of partitions, without a shuffle.
+
+    Each partition yields a sketch and one task merges them, so their number must not grow with the data.
+    """
+    return rows.coalesce(MAX_SKETCHES)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows in the memory and on the disks of the executors for the length of the block."""

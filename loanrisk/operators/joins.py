@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
+from loanrisk.operators.frames import for_sketching
+
 MAX_BROADCAST_BYTES = 64 * 2**20
 
 # Keys with this share of the rows are spread out. Adaptive execution splits milder skew by itself.
@@ -35,7 +37,7 @@ def salted_join(
     if rows.isStreaming:
         return rows.join(table, key, how)
     fingerprint = F.xxhash64(key)
-    fingerprints = (rows if keys is None else keys).select(fingerprint.alias("fingerprint"))
+    fingerprints = for_sketching(rows if keys is None else keys).select(fingerprint.alias("fingerprint"))
     is_hot = fingerprint.isin(fingerprints.freqItems(["fingerprint"], HOT_SHARE).first()[0])
     ways = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     spread = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % ways).otherwise(0))

@@ -14,7 +14,8 @@ from loanrisk.functions.values import issue_year
 from loanrisk.operators.changes import VERSION, latest
 from loanrisk.operators.cleaning import feature_value
 from loanrisk.operators.cohorts import both_cohorts
-from loanrisk.operators.quantiles import approximate_quantiles, exact_medians, in_few_partitions
+from loanrisk.operators.frames import for_sketching
+from loanrisk.operators.quantiles import approximate_quantiles, exact_medians
 from loanrisk.operators.running import running_totals
 
 
@@ -101,7 +102,7 @@ def summarize_features(rows: DataFrame, by: str, features: Sequence[str]) -> Dat
 def bin_edges(rows: DataFrame, features: Sequence[str], bins: int) -> DataFrame:
     """The estimated inner edges of equally filled bins for each feature, from one pass."""
     shares = [edge / bins for edge in range(1, bins)]
-    sketched = in_few_partitions(rows).agg(
+    sketched = for_sketching(rows).agg(
         F.count("*").alias("n_rows"), *(approximate_quantiles(name, shares).alias(name) for name in features)
     )
     return (

@@ -12,20 +12,12 @@ from loanrisk.operators.running import running_totals
 # A sketched quantile is off by at most one rank in this many.
 SKETCH_ACCURACY = 2000
 
-# One task merges the sketches of all partitions, so their number must not grow with the data.
-MAX_SKETCHES = 4096
-
 
 def approximate_quantiles(column: str, shares: Sequence[float]) -> Column:
     """An aggregate: for each share, a value of the column with about that share of rows at or below it."""
     return F.percentile_approx(column, list(shares), SKETCH_ACCURACY)
 
 
-def in_few_partitions(rows: DataFrame) -> DataFrame:
-    """The same rows in no more partitions than sketches should be built from, without a shuffle."""
-    return rows.coalesce(MAX_SKETCHES)
-
-
 def count_above(rows: DataFrame, edges: str, length: int, value: str, output: str) -> DataFrame:
     """Add how many of the ``edges``, a falling array of at most ``length`` numbers, exceed ``value``.
 

@@ -15,9 +15,9 @@ from loanrisk.operators.changes import latest
 from loanrisk.operators.cleaning import with_usability
 from loanrisk.operators.cohorts import history, open_loans
 from loanrisk.operators.evaluation import best_f1_point, confusion, tally, threshold_curve
-from loanrisk.operators.frames import where_computed
+from loanrisk.operators.frames import for_sketching, where_computed
 from loanrisk.operators.joins import lookup_join, salted_join
-from loanrisk.operators.quantiles import approximate_quantiles, count_above, in_few_partitions
+from loanrisk.operators.quantiles import approximate_quantiles, count_above
 from loanrisk.sources.workspace import materialize
 
 SCORECARD = "scorecard_id"
@@ -82,7 +82,7 @@ def sketched_curves(pairs: DataFrame, points: int = 100) -> DataFrame:
     pairs = materialize(pairs.select(SCORECARD, "score", "label"))
     shares_below = [1 - point / points for point in range(1, points)]
     falling = F.array_append(approximate_quantiles("score", shares_below), F.min("score"))
-    thresholds = materialize(in_few_partitions(pairs).groupBy(SCORECARD).agg(falling.alias("thresholds")))
+    thresholds = materialize(for_sketching(pairs).groupBy(SCORECARD).agg(falling.alias("thresholds")))
 
     placed = count_above(lookup_join(pairs, thresholds, SCORECARD), "thresholds", points, "score", "missed")
     counts = (

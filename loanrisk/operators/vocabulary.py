@@ -46,7 +46,7 @@ def number_tokens(tokens: DataFrame) -> DataFrame:
     rows = head.collect()
     if len(rows) > MAX_INLINE_TOKENS:
         return materialize(number_many_tokens(tokens))
-    return small_table(tokens.sparkSession, rows, head.schema)
+    return small_table(tokens.sparkSession, rows, head.schema).coalesce(1)
 
 
 def number_many_tokens(tokens: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from loanrisk.functions.metrics import CONFUSION, f1
 from loanrisk.functions.split import TRAIN_SHARE, drawn_within, fold
 from loanrisk.functions.values import issue_year
 from loanrisk.models.base import Classifier, TrainingSet
-from loanrisk.models.comparison import MODEL_KEY, confusion_by_model, is_first, metrics_by_threshold
+from loanrisk.models.comparison import MODEL_KEY, confusion_by_model, mark_first, metrics_by_threshold
 from loanrisk.models.inspection import accuracy_by_depth
 from loanrisk.models.persistence import VOCABULARY, load_vocabulary, save_classifier, save_vocabulary
 from loanrisk.models.training import ALGORITHMS, Examples
@@ -71,7 +71,7 @@ def tree_depth_search(spark: SparkSession, data_dir: str, depths: Sequence[int]
     deepest = examples.where(fitting).fit(partial(DecisionTree.fit, max_depth=max(depths)))
     groups = {"fit": fitting, "validation": training & ~fitting, "test": ~training}
     accuracies = accuracy_by_depth(deepest, examples.complete(MIXED20), groups, depths)
-    return accuracies.withColumn("chosen", is_first(F.desc("validation_accuracy"), "max_depth"))
+    return mark_first(accuracies, "chosen", lambda row: (-(row.validation_accuracy or 0), row.max_depth))
 
 
 def continue_comparison(loans: DataFrame, output: str, feature_sets: Sequence[FeatureSet] = FEATURE_SETS) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from loanrisk.feature_sets import MIXED20, REQUIRED_COLUMNS
 from loanrisk.functions.columns import named
 from loanrisk.functions.metrics import metric_report
-from loanrisk.functions.status import HISTORY, STATUS
+from loanrisk.functions.status import HISTORY, STATUS, is_history
 from loanrisk.models.comparison import MODEL_KEY, confusion_by_model, metrics_by_threshold
 from loanrisk.models.forecaster import Forecaster, forecast_counts
 from loanrisk.models.training import Examples
@@ -42,16 +42,17 @@ def csv_class_profile(spark: SparkSession, csv_path: str, output: str | None = N
 
     The result joins the three in one list, by ``section`` and ``item``.
     """
-    loans = _parsed_once(CsvExports.read(spark, csv_path))
+    loans = materialize(CsvExports.read(spark, csv_path).loans(MODEL_ATTRIBUTES))
+    sizes = loans.agg(F.count("*").alias("raw"), F.count_if(is_history()).alias(HISTORY))
     published = Store(spark, output).publish(
-        row_counts=count_funnel(loans),
+        row_counts=sizes.unpivot([], None, "stage", "n"),
         classes=count_classes(loans),
         vocabulary=number_tokens(count_tokens(loans, MODEL_ATTRIBUTES)),
     )
     no_code = F.lit(None).cast("int")
-    row_counts = published.read("row_counts").where(F.col("stage").isin("raw", HISTORY))
     return (
-        row_counts.select(F.lit("rows"), "stage", "n", no_code)
+        published.read("row_counts")
+        .select(F.lit("rows"), "stage", "n", no_code)
         .union(published.read("classes").select(F.lit("class"), STATUS, "n", no_code))
         .union(published.read("vocabulary").select("attribute", "token", "n", F.col("code").cast("int")))
         .toDF("section", "item", "n", "code")
@@ -68,7 +69,8 @@ def loan_risk_report(
     """
     exports = CsvExports.read(spark, csv_path, ignore_ids)
     exports.require(REQUIRED_COLUMNS)
-    loans = _parsed_once(exports)
+    # The text is parsed once. Every later step reads just its own columns of this table.
+    loans = materialize(exports.loans(["id", *REQUIRED_COLUMNS]))
     examples = Examples.from_loans(loans)
     models = examples.train.fit_all()
     (tree,) = (model for model in models if isinstance(model, DecisionTree) and model.feature_set == MIXED20)
@@ -98,8 +100,3 @@ def loan_risk_report(
         *metric_report(),
         *(F.lit(forecast[name]).cast("bigint").alias(name) for name in ("n_scored", "n_late", "n_repay")),
     )
-
-
-def _parsed_once(exports: CsvExports) -> DataFrame:
-    """The columns that the analysis needs as a written table, so that no later step parses text again."""
-    return materialize(exports.loans().select("id", *REQUIRED_COLUMNS))

@@ -4,16 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanrisk.feature_sets import MIXED20
 from loanrisk.functions.columns import as_rows, named
 from loanrisk.functions.metrics import CONFUSION, f1
-from loanrisk.functions.status import LATE, REPAID, is_late, is_open, outcome
+from loanrisk.functions.status import LATE, NO_LABEL, REPAID, is_late, is_open, outcome
 from loanrisk.functions.values import token
 from loanrisk.models.base import Classifier
-from loanrisk.models.comparison import MODEL_KEY, confusion_by_model, count_by_model, is_first
+from loanrisk.models.comparison import MODEL_KEY, count_by_model, holdout_counts, mark_first
 from loanrisk.models.forecaster import Forecaster, count_unseen, forecast_counts
 from loanrisk.models.logistic import LogisticModel
 from loanrisk.models.persistence import load_classifier, load_vocabulary, save_classifier, save_vocabulary
@@ -119,13 +119,16 @@ def best_model_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     loans = read_loans(spark, data_dir)
     examples = Examples.from_loans(loans)
     models = examples.train.fit_all()
-    quality = confusion_by_model(examples.test.complete(MIXED20), models).withColumn("f1", f1())
-    forecasts = count_by_model(open_features(loans, examples.vocabulary), models, forecast_counts)
-    return (
-        quality.withColumn("chosen", is_first(F.desc("f1"), *MODEL_KEY))
-        .join(forecasts, list(MODEL_KEY))
-        .select(*MODEL_KEY, "n_test", *CONFUSION, "f1", "n_scored", "n_late", "n_repay", "chosen")
+    rows = examples.test.complete(MIXED20).unionByName(open_features(loans, examples.vocabulary))
+
+    def counts(prediction: str) -> dict[str, Column]:
+        tested, forecast = (f"if(label {relation} {NO_LABEL}, {prediction}, NULL)" for relation in ("!=", "="))
+        return {**holdout_counts(tested), **forecast_counts(forecast)}
+
+    report = count_by_model(rows, models, counts).select(
+        *MODEL_KEY, "n_test", *CONFUSION, f1().alias("f1"), "n_scored", "n_late", "n_repay"
     )
+    return mark_first(report, "chosen", lambda row: (-row.f1, row.feature_set, row.algorithm))
 
 
 def open_loan_model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from loanrisk.feature_sets import CATEGORIES, MIXED20
 from loanrisk.functions.metrics import CONFUSION
-from loanrisk.models.persistence import VOCABULARY
 from loanrisk.models.service import TrainingTable, TreeVersions
 from loanrisk.operators.vocabulary import Vocabulary
 from loanrisk.sources.book import BOOK, book_overview, start_book
@@ -30,24 +29,22 @@ def loan_book_upsert(spark: SparkSession, data_dir: str, output: str | None = No
 
 
 def vocabulary_extend(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Append the feed's new category tokens to the stored ``vocabulary``, leaving old codes as they are."""
+    """Append the feed's new category tokens to the stored ``categories``, leaving old codes as they are."""
+
+    def from_book() -> DataFrame:
+        return Vocabulary.learn(read_loans(spark, data_dir), CATEGORIES).table.withColumn("is_new", F.lit(False))
+
     store = Store(spark, output)
-    if VOCABULARY not in store.current():
-        learned = Vocabulary.learn(read_loans(spark, data_dir), CATEGORIES)
-        store.publish(vocabulary=learned.table.withColumn("is_new", F.lit(False)))
-    stored = store.read(VOCABULARY)
-    added = Vocabulary(stored).additions(read_feed(spark, data_dir)).withColumn("is_new", F.lit(True))
+    added = Vocabulary(store.ensure("categories", from_book)).additions(read_feed(spark, data_dir))
     with store.update() as draft:
-        draft.append(VOCABULARY, added)
-    return store.read(VOCABULARY).withColumn("code", F.col("code").cast("int"))
+        draft.append("categories", added.withColumn("is_new", F.lit(True)))
+    return store.read("categories").withColumn("code", F.col("code").cast("int"))
 
 
 def features_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Insert, replace and delete rows of the stored 20-feature training table as the feed demands."""
     store = Store(spark, output)
-    with store.update() as draft:
-        is_new = VOCABULARY not in draft
-        table = TrainingTable.create(draft, read_loans(spark, data_dir)) if is_new else TrainingTable.load(draft)
+    table = TrainingTable.open(store, read_loans(spark, data_dir))
     with store.update() as draft:
         table.add(draft, read_feed(spark, data_dir))
         table.settle(draft)
@@ -57,15 +54,10 @@ def features_refresh(spark: SparkSession, data_dir: str, output: str | None = No
 
 def retrain_and_compare(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Refit the forecasting tree on refreshed history, and let it take over only if its F1 is better."""
-    store, trees = Store(spark, output), TreeVersions()
-    with store.update() as draft:
-        if VOCABULARY in draft:
-            table = TrainingTable.load(draft)
-        else:
-            table = TrainingTable.create(draft, read_loans(spark, data_dir))
-            trees.start(draft, table.examples(draft))
+    store = Store(spark, output)
+    table = TrainingTable.open(store, read_loans(spark, data_dir))
+    trees = TreeVersions.open(store, table)
     with store.update() as draft:
         table.add(draft, read_feed(spark, data_dir))
-        table.settle(draft)
         comparison = trees.challenge(draft, table.examples(draft))
     return comparison.select("model", "n_train", "n_test", "n_test_late", *CONFUSION, "f1", "in_service")

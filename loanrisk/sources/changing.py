@@ -5,9 +5,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from loanrisk.operators.changes import VERSION, latest, starting_rows, upsert
-from loanrisk.sources.store import Draft, Version
+from loanrisk.sources.store import Draft, Store, Version
 from loanrisk.sources.workspace import materialize
 
 # Pending changes are worked into the table once they reach this share of its size, ...
@@ -32,6 +33,10 @@ class LatestTable:
     def pending(self) -> str:
         return f"{self.name}_pending"
 
+    def declare(self, store: Store, schema: StructType) -> None:
+        """Start without rows, unless the store has the table already."""
+        store.declare(**{self.name: schema, self.pending: schema})
+
     def create(self, draft: Draft, rows: DataFrame) -> DataFrame:
         """Start the table anew, and return its rows as written."""
         draft.clear(self.pending, rows.schema)
@@ -39,17 +44,20 @@ class LatestTable:
 
     def add(self, draft: Draft, changes: DataFrame) -> DataFrame:
         """Take in changes in any order, and return the newest of each key as written."""
+        return self.add_newest(draft, self.newest(changes))
+
+    def add_newest(self, draft: Draft, changes: DataFrame) -> DataFrame:
+        """``add`` for changes that have one row per key already."""
         if draft.size(self.pending) > MAX_PENDING_SHARE * draft.size(self.name):
             self.settle(draft)
         elif len(draft.folders(self.pending)) >= MAX_PENDING_BATCHES:
             draft.replace(self.pending, self.newest(draft.read(self.pending)))
-        return draft.append(self.pending, self.newest(changes))
+        return draft.append(self.pending, changes)
 
-    def settle(self, draft: Draft) -> DataFrame:
+    def settle(self, draft: Draft) -> None:
         """Rewrite the table with its pending changes, so that reading it is a plain scan again."""
-        rows = draft.replace(self.name, self.read(draft))
-        draft.clear(self.pending, draft.read(self.pending).schema)
-        return rows
+        draft.replace(self.name, self.read(draft))
+        draft.clear(self.pending, draft.schema(self.pending))
 
     def read(self, version: Version) -> DataFrame:
         """The table with all changes applied."""

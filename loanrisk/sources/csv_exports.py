@@ -78,7 +78,7 @@ class CsvExports:
         if ignore_ids:
             loan_id = F.when(F.col("line") != F.col("header"), F.xxhash64("line"))
         else:
-            loan_id = whole_number(f"get(fields, positions[{LOAN_SCHEMA.names.index('id')}])")
+            loan_id = whole_number(f"get(fields, {_position('id')})")
         # Header lines are among these, always with a reason, because a header has no id.
         self._lines = (
             lookup_join(split, self._headers, "file_path")
@@ -97,17 +97,20 @@ class CsvExports:
         if absent:
             raise ValueError(f"no CSV header has the columns {', '.join(sorted(absent))}")
 
-    def loans(self, keep: Sequence[str] = ()) -> DataFrame:
-        """The accepted records as a loan book; ``keep`` may ask for their ``file_name``.
+    def loans(self, columns: Sequence[str] = tuple(LOAN_SCHEMA.names)) -> DataFrame:
+        """The accepted records with the given columns of a loan book, among which ``file_name`` may be.
 
         Empty and absent fields are null, as are numbers that do not convert. Unknown columns are ignored.
         """
-        in_order = F.transform("positions", lambda position: _undoubled(F.get("fields", position)))
-        columns = (
-            "id" if column.name == "id" else _CONVERSIONS[column.dataType](f"texts[{index}]").alias(column.name)
-            for index, column in enumerate(LOAN_SCHEMA)
+        wanted = [LOAN_SCHEMA[name] for name in columns if name not in ("id", "file_name")]
+        positions = F.expr(f"array({', '.join(_position(column.name) for column in wanted)})")
+        values = {column.name: _CONVERSIONS[column.dataType](f"texts[{index}]") for index, column in enumerate(wanted)}
+        return (
+            self._lines.where(F.isnull("reason"))
+            .withColumn("texts", F.transform(positions, lambda position: _undoubled(F.get("fields", position))))
+            .withColumns(values)
+            .select(*columns)
         )
-        return self._lines.where(F.isnull("reason")).withColumn("texts", in_order).select(*keep, *columns)
 
     def rejected_lines(self) -> DataFrame:
         """The lines with broken quoting or without a usable id, with their file and that ``reason``."""
@@ -191,6 +194,11 @@ def _headers(lines: DataFrame) -> DataFrame:
     )
 
 
+def _position(column: str) -> str:
+    """SQL for the field in which a line's header puts a column of the loan book; -1 if in none."""
+    return f"positions[{LOAN_SCHEMA.names.index(column)}]"
+
+
 def _is_filled(line: str) -> Column:
     return F.ltrim(line) != ""
 

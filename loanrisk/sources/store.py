@@ -15,7 +15,7 @@ from __future__ import annotations
 import copy
 import json
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from typing import Any
 
@@ -60,9 +60,11 @@ class Version:
         """The bytes of a table on disk."""
         return sum(self._entry(name)["parts"].values())
 
+    def schema(self, name: str) -> StructType:
+        return StructType.fromJson(self._entry(name)["schema"])
+
     def read(self, name: str) -> DataFrame:
-        schema = StructType.fromJson(self._entry(name)["schema"])
-        folders = self.folders(name)
+        schema, folders = self.schema(name), self.folders(name)
         if not folders:
             return small_table(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(*folders)
@@ -141,7 +143,9 @@ class Store:
         """Publish everything written to the draft as one version, unless the block fails."""
         draft = Draft(self.current())
         yield draft
-        self._files.publish_text(f"{self.root}/versions/{draft.number:010d}.json", json.dumps(draft.listing))
+        listing = f"{self.root}/versions/{draft.number:010d}.json"
+        self._files.publish_text(listing, json.dumps(draft.listing))
+        self._last_used.update(dict.fromkeys([listing, *draft.created], draft.number))
         self._remove_superseded(draft)
 
     def publish(self, **tables: DataFrame) -> Version:
@@ -150,6 +154,11 @@ class Store:
             draft.replace_all(tables)
         return self.current()
 
+    def ensure(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """Read a table, after building and publishing it if it does not exist yet."""
+        current = self.current()
+        return (current if name in current else self.publish(**{name: build()})).read(name)
+
     def declare(self, **schemas: StructType) -> None:
         """Create those of the given tables that do not exist yet, without rows."""
         missing = schemas.keys() - set(self.current().names())
@@ -158,13 +167,12 @@ class Store:
                 for name in missing:
                     draft.clear(name, schemas[name])
 
-    def _remove_superseded(self, published: Draft) -> None:
-        """Remove long-superseded parts that this object wrote. Parts from earlier runs always stay."""
-        self._last_used.update(dict.fromkeys(published.created, published.number))
+    def _remove_superseded(self, published: Version) -> None:
+        """Remove what this object wrote and has long been superseded. What earlier runs wrote always stays."""
         in_use = {folder for name in published.names() for folder in published.folders(name)}
-        for folder, last_used in list(self._last_used.items()):
-            if folder in in_use:
-                self._last_used[folder] = published.number
+        for path, last_used in list(self._last_used.items()):
+            if path in in_use:
+                self._last_used[path] = published.number
             elif published.number - last_used > KEPT_VERSIONS:
-                self._files.remove(folder)
-                del self._last_used[folder]
+                self._files.remove(path)
+                del self._last_used[path]

@@ -17,14 +17,12 @@ from loanrisk.streaming.delivery import follow
 
 def follow_exports(lines: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
     """Append the records of arriving CSV files to ``loans``, and their unreadable lines to ``quarantine``."""
-    store.declare(
-        loans=StructType([StructField("file_name", StringType()), *LOAN_SCHEMA]),
-        quarantine=StructType.fromDDL("file_name string, reason string, line string"),
-    )
+    loans = StructType([StructField("file_name", StringType()), *LOAN_SCHEMA])
+    store.declare(loans=loans, quarantine=StructType.fromDDL("file_name string, reason string, line string"))
 
     def ingest(batch: DataFrame, draft: Draft) -> None:
         exports = CsvExports(batch)
-        draft.append("loans", exports.loans(keep=["file_name"]))
+        draft.append("loans", exports.loans(loans.names))
         draft.append("quarantine", exports.rejected_lines())
 
     return follow(lines, store, ingest, interval)

@@ -63,9 +63,8 @@ def follow_unknown_categories(
     loans: DataFrame, feed: DataFrame, store: Store, interval: str | None = None
 ) -> StreamingQuery:
     """Keep ``findings``, the category tokens of the feed that the history of ``loans`` lacked at the start."""
-    if "vocabulary" not in store.current():
-        store.publish(vocabulary=Vocabulary.learn(loans, CATEGORIES).table)
-    unknown = unknown_values(feed, Vocabulary(store.read("vocabulary")), keep=VERSION).where(F.col("token") != "")
+    vocabulary = Vocabulary(store.ensure("vocabulary", lambda: Vocabulary.learn(loans, CATEGORIES).table))
+    unknown = unknown_values(feed, vocabulary, keep=VERSION).where(F.col("token") != "")
 
     def as_findings(sightings: DataFrame) -> DataFrame:
         at = F.col("changed_at")
@@ -93,10 +92,7 @@ def follow_scorecards(
     kept in one table by loan, in which the outcome is the row without a scorecard. The cutoffs are fixed
     at the first start, because the counts so far rest on them.
     """
-    if "scorecards" not in store.current():
-        store.publish(scorecards=scorecards)
-    cutoffs = store.read("scorecards")
-
+    cutoffs = store.ensure("scorecards", lambda: scorecards)
     outcomes = feed.select("id", *VERSION, (outcome() == LATE).alias("went_late"))
     calls = scores.where(is_finite("score")).withColumnsRenamed(
         {"loan_id": "id", "scored_at": "changed_at", "score_id": "record_id"}

@@ -8,7 +8,6 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from loanrisk.models.forecaster import Forecaster
-from loanrisk.models.persistence import VOCABULARY
 from loanrisk.models.service import TrainingTable, TreeVersions, is_trainable
 from loanrisk.operators.changes import VERSION
 from loanrisk.sources.changing import LatestTable
@@ -35,25 +34,19 @@ def follow_retraining(
     When enough outcomes have gathered, a candidate is fitted and takes over if it has the better F1.
     Predictions, examples, trees and the swap are published together, so a restart cannot separate them.
     """
-    trees = TreeVersions()
-    if VOCABULARY in store.current():
-        table = TrainingTable.load(store.current())
-    else:
-        with store.update() as first:
-            table = TrainingTable.create(first, loans)
-            trees.start(first, table.examples(first))
+    table = TrainingTable.open(store, loans)
+    trees = TreeVersions.open(store, table)
     schema = StructType.fromDDL(_PREDICTION_COLUMNS)
-    store.declare(**{_PREDICTIONS.name: schema, _PREDICTIONS.pending: schema})
+    _PREDICTIONS.declare(store, schema)
 
     def score_and_learn(batch: DataFrame, draft: Draft) -> None:
-        tree, number = trees.in_service(draft), trees.number_in_service(draft)
+        tree, number = trees.in_service, trees.number_in_service
         scored = Forecaster(table.vocabulary, tree).score_open(batch, keep=["id", *VERSION])
         stamped = scored.withColumns({"model_version": F.lit(number), "seniority": F.lit(-number)})
         _PREDICTIONS.add(draft, stamped.select(schema.names))
 
         unlearned = draft.notes.get("unlearned_outcomes", 0) + table.add(draft, batch).where(is_trainable()).count()
         if unlearned >= refit_share * tree.n_train:
-            table.settle(draft)
             trees.challenge(draft, table.examples(draft))
             unlearned = 0
         draft.notes["unlearned_outcomes"] = unlearned

@@ -28,7 +28,7 @@ class LiveTotals:
 
     ``count`` gives counts grouped ``by`` some columns, to which each loan id contributes on its own.
     A batch can then be applied by taking back what its loans contributed so far and adding what they
-    contribute now. No other loan is shuffled or rewritten.
+    contribute now. The stored records are searched for these loans, but none is rewritten.
     """
 
     name: str
@@ -38,8 +38,8 @@ class LiveTotals:
 
     def declare(self, store: Store, record_schema: StructType) -> None:
         """Start without any records, unless the store has the totals already."""
-        schema = self.count(small_table(store.spark, [], record_schema)).schema
-        store.declare(**{self.name: schema, self.records.name: record_schema, self.records.pending: record_schema})
+        self.records.declare(store, record_schema)
+        store.declare(**{self.name: self.count(small_table(store.spark, [], record_schema)).schema})
 
     def create(self, draft: Draft, starting_records: DataFrame) -> None:
         """Start from the given records, one per key."""

@@ -129,8 +129,8 @@ def test_long_fields_compressed_files_and_exports_in_parts_are_read_whole(spark,
     parts.mkdir()
     for name, text in {"part-8": "\n", "part-9": "id,description\n3,head\n", "part-10": "4,tail\n"}.items():
         (parts / name).write_text(text)
-    loans = CsvExports.read(spark, str(tmp_path)).loans(keep=["file_name"])
-    assert rows_of(loans.select("id", "file_name", "description")) == [
+    loans = CsvExports.read(spark, str(tmp_path)).loans(["id", "file_name", "description"])
+    assert rows_of(loans) == [
         (1, "long.csv", note),
         (2, "packed.csv.gz", "packed"),
         (3, "a:b.csv", "head"),
