@@ -7,8 +7,7 @@ from typing import Any
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import PCA, ElementwiseProduct, StandardScaler, VectorSlicer
-from pyspark.ml.linalg import Vectors
+from pyspark.ml.feature import PCA, MaxAbsScaler, VectorSlicer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +22,9 @@ TOLERANCE = 1e-6
 _FLAT_VARIANCE = 1e-13
 _MIN_CONSTANT = 1e-3
 
+# Stands in for the infinite log odds that Spark reports when all rows have the same label.
+_CERTAIN = 1e6
+
 
 @dataclass(frozen=True)
 class LogisticModel(Classifier):
@@ -85,30 +87,32 @@ def _fit_weights(training: TrainingSet) -> np.ndarray:
     """
     n_classes = len(training.labels)
     classes = F.array_position(F.lit(list(training.labels)), F.col("label")) - 1.0
-    rows = as_nominal(training.rows.withColumn("label", classes), "label", n_classes)
-
-    moments = StandardScaler(inputCol=VECTOR).fit(rows)
-    spread = moments.std.toArray()
-    scale = 1 / np.where(spread > 0, spread, 1)
-    rows = ElementwiseProduct(scalingVec=Vectors.dense(scale), inputCol=VECTOR, outputCol="scaled").transform(rows)
-    rotation = PCA(k=len(scale), inputCol="scaled", outputCol="components").fit(rows)
-    n_varying = max(1, int(np.sum(rotation.explainedVariance.toArray() > _FLAT_VARIANCE)))
-    varying, flat = np.split(rotation.pc.toArray().T * scale, [n_varying])
-    rows, components = rotation.transform(rows), "components"
-    if len(flat):
-        slicer = VectorSlicer(indices=list(range(n_varying)), inputCol=components, outputCol="varying")
-        rows, components = slicer.transform(rows), "varying"
+    rows, varying, flat = _principal_components(training.rows.withColumn("label", classes))
 
     # Spark ignores a constant feature, such as a single loan term, although it can act as an intercept.
-    constant = flat @ moments.mean.toArray()
+    # In that case an intercept is fitted and then turned into weights on what is constant.
+    constant = flat @ training.rows.first()[VECTOR].toArray() if len(flat) else np.zeros(0)
     has_constant = bool(np.linalg.norm(constant) > _MIN_CONSTANT)
-    model = LogisticRegression(
-        featuresCol=components, fitIntercept=has_constant, regParam=0.0, maxIter=MAX_ITERATIONS, tol=TOLERANCE
-    ).fit(rows)
+    learner = LogisticRegression(fitIntercept=has_constant, regParam=0.0, maxIter=MAX_ITERATIONS, tol=TOLERANCE)
+    model = learner.fit(as_nominal(rows, "label", n_classes))
 
     weights = model.coefficientMatrix.toArray() @ varying
     if has_constant:
-        # Spark reports an infinite intercept when all rows have the same label.
-        intercepts = np.nan_to_num(model.interceptVector.toArray(), posinf=40.0, neginf=-40.0)
+        intercepts = model.interceptVector.toArray().clip(-_CERTAIN, _CERTAIN)
         weights += np.outer(intercepts, constant @ flat / (constant @ constant))
     return weights if n_classes == 2 else weights[1:] - weights[0]
+
+
+def _principal_components(rows: DataFrame) -> tuple[DataFrame, np.ndarray, np.ndarray]:
+    """The rows with their varying components as the vector, and the varying and the flat axes as matrix rows."""
+    scaler = MaxAbsScaler(inputCol=VECTOR, outputCol="scaled").fit(rows)
+    largest, scaled = scaler.maxAbs.toArray(), scaler.transform(rows)
+    rotation = PCA(k=len(largest), inputCol="scaled", outputCol="components").fit(scaled)
+    n_varying = max(1, int(np.sum(rotation.explainedVariance.toArray() > _FLAT_VARIANCE)))
+    varying, flat = np.split(rotation.pc.toArray().T / np.where(largest > 0, largest, 1), [n_varying])
+
+    rotated = rotation.transform(scaled).select("label", "components")
+    if not len(flat):
+        return rotated.withColumnRenamed("components", VECTOR), varying, flat
+    slicer = VectorSlicer(indices=list(range(n_varying)), inputCol="components", outputCol=VECTOR)
+    return slicer.transform(rotated), varying, flat

@@ -55,6 +55,17 @@ def threshold_curve(tallies: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
+def evenly_spread(curve: DataFrame, points: int) -> DataFrame:
+    """Thin a ``threshold_curve``: ``point`` p is its strictest row that calls at least p / ``points`` of the loans.
+
+    Each row can tell from its own counts which points it stands for, so no further shuffle is needed.
+    """
+    reached, passed = (
+        F.expr(f"({called}) * {points} DIV (tp + fp + fn + tn)") for called in ("tp + fp", "tp + fp - n_late - n_other")
+    )
+    return curve.where(reached > passed).withColumn("point", F.explode(F.sequence(passed + 1, reached)))
+
+
 def class_curve(confusions: DataFrame) -> DataFrame:
     """The threshold curve of late-or-not calls, scored 1 and 0, from their confusion counts.
 

@@ -18,20 +18,6 @@ def approximate_quantiles(column: str, shares: Sequence[float]) -> Column:
     return F.percentile_approx(column, list(shares), SKETCH_ACCURACY)
 
 
-def count_above(rows: DataFrame, edges: str, length: int, value: str, output: str) -> DataFrame:
-    """Add how many of the ``edges``, a falling array of at most ``length`` numbers, exceed ``value``.
-
-    This is a binary search written as projections, which Spark compiles, unlike a filter over the array.
-    """
-    rows = rows.withColumn(output, F.lit(0))
-    passed = F.col(output)
-    for power in reversed(range(length.bit_length())):
-        stride = 2**power
-        still_above = F.get(edges, passed + (stride - 1)) > F.col(value)
-        rows = rows.withColumn(output, F.when(still_above, passed + stride).otherwise(passed))
-    return rows
-
-
 def exact_medians(rows: DataFrame, by: Sequence[str], column: str) -> DataFrame:
     """The ``median`` of the non-null values in each group that has any."""
     counts = rows.where(F.isnotnull(column)).groupBy(*by, column).agg(F.count("*").alias("n"))

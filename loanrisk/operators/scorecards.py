@@ -8,16 +8,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanrisk.feature_sets import MIXED20
-from loanrisk.functions.metrics import f1, precision, rates, recall
-from loanrisk.functions.status import LATE, is_late
+from loanrisk.functions.metrics import f1, rates
+from loanrisk.functions.status import LATE
 from loanrisk.functions.values import is_finite
 from loanrisk.operators.changes import latest
 from loanrisk.operators.cleaning import with_usability
 from loanrisk.operators.cohorts import history, open_loans
 from loanrisk.operators.evaluation import best_f1_point, confusion, tally, threshold_curve
-from loanrisk.operators.frames import for_sketching, where_computed
-from loanrisk.operators.joins import lookup_join, salted_join
-from loanrisk.operators.quantiles import approximate_quantiles, count_above
+from loanrisk.operators.frames import where_computed
+from loanrisk.operators.joins import salted_join
 from loanrisk.sources.workspace import materialize
 
 SCORECARD = "scorecard_id"
@@ -73,40 +72,6 @@ def best_thresholds(curves: DataFrame, scorecards: DataFrame) -> DataFrame:
     return at_cutoff.select(SCORECARD, "threshold", *rates(), "cutoff", "f1_at_cutoff")
 
 
-def sketched_curves(pairs: DataFrame, points: int = 100) -> DataFrame:
-    """Each scorecard's curve at ``points`` thresholds that each call an equal further share of loans late.
-
-    The thresholds come from a quantile sketch, so the scores are never sorted. The counts at those
-    thresholds are exact.
-    """
-    pairs = materialize(pairs.select(SCORECARD, "score", "label"))
-    shares_below = [1 - point / points for point in range(1, points)]
-    falling = F.array_append(approximate_quantiles("score", shares_below), F.min("score"))
-    thresholds = materialize(for_sketching(pairs).groupBy(SCORECARD).agg(falling.alias("thresholds")))
-
-    placed = count_above(lookup_join(pairs, thresholds, SCORECARD), "thresholds", points, "score", "missed")
-    counts = (
-        placed.groupBy(SCORECARD, "missed")
-        .agg(*tally(is_late()))
-        .join(thresholds, SCORECARD)
-        .select("*", F.posexplode("thresholds").alias("position", "threshold"))
-        .groupBy(SCORECARD, (F.col("position") + 1).alias("point"), "threshold")
-        .agg(*confusion(F.col("missed") <= F.col("position")))
-    )
-    n_late = F.col("tp") + F.col("fn")
-    return counts.select(
-        SCORECARD,
-        "point",
-        "threshold",
-        "tp",
-        "fp",
-        recall().alias("recall"),
-        precision().alias("precision"),
-        (n_late + F.col("fp") + F.col("tn")).alias("n_pairs"),
-        n_late.alias("n_late"),
-    )
-
-
 def forecast_by_scorecard(loans: DataFrame, scores: DataFrame, scorecards: DataFrame) -> DataFrame:
     """What each scorecard expects of the open loans that the forecasting tree can score."""
     covered = where_computed(with_usability(open_loans(loans), [MIXED20]), F.col(MIXED20.name))

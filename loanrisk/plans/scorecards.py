@@ -1,11 +1,12 @@
 """Jobs that judge outside scorecards by the outcomes in the book."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from loanrisk.functions.metrics import metric_report, rates
+from loanrisk.functions.metrics import metric_report, precision, rates, recall
 from loanrisk.functions.values import token
 from loanrisk.operators import scorecards
-from loanrisk.operators.evaluation import areas_under, class_curve
+from loanrisk.operators.evaluation import areas_under, class_curve, evenly_spread
 from loanrisk.operators.scorecards import SCORECARD
 from loanrisk.sources.tables import read_loans, read_scorecards, read_scores
 
@@ -24,9 +25,19 @@ def threshold_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return _curves(spark, data_dir).select(SCORECARD, "threshold", *metric_report())
 
 
-def approx_threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Condense each scorecard's recall and precision to 100 points, few enough to plot."""
-    return scorecards.sketched_curves(score_outcome_pairs(spark, data_dir))
+def approx_threshold_curve(spark: SparkSession, data_dir: str, points: int = 100) -> DataFrame:
+    """Condense each scorecard's recall and precision to evenly spread points, few enough to plot."""
+    return evenly_spread(_curves(spark, data_dir), points).select(
+        SCORECARD,
+        F.col("point").cast("int"),
+        "threshold",
+        "tp",
+        "fp",
+        recall().alias("recall"),
+        precision().alias("precision"),
+        F.expr("tp + fp + fn + tn AS n_pairs"),
+        F.expr("tp + fn AS n_late"),
+    )
 
 
 def curve_areas(spark: SparkSession, data_dir: str) -> DataFrame:

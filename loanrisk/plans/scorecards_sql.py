@@ -27,6 +27,14 @@ SELECT scorecard_id, id, score, label FROM pairs
 
 THRESHOLD_METRICS = _WITH_PAIRS + _curve("pairs")
 
+HUNDRED_POINT_CURVES = f"""{_WITH_PAIRS}
+SELECT scorecard_id, point::INT AS point, threshold, tp, fp, recall, precision, tp + fp + fn + tn AS n_pairs,
+    tp + fn AS n_late
+FROM (SELECT *, unnest(range(1, 101)) AS point FROM ({_curve("pairs")}))
+WHERE 100 * (tp + fp) >= point * n_pairs
+QUALIFY row_number() OVER (PARTITION BY scorecard_id, point ORDER BY threshold DESC) = 1
+"""
+
 CURVE_AREAS = f"""{_WITH_PAIRS},
     ranked AS (
         SELECT *, rank() OVER (PARTITION BY scorecard_id ORDER BY score)

@@ -28,7 +28,10 @@ def follow(
     """
 
     def apply_once(batch: DataFrame, number: int) -> None:
-        if number <= store.current().notes.get(_LAST_BATCH, -1):
+        applied = store.current().notes.get(_LAST_BATCH, -1)
+        if number not in (applied, applied + 1):
+            raise RuntimeError(f"the checkpoint in {store.root} is at batch {number}, but its tables at {applied}")
+        if number == applied:
             # Spark saves the state of a batch only if the batch is run.
             batch.write.format("noop").mode("append").save()
             return

@@ -65,7 +65,7 @@ def test_a_chance_on_a_percent_mark_reaches_it(spark, chances):
 
 
 @pytest.mark.parametrize("tables", TABLES)
-def test_sketched_curves_are_evenly_spread_and_count_exactly(spark, request, tables):
+def test_condensed_curves_are_evenly_spread_and_count_exactly(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     pairs = dict(list(sql_frame(scorecards_sql.SCORE_OUTCOME_PAIRS, data_dir).groupby("scorecard_id")))
     curves = scorecards.approx_threshold_curve(spark, data_dir).toPandas().sort_values("point")

@@ -55,6 +55,7 @@ DEFINITIONS = {
     profiles.best_single_cutoffs: profiles_sql.BEST_SINGLE_CUTOFFS,
     scorecards.score_outcome_pairs: scorecards_sql.SCORE_OUTCOME_PAIRS,
     scorecards.threshold_metrics: scorecards_sql.THRESHOLD_METRICS,
+    scorecards.approx_threshold_curve: scorecards_sql.HUNDRED_POINT_CURVES,
     scorecards.curve_areas: scorecards_sql.CURVE_AREAS,
     scorecards.best_f1_threshold: scorecards_sql.BEST_F1_THRESHOLD,
     scorecards.predicted_class_metrics: scorecards_sql.PREDICTED_CLASS_METRICS,

@@ -84,6 +84,11 @@ def test_every_label_is_a_class_even_with_gaps_between_labels(spark):
     assert [n_wrong(model, examples) for model in examples.fit_all([PLANE])] == [0, 0, 0]
 
 
+def test_an_absurdly_large_value_stops_no_fit(spark):
+    examples = examples_of(spark, x=20 * [-1, 1], y=[1e300, *range(39)], label=20 * [0, 1])
+    assert [n_wrong(model, examples) for model in examples.fit_all([PLANE])] == [0, 0, 0]
+
+
 def test_a_single_row_is_enough_to_fit(spark):
     examples = examples_of(spark, grade=[4], x=[2], label=[1])
     models = [*examples.fit_all([GRADED]), examples.fit(LogisticModel.fit_lateness, GRADED)]

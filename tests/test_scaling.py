@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loanrisk.operators import joins, vocabulary
-from loanrisk.operators.quantiles import count_above, exact_medians
+from loanrisk.operators.quantiles import exact_medians
 from loanrisk.operators.running import running_totals, small_running_totals
 from loanrisk.plans import (
     categories,
@@ -17,7 +17,7 @@ from loanrisk.plans import (
     refresh_sql,
 )
 from loanrisk.streaming import monitors, monitors_sql
-from tests.support import assert_matches_sql, assert_same_rows, plan_of, rows_of
+from tests.support import assert_matches_sql, assert_same_rows, plan_of
 
 LIKE_A_CLUSTER = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "32"}
 
@@ -63,12 +63,6 @@ def test_exact_medians_equal_sparks_own(skewed):
     assert_same_rows(exact_medians(values, ["key"], "value"), values.groupBy("key").agg(F.median("value")))
 
 
-def test_the_binary_search_counts_repeated_edges(spark):
-    edges = [9, 7, 7, 7, 4, 2, 2, 1]
-    counted = count_above(spark.range(11).withColumn("edges", F.lit(edges)), "edges", len(edges), "id", "above")
-    assert rows_of(counted.drop("edges")) == [(value, sum(edge > value for edge in edges)) for value in range(11)]
-
-
 @pytest.mark.parametrize(
     "job, sql",
     [

@@ -107,6 +107,13 @@ def test_a_tree_that_has_learned_a_change_takes_over(spark, tmp_path):
     assert rows_of(comparisons.where("in_service").select("challenger", "model_version")) == [(2, 2), (3, 2)]
 
 
+def test_a_checkpoint_that_does_not_fit_the_tables_is_refused(spark, odd_dir, tmp_path):
+    with Store(spark, str(tmp_path)).update() as draft:
+        draft.notes["last_batch"] = 7
+    with pytest.raises(StreamingQueryException, match="is at batch 0, but its tables at 7"):
+        monitors.stream_class_distribution(spark, odd_dir, str(tmp_path))
+
+
 def test_a_running_query_moves_a_loan_between_classes(spark, tmp_path):
     data_dir, store = write_tables(tmp_path / "data"), Store(spark, str(tmp_path / "output"))
     query = monitors.follow_classes(tables.stream_feed(spark, data_dir), store, interval="100 milliseconds")
