@@ -6,6 +6,7 @@ also lets many tasks share one large file, and each line is matched with the hea
 
 A record is one line. Its fields are separated by commas and are either free of double quotes or wholly
 quoted with inner quotes doubled. Blank lines are skipped, and the first other line is the header.
+Of two fields with the same name, the first counts.
 
 An export is a single file, or a folder ``file_name=<name>`` of numbered parts that are read as one.
 """
@@ -22,7 +23,6 @@ from loanrisk.feature_sets import REQUIRED_COLUMNS
 from loanrisk.functions.values import is_finite, number, whole_number
 from loanrisk.operators.joins import lookup_join
 from loanrisk.schema import LOAN_SCHEMA
-from loanrisk.sources.tables import MAX_BATCH_BYTES
 from loanrisk.sources.workspace import materialize
 
 # Why a line is rejected
@@ -57,9 +57,11 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of CSV files as they arrive. An export must appear in the folder as one whole file."""
-    reader = spark.readStream.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
-    return _located(reader.text(folder, recursiveFileLookup=True))
+    """The lines of exports as they arrive. An export must appear in the folder whole, as by a rename.
+
+    Batches have no size limit, because one could separate the parts of an export from its header.
+    """
+    return _located(spark.readStream.text(folder, recursiveFileLookup=True))
 
 
 def _located(text: DataFrame) -> DataFrame:
@@ -114,8 +116,16 @@ class CsvExports:
 
     def rejected_lines(self) -> DataFrame:
         """The lines with broken quoting or without a usable id, with their file and that ``reason``."""
-        header_lines = self._header_lines().select("file_name", "reason", "header")
-        return self._lines.where(F.isnotnull("reason")).select("file_name", "reason", "line").exceptAll(header_lines)
+        # Repeats of a header are rejected records, so just one line like it is left out. No window
+        # exceeds a block, even if all lines of a large file are rejected.
+        block = Window.partitionBy("file_path", "file_block_start").orderBy(F.col("line") != F.col("header"))
+        in_header_block = F.col("leads_export") & (F.col("file_block_start") == F.col("first_block"))
+        return (
+            self._lines.where(F.isnotnull("reason"))
+            .withColumn("is_header", in_header_block & (F.row_number().over(block) == 1))
+            .where(~F.col("is_header"))
+            .select("file_name", "reason", "line")
+        )
 
     def audit(self) -> DataFrame:
         """Per export, what became of its records and which required columns its header lacks."""
@@ -128,10 +138,10 @@ class CsvExports:
             F.count_if(accepted & (surplus < 0)).alias("n_short"),
             F.count_if(accepted & (surplus > 0)).alias("n_long"),
         )
-        exports = self._header_lines().join(counts, "export", "left").fillna(0)
-        bad_quoting, bad_id = (
-            F.col(reason) - F.col("reason").eqNullSafe(reason).cast("int") for reason in (BAD_QUOTING, BAD_ID)
-        )
+        exports = self._headers.where("leads_export").join(counts, "export", "left").fillna(0)
+        # The header itself was counted as badly quoted if it names nothing, and else as lacking an id.
+        bad_quoting = F.col(BAD_QUOTING) - (F.isnotnull("header") & F.isnull("names")).cast("int")
+        bad_id = F.col(BAD_ID) - F.isnotnull("names").cast("int")
         missing = F.array_except(F.lit(sorted(REQUIRED_COLUMNS)), F.coalesce("names", F.array()))
         return exports.select(
             "file_name",
@@ -160,21 +170,44 @@ class CsvExports:
             F.count_if(F.col("type") == text).alias("n_text"),
         )
 
-    def _header_lines(self) -> DataFrame:
-        """One row per export, with the ``reason`` that its header gets when it is read as a record."""
-        reason = F.when(F.isnotnull("names"), BAD_ID).when(F.isnotnull("header"), BAD_QUOTING)
-        return self._headers.where("leads_export").withColumn("reason", reason)
-
 
 def _headers(lines: DataFrame) -> DataFrame:
-    """Per file, its export's ``header``, the ``names`` in it and the ``positions`` of the loan columns."""
+    """Per file, its export's ``header``, the ``names`` in it and the ``positions`` of the loan columns.
+
+    ``leads_export`` marks one file of each export: the one with the header, which is in its ``first_block``.
+    """
+    parts = Window.partitionBy("export").orderBy(F.isnull("line"), F.length("file_path"), "file_path")
+    files = _with_export(_first_lines(lines)).withColumns(
+        {"header": F.first("line").over(parts), "leads_export": F.row_number().over(parts) == 1}
+    )
+
+    def position(name: Column) -> Column:
+        return (F.array_position("spelled", name) - 1).cast("int")
+
+    return (
+        files.withColumn("spelled", F.transform(_fields(F.col("header")), _undoubled))
+        .withColumn("names", F.transform("spelled", lambda name, index: F.when(position(name) == index, name)))
+        .withColumn("positions", F.transform(F.lit(LOAN_SCHEMA.names), position))
+        .drop("line", "spelled")
+    )
+
+
+def _first_lines(lines: DataFrame) -> DataFrame:
+    """Each file's first ``line`` that is not blank, and the start of the block that holds it."""
     # A task reads each block of a file from front to back, so the generated ids rise within a block.
     place = F.when(_is_filled("line"), F.struct("file_block_start", F.monotonically_increasing_id()))
-    first_lines = lines.withColumn("place", place).groupBy("file_path").agg(F.min_by("line", "place").alias("line"))
+    return (
+        lines.withColumn("place", place)
+        .groupBy("file_path")
+        .agg(F.min_by("line", "place").alias("line"), F.min("place.file_block_start").alias("first_block"))
+    )
 
+
+def _with_export(files: DataFrame) -> DataFrame:
+    """Add the path of the ``export`` that each file is or belongs to, and that export's ``file_name``."""
     folder, folder_name = (F.regexp_extract("file_path", _PART_OF_EXPORT, group) for group in (1, 2))
     own_name = _unescaped(F.substring_index("file_path", "/", -1))
-    files = first_lines.withColumns(
+    return files.withColumns(
         {
             "export": F.when(folder != "", folder).otherwise(F.col("file_path")),
             # A partition value is escaped once in the folder's name and once more in its URI.
@@ -182,17 +215,6 @@ def _headers(lines: DataFrame) -> DataFrame:
         }
     )
 
-    parts = Window.partitionBy("export").orderBy(F.isnull("line"), F.length("file_path"), "file_path")
-    spelled = F.col("spelled")
-    first_of_its_name = F.transform(spelled, lambda name, at: F.when(F.array_position(spelled, name) == at + 1, name))
-    positions = F.transform(F.lit(LOAN_SCHEMA.names), lambda name: (F.array_position(spelled, name) - 1).cast("int"))
-    return (
-        files.withColumns({"header": F.first("line").over(parts), "leads_export": F.row_number().over(parts) == 1})
-        .withColumn("spelled", F.transform(_fields(F.col("header")), _undoubled))
-        .withColumns({"names": first_of_its_name, "positions": positions})
-        .drop("line", "spelled")
-    )
-
 
 def _position(column: str) -> str:
     """SQL for the field in which a line's header puts a column of the loan book; -1 if in none."""

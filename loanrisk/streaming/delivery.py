@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -16,6 +17,9 @@ _LAST_BATCH = "last_batch"
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+# A start changes a setting of the session for a moment, so queries start one at a time.
+_starting = threading.Lock()
+
 
 def follow(
     rows: DataFrame, store: Store, apply: Callable[[DataFrame, Draft], None], interval: str | None = None
@@ -41,7 +45,7 @@ def follow(
 
     writer = rows.writeStream.foreachBatch(apply_once).outputMode("update")
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    with _state_on_disk(store.spark):
+    with _starting, _state_on_disk(store.spark):
         return writer.start(checkpointLocation=f"{store.root}/checkpoint")
 
 

@@ -98,6 +98,16 @@ def test_broken_lines_are_quarantined_and_a_rerun_adds_nothing(spark, broken_fol
     )
 
 
+def test_splitting_files_anywhere_changes_nothing(spark, broken_folder, configured):
+    def outcome():
+        read = CsvExports.read(spark, broken_folder)
+        return rows_of(read.loans()), rows_of(read.rejected_lines())
+
+    whole = outcome()
+    with configured({"spark.sql.files.maxPartitionBytes": "4"}):
+        assert outcome() == whole
+
+
 def test_the_audit_accounts_for_every_record(spark, broken_folder):
     everything = ",".join(sorted(REQUIRED_COLUMNS))
     assert rows_of(exports.csv_file_audit(spark, broken_folder)) == [

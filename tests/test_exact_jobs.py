@@ -18,6 +18,7 @@ from loanrisk.plans import (
     scorecards,
     scorecards_sql,
 )
+from loanrisk.session import concurrently
 from loanrisk.streaming import ingest, monitors, monitors_sql
 from tests.support import assert_matches_sql, plan_of
 
@@ -74,10 +75,12 @@ DEFINITIONS = {
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")
 
 
-@pytest.mark.parametrize("tables", ["small_dir", "odd_dir", "empty_dir"])
 @pytest.mark.parametrize("job", DEFINITIONS, ids=lambda job: job.__name__)
-def test_job_equals_its_sql(spark, request, job, tables):
-    data_dir = request.getfixturevalue(tables)
-    result = job(spark, data_dir)
-    assert_matches_sql(result, DEFINITIONS[job], data_dir)
-    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan_of(result)]
+def test_job_equals_its_sql(spark, small_dir, odd_dir, empty_dir, job):
+    def checked(data_dir):
+        result = job(spark, data_dir)
+        assert_matches_sql(result, DEFINITIONS[job], data_dir)
+        return result
+
+    for plan in map(plan_of, concurrently(spark, checked, [small_dir, odd_dir, empty_dir])):
+        assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
