@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from loanrisk import plans, streaming
 from loanrisk.plans.exports import loan_risk_report
-from loanrisk.session import get_session
+from loanrisk.runtime.session import get_session
 from loanrisk.sources.store import Store
 
 SHOWN_ROWS = 40
@@ -64,11 +64,16 @@ def run_job(arguments: Sequence[str] | None = None) -> None:
     parser.add_argument("job", choices=available, metavar="job")
     parser.add_argument("path", help="the data folder or, for the CSV jobs, the exports")
     parser.add_argument("--output", help="the folder for the result and for whatever else the job stores")
+    parser.add_argument("--models", help="for forecasts: the output of model_save_and_score, to use instead of a fit")
     options = parser.parse_args(arguments)
+    job = available[options.job]
+    parameters = inspect.signature(job).parameters
+    if options.models and "models" not in parameters:
+        parser.error(f"{options.job} cannot use saved models")
 
-    job, store = available[options.job], Store(get_session(), options.output)
-    stores_more = "output" in inspect.signature(job).parameters
-    result = job(store.spark, options.path, **({"output": store.root} if stores_more else {}))
+    store = Store(get_session(), options.output)
+    folders = {"output": store.root, "models": options.models}
+    result = job(store.spark, options.path, **{name: folders[name] for name in folders.keys() & parameters.keys()})
     store.publish(**{options.job: result}).read(options.job).show(SHOWN_ROWS, truncate=False)
     print(f"The results are in {store.root}")
 

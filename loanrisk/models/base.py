@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from loanrisk.feature_sets import FeatureSet
 from loanrisk.functions.columns import computed_once
 from loanrisk.operators.features import has_features
-from loanrisk.operators.frames import cached
+from loanrisk.operators.frames import cached, for_iterating
 from loanrisk.operators.vocabulary import Vocabulary
 
 VECTOR = "features"
@@ -62,7 +62,7 @@ def training_set(examples: DataFrame, vocabulary: Vocabulary, feature_set: Featu
             # Spark wants a row for every bin. Repeating all rows equally often changes no proportion.
             copies = F.sequence(F.lit(1), F.lit(math.ceil(max_bins / n_rows)))
             vectors = vectors.withColumn("copy", F.explode(copies))
-        yield TrainingSet(feature_set, vectors, tuple(sorted(label_counts)), n_rows, max_bins)
+        yield TrainingSet(feature_set, for_iterating(vectors, n_rows), tuple(sorted(label_counts)), n_rows, max_bins)
 
 
 @dataclass(frozen=True)
@@ -82,11 +82,11 @@ class Classifier(ABC):
     def predict(self, rows: DataFrame, output: str = "prediction") -> DataFrame:
         """Add the predicted label to encoded rows; null for rows that lack one of the features."""
         if_complete = F.when(has_features(self.feature_set), F.col(output))
-        return self._classify(rows, output).select(*rows.columns, computed_once(if_complete).alias(output))
+        return self._classify(rows, output).withColumn(output, computed_once(if_complete))
 
     @abstractmethod
     def _classify(self, rows: DataFrame, output: str) -> DataFrame:
-        """Add a label, which may be anything for incomplete rows, and any working columns."""
+        """Add a label, which may be anything for incomplete rows."""
 
     @abstractmethod
     def dump(self, folder: str) -> dict[str, Any]:

@@ -13,7 +13,7 @@ from loanrisk.functions.metrics import metric_report
 from loanrisk.functions.status import LATE_LABEL
 from loanrisk.models.base import Classifier
 from loanrisk.operators.evaluation import class_curve
-from loanrisk.sources.tables import small_table
+from loanrisk.operators.frames import small_table
 
 MODEL_KEY = ("feature_set", "algorithm")
 

@@ -1,4 +1,4 @@
-"""Forecasting how open loans will end."""
+"""Classifiers together with the vocabulary they were trained with: all that is needed to score raw loans."""
 
 from __future__ import annotations
 
@@ -8,29 +8,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanrisk.feature_sets import MIXED20, FeatureSet
-from loanrisk.functions.columns import count_true, counts_where
-from loanrisk.functions.status import LATE_LABEL, is_late
+from loanrisk.functions.columns import count_true
+from loanrisk.functions.status import is_late
 from loanrisk.models.base import Classifier
 from loanrisk.models.persistence import load_classifier, load_vocabulary, save_classifier, save_vocabulary
-from loanrisk.models.training import Examples
+from loanrisk.models.training import ALGORITHMS, Examples
 from loanrisk.models.trees import DecisionTree
 from loanrisk.operators.cohorts import open_loans
-from loanrisk.operators.features import Kept, encode
+from loanrisk.operators.features import Kept, encode, open_features
 from loanrisk.operators.vocabulary import Vocabulary
+from loanrisk.runtime.session import concurrently
 from loanrisk.sources.store import Draft, Version
 
-FORECAST_MODEL = "forecast_model"
-
-
-def forecast_counts(prediction: str = "prediction") -> dict[str, Column]:
-    """Aggregates that sum up a column of predictions. Every class but late counts as repaid."""
-    late = f"{prediction} = {LATE_LABEL}"
-    return counts_where(n_repay=f"NOT {late}", n_late=late, n_scored=f"{prediction} IS NOT NULL")
-
 
 @dataclass(frozen=True)
 class Forecaster:
-    """A classifier and the vocabulary it was trained with: all that is needed to score raw loans."""
+    """One classifier, by default the 20-feature tree."""
 
     vocabulary: Vocabulary
     model: Classifier
@@ -44,12 +37,13 @@ class Forecaster:
         return cls(examples.vocabulary, examples.train.fit(algorithm.fit, feature_set))
 
     @classmethod
-    def load(cls, version: Version, name: str = FORECAST_MODEL) -> Forecaster:
-        return cls(load_vocabulary(version), load_classifier(version, name))
+    def load(cls, version: Version, algorithm: type[Classifier] = DecisionTree) -> Forecaster:
+        """Load what a ``Forecaster`` or a ``Panel`` has saved."""
+        return cls(load_vocabulary(version), load_classifier(version, algorithm.algorithm))
 
-    def save(self, draft: Draft, name: str = FORECAST_MODEL) -> None:
+    def save(self, draft: Draft) -> None:
         save_vocabulary(draft, self.vocabulary)
-        save_classifier(draft, name, self.model)
+        save_classifier(draft, self.model.algorithm, self.model)
 
     def score(self, loans: DataFrame, keep: Kept = ("id",)) -> DataFrame:
         """The ``keep`` columns, features, ``prediction`` and ``forecast`` of raw rows, in a batch or a stream.
@@ -60,7 +54,7 @@ class Forecaster:
         predicted = self.model.predict(encode(loans, self.vocabulary, feature_set.features, keep))
         late = is_late("prediction")
         return predicted.withColumns(
-            {"n_unseen": count_unseen(feature_set), "forecast": F.when(late, "late").when(~late, "repay")}
+            {"n_unseen": _count_unseen(feature_set), "forecast": F.when(late, "late").when(~late, "repay")}
         )
 
     def score_open(self, loans: DataFrame, keep: Kept = ("id",)) -> DataFrame:
@@ -68,6 +62,35 @@ class Forecaster:
         return self.score(open_loans(loans), keep).where(F.isnotnull("prediction"))
 
 
-def count_unseen(feature_set: FeatureSet) -> Column:
-    """How many categories of an encoded row have the code 0."""
+@dataclass(frozen=True)
+class Panel:
+    """One classifier of every algorithm, all on the same feature set."""
+
+    vocabulary: Vocabulary
+    models: list[Classifier]
+
+    @classmethod
+    def fit(cls, loans: DataFrame, feature_set: FeatureSet = MIXED20) -> Panel:
+        examples = Examples.from_loans(loans, [feature_set])
+        return cls(examples.vocabulary, examples.train.fit_all([feature_set]))
+
+    @classmethod
+    def load(cls, version: Version) -> Panel:
+        models = concurrently(version.spark, lambda kind: load_classifier(version, kind.algorithm), ALGORITHMS)
+        return cls(load_vocabulary(version), models)
+
+    def save(self, draft: Draft) -> None:
+        save_vocabulary(draft, self.vocabulary)
+        concurrently(draft.spark, lambda model: save_classifier(draft, model.algorithm, model), self.models)
+
+    def score_open(self, loans: DataFrame, keep: Kept = ("id",)) -> DataFrame:
+        """The usable open loans with their features, ``n_unseen``, and a prediction named after each algorithm."""
+        feature_set = self.models[0].feature_set
+        rows = open_features(loans, self.vocabulary, feature_set, keep)
+        for model in self.models:
+            rows = model.predict(rows, model.algorithm)
+        return rows.withColumn("n_unseen", _count_unseen(feature_set))
+
+
+def _count_unseen(feature_set: FeatureSet) -> Column:
     return count_true(f"{name} = 0" for name in feature_set.categories)

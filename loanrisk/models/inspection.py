@@ -12,7 +12,7 @@ from loanrisk.functions.columns import as_rows
 from loanrisk.functions.status import LATE_LABEL, is_late
 from loanrisk.models.logistic import LogisticModel
 from loanrisk.models.trees import DecisionTree, Node, RandomForest
-from loanrisk.sources.tables import small_table
+from loanrisk.operators.frames import small_table
 
 
 def weight_report(model: LogisticModel, train_rows: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from loanrisk.feature_sets import FeatureSet
 from loanrisk.models.base import Classifier
 from loanrisk.models.training import ALGORITHMS
 from loanrisk.operators.vocabulary import Vocabulary
-from loanrisk.sources.files import Files
+from loanrisk.runtime.files import Files
 from loanrisk.sources.store import Draft, Version
 
 VOCABULARY = "vocabulary"

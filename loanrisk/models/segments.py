@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from loanrisk.feature_sets import CORE4, FeatureSet
 from loanrisk.functions.split import SEED
 from loanrisk.models.base import VECTOR, with_vector
-from loanrisk.sources.files import Files
+from loanrisk.operators.frames import for_iterating
+from loanrisk.runtime.files import Files
 from loanrisk.sources.store import Draft, Version
 
 N_SEGMENTS = 2
@@ -39,9 +40,10 @@ class Segmentation:
     @classmethod
     def fit(cls, rows: DataFrame, feature_set: FeatureSet = CORE4, n_segments: int = N_SEGMENTS) -> Segmentation:
         """Cluster complete encoded rows. If all of them are equal, there is a single segment."""
-        if rows.isEmpty():
+        n_rows = rows.count()
+        if not n_rows:
             raise ValueError(f"no row is usable for the feature set {feature_set.name}")
-        vectors = with_vector(rows, feature_set)
+        vectors = with_vector(for_iterating(rows, n_rows), feature_set)
         scaler = StandardScaler(withMean=True, inputCol=VECTOR, outputCol="standardized").fit(vectors)
         means, deviations = scaler.mean.toArray(), scaler.std.toArray()
         # The random start can, rarely, miss every point but one. Another seed then finds the others.

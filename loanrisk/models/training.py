@@ -16,7 +16,7 @@ from loanrisk.models.logistic import LogisticModel
 from loanrisk.models.trees import DecisionTree, RandomForest
 from loanrisk.operators.features import Kept, complete_rows, encode, labelled_history
 from loanrisk.operators.vocabulary import Vocabulary
-from loanrisk.session import concurrently
+from loanrisk.runtime.session import concurrently
 
 ALGORITHMS: tuple[type[Classifier], ...] = (LogisticModel, DecisionTree, RandomForest)
 

@@ -45,6 +45,8 @@ class Node:
 
 @dataclass(frozen=True)
 class DecisionTree(Classifier):
+    """A greedy tree whose leaves predict their commonest training label."""
+
     algorithm = "decision_tree"
 
     model: DecisionTreeClassificationModel
@@ -55,7 +57,7 @@ class DecisionTree(Classifier):
         return cls(training.feature_set, training.n_rows, learner.fit(_with_class_count(training)))
 
     def _classify(self, rows: DataFrame, output: str) -> DataFrame:
-        return _apply(self.model, with_vector(rows, self.feature_set), predictionCol=output)
+        return _apply(self.model, with_vector(rows, self.feature_set), predictionCol=output).drop(VECTOR)
 
     def route(self, rows: DataFrame, output: str = "leaf_id") -> DataFrame:
         """Add the node id of the leaf in which each complete encoded row ends."""
@@ -111,14 +113,17 @@ class RandomForest(Classifier):
 
     def vote(self, rows: DataFrame, output: str = "prediction") -> DataFrame:
         """Add to complete encoded rows each tree's label, as ``vote_1`` and so on, and their majority."""
-        voted, votes = with_vector(rows, self.feature_set), []
-        for position, tree in enumerate(self.model.trees, start=1):
-            votes.append(f"vote_{position}")
-            voted = _apply(tree, voted, predictionCol=votes[-1])
-        return voted.withColumn(output, majority(votes)).drop(VECTOR)
+        voted = with_vector(rows, self.feature_set)
+        for tree, vote in zip(self.model.trees, self._votes):
+            voted = _apply(tree, voted, predictionCol=vote)
+        return voted.withColumn(output, majority(self._votes)).drop(VECTOR)
+
+    @property
+    def _votes(self) -> list[str]:
+        return [f"vote_{number}" for number in range(1, self.model.getNumTrees + 1)]
 
     def _classify(self, rows: DataFrame, output: str) -> DataFrame:
-        return self.vote(rows, output)
+        return self.vote(rows, output).drop(*self._votes)
 
     def dump(self, folder: str) -> dict[str, Any]:
         self.model.save(f"{folder}/forest")

@@ -12,9 +12,8 @@ from loanrisk.functions.columns import as_rows, named
 from loanrisk.functions.status import HISTORY, LATE, OPEN, REPAID
 from loanrisk.functions.values import token
 from loanrisk.operators.cohorts import both_cohorts, history, open_loans, recoded_history
-from loanrisk.operators.frames import for_sketching
+from loanrisk.operators.frames import for_sketching, small_table
 from loanrisk.operators.vocabulary import Vocabulary, attribute_values, number_tokens
-from loanrisk.sources.tables import small_table
 
 # A sketch of 2^14 buckets has a standard error of 0.8%.
 SKETCH_BITS = 14

@@ -12,9 +12,8 @@ from loanrisk.functions.columns import names_where, none_null
 from loanrisk.functions.status import HISTORY, OPEN, is_history, outcome_token
 from loanrisk.functions.values import number, term_months, zip_prefix
 from loanrisk.operators.cohorts import both_cohorts, history, with_readable_names
-from loanrisk.operators.frames import where_computed
+from loanrisk.operators.frames import small_table, where_computed
 from loanrisk.schema import source_column
-from loanrisk.sources.tables import small_table
 
 # The stages of cleaning, from the laxest to the strictest
 STAGES = ("raw", HISTORY, CORE4.name, NUMERIC13.name, MIXED20.name)

@@ -13,9 +13,8 @@ from loanrisk.functions.split import split_by_id
 from loanrisk.functions.status import NO_LABEL, is_history
 from loanrisk.operators.cleaning import feature_value, with_usability
 from loanrisk.operators.cohorts import open_loans
-from loanrisk.operators.frames import where_computed
+from loanrisk.operators.frames import small_table, where_computed
 from loanrisk.operators.vocabulary import Vocabulary
-from loanrisk.sources.tables import small_table
 
 Kept = Sequence[str | Column]
 

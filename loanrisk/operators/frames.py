@@ -2,15 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from loanrisk.functions.columns import computed_once
 
 MAX_SKETCHES = 8192
+MIN_ROWS_PER_TASK = 50_000
+
+
+def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
+    """A few rows, such as model parameters, as a DataFrame that needs no Python worker to be read."""
+    layout = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = [dict(zip(layout.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(layout)), layout)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -26,6 +37,11 @@ def for_sketching(rows: DataFrame) -> DataFrame:
     return rows.coalesce(MAX_SKETCHES)
 
 
+def for_iterating(rows: DataFrame, n_rows: int) -> DataFrame:
+    """The same rows without tiny partitions, whose scheduling would dominate each of a fit's many passes."""
+    return rows.coalesce(max(1, n_rows // MIN_ROWS_PER_TASK))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows in the memory and on the disks of the executors for the length of the block."""

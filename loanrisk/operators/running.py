@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanrisk.sources.workspace import materialize
+from loanrisk.runtime.workspace import materialize
 
 
 def running_totals(rows: DataFrame, group: Sequence[str], order: Column, amounts: Sequence[str]) -> DataFrame:

@@ -16,8 +16,8 @@ from loanrisk.operators.cleaning import with_usability
 from loanrisk.operators.cohorts import history, open_loans
 from loanrisk.operators.evaluation import best_f1_point, confusion, tally, threshold_curve
 from loanrisk.operators.frames import where_computed
-from loanrisk.operators.joins import salted_join
-from loanrisk.sources.workspace import materialize
+from loanrisk.operators.joins import lookup_join, salted_join
+from loanrisk.runtime.workspace import materialize
 
 SCORECARD = "scorecard_id"
 
@@ -57,14 +57,14 @@ def score_curves(loans: DataFrame, scores: DataFrame) -> DataFrame:
 
 def confusion_at_cutoff(tallies: DataFrame, scorecards: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The confusion counts of each scorecard's own calls."""
-    called = tallies.join(with_cutoff(scorecards), SCORECARD)
+    called = lookup_join(tallies, with_cutoff(scorecards), SCORECARD)
     return called.groupBy(SCORECARD, *by).agg(*confusion(reaches_cutoff()))
 
 
 def best_thresholds(curves: DataFrame, scorecards: DataFrame) -> DataFrame:
     """Each scorecard's threshold with the best F1, beside the F1 of the cutoff in use, if there is one."""
     at_cutoff = (
-        curves.join(with_cutoff(scorecards), SCORECARD, "left")
+        lookup_join(curves, with_cutoff(scorecards), SCORECARD, "left")
         .groupBy(SCORECARD, "cutoff")
         .agg(best_f1_point().alias("best"), *confusion(F.col("threshold") >= F.col("cutoff")))
         .select(SCORECARD, "cutoff", F.when(F.isnotnull("cutoff"), f1()).alias("f1_at_cutoff"), "best.*")
@@ -78,8 +78,7 @@ def forecast_by_scorecard(loans: DataFrame, scores: DataFrame, scorecards: DataF
     per_loan = materialize(covered.groupBy("id").agg(F.count("*").alias("n")))
     callers = with_cutoff(scorecards)
     counts = (
-        per_loan.join(latest_scores(scores), "id")
-        .join(callers, SCORECARD)
+        lookup_join(per_loan.join(latest_scores(scores), "id"), callers, SCORECARD)
         .groupBy(SCORECARD)
         .agg(F.sum("n").alias("n_scored"), F.sum(F.when(reaches_cutoff(), F.col("n"))).alias("n_late"))
     )

@@ -13,10 +13,10 @@ from loanrisk.feature_sets import CATEGORIES
 from loanrisk.functions.status import LATE_LABEL, NO_LABEL, REPAID_LABEL, STATUS, outcome_token
 from loanrisk.functions.values import token
 from loanrisk.operators.cohorts import recoded_history
+from loanrisk.operators.frames import small_table
 from loanrisk.operators.joins import lookup_join
 from loanrisk.operators.running import running_totals, small_running_totals
-from loanrisk.sources.tables import small_table
-from loanrisk.sources.workspace import materialize
+from loanrisk.runtime.workspace import materialize
 
 MODEL_ATTRIBUTES = (STATUS, *CATEGORIES)
 

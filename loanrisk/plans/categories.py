@@ -9,8 +9,8 @@ from loanrisk.feature_sets import CATEGORIES, TITLES
 from loanrisk.operators import categories
 from loanrisk.operators.cohorts import both_cohorts
 from loanrisk.operators.vocabulary import MODEL_ATTRIBUTES, Vocabulary, count_tokens, number_many_tokens
+from loanrisk.runtime.workspace import materialize
 from loanrisk.sources.tables import read_loans
-from loanrisk.sources.workspace import materialize
 
 TEXT_COLUMNS = (*CATEGORIES, "zip_code", *TITLES, "description")
 

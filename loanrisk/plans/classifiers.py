@@ -15,7 +15,7 @@ from loanrisk.models.training import Examples
 from loanrisk.models.trees import DecisionTree, RandomForest
 from loanrisk.operators.evaluation import calibration, percent_curve
 from loanrisk.operators.frames import union_all
-from loanrisk.session import concurrently
+from loanrisk.runtime.session import concurrently
 from loanrisk.sources.tables import read_loans
 
 

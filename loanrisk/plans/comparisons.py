@@ -21,7 +21,7 @@ from loanrisk.models.training import ALGORITHMS, Examples
 from loanrisk.models.trees import DecisionTree
 from loanrisk.operators.frames import union_all
 from loanrisk.operators.vocabulary import Vocabulary
-from loanrisk.session import concurrently
+from loanrisk.runtime.session import concurrently
 from loanrisk.sources.store import Store
 from loanrisk.sources.tables import read_loans
 
@@ -48,7 +48,7 @@ def cross_validated_comparison(spark: SparkSession, data_dir: str, folds: int =
     def test_on(number: int) -> DataFrame:
         held_out = fold(folds) == number
         models = examples.where(~held_out).fit_all([MIXED20])
-        return confusion_by_model(examples.rows.where(held_out), models).withColumn("fold", F.lit(number))
+        return confusion_by_model(examples.where(held_out).complete(MIXED20), models).withColumn("fold", F.lit(number))
 
     results = union_all(concurrently(spark, test_on, range(folds)))
     return results.select("algorithm", "fold", "n_train", *_COUNTS, f1().alias("f1"))
@@ -60,7 +60,7 @@ def out_of_time_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     examples = Examples.from_loans(read_loans(spark, data_dir), keep=[issue_year("issue_d").alias("year")])
     (test_year,) = examples.complete(MIXED20).agg(F.max(year)).first()
     models = examples.where(year < test_year).fit_all([MIXED20])
-    results = confusion_by_model(examples.rows.where(year == test_year), models)
+    results = confusion_by_model(examples.where(year == test_year).complete(MIXED20), models)
     return results.select("algorithm", F.lit(test_year).alias("test_year"), "n_train", *_COUNTS)
 
 
@@ -103,10 +103,10 @@ def _finish_models(
 
     def finish(training: TrainingSet, algorithm: type[Classifier]) -> None:
         model = algorithm.fit(training)
-        metrics = confusion_by_model(examples.test.rows, [model]).withColumn("attempt", F.lit(attempt))
+        metrics = confusion_by_model(examples.test.complete(model.feature_set), [model])
         with stores[training.feature_set, algorithm].update() as draft:
             save_classifier(draft, "model", model)
-            draft.replace("metrics", metrics)
+            draft.replace("metrics", metrics.withColumn("attempt", F.lit(attempt)))
 
     def finish_all_on(training: TrainingSet) -> None:
         algorithms = [algorithm for feature_set, algorithm in stores if feature_set == training.feature_set]

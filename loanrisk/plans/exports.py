@@ -6,19 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanrisk.feature_sets import MIXED20, REQUIRED_COLUMNS
-from loanrisk.functions.columns import named
 from loanrisk.functions.metrics import metric_report
 from loanrisk.functions.status import HISTORY, STATUS, is_history
 from loanrisk.models.comparison import MODEL_KEY, confusion_by_model, metrics_by_threshold
-from loanrisk.models.forecaster import Forecaster, forecast_counts
+from loanrisk.models.forecaster import Forecaster
 from loanrisk.models.training import Examples
 from loanrisk.models.trees import DecisionTree
 from loanrisk.operators.cleaning import count_funnel
 from loanrisk.operators.cohorts import count_classes, open_loans
+from loanrisk.operators.forecasts import overall
 from loanrisk.operators.vocabulary import MODEL_ATTRIBUTES, count_tokens, number_tokens
+from loanrisk.runtime.workspace import materialize
 from loanrisk.sources.csv_exports import CsvExports
 from loanrisk.sources.store import Store
-from loanrisk.sources.workspace import materialize
 
 
 def csv_file_audit(spark: SparkSession, csv_path: str) -> DataFrame:
@@ -84,7 +84,7 @@ def loan_risk_report(
                 "classes": count_classes(loans),
                 "vocabulary": examples.vocabulary.table,
                 "confusions": confusion_by_model(examples.test.rows, models),
-                "forecast": predictions.agg(*named(forecast_counts())),
+                "forecast": overall(predictions),
             }
         )
         draft.replace("metrics", metrics_by_threshold(draft.read("confusions")))

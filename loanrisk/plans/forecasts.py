@@ -1,81 +1,71 @@
-"""Jobs that forecast which open loans will be repaid and which will go late."""
+"""Jobs that forecast which open loans will be repaid and which will go late.
 
-from __future__ import annotations
+Those that rest on the 20-feature tree fit it anew, unless ``models`` names a folder in which
+``model_save_and_score`` has saved it.
+"""
 
-from collections.abc import Mapping
+from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanrisk.feature_sets import MIXED20
-from loanrisk.functions.columns import as_rows, named
+from loanrisk.functions.columns import as_rows
 from loanrisk.functions.metrics import CONFUSION, f1
-from loanrisk.functions.status import LATE, NO_LABEL, REPAID, is_late, is_open, outcome
+from loanrisk.functions.status import NO_LABEL, is_late
 from loanrisk.functions.values import token
-from loanrisk.models.base import Classifier
 from loanrisk.models.comparison import MODEL_KEY, count_by_model, holdout_counts, mark_first
-from loanrisk.models.forecaster import Forecaster, count_unseen, forecast_counts
+from loanrisk.models.forecaster import Forecaster, Panel
 from loanrisk.models.logistic import LogisticModel
-from loanrisk.models.persistence import load_classifier, load_vocabulary, save_classifier, save_vocabulary
-from loanrisk.models.training import ALGORITHMS, Examples
-from loanrisk.operators.changes import VERSION, latest
-from loanrisk.operators.cohorts import history, open_loans
-from loanrisk.operators.features import Kept, open_features
-from loanrisk.operators.vocabulary import Vocabulary
-from loanrisk.session import concurrently
+from loanrisk.models.training import Examples
+from loanrisk.operators import forecasts
+from loanrisk.operators.cohorts import open_loans
+from loanrisk.operators.features import open_features
 from loanrisk.sources.store import Store
-from loanrisk.sources.tables import read_feed, read_loans, small_table
+from loanrisk.sources.tables import read_feed, read_loans
 
 LOANS_PER_ZIP = 10
-LATER_STATES = ("late", "repaid", "open", "other", "no_record")
 
 
-def repayment_forecast(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def _forecaster(loans: DataFrame, models: str | None) -> Forecaster:
+    return Forecaster.load(Store(loans.sparkSession, models).current()) if models else Forecaster.fit(loans)
+
+
+def repayment_forecast(
+    spark: SparkSession, data_dir: str, output: str | None = None, models: str | None = None
+) -> DataFrame:
     """Publish the ``forecast``: how many open loans the 20-feature tree expects to be repaid or late."""
     loans = read_loans(spark, data_dir)
-    totals = Forecaster.fit(loans).score(open_loans(loans)).agg(*named(forecast_counts()))
-    return Store(spark, output).publish(forecast=totals).read("forecast")
+    scored = _forecaster(loans, models).score(open_loans(loans))
+    return Store(spark, output).publish(forecast=forecasts.overall(scored)).read("forecast")
 
 
-def score_open_loans(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def score_open_loans(
+    spark: SparkSession, data_dir: str, output: str | None = None, models: str | None = None
+) -> DataFrame:
     """Publish the ``predictions`` of the 20-feature tree for every usable open loan."""
     loans = read_loans(spark, data_dir)
-    predictions = Forecaster.fit(loans).score_open(loans).select("id", "prediction", "forecast")
+    predictions = _forecaster(loans, models).score_open(loans).select("id", "prediction", "forecast")
     return Store(spark, output).publish(predictions=predictions).read("predictions")
 
 
-def forecast_by_grade(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_by_grade(spark: SparkSession, data_dir: str, models: str | None = None) -> DataFrame:
     """Give the forecast per grade in loans and in money, and show how many loans it has to leave out."""
     loans = read_loans(spark, data_dir)
-    scored = Forecaster.fit(loans).score(open_loans(loans), keep=[token("grade").alias("grade_token")])
-    counts = forecast_counts()
-    funded = {
-        "funded_scored": F.sum(F.when(F.isnotnull("prediction"), F.col("funded_amount")).otherwise(0.0)),
-        "funded_late": F.sum(F.when(is_late("prediction"), F.col("funded_amount")).otherwise(0.0)),
-    }
-    return (
-        scored.groupBy(F.col("grade_token").alias("grade"))
-        .agg(F.count("*").alias("n_open"), *named(counts), *named(funded))
-        .select("grade", "n_open", "n_scored", "n_late", "n_repay", *funded)
-    )
+    scored = _forecaster(loans, models).score(open_loans(loans), keep=[token("grade").alias("grade_token")])
+    return forecasts.by_group(scored, F.col("grade_token").alias("grade"))
 
 
-def member_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def member_forecast(spark: SparkSession, data_dir: str, models: str | None = None) -> DataFrame:
     """Say for each member whether all their open loans should be repaid, beside how their past ones ended."""
     loans = read_loans(spark, data_dir)
-    of_members = loans.where(F.isnotnull("member_id"))
-    scored = Forecaster.fit(loans).score(open_loans(of_members), keep=["member_id"]).select("member_id", "prediction")
-    past = history(of_members).select("member_id", "outcome")
-    counts = forecast_counts()
-    # One aggregation over both kinds of rows takes the place of a join, in which a large member would be hot.
-    members = scored.unionByName(past, allowMissingColumns=True).groupBy("member_id").agg(
-        counts["n_scored"].alias("n_scored"),
-        counts["n_late"].alias("n_late"),
-        (counts["n_late"] == 0).alias("will_repay"),
-        F.count("outcome").alias("n_history"),
-        F.count_if(F.col("outcome") == LATE).alias("n_history_late"),
-    )
-    return members.where(F.col("n_scored") > 0)
+    return forecasts.by_member(_forecaster(loans, models).score(open_loans(loans), keep=["member_id"]), loans)
+
+
+def forecast_backtest(spark: SparkSession, data_dir: str, models: str | None = None) -> DataFrame:
+    """Check the forecast against the state that the change feed last reports for each loan."""
+    loans = read_loans(spark, data_dir)
+    return forecasts.by_later_state(_forecaster(loans, models).score(open_loans(loans)), read_feed(spark, data_dir))
 
 
 def riskiest_open_loans_by_zip(spark: SparkSession, data_dir: str, top: int = LOANS_PER_ZIP) -> DataFrame:
@@ -83,32 +73,8 @@ def riskiest_open_loans_by_zip(spark: SparkSession, data_dir: str, top: int = LO
     loans = read_loans(spark, data_dir)
     examples = Examples.from_loans(loans)
     model = examples.train.fit(LogisticModel.fit_lateness)
-    chances = (
-        open_features(loans, examples.vocabulary)
-        .groupBy(F.col("zip_code").alias("zip_prefix"), "id")
-        .agg(F.max(model.late_chance()).alias("late_chance"))
-    )
-    # Spark applies a limit on the rank before the shuffle too, so each task passes on only its own top loans.
-    rank = F.row_number().over(Window.partitionBy("zip_prefix").orderBy(F.desc("late_chance"), "id"))
-    riskiest = chances.withColumn("risk_rank", rank).where(F.col("risk_rank") <= top)
-    sizes = chances.groupBy("zip_prefix").agg(F.count("late_chance").alias("n_loans"))
-    return riskiest.join(sizes, "zip_prefix").select("zip_prefix", "risk_rank", "id", "late_chance", "n_loans")
-
-
-def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the forecast against the state that the change feed last reports for each loan."""
-    loans = read_loans(spark, data_dir)
-    forecasts = Forecaster.fit(loans).score(open_loans(loans)).groupBy("id").agg(*named(forecast_counts()))
-    state = F.when(outcome() == LATE, "late").when(outcome() == REPAID, "repaid").when(is_open(), "open")
-    states = latest(read_feed(spark, data_dir).select("id", *VERSION, state.otherwise("other").alias("later_state")))
-    followed = forecasts.join(states, "id", "left").fillna({"later_state": "no_record"})
-    followed = followed.select("later_state", "n_scored", "n_late", "n_repay")
-    placeholders = small_table(spark, [(name, 0, 0, 0) for name in LATER_STATES], followed.schema)
-    return followed.union(placeholders).groupBy("later_state").agg(
-        F.sum("n_scored").alias("n"),
-        F.sum("n_late").alias("n_forecast_late"),
-        F.sum("n_repay").alias("n_forecast_repay"),
-    )
+    chances = open_features(loans, examples.vocabulary).withColumn("late_chance", model.late_chance())
+    return forecasts.riskiest(chances.withColumnRenamed("zip_code", "zip_prefix"), "zip_prefix", top)
 
 
 def best_model_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,33 +84,30 @@ def best_model_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     loans = read_loans(spark, data_dir)
     examples = Examples.from_loans(loans)
-    models = examples.train.fit_all()
     rows = examples.test.complete(MIXED20).unionByName(open_features(loans, examples.vocabulary))
 
     def counts(prediction: str) -> dict[str, Column]:
-        tested, forecast = (f"if(label {relation} {NO_LABEL}, {prediction}, NULL)" for relation in ("!=", "="))
-        return {**holdout_counts(tested), **forecast_counts(forecast)}
+        return {
+            **holdout_counts(f"if(label != {NO_LABEL}, {prediction}, NULL)"),
+            **forecasts.forecast_counts(f"if(label = {NO_LABEL}, {prediction}, NULL)"),
+        }
 
-    report = count_by_model(rows, models, counts).select(
+    report = count_by_model(rows, examples.train.fit_all(), counts).select(
         *MODEL_KEY, "n_test", *CONFUSION, f1().alias("f1"), "n_scored", "n_late", "n_repay"
     )
     return mark_first(report, "chosen", lambda row: (-row.f1, row.feature_set, row.algorithm))
 
 
-def open_loan_model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+def open_loan_model_agreement(spark: SparkSession, data_dir: str, models: str | None = None) -> DataFrame:
     """Count open loans by which of the three algorithms call them late; disagreement marks a shaky forecast."""
     loans = read_loans(spark, data_dir)
-    vocabulary, models = _fit_all_algorithms(loans)
-    calls = {"logistic_late": "logistic_regression", "tree_late": "decision_tree", "forest_late": "random_forest"}
-    called = _predict_open(loans, vocabulary, models).select(
-        *(is_late(algorithm).alias(call) for call, algorithm in calls.items()), F.lit(1).alias("n")
-    )
-    placeholders = spark.range(2 ** len(calls), numPartitions=1).select(
-        *(F.bit_get("id", F.lit(bit)) == 1 for bit in range(len(calls))), F.lit(0)
-    )
-    counts = called.union(placeholders).groupBy(*calls).agg(F.sum("n").alias("n"))
-    all_eight = counts.agg(F.collect_list(F.struct("*")).alias("counts"), F.sum("n").alias("n_scored"))
-    return all_eight.select(F.inline("counts"), "n_scored")
+    panel = Panel.load(Store(spark, models).current()) if models else Panel.fit(loans)
+    calls = {
+        "logistic_late": is_late("logistic_regression"),
+        "tree_late": is_late("decision_tree"),
+        "forest_late": is_late("random_forest"),
+    }
+    return forecasts.agreement(panel.score_open(loans), calls)
 
 
 def model_save_and_score(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -152,44 +115,18 @@ def model_save_and_score(spark: SparkSession, data_dir: str, output: str | None
 
     Each loaded prediction stands beside the one made before saving, as proof that nothing was lost.
     """
-    loans = read_loans(spark, data_dir)
-    vocabulary, models = _fit_all_algorithms(loans)
-    store = Store(spark, output)
+    loans, store = read_loans(spark, data_dir), Store(spark, output)
+    fitted = Panel.fit(loans)
     with store.update() as draft:
-        save_vocabulary(draft, vocabulary)
-        concurrently(spark, lambda name: save_classifier(draft, name, models[name]), models)
+        fitted.save(draft)
+    loaded = Panel.load(store.current())
 
     # Ids repeat, so the two predictions cannot be joined. The raw row is carried through both instead.
-    fitted = _predict_open(loans, vocabulary, models, keep=[F.struct(*loans.columns).alias("raw")])
-    raw_rows = fitted.select("raw.*", F.struct(*models).alias("fitted"))
+    names = [model.algorithm for model in fitted.models]
+    once = fitted.score_open(loans, keep=[F.struct(*loans.columns).alias("raw")])
+    twice = loaded.score_open(once.select("raw.*", F.struct(*names).alias("fitted")), keep=["id", "fitted"])
     pairs = as_rows(
         {"algorithm": name, "fitted_prediction": F.col(f"fitted.{name}"), "loaded_prediction": F.col(name)}
-        for name in models
-    )
-    return (
-        score_with_saved_models(raw_rows, store.root, keep=["id", "fitted"])
-        .select("id", count_unseen(MIXED20).alias("n_unseen"), pairs)
-        .select("algorithm", "id", "n_unseen", "fitted_prediction", "loaded_prediction")
+        for name in names
     )
-
-
-def score_with_saved_models(loans: DataFrame, folder: str, keep: Kept = ("id",)) -> DataFrame:
-    """Predict usable open loans, a column per algorithm, from what ``model_save_and_score`` saved."""
-    saved = Store(loans.sparkSession, folder).current()
-    names = [kind.algorithm for kind in ALGORITHMS]
-    models = concurrently(loans.sparkSession, lambda name: load_classifier(saved, name), names)
-    return _predict_open(loans, load_vocabulary(saved), dict(zip(names, models)), keep)
-
-
-def _fit_all_algorithms(loans: DataFrame) -> tuple[Vocabulary, dict[str, Classifier]]:
-    examples = Examples.from_loans(loans)
-    return examples.vocabulary, {model.algorithm: model for model in examples.train.fit_all([MIXED20])}
-
-
-def _predict_open(
-    loans: DataFrame, vocabulary: Vocabulary, models: Mapping[str, Classifier], keep: Kept = ()
-) -> DataFrame:
-    rows = open_features(loans, vocabulary, keep=keep)
-    for output, model in models.items():
-        rows = model.predict(rows, output)
-    return rows
+    return twice.select("*", pairs).select("algorithm", "id", "n_unseen", "fitted_prediction", "loaded_prediction")

@@ -11,9 +11,9 @@ from loanrisk.models.segments import N_SEGMENTS, Segmentation
 from loanrisk.operators.features import history_features, open_features
 from loanrisk.operators.vocabulary import Vocabulary
 from loanrisk.plans.features import features_core4
+from loanrisk.runtime.workspace import materialize
 from loanrisk.sources.store import Store
 from loanrisk.sources.tables import read_loans
-from loanrisk.sources.workspace import materialize
 
 
 def kmeans_segments(spark: SparkSession, data_dir: str) -> DataFrame:

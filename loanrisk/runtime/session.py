@@ -23,6 +23,8 @@ def get_session(app_name: str = "loanrisk", settings: Mapping[str, str] | None =
         "spark.sql.session.timeZone": "UTC",
         # Recording the Python call site of every column expression makes wide plans slow to build.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # Nine models need more generated classes than Spark keeps by default.
+        "spark.sql.codegen.cache.maxEntries": "2000",
     }
     return SparkSession.builder.appName(app_name).config(map={**defaults, **(settings or {})}).getOrCreate()
 

@@ -10,7 +10,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanrisk.sources.files import Files
+from loanrisk.runtime.files import Files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from loanrisk.operators.changes import VERSION, latest, starting_rows, upsert
+from loanrisk.runtime.workspace import materialize
 from loanrisk.sources.store import Draft, Store, Version
-from loanrisk.sources.workspace import materialize
 
 # Pending changes are worked into the table once they reach this share of its size, ...
 MAX_PENDING_SHARE = 0.5
@@ -65,7 +65,7 @@ class LatestTable:
             return version.read(self.name)
         return self._with_pending(version)
 
-    def records(self, version: Version) -> DataFrame:
+    def unmerged(self, version: Version) -> DataFrame:
         """Everything stored, superseded records included, for callers that filter before ``newest``."""
         return version.read(self.name).unionByName(version.read(self.pending))
 
@@ -73,7 +73,7 @@ class LatestTable:
         return latest(records, self.key, self.version)
 
     def _with_pending(self, version: Version) -> DataFrame:
-        return self.newest(self.records(version))
+        return self.newest(self.unmerged(version))
 
 
 class LoanTable(LatestTable):

@@ -22,8 +22,8 @@ from pyspark.sql.types import DoubleType, LongType, StringType
 from loanrisk.feature_sets import REQUIRED_COLUMNS
 from loanrisk.functions.values import is_finite, number, whole_number
 from loanrisk.operators.joins import lookup_join
+from loanrisk.runtime.workspace import materialize
 from loanrisk.schema import LOAN_SCHEMA
-from loanrisk.sources.workspace import materialize
 
 # Why a line is rejected
 BAD_QUOTING = "quoting"

@@ -22,10 +22,10 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from loanrisk.session import concurrently
-from loanrisk.sources.files import Files
-from loanrisk.sources.tables import small_table
-from loanrisk.sources.workspace import new_folder
+from loanrisk.operators.frames import small_table
+from loanrisk.runtime.files import Files
+from loanrisk.runtime.session import concurrently
+from loanrisk.runtime.workspace import new_folder
 
 # Superseded parts outlive this many versions, so that reads in progress can finish.
 KEPT_VERSIONS = 20

@@ -1,12 +1,6 @@
 """The Parquet tables of a data folder. Each is a file or a folder called ``<name>.parquet``."""
 
-from __future__ import annotations
-
-from collections.abc import Iterable, Sequence
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from loanrisk.schema import FEED_SCHEMA, SCORE_SCHEMA
@@ -49,10 +43,3 @@ def _stream(spark: SparkSession, data_dir: str, name: str, schema: StructType) -
     # A file stream refuses the plain path of a single file but takes a pattern that matches it.
     pattern = f"{data_dir}/{{{name}.parquet}}"
     return spark.readStream.schema(schema).option("maxBytesPerTrigger", MAX_BATCH_BYTES).parquet(pattern)
-
-
-def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
-    """A few rows, such as model parameters, as a DataFrame that needs no Python worker to be read."""
-    layout = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    records = [dict(zip(layout.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(layout)), layout)

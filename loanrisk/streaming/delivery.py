@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from loanrisk.runtime.workspace import scratch_scope
 from loanrisk.sources.store import Draft, Store
-from loanrisk.sources.workspace import scratch_scope
 
 _LAST_BATCH = "last_batch"
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"

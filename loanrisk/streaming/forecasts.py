@@ -8,7 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from loanrisk.functions.columns import named
 from loanrisk.functions.status import is_late, is_open
-from loanrisk.models.forecaster import FORECAST_MODEL, Forecaster
+from loanrisk.models.forecaster import Forecaster
+from loanrisk.models.trees import DecisionTree
 from loanrisk.operators.changes import VERSION, unversioned
 from loanrisk.operators.cohorts import open_loans
 from loanrisk.sources.changing import LatestTable
@@ -68,7 +69,7 @@ def stream_repayment_forecast(spark: SparkSession, data_dir: str, output: str |
 
 def _saved_forecaster(store: Store, loans: DataFrame) -> Forecaster:
     """The store's model, fitted on ``loans`` at the first start. A restart must not change predictions."""
-    if FORECAST_MODEL in store.current():
+    if DecisionTree.algorithm in store.current():
         return Forecaster.load(store.current())
     forecaster = Forecaster.fit(loans)
     with store.update() as draft:

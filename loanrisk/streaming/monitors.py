@@ -9,11 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 from loanrisk.feature_sets import CATEGORIES
 from loanrisk.functions.columns import named
 from loanrisk.functions.metrics import f1
-from loanrisk.functions.status import LATE, OPEN, OPEN_STATUS, STATUS, is_open, outcome
+from loanrisk.functions.status import HISTORY, LATE, OPEN, OPEN_STATUS, STATUS, is_open, outcome
 from loanrisk.functions.values import is_finite
 from loanrisk.operators.categories import unknown_values
 from loanrisk.operators.changes import VERSION
-from loanrisk.operators.cleaning import STAGES, with_stages
+from loanrisk.operators.cleaning import with_stages
 from loanrisk.operators.evaluation import tally
 from loanrisk.operators.scorecards import SCORECARD, confusion_at_cutoff
 from loanrisk.operators.vocabulary import Vocabulary
@@ -42,7 +42,7 @@ def follow_funnel(feed: DataFrame, store: Store, interval: str | None = None) ->
     """Keep ``daily_funnel``: per UTC day of change, how many records pass each stage of cleaning."""
     changed, sent = F.unix_micros("changed_at"), F.unix_micros("sent_at")
     day = F.date_from_unix_date(F.floor(changed / DAY_MICROSECONDS).cast("int"))
-    flags = (*STAGES[:2], OPEN, *STAGES[2:], "delayed")
+    flags = ("raw", HISTORY, OPEN, "core4", "numeric13", "mixed20", "delayed")
     records = (
         with_stages(feed)
         .withColumns({"change_date": day, OPEN: is_open(), "delayed": sent - changed > DAY_MICROSECONDS})
@@ -72,7 +72,8 @@ def follow_unknown_categories(
         return sightings.select("attribute", "token", *named(once))
 
     def add(batch: DataFrame, draft: Draft) -> None:
-        findings = draft.read("findings").union(as_findings(batch)).groupBy("attribute", "token").agg(
+        old_and_new = draft.read("findings").union(as_findings(batch))
+        findings = old_and_new.groupBy("attribute", "token").agg(
             F.sum("n_records").alias("n_records"),
             F.min("first_changed_at").alias("first_changed_at"),
             F.max("last_changed_at").alias("last_changed_at"),

@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from loanrisk.operators.frames import small_table
+from loanrisk.runtime.workspace import materialize
 from loanrisk.sources.changing import LatestTable
 from loanrisk.sources.store import Draft, Store
-from loanrisk.sources.tables import small_table
-from loanrisk.sources.workspace import materialize
 
 
 def add_to_totals(draft: Draft, name: str, by: Sequence[str], changes: DataFrame) -> None:
@@ -46,7 +46,7 @@ class LiveTotals:
         draft.replace(self.name, self.count(self.records.create(draft, starting_records)))
 
     def apply(self, batch: DataFrame, draft: Draft) -> None:
-        stored = self.records.records(draft)
+        stored = self.records.unmerged(draft)
         arrived = self.records.add(draft, batch)
         before = materialize(self.records.newest(stored.join(arrived, "id", "left_semi")))
         after = self.records.newest(before.unionByName(arrived))

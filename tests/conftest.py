@@ -3,7 +3,7 @@ from contextlib import contextmanager
 
 import pytest
 
-from loanrisk.session import get_session
+from loanrisk.runtime.session import get_session
 from tests import builders
 
 

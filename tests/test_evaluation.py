@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from loanrisk.functions.metrics import half_f1, rates
 from loanrisk.operators.evaluation import areas_under, class_curve, confusion, percent_curve, threshold_curve
+from loanrisk.operators.frames import small_table
 from loanrisk.plans import categories, features, features_sql, profiles, scorecards, scorecards_sql
 from loanrisk.plans.common_sql import WITH_BOOK, stacked, token
-from loanrisk.sources.tables import small_table
 from tests.support import assert_matches_sql, assert_same_rows, rows_of, sql_frame
 
 TABLES = ["sample_dir", "odd_dir", "empty_dir"]

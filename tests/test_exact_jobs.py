@@ -18,7 +18,7 @@ from loanrisk.plans import (
     scorecards,
     scorecards_sql,
 )
-from loanrisk.session import concurrently
+from loanrisk.runtime.session import concurrently
 from loanrisk.streaming import ingest, monitors, monitors_sql
 from tests.support import assert_matches_sql, plan_of
 

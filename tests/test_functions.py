@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loanrisk.functions import split, status, values
-from loanrisk.sources.tables import small_table
+from loanrisk.operators.frames import small_table
 
 
 def results(spark, expression, inputs, column="value string"):

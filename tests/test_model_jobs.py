@@ -15,6 +15,7 @@ from loanrisk.sources.store import Store
 from loanrisk.sources.tables import read_loans
 from tests import brute_force
 from tests.brute_force import Book, matrix
+from tests.builders import loan, write_tables
 from tests.support import assert_same_rows, plan_of, rows_of
 
 ALGORITHMS = {"logistic_regression", "decision_tree", "random_forest"}
@@ -290,9 +291,18 @@ def test_saved_models_score_open_loans_without_history(spark, odd_dir, odd_forec
     for algorithm in ALGORITHMS:
         assert tuples(scored[scored.algorithm == algorithm], "id", "n_unseen") == tuples(expected, "id", "n_unseen")
 
-    only_open = read_loans(spark, odd_dir).where("loan_status = 'Current'")
-    later = forecasts.score_with_saved_models(only_open, str(tmp_path)).select("id", "decision_tree")
-    assert rows_of(later) == tuples(expected, "id", "prediction")
+    read_loans(spark, odd_dir).where("loan_status = 'Current'").write.parquet(f"{tmp_path}/only_open/loans.parquet")
+    later = forecasts.score_open_loans(spark, f"{tmp_path}/only_open", models=str(tmp_path))
+    assert rows_of(later.drop("forecast")) == tuples(expected, "id", "prediction")
+
+
+def test_a_book_without_open_loans_gives_forecasts_of_zero(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "data", loans=[loan(id=number) for number in range(9)])
+    models = str(tmp_path / "models")
+    assert forecasts.model_save_and_score(spark, data_dir, models).isEmpty()
+    assert rows_of(forecasts.repayment_forecast(spark, data_dir, models=models)) == [(0, 0, 0)]
+    assert rows_of(forecasts.forecast_backtest(spark, data_dir, models).drop("later_state")) == 5 * [(0, 0, 0)]
+    assert rows_of(forecasts.open_loan_model_agreement(spark, data_dir, models).select("n", "n_scored")) == 8 * [(0, 0)]
 
 
 def test_the_better_tree_serves_after_retraining(spark, sample_dir, book, tmp_path):

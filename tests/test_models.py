@@ -13,9 +13,9 @@ from loanrisk.models.persistence import load_classifier, save_classifier
 from loanrisk.models.segments import Segmentation
 from loanrisk.models.training import Examples
 from loanrisk.models.trees import DecisionTree, Node, majority
+from loanrisk.operators.frames import small_table
 from loanrisk.operators.vocabulary import Vocabulary
 from loanrisk.sources.store import Store
-from loanrisk.sources.tables import small_table
 from tests import brute_force
 from tests.support import assert_same_rows
 

@@ -7,9 +7,9 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from loanrisk.runtime.workspace import materialize, scratch_scope, shared_folder
 from loanrisk.sources import store as store_module
 from loanrisk.sources.store import Store
-from loanrisk.sources.workspace import materialize, scratch_scope, shared_folder
 from tests.support import rows_of
 
 

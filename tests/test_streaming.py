@@ -4,12 +4,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from loanrisk.models.forecaster import Forecaster
+from loanrisk.operators.frames import small_table
 from loanrisk.plans import refresh, refresh_sql
 from loanrisk.plans.common_sql import FEATURES
+from loanrisk.runtime.files import Files
 from loanrisk.schema import LOAN_SCHEMA
 from loanrisk.sources import changing, tables
 from loanrisk.sources.book import BOOK
-from loanrisk.sources.files import Files
 from loanrisk.sources.store import Store
 from loanrisk.streaming import forecasts, ingest, monitors, monitors_sql, retraining
 from tests.brute_force import Book
@@ -79,7 +80,7 @@ def test_the_live_forecast_is_that_of_the_final_book(spark, run_roughly, odd_dir
     result, store = run_roughly(forecasts.stream_repayment_forecast)
     current = Book(odd_dir).after_feed().query("cohort == 'open'")[FEATURES["mixed20"]]
     usable = current.dropna()
-    rows = tables.small_table(spark, usable.to_numpy().tolist(), ", ".join(f"{name} double" for name in usable))
+    rows = small_table(spark, usable.to_numpy().tolist(), ", ".join(f"{name} double" for name in usable))
     n_late = Forecaster.load(store.current()).model.predict(rows).where("prediction = 1").count()
     assert rows_of(result) == [(len(usable) - n_late, n_late, len(usable), len(current) - len(usable))]
 
