@@ -51,6 +51,7 @@ def all_features(feature_sets: Iterable[FeatureSet]) -> list[str]:
     return list(dict.fromkeys(feature for each in feature_sets for feature in each.features))
 
 
+# The three sets that are compared. Each contains the one before it.
 CORE4 = FeatureSet("core4", ("dti", "loan_amount", "funded_amount", "annual_income"))
 
 NUMERIC13 = FeatureSet(

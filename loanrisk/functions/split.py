@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 TRAIN = "train"
 TEST = "test"
 
+# The seed of every draw and fit, and the share of loans that models are trained on
 SEED = 25896
 TRAIN_SHARE = 0.7
 

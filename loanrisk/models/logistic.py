@@ -15,6 +15,7 @@ from loanrisk.feature_sets import FeatureSet
 from loanrisk.functions.status import LATE_LABEL, REPAID_LABEL, is_late
 from loanrisk.models.base import VECTOR, Classifier, TrainingSet, as_nominal
 
+# When the optimizer stops
 MAX_ITERATIONS = 100
 TOLERANCE = 1e-6
 

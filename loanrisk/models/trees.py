@@ -21,6 +21,7 @@ from loanrisk.functions.columns import count_true
 from loanrisk.functions.split import SEED
 from loanrisk.models.base import VECTOR, Classifier, TrainingSet, as_nominal, with_vector
 
+# The default depth of a tree and number of trees in a forest
 MAX_DEPTH = 5
 FOREST_SIZE = 5
 

@@ -43,8 +43,10 @@ class Files:
         if self._system.exists(target) or not self._system.rename(staged, target):
             raise FileExistsError(f"{path} was written by another job in the meantime")
 
-    def remove(self, folder: str) -> None:
-        self._system.delete(self._path(folder), True)
+    def remove(self, own_path: str) -> None:
+        """Delete a file or folder. Callers pass only what they have themselves created in this run."""
+        self._system.delete(self._path(own_path), True)
 
-    def remove_on_exit(self, folder: str) -> None:
-        self._system.deleteOnExit(self._path(folder))
+    def remove_on_exit(self, own_path: str) -> None:
+        """``remove``, put off until the application ends."""
+        self._system.deleteOnExit(self._path(own_path))
