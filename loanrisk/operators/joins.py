@@ -17,10 +17,15 @@ _BYTES_PER_FIELD = 16
 
 
 def lookup_join(
-    rows: DataFrame, table: DataFrame, key: str, how: str = "inner", keys: DataFrame | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    how: str = "inner",
+    keys: DataFrame | None = None,
+    max_bytes: int | None = None,
 ) -> DataFrame:
     """Join a written ``table`` that may be of any size: broadcast if it measures small, else salted."""
-    if _measured_bytes(table) <= MAX_BROADCAST_BYTES:
+    if _measured_bytes(table) <= (MAX_BROADCAST_BYTES if max_bytes is None else max_bytes):
         return rows.join(F.broadcast(table), key, how)
     return salted_join(rows, table, key, how, keys)
 
