@@ -15,6 +15,10 @@ class Files:
         self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def uri(self, path: str) -> str:
+        """A path in full, as Spark reports the files that it reads."""
+        return self._system.makeQualified(self._path(path)).toString()
+
     def last_match(self, pattern: str) -> str | None:
         """The last path, in name order, that matches a glob pattern."""
         matches = self._system.globStatus(self._path(pattern))
