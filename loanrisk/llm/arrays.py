@@ -103,25 +103,30 @@ def odd_factors(first: int, count: int) -> np.ndarray:
 
 
 def window_hashes(values: np.ndarray, width: int) -> np.ndarray:
-    """A polynomial hash of every ``width`` consecutive values, built by doubling the window."""
-    hashes, covered = values.astype(np.uint64), 1
+    """A polynomial hash of every ``width`` consecutive unsigned values, in their type, by doubling the window."""
+    modulus = 2 ** (8 * values.itemsize)
+    hashes, covered, base = values, 1, int(_BASE) % modulus
     for bit in bin(width)[3:]:
-        hashes = hashes[:-covered] * np.uint64(pow(int(_BASE), covered, 2**64)) + hashes[covered:]
+        hashes = hashes[:-covered] * pow(base, covered, modulus) + hashes[covered:]
         covered *= 2
         if bit == "1":
-            hashes = hashes[:-1] * _BASE + values[covered:]
+            hashes = hashes[:-1] * base + values[covered:]
             covered += 1
-    return hashes * _BASE
+    return hashes * base
 
 
 def shingle_hashes(sequences: Packed, width: int) -> Packed:
-    """The hashes of each sequence's windows. A shorter sequence is one shingle, and an empty one has none."""
-    lengths = sequences.lengths
+    """32-bit hashes of each sequence's windows. A shorter sequence is one shingle, and an empty one has none."""
+    values, lengths = sequences.values.astype(np.uint32, copy=False), sequences.lengths
     padding = np.maximum(width - lengths, 0)
-    padded = np.insert(sequences.values, np.repeat(sequences.offsets[1:], padding), 0)
+    hashes = window_hashes(np.insert(values, np.repeat(sequences.offsets[1:], padding), 0), width)
     counts = np.where(lengths > 0, lengths + padding - width + 1, 0)
-    within = ranges(offsets_of(lengths + padding)[:-1], counts)
-    return Packed(mix(window_hashes(padded, width)[within]), offsets_of(counts))
+    is_within = np.ones(len(hashes) + width - 1, bool)
+    is_within[ranges(offsets_of(lengths + padding)[:-1] + counts, lengths + padding - counts)] = False
+    hashes = hashes[is_within[: len(hashes)]]
+    hashes ^= hashes >> 15
+    hashes *= _BASE.astype(np.uint32)
+    return Packed(hashes, offsets_of(counts))
 
 
 def row_hashes(matrix: np.ndarray) -> np.ndarray:

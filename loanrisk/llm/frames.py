@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from loanrisk.llm.arrays import text_slices
 from loanrisk.operators.joins import lookup_join
+from loanrisk.runtime.session import configured
 from loanrisk.runtime.workspace import materialize
 
 # Python workers need their share of an executor's memory, so broadcasts are kept smaller than elsewhere.
@@ -28,15 +29,8 @@ _WHILE_WRITING = {
 
 def written(rows: DataFrame) -> DataFrame:
     """Continue from a table in the shared folder, which outlives any executor, and free the shuffles behind it."""
-    settings = rows.sparkSession.conf
-    before = {name: settings.get(name) for name in _WHILE_WRITING}
-    try:
-        for name, value in _WHILE_WRITING.items():
-            settings.set(name, value)
+    with configured(rows.sparkSession, _WHILE_WRITING):
         return materialize(rows)
-    finally:
-        for name, value in before.items():
-            settings.set(name, value)
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,8 +14,8 @@ from loanrisk.llm.arrays import Packed, odd_factors, offsets_of, row_hashes, shi
 from loanrisk.llm.frames import WORD, digest, document_key, lookup, put_back, set_aside, written
 from loanrisk.llm.jaccard import first_of_kind
 
-_EMPTY = np.iinfo(np.uint64).max
-_THROWS_AT_ONCE = 2**15
+_EMPTY = np.uint32(2**32 - 1)
+_ATTEMPTS_AT_ONCE = 12
 
 
 @dataclass(frozen=True)
@@ -88,22 +89,23 @@ def _comparable(line: str) -> str:
 
 
 def _signatures(sets: Packed, size: int) -> np.ndarray:
-    """``size`` minhashes of each non-empty set, by fast similarity sketching (Dahlgaard, Knudsen, Thorup 2017).
+    """``size`` minhashes of each non-empty set, from one hash per element (Li, Owen, Zhang 2012; Shrivastava 2017).
 
-    In each turn every element lands in one random slot, and a slot keeps the least element of the earliest turn
-    that reached it. That takes about ``n + size * log(size)`` hashes per set instead of ``n * size``.
+    The hash picks a slot, and each slot keeps its least hash. An empty slot borrows from the first filled one at a
+    fixed random series of distances; the leading bits say which attempt that was.
     """
-    slots = np.full((len(sets.lengths), size), _EMPTY, np.uint64)
-    values, unfilled, lengths, turn = sets.values, np.arange(len(slots)), sets.lengths, 0
-    while len(unfilled):
-        n_turns = max(1, min(_THROWS_AT_ONCE // len(values), turn))
-        throws = odd_factors(turn, n_turns)[:, None] * values
-        places = ((throws >> 32) * size >> 32).view(np.int64)
-        places += np.repeat(unfilled * size, lengths)
-        throws &= 0xFFFFFFFF
-        throws |= np.arange(turn, turn + n_turns, dtype=np.uint64)[:, None] << 32
-        np.minimum.at(slots.ravel(), places.ravel(), throws.ravel())
-        goes_on = slots[unfilled].max(axis=1) == _EMPTY
-        values, unfilled, lengths = values[np.repeat(goes_on, lengths)], unfilled[goes_on], lengths[goes_on]
-        turn += n_turns
+    value_bits = 32 - (size - 1).bit_length()
+    slots = np.full((len(sets.lengths), size), _EMPTY)
+    places = sets.values * np.int64(size) >> 32
+    places += np.repeat(np.arange(len(slots)) * size, sets.lengths)
+    np.minimum.at(slots.ravel(), places, sets.values & (2**value_bits - 1))
+
+    shifted = sliding_window_view(np.hstack([slots, slots]), size, axis=1)
+    distances, unfilled = 1 + np.argsort(odd_factors(0, size - 1)), np.arange(len(slots))
+    for first in range(1, size, _ATTEMPTS_AT_ONCE):
+        unfilled = unfilled[slots[unfilled].max(axis=1) == _EMPTY]
+        attempts = np.arange(first, min(first + _ATTEMPTS_AT_ONCE, size), dtype=np.uint32)[:, None]
+        borrowed = shifted[unfilled, distances[attempts - 1]]
+        borrowed |= attempts[:, None] << value_bits
+        slots[unfilled] = np.minimum(slots[unfilled], borrowed.min(axis=0))
     return slots

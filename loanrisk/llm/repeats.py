@@ -112,7 +112,8 @@ def _shared_pieces(texts: DataFrame, min_bytes: int) -> DataFrame:
 def _anchored_stretches(docs: pa.RecordBatch, min_bytes: int, anchor_bytes: int) -> pa.RecordBatch:
     """One entry for each stretch of consecutive windows with the same anchor, cut to fit a short count."""
     texts = utf8(docs["text"])
-    anchors, covered, n_choices = window_hashes(texts.values, anchor_bytes), 1, min_bytes - anchor_bytes + 1
+    anchors = window_hashes(texts.values.astype(np.uint64), anchor_bytes)
+    covered, n_choices = 1, min_bytes - anchor_bytes + 1
     while covered < n_choices:
         step = min(covered, n_choices - covered)
         anchors, covered = np.minimum(anchors[:-step], anchors[step:]), covered + step
