@@ -64,7 +64,7 @@ class Spool:
 
 
 class ExternalQueue:
-    """A priority queue of tuples, pushed and popped in bulk as matrices whose first row holds distinct keys.
+    """A priority queue of tuples, pushed and popped in bulk as matrices whose first row holds the keys.
 
     The smallest tuples wait in a sorted head. The others lie in sorted runs, which are merged and written to disk
     whenever memory is full, and which are only ever read from front to back.

@@ -12,6 +12,7 @@ heap stays bounded however long the shard is. Queues are read in order; symbols
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -42,18 +43,17 @@ def sort_suffixes(text: np.ndarray, max_prefix: int, scratch: Scratch, n_symbols
     if not len(text):
         return Suffixes(np.zeros(0, np.int32), np.zeros(1, np.uint16))
     valleys = _find_valleys(text, scratch)
-    unordered = Suffixes(valleys, scratch.zeros(len(valleys) + 1, np.uint16))
-    by_stretch = _induce(text, n_symbols, unordered, 0, scratch).starts
-    names, n_names = _name_stretches(text, valleys, by_stretch, scratch)
-    del by_stretch
-
-    if n_names < len(valleys):
+    names, n_names = _name_stretches(text, n_symbols, valleys, scratch)
+    if n_names < len(names):
         ordered = sort_suffixes(names, (max_prefix + 1) // 2, scratch, n_names)
     else:
-        ordered = Suffixes(scratch.zeros(len(names), np.int32), unordered.common)
+        ordered = Suffixes(scratch.zeros(len(names), np.int32), scratch.zeros(len(names) + 1, np.uint16))
         for block in scratch.blocks(len(names)):
             ordered.starts[names[block]] = np.arange(block.start, block.stop)
-    return _induce(text, n_symbols, _in_symbols(text, valleys, ordered, max_prefix, scratch), max_prefix, scratch)
+
+    seeds = _in_symbols(text, valleys, ordered, max_prefix, scratch)
+    falling = _sweep(text, n_symbols, seeds, max_prefix, scratch, upwards=True)
+    return _sweep(text, n_symbols, falling.reversed(), max_prefix, scratch, upwards=False).reversed()
 
 
 def _find_valleys(text: np.ndarray, scratch: Scratch) -> np.ndarray:
@@ -68,25 +68,78 @@ def _find_valleys(text: np.ndarray, scratch: Scratch) -> np.ndarray:
     return valleys.finish()
 
 
-def _name_stretches(
-    text: np.ndarray, valleys: np.ndarray, by_stretch: np.ndarray, scratch: Scratch
-) -> tuple[np.ndarray, int]:
-    """For each valley, the rank of the text up to the next valley among such stretches; and how many ranks."""
-    numbers, names = scratch.zeros(len(text), np.int32), scratch.zeros(len(valleys), np.int32)
+def _name_stretches(text: np.ndarray, n_symbols: int, valleys: np.ndarray, scratch: Scratch) -> tuple[np.ndarray, int]:
+    """Number the distinct stretches from one valley to the next in order. Returns each valley's, and how many.
+
+    The stretches are sorted by as many symbols as fit in a key, and those that tie by the next ones.
+    """
+    ranks, n_holders = scratch.zeros(len(valleys), np.int32), scratch.zeros(len(valleys), np.int32)
+    digit_bits = (n_symbols + 1).bit_length()
+    tied, n_tied, depth = None, len(valleys), 0
+    while n_tied:
+        width = (63 - (len(valleys).bit_length() if depth else 0)) // digit_bits
+        queue = ExternalQueue(scratch)
+        for block in scratch.blocks(n_tied):
+            numbers = tied[block] if depth else np.arange(block.start, block.stop)
+            keys = ranks[numbers].astype(np.int64)
+            for digits in _stretch_digits(text, n_symbols, valleys, numbers, range(depth, depth + width)):
+                keys = keys << digit_bits | digits
+            order = keys.argsort()
+            queue.push(np.array([keys[order], numbers[order]]))
+
+        unfinished = Spool(scratch, np.int32)
+        for keys, numbers, refined in _refined_ranks(queue, width * digit_bits):
+            ranks[numbers] = refined
+            np.add.at(n_holders, refined, np.int32(1))
+            last_digits = keys & (2**digit_bits - 1)
+            unfinished.append(numbers[(last_digits > 0) & (last_digits <= n_symbols)])
+        tied, depth = _still_tied(unfinished.finish(), ranks, n_holders, scratch), depth + width
+        n_tied = len(tied)
+
+    n_names = 0
+    for block in scratch.blocks(len(valleys)):
+        n_holders[block] = n_names + np.cumsum(n_holders[block] > 0)
+        n_names = int(n_holders[block.stop - 1])
     for block in scratch.blocks(len(valleys)):
-        numbers[valleys[block]] = np.arange(block.start, block.stop) + 1
-    n_names, starts, lengths = 0, np.zeros(1, np.int64), np.zeros(1, np.int64)
-    for block in scratch.blocks(len(text)):
-        found = numbers[by_stretch[block]]
-        found = found[found > 0] - 1
-        ends = np.where(found + 1 < len(valleys), valleys.take(found + 1, mode="clip"), len(text))
-        starts = np.concatenate([starts[-1:], valleys[found]])
-        lengths = np.concatenate([lengths[-1:], ends - starts[1:] + 1])
-        comparable = np.where(lengths[1:] == lengths[:-1], lengths[1:], 0)
-        is_new = _common_prefixes(text, starts[1:], starts[:-1], 0, comparable) < lengths[1:]
-        names[found] = n_names - 1 + np.cumsum(is_new)
-        n_names += int(is_new.sum())
-    return names, n_names
+        ranks[block] = n_holders[ranks[block]] - 1
+    return ranks, n_names
+
+
+def _stretch_digits(
+    text: np.ndarray, n_symbols: int, valleys: np.ndarray, numbers: np.ndarray, depths: range
+) -> Iterator[np.ndarray]:
+    """The symbols of stretches, from 1. The end of the text is less than all, and that of a stretch is greater."""
+    is_last = numbers == len(valleys) - 1
+    starts, ends = valleys[numbers].astype(np.int64), valleys.take(numbers + 1, mode="clip")
+    ends[is_last] = len(text) - 1
+    beyond = np.where(is_last, -1, n_symbols)
+    for depth in depths:
+        places = starts + depth
+        yield np.where(places <= ends, text.take(places, mode="clip"), beyond) + 1
+
+
+def _refined_ranks(queue: ExternalQueue, n_digit_bits: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Drain keys made of a rank and digits. The new rank adds the number of lesser keys with the same rank."""
+    n_popped, last_key, group_starts, key_starts = 0, -1, [0], [0]
+    while len(queue):
+        keys, numbers = queue.peek(_MAX_BULK)
+        queue.drop(len(keys))
+        change, places = keys ^ np.concatenate([[last_key], keys[:-1]]), np.arange(n_popped, n_popped + len(keys))
+        group_starts = np.maximum.accumulate(np.where(change >> n_digit_bits, places, group_starts[-1]))
+        key_starts = np.maximum.accumulate(np.where(change, places, key_starts[-1]))
+        yield keys, numbers, (keys >> n_digit_bits) + key_starts - group_starts
+        n_popped, last_key = n_popped + len(keys), keys[-1]
+
+
+def _still_tied(unfinished: np.ndarray, ranks: np.ndarray, n_holders: np.ndarray, scratch: Scratch) -> np.ndarray:
+    """Those of the unfinished stretches that share their rank, which they give up for a finer one."""
+    spool = Spool(scratch, np.int32)
+    for block in scratch.blocks(len(unfinished)):
+        spool.append(unfinished[block][n_holders[ranks[unfinished[block]]] > 1])
+    tied = spool.finish()
+    for block in scratch.blocks(len(tied)):
+        n_holders[ranks[tied[block]]] = 0
+    return tied
 
 
 def _in_symbols(
@@ -117,12 +170,6 @@ def _common_prefixes(
     return lengths
 
 
-def _induce(text: np.ndarray, n_symbols: int, valleys: Suffixes, max_prefix: int, scratch: Scratch) -> Suffixes:
-    """All suffixes in the order that follows from that of the valleys. A ``max_prefix`` of 0 measures nothing."""
-    falling = _sweep(text, n_symbols, valleys, max_prefix, scratch, upwards=True)
-    return _sweep(text, n_symbols, falling.reversed(), max_prefix, scratch, upwards=False).reversed()
-
-
 def _sweep(
     text: np.ndarray, n_symbols: int, seeds: Suffixes, max_prefix: int, scratch: Scratch, upwards: bool
 ) -> Suffixes:
@@ -135,13 +182,12 @@ def _sweep(
     queue = ExternalQueue(scratch)
     for block in scratch.blocks(len(seeds.starts)):
         starts, ranks = seeds.starts[block].astype(np.int64), np.arange(block.start, block.stop)
-        tuples = _tuples(direction * text[starts] + 1, ranks, starts, seeds.common[block])
-        queue.push(tuples.take(tuples[0].argsort(kind="stable"), axis=1))
+        queue.push(_tuples(direction * text[starts] + 1, ranks, starts, seeds.common[block]))
     if upwards:
         queue.push(_tuples(direction * text[-1:], 0, np.array([len(text) - 1]), 0))
 
     all_starts, all_common = Spool(scratch, np.int32), Spool(scratch, np.uint16)
-    prefixes = _PrefixInduction(text, n_symbols, max_prefix, scratch) if max_prefix else None
+    prefixes = _PrefixInduction(text, n_symbols, max_prefix, scratch)
     rank, n_wanted = 0, _MIN_BULK
     while len(queue):
         keys, values = queue.peek(n_wanted)
@@ -156,8 +202,13 @@ def _sweep(
         sources = (targets[:n_popped] != _NEVER).nonzero()[0]
         pushed = np.sort(targets[sources] << 32 | sources)
         sources, targets = pushed & 0xFFFFFFFF, pushed >> 32
-        induced = prefixes.advance(rank, buckets, starts, common, sources, targets // direction) if prefixes else 0
-        queue.push(_tuples(targets, sources + (rank + 1), starts[sources] - 1, induced))
+        if len(sources) == n_popped and targets[-1] == buckets[0] and _is_past(queue, buckets[0]):
+            starts, common = _along_runs(text, starts, common, max_prefix)
+            n_popped, sources = len(starts), np.arange(len(starts))
+            buckets = targets = np.full(n_popped, buckets[0])
+        induced = prefixes.advance(rank, buckets, starts, common, sources, targets // direction)
+        tuples = _tuples(targets, sources + (rank + 1), starts[sources] - 1, induced)
+        queue.push(tuples[:, len(sources) - len(pushed) :])
 
         is_output = buckets & 1 == 0 if upwards else slice(None)
         all_starts.append(starts[is_output])
@@ -167,6 +218,21 @@ def _sweep(
     return Suffixes(all_starts.finish(), all_common.finish())
 
 
+def _is_past(queue: ExternalQueue, bucket: int) -> bool:
+    return not len(queue) or queue.peek(_MIN_BULK)[0, 0] >> 32 > bucket
+
+
+def _along_runs(
+    text: np.ndarray, starts: np.ndarray, common: np.ndarray, max_prefix: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Add the turns in which the last suffixes of a bucket would all just move one step along runs of its symbol."""
+    steps = np.arange(max(2, min(starts.min() + 1, _MAX_BULK // len(starts))))[:, None]
+    steps = steps[np.logical_and.accumulate((text[starts - steps] == text[starts[0]]).all(axis=1))][:-1]
+    lengths = common + steps
+    lengths[1:, :1] = _common_prefixes(text, starts[:1] - 1, starts[-1:], 1, max_prefix) + steps[:-1]
+    return (starts - steps).ravel(), np.minimum(lengths, max_prefix).astype(np.uint16).ravel()
+
+
 def _tuples(buckets: np.ndarray, ranks: np.ndarray | int, starts: np.ndarray, common: np.ndarray | int) -> np.ndarray:
     return np.array([buckets << 32 | ranks, starts << 16 | common])
 
