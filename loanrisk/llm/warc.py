@@ -14,6 +14,7 @@ from collections.abc import Iterator
 from functools import partial
 from itertools import chain, count
 from typing import NamedTuple
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -55,8 +56,11 @@ def write_warc(pages: DataFrame, folder: str, captured_at: str, file_bytes: int
     is whole, and a repeated task replaces its own files. A null page is an empty record, and a null url or id
     leaves its header out. Repeated rows are all written, and other columns are ignored.
     """
+    files = Files(pages.sparkSession, folder)
+    if files.size(folder):
+        raise FileExistsError(f"{folder} is not empty")
     rows = pages.select(F.col("page_id").cast("long"), "url", F.col("html").cast("binary").alias("text"))
-    write = partial(_write_files, folder=folder, captured_at=captured_at, file_bytes=file_bytes)
+    write = partial(_write_files, folder=files.uri(folder), captured_at=captured_at, file_bytes=file_bytes)
     return written(rows.mapInArrow(write, "page_id long, file string, offset long, length long"))
 
 
@@ -91,9 +95,14 @@ def list_splits(spark: SparkSession, folder: str, split_bytes: int) -> DataFrame
     return splits.repartition(max(spark.sparkContext.defaultParallelism, n_bytes // split_bytes))
 
 
-def open_file(uri: str) -> pa.NativeFile:
-    system, path = FileSystem.from_uri(uri)
-    return system.open_input_file(path)
+def locate(path: str) -> tuple[FileSystem, str]:
+    """Arrow's file system for a path as Spark writes it, with a scheme but without escapes, and the path in it."""
+    return FileSystem.from_uri(path if path.startswith("/") else quote(path, safe=":/@"))
+
+
+def open_file(path: str) -> pa.NativeFile:
+    system, inner_path = locate(path)
+    return system.open_input_file(inner_path)
 
 
 def scan(file: pa.NativeFile, start: int, end: int) -> Iterator[Extent]:
@@ -156,7 +165,7 @@ def _parsed(file: pa.NativeFile, extent: Extent) -> dict:
 def _write_files(
     batches: Iterator[pa.RecordBatch], folder: str, captured_at: str, file_bytes: int
 ) -> Iterator[pa.RecordBatch]:
-    system, root = FileSystem.from_uri(folder)
+    system, root = locate(folder)
     system.create_dir(root)
     task, pages = TaskContext.get(), (page for batch in sliced(batches) for page in batch.to_pylist())
     layout = pa.schema({"page_id": pa.int64(), "file": pa.string(), "offset": pa.int64(), "length": pa.int64()})
