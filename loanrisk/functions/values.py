@@ -38,5 +38,8 @@ def issue_year(month: str) -> Column:
 
 
 def token(text: str) -> Column:
-    """Text without spaces and in lower case, so that spellings fall together. Null gives ``''``."""
-    return F.expr(f"lower(replace(coalesce({text}, ''), ' ', ''))")
+    """Text without spaces and in lower case, so that spellings fall together. Null gives ``''``.
+
+    The collation makes Spark lower the text by Unicode's rules, and not by those of the JVM's locale.
+    """
+    return F.expr(f"lower(replace(coalesce({text}, ''), ' ', '') COLLATE UNICODE) COLLATE UTF8_BINARY")

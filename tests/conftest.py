@@ -1,9 +1,9 @@
 import os
-from contextlib import contextmanager
+from functools import partial
 
 import pytest
 
-from loanrisk.runtime.session import get_session
+from loanrisk.runtime import session as sessions
 from tests import builders
 
 
@@ -24,7 +24,7 @@ def spark(tmp_path_factory):
         # No result may depend on the session being in UTC.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }
-    session = get_session("loanrisk-tests", settings)
+    session = sessions.get_session("loanrisk-tests", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
@@ -33,30 +33,24 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def configured(spark):
     """A context manager that changes session settings for the length of a block."""
+    return partial(sessions.configured, spark)
 
-    @contextmanager
-    def with_settings(settings):
-        before = {name: spark.conf.get(name) for name in settings}
-        try:
-            for name, value in settings.items():
-                spark.conf.set(name, value)
-            yield
-        finally:
-            for name, value in before.items():
-                spark.conf.set(name, value)
 
-    return with_settings
+def _given_tables(scale):
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {scale}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
 @pytest.fixture(scope="session")
 def small_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _given_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def sample_dir():
     """Tables with enough loans for model quality to be measurable."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _given_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")

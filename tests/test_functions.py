@@ -65,3 +65,13 @@ def test_the_split_follows_the_digest_of_the_id(spark):
     draws = {number: int(hashlib.md5(f"{number}:25896".encode()).hexdigest()[:8], 16) for number in ids}
     expected = {number: ("train" if draw < 0xB3333333 else "test", draw % 3) for number, draw in draws.items()}
     assert results(spark, F.struct(split.split_by_id(), split.fold(3)), ids, "id bigint") == expected
+
+
+def test_tokens_do_not_depend_on_the_locale_of_the_jvm(spark):
+    locale = spark._jvm.java.util.Locale
+    usual = locale.getDefault()
+    locale.setDefault(locale.forLanguageTag("tr"))
+    try:
+        assert spark.range(1).select(values.token("'INGÉNIEUR ' || id")).first()[0] == "ingénieur0"
+    finally:
+        locale.setDefault(usual)
