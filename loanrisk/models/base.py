@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -16,11 +15,14 @@ from pyspark.sql import functions as F
 from loanrisk.feature_sets import FeatureSet
 from loanrisk.functions.columns import computed_once
 from loanrisk.operators.features import has_features
-from loanrisk.operators.frames import cached, for_iterating
+from loanrisk.operators.frames import cached
 from loanrisk.operators.vocabulary import Vocabulary
 
 VECTOR = "features"
 
+# Every status that is neither repaid nor late is a class, and the size of a fit grows with their number.
+MAX_CLASSES = 100
+
 
 def with_vector(rows: DataFrame, feature_set: FeatureSet) -> DataFrame:
     """Add the features as the one vector column that ``pyspark.ml`` works on. Nulls become NaN."""
@@ -46,23 +48,22 @@ class TrainingSet:
 
 @contextmanager
 def training_set(examples: DataFrame, vocabulary: Vocabulary, feature_set: FeatureSet) -> Iterator[TrainingSet]:
-    """Cache complete encoded rows as vectors, because a fit reads them several times. Fails without rows.
+    """Cache complete encoded rows as vectors, because a fit reads them several times.
 
-    The cache keeps its lineage, so Spark recomputes whatever a lost executor held.
+    The cache keeps its lineage, so Spark recomputes whatever a lost executor held. Fails without rows, and
+    with more than ``MAX_CLASSES`` labels.
     """
     rows = examples.select("label", *feature_set.features)
     for feature, arity in feature_set.arities(vocabulary.sizes).items():
         rows = as_nominal(rows, feature, arity)
     with cached(with_vector(rows, feature_set).select("label", VECTOR)) as vectors:
-        label_counts = dict(vectors.groupBy("label").count().collect())
+        label_counts = dict(vectors.groupBy("label").count().take(MAX_CLASSES + 1))
         if not label_counts:
             raise ValueError(f"no training row is usable for the feature set {feature_set.name}")
+        if len(label_counts) > MAX_CLASSES:
+            raise ValueError(f"history has more than {MAX_CLASSES} outcomes; status_audit shows the stray statuses")
         n_rows, max_bins = sum(label_counts.values()), feature_set.max_bins(vocabulary.sizes)
-        if n_rows < max_bins:
-            # Spark wants a row for every bin. Repeating all rows equally often changes no proportion.
-            copies = F.sequence(F.lit(1), F.lit(math.ceil(max_bins / n_rows)))
-            vectors = vectors.withColumn("copy", F.explode(copies))
-        yield TrainingSet(feature_set, for_iterating(vectors, n_rows), tuple(sorted(label_counts)), n_rows, max_bins)
+        yield TrainingSet(feature_set, vectors, tuple(sorted(label_counts)), n_rows, max_bins)
 
 
 @dataclass(frozen=True)

@@ -2,29 +2,19 @@
 
 from __future__ import annotations
 
+import warnings
 from dataclasses import dataclass, replace
 from typing import Any
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import PCA, MaxAbsScaler, VectorSlicer
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanrisk.feature_sets import FeatureSet
 from loanrisk.functions.status import LATE_LABEL, REPAID_LABEL, is_late
-from loanrisk.models.base import VECTOR, Classifier, TrainingSet, as_nominal
-
-# When the optimizer stops
-MAX_ITERATIONS = 100
-TOLERANCE = 1e-6
-
-# Along a direction with less than this share of the variance, the features count as constant.
-_FLAT_VARIANCE = 1e-13
-_MIN_CONSTANT = 1e-3
-
-# Stands in for the infinite log odds that Spark reports when all rows have the same label.
-_CERTAIN = 1e6
+from loanrisk.models.base import VECTOR, Classifier, TrainingSet
+from loanrisk.models.likelihood import MAX_ITERATIONS, likeliest_weights
 
 
 @dataclass(frozen=True)
@@ -35,14 +25,20 @@ class LogisticModel(Classifier):
 
     labels: list[float]
     weights: list[list[float]]
+    converged: bool = True
 
     @classmethod
-    def fit(cls, training: TrainingSet) -> LogisticModel:
-        """Fit with every label as a class of its own."""
-        weights = np.zeros((len(training.labels), len(training.feature_set.features)))
-        if len(training.labels) > 1:
-            weights[1:] = _fit_weights(training)
-        return cls(training.feature_set, training.n_rows, list(training.labels), weights.tolist())
+    def fit(cls, training: TrainingSet, max_iterations: int = MAX_ITERATIONS) -> LogisticModel:
+        """Fit with every label as a class of its own. A fit that stops short of the optimum warns and says so."""
+        feature_set, labels = training.feature_set, list(training.labels)
+        weights, converged = np.zeros((len(labels), len(feature_set.features))), True
+        if len(labels) > 1:
+            classes = F.array_position(F.lit(labels), F.col("label")) - 1
+            rows = training.rows.select(classes.alias("label"), vector_to_array(F.col(VECTOR)).alias("features"))
+            weights[1:], converged = likeliest_weights(rows, training.n_rows, *weights.shape, max_iterations)
+        if not converged:
+            warnings.warn(f"the regression on {feature_set.name} has not converged", RuntimeWarning, stacklevel=2)
+        return cls(feature_set, training.n_rows, labels, weights.tolist(), converged)
 
     @classmethod
     def fit_lateness(cls, training: TrainingSet) -> LogisticModel:
@@ -72,48 +68,8 @@ class LogisticModel(Classifier):
         return margins.withColumn(output, F.element_at(F.lit(self.labels), likeliest))
 
     def dump(self, folder: str) -> dict[str, Any]:
-        return {"labels": self.labels, "weights": self.weights}
+        return {"labels": self.labels, "weights": self.weights, "converged": self.converged}
 
     @classmethod
     def restore(cls, feature_set: FeatureSet, n_train: int, folder: str, values: dict[str, Any]) -> LogisticModel:
         return cls(feature_set, n_train, **values)
-
-
-def _fit_weights(training: TrainingSet) -> np.ndarray:
-    """The weights of every label after the first.
-
-    The amounts of a loan are almost equal to each other, and on such features the optimizer is still
-    crawling when its iterations run out. It is therefore given their principal components. That only
-    turns the axes, so the model stays the same, but it converges, and in fewer passes over the data.
-    """
-    n_classes = len(training.labels)
-    classes = F.array_position(F.lit(list(training.labels)), F.col("label")) - 1.0
-    rows, varying, flat = _principal_components(training.rows.withColumn("label", classes))
-
-    # Spark ignores a constant feature, such as a single loan term, although it can act as an intercept.
-    # In that case an intercept is fitted and then turned into weights on what is constant.
-    constant = flat @ training.rows.first()[VECTOR].toArray() if len(flat) else np.zeros(0)
-    has_constant = bool(np.linalg.norm(constant) > _MIN_CONSTANT)
-    learner = LogisticRegression(fitIntercept=has_constant, regParam=0.0, maxIter=MAX_ITERATIONS, tol=TOLERANCE)
-    model = learner.fit(as_nominal(rows, "label", n_classes))
-
-    weights = model.coefficientMatrix.toArray() @ varying
-    if has_constant:
-        intercepts = model.interceptVector.toArray().clip(-_CERTAIN, _CERTAIN)
-        weights += np.outer(intercepts, constant @ flat / (constant @ constant))
-    return weights if n_classes == 2 else weights[1:] - weights[0]
-
-
-def _principal_components(rows: DataFrame) -> tuple[DataFrame, np.ndarray, np.ndarray]:
-    """The rows with their varying components as the vector, and the varying and the flat axes as matrix rows."""
-    scaler = MaxAbsScaler(inputCol=VECTOR, outputCol="scaled").fit(rows)
-    largest, scaled = scaler.maxAbs.toArray(), scaler.transform(rows)
-    rotation = PCA(k=len(largest), inputCol="scaled", outputCol="components").fit(scaled)
-    n_varying = max(1, int(np.sum(rotation.explainedVariance.toArray() > _FLAT_VARIANCE)))
-    varying, flat = np.split(rotation.pc.toArray().T / np.where(largest > 0, largest, 1), [n_varying])
-
-    rotated = rotation.transform(scaled).select("label", "components")
-    if not len(flat):
-        return rotated.withColumnRenamed("components", VECTOR), varying, flat
-    slicer = VectorSlicer(indices=list(range(n_varying)), inputCol="components", outputCol=VECTOR)
-    return slicer.transform(rotated), varying, flat

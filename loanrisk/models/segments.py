@@ -4,22 +4,21 @@ from __future__ import annotations
 
 import json
 from dataclasses import asdict, dataclass, replace
-from itertools import count
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StandardScaler
+from pyspark.ml.feature import MaxAbsScaler, StandardScaler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanrisk.feature_sets import CORE4, FeatureSet
 from loanrisk.functions.split import SEED
 from loanrisk.models.base import VECTOR, with_vector
-from loanrisk.operators.frames import for_iterating
 from loanrisk.runtime.files import Files
 from loanrisk.sources.store import Draft, Version
 
 N_SEGMENTS = 2
 MAX_ITERATIONS = 100
+MAX_STARTS = 10
 
 # The fit ends when no centre moves by more than this many standard deviations.
 TOLERANCE = 1e-3
@@ -40,20 +39,23 @@ class Segmentation:
     @classmethod
     def fit(cls, rows: DataFrame, feature_set: FeatureSet = CORE4, n_segments: int = N_SEGMENTS) -> Segmentation:
         """Cluster complete encoded rows. If all of them are equal, there is a single segment."""
-        n_rows = rows.count()
-        if not n_rows:
+        if rows.isEmpty():
             raise ValueError(f"no row is usable for the feature set {feature_set.name}")
-        vectors = with_vector(for_iterating(rows, n_rows), feature_set)
-        scaler = StandardScaler(withMean=True, inputCol=VECTOR, outputCol="standardized").fit(vectors)
-        means, deviations = scaler.mean.toArray(), scaler.std.toArray()
+        # Dividing by the greatest value first keeps the variance of absurdly large ones from overflowing.
+        vectors = with_vector(rows, feature_set)
+        shrinker = MaxAbsScaler(inputCol=VECTOR, outputCol="shrunk").fit(vectors)
+        shrunk, greatest = shrinker.transform(vectors), shrinker.maxAbs.toArray()
+        scaler = StandardScaler(withMean=True, inputCol="shrunk", outputCol="standardized").fit(shrunk)
+        means, deviations = scaler.mean.toArray() * greatest, scaler.std.toArray() * greatest
         # The random start can, rarely, miss every point but one. Another seed then finds the others.
-        for seed in count(SEED):
+        for seed in range(SEED, SEED + MAX_STARTS):
             learner = KMeans(featuresCol="standardized", k=n_segments, maxIter=MAX_ITERATIONS, tol=TOLERANCE, seed=seed)
-            centres = learner.fit(scaler.transform(vectors)).clusterCenters()
+            centres = learner.fit(scaler.transform(shrunk)).clusterCenters()
             if len(centres) > 1 or not deviations.any():
-                break
-        unscaled = [(means + centre * deviations).tolist() for centre in centres]
-        return cls(list(feature_set.features), means.tolist(), deviations.tolist(), unscaled)._largest_first(rows)
+                unscaled = [(means + centre * deviations).tolist() for centre in centres]
+                fitted = cls(list(feature_set.features), means.tolist(), deviations.tolist(), unscaled)
+                return fitted._largest_first(rows)
+        raise RuntimeError(f"k-means found a single centre among distinct rows in each of {MAX_STARTS} starts")
 
     def _largest_first(self, rows: DataFrame) -> Segmentation:
         sizes = dict(rows.groupBy(self.segment()).count().collect())

@@ -13,6 +13,7 @@ from pyspark.ml.classification import (
     RandomForestClassificationModel,
     RandomForestClassifier,
 )
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +27,7 @@ MAX_DEPTH = 5
 FOREST_SIZE = 5
 
 _ABOVE_ANY_LABEL = 2.0**32
+_WEIGHT = "weight"
 
 # A line of Spark's description of a tree, which lists the nodes from the top down and left to right.
 _NODE_LINE = re.compile(r"If \(feature (?P<slot>\d+) (?:<= (?P<threshold>\S+)|in \{(?P<codes>\S*)\})\)|Predict:")
@@ -54,8 +56,10 @@ class DecisionTree(Classifier):
 
     @classmethod
     def fit(cls, training: TrainingSet, max_depth: int = MAX_DEPTH) -> DecisionTree:
-        learner = DecisionTreeClassifier(impurity="gini", maxDepth=max_depth, maxBins=training.max_bins, seed=SEED)
-        return cls(training.feature_set, training.n_rows, learner.fit(_with_class_count(training)))
+        learner = DecisionTreeClassifier(
+            impurity="gini", maxDepth=max_depth, maxBins=training.max_bins, weightCol=_WEIGHT, seed=SEED
+        )
+        return cls(training.feature_set, training.n_rows, learner.fit(_weighted_rows(training)))
 
     def _classify(self, rows: DataFrame, output: str) -> DataFrame:
         return _apply(self.model, with_vector(rows, self.feature_set), predictionCol=output).drop(VECTOR)
@@ -105,9 +109,10 @@ class RandomForest(Classifier):
             impurity="gini",
             maxDepth=max_depth,
             maxBins=training.max_bins,
+            weightCol=_WEIGHT,
             seed=SEED,
         )
-        return cls(training.feature_set, training.n_rows, learner.fit(_with_class_count(training)))
+        return cls(training.feature_set, training.n_rows, learner.fit(_weighted_rows(training)))
 
     def trees(self) -> list[DecisionTree]:
         return [DecisionTree(self.feature_set, self.n_train, tree) for tree in self.model.trees]
@@ -142,9 +147,17 @@ def majority(votes: Sequence[str]) -> Column:
     return F.array_min(F.array(*(against[vote] * _ABOVE_ANY_LABEL + F.col(vote) for vote in votes))) % _ABOVE_ANY_LABEL
 
 
-def _with_class_count(training: TrainingSet) -> DataFrame:
-    """Stating the number of classes saves Spark a pass and lifts its limit of 100."""
-    return as_nominal(training.rows, "label", max(2, int(max(training.labels)) + 1))
+def _weighted_rows(training: TrainingSet) -> DataFrame:
+    """The training rows with weight 1, and one row per bin with weight 0, which no split or prediction can feel.
+
+    Spark allows no more bins than rows, and would otherwise refuse the nominal slots of a short history.
+    Stating the number of classes saves it a pass.
+    """
+    origin = F.array_repeat(F.lit(0.0), len(training.feature_set.features))
+    padding = training.rows.sparkSession.range(training.max_bins, numPartitions=1)
+    padding = padding.select(F.lit(training.labels[0]), array_to_vector(origin), F.lit(0.0))
+    rows = training.rows.select("label", VECTOR, F.lit(1.0).alias(_WEIGHT)).union(padding)
+    return as_nominal(rows, "label", max(2, int(max(training.labels)) + 1))
 
 
 def _apply(tree: DecisionTreeClassificationModel, rows: DataFrame, **wanted: str) -> DataFrame:

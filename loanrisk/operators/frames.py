@@ -14,7 +14,6 @@ from pyspark.sql.types import StructType
 from loanrisk.functions.columns import computed_once
 
 MAX_SKETCHES = 8192
-MIN_ROWS_PER_TASK = 50_000
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
@@ -37,11 +36,6 @@ def for_sketching(rows: DataFrame) -> DataFrame:
     return rows.coalesce(MAX_SKETCHES)
 
 
-def for_iterating(rows: DataFrame, n_rows: int) -> DataFrame:
-    """The same rows without tiny partitions, whose scheduling would dominate each of a fit's many passes."""
-    return rows.coalesce(max(1, n_rows // MIN_ROWS_PER_TASK))
-
-
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows in the memory and on the disks of the executors for the length of the block."""

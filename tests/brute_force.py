@@ -12,6 +12,8 @@ from tests.support import sql_frame
 
 Predictor = Callable[[np.ndarray], np.ndarray]
 
+NOMINAL = ("home_ownership", "grade", "emp_length")
+
 
 class Book:
     """The encoded rows of a data folder according to the SQL definitions."""
@@ -76,32 +78,44 @@ def logistic_regression(x: np.ndarray, y: np.ndarray) -> Predictor:
     return lambda rows: np.unique(y)[(rows @ weights).argmax(axis=1)]
 
 
-def decision_tree(x: np.ndarray, y: np.ndarray, depth: int = 5, rng: np.random.Generator | None = None) -> Predictor:
-    """A greedy Gini tree that cuts at quantiles. With ``rng``, each node sees only some of the features."""
-    cuts = [np.unique(np.quantile(column, np.arange(1, 32) / 32)) for column in x.T]
+def decision_tree(
+    x: np.ndarray, y: np.ndarray, nominal: list[int], n_bins: int, rng: np.random.Generator | None = None
+) -> Predictor:
+    """A greedy Gini tree of depth 5 that cuts numbers at quantiles, and ``nominal`` slots between sets of codes.
+
+    With ``rng``, each node sees only some of the features.
+    """
+    cuts = [np.unique(np.quantile(column, np.arange(1, n_bins) / n_bins)) for column in x.T]
 
     def impurity(labels: np.ndarray) -> float:
         return len(labels) - (np.bincount(labels) ** 2).sum() / max(len(labels), 1)
 
+    def rules(slot: int, x: np.ndarray, y: np.ndarray) -> list[Predictor]:
+        """The best set of codes is among those that lead their order by late rate."""
+        if slot not in nominal:
+            return [lambda rows, cut=cut: rows[:, slot] <= cut for cut in cuts[slot]]
+        codes = sorted(set(x[:, slot]), key=lambda code: (y[x[:, slot] == code] == 1).mean())
+        return [lambda rows, left=codes[:size]: np.isin(rows[:, slot], left) for size in range(1, len(codes))]
+
     def grow(x: np.ndarray, y: np.ndarray, levels: int) -> Predictor:
+        def remaining(rule: Predictor) -> float:
+            goes_left = rule(x)
+            return impurity(y[goes_left]) + impurity(y[~goes_left])
+
         slots = range(len(cuts)) if rng is None else rng.permutation(len(cuts))[: int(np.ceil(len(cuts) ** 0.5))]
-        splits = [
-            (impurity(y[x[:, slot] <= cut]) + impurity(y[x[:, slot] > cut]), slot, cut)
-            for slot in (slots if levels else [])
-            for cut in cuts[slot]
-        ]
-        remaining, slot, cut = min(splits, default=(np.inf, 0, 0))
-        if remaining >= impurity(y) - 1e-9:
+        best = min((rule for slot in slots if levels for rule in rules(slot, x, y)), key=remaining, default=None)
+        if best is None or remaining(best) >= impurity(y) - 1e-9:
             return lambda rows: np.full(len(rows), np.bincount(y).argmax())
-        left, right = (grow(x[side], y[side], levels - 1) for side in (x[:, slot] <= cut, x[:, slot] > cut))
-        return lambda rows: np.where(rows[:, slot] <= cut, left(rows), right(rows))
+        left, right = (grow(x[side], y[side], levels - 1) for side in (best(x), ~best(x)))
+        return lambda rows: np.where(best(rows), left(rows), right(rows))
 
-    return grow(x, y.astype(int), depth)
+    return grow(x, y.astype(int), 5)
 
 
-def random_forest(x: np.ndarray, y: np.ndarray) -> Predictor:
+def random_forest(x: np.ndarray, y: np.ndarray, nominal: list[int], n_bins: int) -> Predictor:
     rng = np.random.default_rng(0)
-    trees = [decision_tree(x[drawn], y[drawn], rng=rng) for drawn in rng.integers(len(y), size=(5, len(y)))]
+    resamples = rng.integers(len(y), size=(5, len(y)))
+    trees = [decision_tree(x[drawn], y[drawn], nominal, n_bins, rng) for drawn in resamples]
     return lambda rows: majority(np.column_stack([tree(rows) for tree in trees]))
 
 
@@ -110,5 +124,12 @@ def majority(votes: np.ndarray) -> np.ndarray:
 
 
 def predict(algorithm: str, train: pd.DataFrame, rows: pd.DataFrame, feature_set: str = "mixed20") -> np.ndarray:
-    learn = {learner.__name__: learner for learner in (logistic_regression, decision_tree, random_forest)}[algorithm]
-    return learn(matrix(train, feature_set), train.label.to_numpy())(matrix(rows, feature_set))
+    x, y = matrix(train, feature_set), train.label.to_numpy()
+    if algorithm == "logistic_regression":
+        return logistic_regression(x, y)(matrix(rows, feature_set))
+    nominal, n_bins = [], 32
+    if feature_set == "mixed20":
+        nominal = [FEATURES[feature_set].index(name) for name in NOMINAL]
+        n_bins = int(train[["purpose", *NOMINAL]].to_numpy().max()) + 1
+    learn = {"decision_tree": decision_tree, "random_forest": random_forest}[algorithm]
+    return learn(x, y, nominal, n_bins)(matrix(rows, feature_set))

@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 
 from loanrisk.feature_sets import MIXED20, FeatureSet
+from loanrisk.models.base import MAX_CLASSES
 from loanrisk.models.logistic import LogisticModel
 from loanrisk.models.persistence import load_classifier, save_classifier
 from loanrisk.models.segments import Segmentation
@@ -27,7 +28,7 @@ def examples_of(spark, **columns):
     table = pa.Table.from_pandas(pd.DataFrame(columns, dtype=float))
     grades = [("grade", token, code) for code, token in enumerate("abcd", start=1)]
     vocabulary = Vocabulary(small_table(spark, grades, "attribute string, token string, code bigint"))
-    return Examples(spark.createDataFrame(table).coalesce(2), vocabulary)
+    return Examples(spark.createDataFrame(table).repartition(4), vocabulary)
 
 
 def n_wrong(model, examples):
@@ -79,6 +80,38 @@ def test_the_regression_reaches_the_likeliest_weights(spark, second_feature):
     assert features @ model.weights[1] == pytest.approx(features @ best[:, 1], abs=1e-3)
 
 
+@pytest.mark.parametrize("outlier", [1e9, 1e200])
+def test_an_outlier_in_a_telling_feature_does_not_cost_the_regression_that_feature(spark, outlier):
+    rng = np.random.default_rng(0)
+    features = rng.normal(size=(600, 2))
+    label = rng.random(600) < 1 / (1 + np.exp(-features @ [2, -1]))
+    examples = examples_of(spark, x=[outlier, *features[:, 0]], y=[0, *features[:, 1]], label=[1, *label])
+    model = examples.fit(LogisticModel.fit_lateness, PLANE)
+    assert model.converged
+    assert model.weights[1] == pytest.approx(brute_force.likeliest_weights(features, label)[:, 1], abs=1e-3)
+
+
+def test_a_regression_that_stops_short_says_so(spark):
+    examples = examples_of(spark, x=10 * [-1, 1], y=range(20), label=10 * [0, 1])
+    with pytest.warns(RuntimeWarning, match="has not converged"):
+        model = examples.fit(lambda training: LogisticModel.fit(training, max_iterations=1), PLANE)
+    assert not model.converged
+
+
+def test_a_short_history_is_fitted_with_its_own_rows_and_partitions(spark):
+    def layout(training):
+        return training.rows.count(), training.rows.selectExpr("spark_partition_id()").distinct().count()
+
+    examples = examples_of(spark, x=range(8), y=0, label=4 * [0, 1])
+    given = examples.rows.selectExpr("spark_partition_id()").distinct().count()
+    assert examples.fit(layout, PLANE) == (8, given) and given > 1
+
+
+def test_too_many_outcomes_are_a_clear_error(spark):
+    with pytest.raises(ValueError, match="status_audit"):
+        examples_of(spark, x=0, y=0, label=range(MAX_CLASSES + 1)).fit(DecisionTree.fit, PLANE)
+
+
 def test_every_label_is_a_class_even_with_gaps_between_labels(spark):
     examples = examples_of(spark, x=20 * [1, -1, 0], y=20 * [1, 1, -1], label=20 * [1, 4, 120])
     assert [n_wrong(model, examples) for model in examples.fit_all([PLANE])] == [0, 0, 0]
@@ -153,3 +186,9 @@ def test_segments_follow_standardized_distances_and_put_the_larger_first(spark):
 
 def test_equal_rows_form_one_segment(spark):
     assert Segmentation.fit(examples_of(spark, x=[3, 3], y=[4, 4]).rows, PLANE).centres == [[3, 4]]
+
+
+def test_an_absurdly_large_value_is_a_segment_of_its_own(spark):
+    rows = examples_of(spark, x=[1e200, *range(9)], y=4).rows
+    segments = rows.groupBy(Segmentation.fit(rows, PLANE).segment()).count()
+    assert sorted(segments.collect()) == [(0, 9), (1, 1)]
