@@ -22,9 +22,14 @@ def draw(seed: int = SEED) -> Column:
     return F.expr(f"bigint(conv(left(md5(string(id) || ':{seed}'), 8), 16, 10))")
 
 
+def is_within(drawn: Column, share: float) -> Column:
+    """True for about ``share`` of all draws. A smaller share picks a subset of a larger one."""
+    return drawn < int(share * _DRAWS)
+
+
 def drawn_within(share: float, seed: int = SEED) -> Column:
-    """True for about ``share`` of the ids. A smaller share picks a subset of a larger one."""
-    return draw(seed) < int(share * _DRAWS)
+    """True for about ``share`` of the ids."""
+    return is_within(draw(seed), share)
 
 
 def split_by_id(train_share: float = TRAIN_SHARE, seed: int = SEED) -> Column:
@@ -41,6 +46,6 @@ def split_by_row(train_share: float = TRAIN_SHARE, seed: int = SEED) -> Column:
     return F.when(F.rand(seed) < train_share, TRAIN).otherwise(TEST)
 
 
-def fold(folds: int, seed: int = SEED) -> Column:
-    """The cross-validation fold of an id, from 0."""
-    return (draw(seed) % folds).cast("int")
+def fold(folds: int, drawn: Column | None = None) -> Column:
+    """The cross-validation fold of an id, from 0. Pass its draw if that is at hand."""
+    return ((draw() if drawn is None else drawn) % folds).cast("int")

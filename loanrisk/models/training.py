@@ -3,20 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from itertools import chain
 from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from loanrisk.feature_sets import FEATURE_SETS, MIXED20, FeatureSet, all_features
-from loanrisk.functions.split import TRAIN_SHARE, drawn_within
+from loanrisk.functions.split import TRAIN_SHARE, draw, is_within
 from loanrisk.models.base import Classifier, TrainingSet, training_set
 from loanrisk.models.logistic import LogisticModel
 from loanrisk.models.trees import DecisionTree, RandomForest
 from loanrisk.operators.features import Kept, complete_rows, encode, labelled_history
 from loanrisk.operators.vocabulary import Vocabulary
 from loanrisk.runtime.session import concurrently
+from loanrisk.runtime.workspace import materialize
 
 ALGORITHMS: tuple[type[Classifier], ...] = (LogisticModel, DecisionTree, RandomForest)
 
@@ -25,7 +27,7 @@ Fitted = TypeVar("Fitted")
 
 @dataclass(frozen=True)
 class Examples:
-    """Labelled, encoded history, and the vocabulary it was encoded with.
+    """Labelled, encoded history, the vocabulary it was encoded with, and the number that each row has ``drawn``.
 
     One plan serves all feature sets: an unusable feature is null, and each set computes only its own
     columns and keeps only its own complete rows.
@@ -33,6 +35,7 @@ class Examples:
 
     rows: DataFrame
     vocabulary: Vocabulary
+    drawn: Column = field(default_factory=draw)
 
     @classmethod
     def from_loans(
@@ -47,16 +50,20 @@ class Examples:
         history = labelled_history(loans, vocabulary)
         return cls(encode(history, vocabulary, all_features(feature_sets), ["id", "label", *keep]), vocabulary)
 
+    def written(self) -> Examples:
+        """The same examples as a table of numbers, so that many fits and tests parse the raw book only once."""
+        return replace(self, rows=materialize(self.rows.withColumn("drawn", self.drawn)), drawn=F.col("drawn"))
+
     def where(self, condition: Column) -> Examples:
         return replace(self, rows=self.rows.where(condition))
 
     @property
     def train(self) -> Examples:
-        return self.where(drawn_within(TRAIN_SHARE))
+        return self.where(is_within(self.drawn, TRAIN_SHARE))
 
     @property
     def test(self) -> Examples:
-        return self.where(~drawn_within(TRAIN_SHARE))
+        return self.where(~is_within(self.drawn, TRAIN_SHARE))
 
     def complete(self, feature_set: FeatureSet = MIXED20) -> DataFrame:
         """The rows that have all features of the set."""

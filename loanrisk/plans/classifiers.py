@@ -20,7 +20,7 @@ from loanrisk.sources.tables import read_loans
 
 
 def _holdout_predictions(loans: DataFrame, algorithm: type[Classifier]) -> DataFrame:
-    examples = Examples.from_loans(loans)
+    examples = Examples.from_loans(loans).written()
 
     def predictions(model: Classifier) -> DataFrame:
         feature_set = model.feature_set
@@ -49,7 +49,7 @@ def forest_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def logistic_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the weights of a late-or-not regression per feature set, ready to apply to unscaled features."""
-    train = Examples.from_loans(read_loans(spark, data_dir)).train
+    train = Examples.from_loans(read_loans(spark, data_dir)).train.written()
 
     def report(feature_set: FeatureSet) -> DataFrame:
         model = train.fit(LogisticModel.fit_lateness, feature_set)

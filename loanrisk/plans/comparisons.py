@@ -36,17 +36,17 @@ _COUNTS = ("n_test", "n_test_late", *CONFUSION)
 
 def model_comparison(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fit three algorithms on three feature sets and publish their holdout ``metrics`` by threshold."""
-    examples = Examples.from_loans(read_loans(spark, data_dir))
+    examples = Examples.from_loans(read_loans(spark, data_dir)).written()
     confusions = confusion_by_model(examples.test.rows, examples.train.fit_all())
     return Store(spark, output).publish(metrics=metrics_by_threshold(confusions)).read("metrics")
 
 
 def cross_validated_comparison(spark: SparkSession, data_dir: str, folds: int = FOLDS) -> DataFrame:
     """Test each algorithm on every fold of the 20-feature set, to see whether a lead is more than luck."""
-    examples = Examples.from_loans(read_loans(spark, data_dir))
+    examples = Examples.from_loans(read_loans(spark, data_dir)).written()
 
     def test_on(number: int) -> DataFrame:
-        held_out = fold(folds) == number
+        held_out = fold(folds, examples.drawn) == number
         models = examples.where(~held_out).fit_all([MIXED20])
         return confusion_by_model(examples.where(held_out).complete(MIXED20), models).withColumn("fold", F.lit(number))
 
@@ -57,7 +57,7 @@ def cross_validated_comparison(spark: SparkSession, data_dir: str, folds: int =
 def out_of_time_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test on the newest year of issue after training on the earlier ones, as a real forecast must."""
     year = F.col("year")
-    examples = Examples.from_loans(read_loans(spark, data_dir), keep=[issue_year("issue_d").alias("year")])
+    examples = Examples.from_loans(read_loans(spark, data_dir), keep=[issue_year("issue_d").alias("year")]).written()
     (test_year,) = examples.complete(MIXED20).agg(F.max(year)).first()
     models = examples.where(year < test_year).fit_all([MIXED20])
     results = confusion_by_model(examples.where(year == test_year).complete(MIXED20), models)
@@ -92,7 +92,7 @@ def continue_comparison(loans: DataFrame, output: str, feature_sets: Sequence[Fe
             attempt = draft.notes["attempts"] = draft.notes.get("attempts", 0) + 1
             if VOCABULARY not in draft:
                 save_vocabulary(draft, Vocabulary.learn(loans))
-        _finish_models(Examples.from_loans(loans, feature_sets, load_vocabulary(draft)), unfinished, attempt)
+        _finish_models(Examples.from_loans(loans, feature_sets, load_vocabulary(draft)).written(), unfinished, attempt)
     return union_all(store.read("metrics") for store in stores.values()).select(*MODEL_KEY, "attempt", *_COUNTS)
 
 

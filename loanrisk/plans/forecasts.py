@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanrisk.feature_sets import MIXED20
+from loanrisk.feature_sets import MIXED20, REQUIRED_COLUMNS
 from loanrisk.functions.columns import as_rows
 from loanrisk.functions.metrics import CONFUSION, f1
 from loanrisk.functions.status import NO_LABEL, is_late
@@ -83,8 +83,8 @@ def best_model_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     All are tested on the same rows and score the same loans: those that have all 20 features.
     """
     loans = read_loans(spark, data_dir)
-    examples = Examples.from_loans(loans)
-    rows = examples.test.complete(MIXED20).unionByName(open_features(loans, examples.vocabulary))
+    examples = Examples.from_loans(loans).written()
+    rows = examples.test.complete(MIXED20).drop("drawn").unionByName(open_features(loans, examples.vocabulary))
 
     def counts(prediction: str) -> dict[str, Column]:
         return {
@@ -123,7 +123,7 @@ def model_save_and_score(spark: SparkSession, data_dir: str, output: str | None
 
     # Ids repeat, so the two predictions cannot be joined. The raw row is carried through both instead.
     names = [model.algorithm for model in fitted.models]
-    once = fitted.score_open(loans, keep=[F.struct(*loans.columns).alias("raw")])
+    once = fitted.score_open(loans, keep=[F.struct("id", *REQUIRED_COLUMNS).alias("raw")])
     twice = loaded.score_open(once.select("raw.*", F.struct(*names).alias("fitted")), keep=["id", "fitted"])
     pairs = as_rows(
         {"algorithm": name, "fitted_prediction": F.col(f"fitted.{name}"), "loaded_prediction": F.col(name)}

@@ -1,11 +1,14 @@
 """The model jobs count rows exactly, and predict about as well as independent fits."""
 
+import re
 from itertools import product
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from loanrisk.feature_sets import REQUIRED_COLUMNS
 from loanrisk.functions.split import drawn_within
 from loanrisk.models.training import Examples
 from loanrisk.models.trees import DecisionTree, RandomForest
@@ -26,6 +29,15 @@ def book(sample_dir):
     return Book(sample_dir)
 
 
+@pytest.fixture(scope="module")
+def scattered_dir(spark, sample_dir, book, tmp_path_factory):
+    """The sample's loans in four files, with a made-up typing error in the debt ratio of one late training row."""
+    folder, mistyped = tmp_path_factory.mktemp("scattered"), book.history(split="train").query("label == 1").id.min()
+    loans = read_loans(spark, sample_dir).withColumn("dti", F.expr(f"if(id = {mistyped}, '1e9', dti)"))
+    loans.repartition(4, "id").write.parquet(str(folder / "loans.parquet"))
+    return str(folder)
+
+
 @pytest.fixture(scope="module")
 def odd_book(odd_dir):
     return Book(odd_dir)
@@ -72,8 +84,10 @@ def assert_tested_like_an_independent_fit(result, train, test, algorithm, featur
         (classifiers.forest_holdout, "random_forest", 0.04),
     ],
 )
-def test_holdout_predictions(spark, sample_dir, book, job, algorithm, tolerance):
-    predictions = job(spark, sample_dir).toPandas()
+@pytest.mark.parametrize("tables", ["sample_dir", "scattered_dir"])
+@pytest.mark.filterwarnings("error:the regression")
+def test_holdout_predictions(spark, request, tables, book, job, algorithm, tolerance):
+    predictions = job(spark, request.getfixturevalue(tables)).toPandas()
     for name in FEATURES:
         own = predictions[predictions.feature_set == name]
         train, test = book.history(name, "train"), book.history(name, "test")
@@ -85,6 +99,28 @@ def test_holdout_predictions(spark, sample_dir, book, job, algorithm, tolerance)
         assert list(predictions.prediction) == list(brute_force.majority(votes))
 
 
+@pytest.mark.filterwarnings("error:the regression")
+def test_one_mistyped_value_changes_neither_weights_nor_chances(spark, scattered_dir, book):
+    report = classifiers.logistic_weights(spark, scattered_dir).toPandas().sort_values("slot")
+    for name, own in report.groupby("feature_set"):
+        train, loans = book.history(name, "train"), book.open(name)
+        fitted, chances = (brute_force.late_chances(train, rows, name) for rows in (train, loans))
+        assert own.log_loss.max() < -np.log(np.where(train.label == 1, fitted, 1 - fitted)).mean() + 1e-4
+        assert 1 / (1 + np.exp(-matrix(loans, name) @ own.weight.to_numpy())) == pytest.approx(chances, abs=0.01)
+
+
+def test_scoring_with_saved_models_reads_only_the_columns_it_needs(spark, odd_dir):
+    (read,) = re.findall(r"ReadSchema: struct<(.*)>", plan_of(forecasts.model_save_and_score(spark, odd_dir)))
+    assert {field.split(":")[0] for field in read.split(",")} == {"id", *REQUIRED_COLUMNS}
+
+
+def test_written_examples_no_longer_read_the_book(spark, odd_dir):
+    examples = Examples.from_loans(read_loans(spark, odd_dir))
+    written = examples.written()
+    assert not any(odd_dir in path for path in written.train.rows.inputFiles())
+    assert_same_rows(written.train.rows.drop("drawn"), examples.train.rows)
+
+
 def test_model_comparison(spark, sample_dir, book):
     metrics = comparisons.model_comparison(spark, sample_dir).collect()
     assert len({(row.feature_set, row.algorithm, row.threshold) for row in metrics}) == len(metrics) == 18
