@@ -49,12 +49,12 @@ class TrainingTable:
         return cls(vocabulary)
 
     def add(self, draft: Draft, records: DataFrame) -> DataFrame:
-        """Take in feed records, and return the newest of each loan.
+        """Take in feed records, and return the newest of each loan unless that or a newer one was known.
 
         Records that cannot be trained on are stored too. They are what removes a loan's earlier
         example, and what keeps an older record that arrives late from bringing it back.
         """
-        newest = _EXAMPLES.newest(records.select("id", *VERSION, *REQUIRED_COLUMNS))
+        newest = _EXAMPLES.superseding(draft, _EXAMPLES.newest(records.select("id", *VERSION, *REQUIRED_COLUMNS)))
         labelled, keep = self.vocabulary.with_label(newest), ["id", *VERSION, "label"]
         return _EXAMPLES.add_newest(draft, encode(labelled, self.vocabulary, MIXED20.features, keep))
 

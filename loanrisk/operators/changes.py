@@ -7,8 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanrisk.operators.joins import lookup_join
-
 # Of two records for one loan, the one that is greater in these columns is the newer.
 VERSION = ("changed_at", "record_id")
 
@@ -35,14 +33,15 @@ def starting_rows(rows: DataFrame) -> DataFrame:
     return unversioned(rows).withColumn("row_state", F.lit(KEPT))
 
 
-def upsert(stored: DataFrame, changes: DataFrame) -> DataFrame:
+def upsert(stored: DataFrame, changes: DataFrame, offers: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Let each change replace all stored rows of its id, unless those are newer, or add it.
 
-    ``changes`` is a written table with one row per id. ``row_state`` tells how a row relates to the
-    starting rows: ``kept`` as it was, ``updated``, or ``inserted`` however often it changed since.
+    Returns the stored rows that stay and the changes that apply. ``changes`` has one row per id. ``offers`` has their
+    versions under the columns that ``stored`` is partitioned by, so that no stored row has to move. ``row_state`` tells
+    how a row relates to the starting rows: ``kept`` as it was, ``updated``, or ``inserted`` however often it changed.
     """
-    version = F.struct(*VERSION)
-    matched = lookup_join(stored, changes.select("id", version.alias("_offered")), "id", "left")
+    version, place = F.struct(*VERSION), [name for name in offers.columns if name not in VERSION]
+    matched = stored.join(offers.select(*place, version.alias("_offered")).hint("shuffle_hash"), place, "left")
     staying = matched.where(F.isnull("_offered") | (version > F.col("_offered"))).select(stored.columns)
 
     held = (
@@ -59,4 +58,4 @@ def upsert(stored: DataFrame, changes: DataFrame) -> DataFrame:
         .where(F.isnull("_held") | (version >= F.col("_held")))
         .withColumn("row_state", F.when(F.col("_from_start"), UPDATED).otherwise(INSERTED))
     )
-    return staying.unionByName(applied.select(stored.columns))
+    return staying, applied.drop("_held", "_from_start")

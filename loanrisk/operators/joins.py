@@ -13,6 +13,9 @@ MAX_BROADCAST_BYTES = 64 * 2**20
 # Keys with this share of the rows are spread out. Adaptive execution splits milder skew by itself.
 HOT_SHARE = 0.01
 
+# A stream cannot be searched for hot keys beforehand, so each of its keys is spread over this many tasks.
+STREAM_SALTS = 16
+
 _BYTES_PER_FIELD = 16
 
 
@@ -39,17 +42,22 @@ def salted_join(
     offer that column more cheaply than ``rows``. Rows of a hot key go to a task chosen by their input
     partition, which a retry reproduces, and the table's matching rows are copied to all those tasks.
     """
-    if rows.isStreaming:
-        return rows.join(table, key, how)
-    fingerprint = F.xxhash64(key)
-    fingerprints = for_sketching(rows if keys is None else keys).select(fingerprint.alias("fingerprint"))
-    is_hot = fingerprint.isin(fingerprints.freqItems(["fingerprint"], HOT_SHARE).first()[0])
     ways = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if rows.isStreaming:
+        is_hot, ways = F.lit(True), min(ways, STREAM_SALTS)
+    else:
+        is_hot = F.xxhash64(key).isin(hot_fingerprints(rows if keys is None else keys, key))
     spread = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % ways).otherwise(0))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, ways - 1).otherwise(0))))
     return spread.join(copied, [key, "_salt"], how).drop("_salt")
 
 
+def hot_fingerprints(rows: DataFrame, key: str) -> list[int]:
+    """The ``xxhash64`` of every key that has ``HOT_SHARE`` of the rows, and perhaps of a few others."""
+    fingerprints = for_sketching(rows).select(F.xxhash64(key).alias("fingerprint"))
+    return fingerprints.freqItems(["fingerprint"], HOT_SHARE).first()[0]
+
+
 def _measured_bytes(table: DataFrame) -> int:
     """The uncompressed size of a table, which the size of its files can understate many times over."""
     row_bytes = F.lit(_BYTES_PER_FIELD * len(table.columns))

@@ -5,10 +5,13 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loanrisk.operators.changes import VERSION, latest, starting_rows, upsert
+from loanrisk.operators.frames import union_all
 from loanrisk.runtime.workspace import materialize
+from loanrisk.sources.buckets import Buckets
 from loanrisk.sources.store import Draft, Store, Version
 
 # Pending changes are worked into the table once they reach this share of its size, ...
@@ -37,11 +40,6 @@ class LatestTable:
         """Start without rows, unless the store has the table already."""
         store.declare(**{self.name: schema, self.pending: schema})
 
-    def create(self, draft: Draft, rows: DataFrame) -> DataFrame:
-        """Start the table anew, and return its rows as written."""
-        draft.clear(self.pending, rows.schema)
-        return draft.replace(self.name, rows)
-
     def add(self, draft: Draft, changes: DataFrame) -> DataFrame:
         """Take in changes in any order, and return the newest of each key as written."""
         return self.add_newest(draft, self.newest(changes))
@@ -65,25 +63,38 @@ class LatestTable:
             return version.read(self.name)
         return self._with_pending(version)
 
-    def unmerged(self, version: Version) -> DataFrame:
-        """Everything stored, superseded records included, for callers that filter before ``newest``."""
-        return version.read(self.name).unionByName(version.read(self.pending))
-
     def newest(self, records: DataFrame) -> DataFrame:
         return latest(records, self.key, self.version)
 
     def _with_pending(self, version: Version) -> DataFrame:
-        return self.newest(self.unmerged(version))
+        return self.newest(version.read(self.name).unionByName(version.read(self.pending)))
 
 
 class LoanTable(LatestTable):
-    """A table by loan id whose starting rows may repeat an id. A change replaces all rows of its id."""
+    """A table by loan id whose starting rows may repeat an id. A change replaces all rows of its id.
+
+    It is stored in buckets by id, so a merge moves the changes to the rows and never the rows to the changes.
+    """
+
+    def create(self, draft: Draft, rows: DataFrame) -> None:
+        """Start the table anew. This is the only time that its rows are shuffled."""
+        buckets = Buckets.suiting(rows)
+        draft.clear(self.pending, starting_rows(rows).schema)
+        draft.replace_bucketed(self.name, buckets.place(starting_rows(rows)), buckets)
+
+    def settle(self, draft: Draft) -> None:
+        draft.replace_bucketed(self.name, self.read(draft), draft.buckets(self.name))
+        draft.clear(self.pending, draft.schema(self.pending))
 
-    def create(self, draft: Draft, rows: DataFrame) -> DataFrame:
-        return super().create(draft, starting_rows(rows))
+    def superseding(self, version: Version, changes: DataFrame) -> DataFrame:
+        """Those of the changes that are newer than everything stored for their id."""
+        stored = union_all(version.read(name).select("id", *VERSION) for name in (self.name, self.pending))
+        held = stored.where("record_id IS NOT NULL").select(F.col("id").alias("_id"), F.struct(*VERSION).alias("_held"))
+        return changes.join(held, (F.col("id") == F.col("_id")) & (F.struct(*VERSION) <= F.col("_held")), "left_anti")
 
     def _with_pending(self, version: Version) -> DataFrame:
-        changes = version.read(self.pending)
+        changes, buckets = version.read(self.pending), version.buckets(self.name)
         if len(version.folders(self.pending)) > 1:
             changes = materialize(self.newest(changes))
-        return upsert(version.read(self.name), changes)
+        staying, applied = upsert(version.read(self.name), changes, buckets.reach(changes.select("id", *VERSION)))
+        return staying.union(buckets.place(applied).select(staying.columns))

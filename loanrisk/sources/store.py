@@ -15,21 +15,25 @@ from __future__ import annotations
 import copy
 import json
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from loanrisk.operators.frames import small_table
 from loanrisk.runtime.files import Files
-from loanrisk.runtime.session import concurrently
+from loanrisk.runtime.session import concurrently, configured
 from loanrisk.runtime.workspace import new_folder
+from loanrisk.sources.buckets import Buckets
 
 # Superseded parts outlive this many versions, so that reads in progress can finish.
 KEPT_VERSIONS = 20
 
+# Without this, Spark sorts all rows of a task before it writes them to two folders.
+_TWO_FILES_AT_ONCE = {"spark.sql.maxConcurrentOutputFileWriters": "4"}
+
 
 class Version:
     """The tables of an output folder at one moment, with free-form ``notes`` such as a stream's position."""
@@ -63,10 +67,16 @@ class Version:
     def schema(self, name: str) -> StructType:
         return StructType.fromJson(self._entry(name)["schema"])
 
+    def buckets(self, name: str) -> Buckets | None:
+        stored = self._entry(name).get("buckets")
+        return stored and Buckets(*stored)
+
     def read(self, name: str) -> DataFrame:
         schema, folders = self.schema(name), self.folders(name)
         if not folders:
             return small_table(self.spark, [], schema)
+        if buckets := self.buckets(name):
+            return buckets.read(self.spark, *folders, schema)
         return self.spark.read.schema(schema).parquet(*folders)
 
     def artifact(self, name: str) -> str:
@@ -85,12 +95,14 @@ class Draft(Version):
         self.created: list[str] = []
 
     @contextmanager
-    def _new_part(self, name: str) -> Iterator[str]:
+    def _new_part(self, name: str, subfolder: str = "") -> Iterator[str]:
+        """A folder to write to. It becomes part of the table, or its ``subfolder`` does if that gets any rows."""
         part = f"{self.number}-{uuid.uuid4().hex}"
         folder = f"{self.root}/{name}/{part}"
         yield folder
-        self.created.append(folder)
-        self._entries[name]["parts"][part] = Files(self.spark, folder).size(folder)
+        if (size := Files(self.spark, folder).size(folder + subfolder)) or not subfolder:
+            self.created.append(folder + subfolder)
+            self._entries[name]["parts"][part + subfolder] = size
 
     def clear(self, name: str, schema: StructType) -> None:
         """Make ``name`` an empty table."""
@@ -104,6 +116,23 @@ class Draft(Version):
             rows.write.parquet(folder)
         return self.spark.read.schema(rows.schema).parquet(folder)
 
+    def append_where(self, name: str, rows: DataFrame, columns: Sequence[str], condition: Column) -> DataFrame:
+        """In one pass, add the ``columns`` of the rows that meet a condition to a table, and return the others."""
+        if name not in self:
+            self.clear(name, rows.select(*columns).schema)
+        marked = rows.withColumn("taken", condition)
+        with self._new_part(name, "/taken=true") as folder, configured(rows.sparkSession, _TWO_FILES_AT_ONCE):
+            marked.write.partitionBy("taken").parquet(folder)
+        return self.spark.read.schema(marked.schema).parquet(folder).where("NOT taken").drop("taken")
+
+    def replace_bucketed(self, name: str, rows: DataFrame, buckets: Buckets) -> DataFrame:
+        """``replace`` for rows that are partitioned by ``buckets`` already. Such a table takes no appends."""
+        self.clear(name, rows.schema)
+        self._entries[name]["buckets"] = buckets
+        with self._new_part(name) as folder:
+            buckets.write(rows, folder)
+        return self.read(name)
+
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows``, which may derive from the table itself, its content, and return them as written."""
         self.clear(name, rows.schema)

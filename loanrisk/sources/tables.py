@@ -39,7 +39,11 @@ def stream_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stream(spark, data_dir, "bureau_scores", SCORE_SCHEMA)
 
 
+def stream_files(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The Parquet files under a path as they arrive."""
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", MAX_BATCH_BYTES).parquet(path)
+
+
 def _stream(spark: SparkSession, data_dir: str, name: str, schema: StructType) -> DataFrame:
     # A file stream refuses the plain path of a single file but takes a pattern that matches it.
-    pattern = f"{data_dir}/{{{name}.parquet}}"
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", MAX_BATCH_BYTES).parquet(pattern)
+    return stream_files(spark, f"{data_dir}/{{{name}.parquet}}", schema)

@@ -12,11 +12,10 @@ from loanrisk.models.forecaster import Forecaster
 from loanrisk.models.trees import DecisionTree
 from loanrisk.operators.changes import VERSION, unversioned
 from loanrisk.operators.cohorts import open_loans
-from loanrisk.sources.changing import LatestTable
 from loanrisk.sources.store import Draft, Store
-from loanrisk.sources.tables import read_loans, stream_feed
+from loanrisk.sources.tables import read_loans, stream_feed, stream_files
 from loanrisk.streaming.delivery import first_deliveries, follow
-from loanrisk.streaming.totals import LiveTotals
+from loanrisk.streaming.totals import follow_totals
 
 
 def follow_predictions(loans: DataFrame, feed: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
@@ -34,7 +33,8 @@ def follow_predictions(loans: DataFrame, feed: DataFrame, store: Store, interval
 def follow_forecast(loans: DataFrame, feed: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
     """Keep the ``forecast`` of a book that starts as ``loans`` and follows the feed.
 
-    Of each loan only its contribution to the four counts is stored, so each record is scored once.
+    Of each loan only its contribution to the four counts is remembered, so each record is scored once.
+    The book's own contributions enter the stream like records, but older than any.
     """
     forecaster = _saved_forecaster(store, loans)
     late = is_late("prediction")
@@ -46,11 +46,13 @@ def follow_forecast(loans: DataFrame, feed: DataFrame, store: Store, interval: s
         ones = {name: F.when(F.col("is_open") & kind, 1).otherwise(0).cast("bigint") for name, kind in kinds.items()}
         return scored.select("id", *VERSION, *named(ones))
 
-    totals = LiveTotals("forecast", (), LatestTable("contributions"), lambda rows: rows.agg(*sums))
-    if totals.name not in store.current():
-        with store.update() as draft:
-            totals.create(draft, contributions(unversioned(open_loans(loans))).groupBy("id", *VERSION).agg(*sums))
-    return follow(contributions(feed), store, totals.apply, interval)
+    def of_the_book() -> DataFrame:
+        return contributions(unversioned(open_loans(loans))).groupBy("id", *VERSION).agg(*sums)
+
+    schema = store.ensure("starting_contributions", of_the_book).schema
+    starting = stream_files(store.spark, *store.current().folders("starting_contributions"), schema)
+    records = starting.unionByName(contributions(feed))
+    return follow_totals(records, store, "forecast", lambda rows: rows.agg(*sums), interval=interval)
 
 
 def stream_score_open_loans(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -17,11 +17,10 @@ from loanrisk.operators.cleaning import with_stages
 from loanrisk.operators.evaluation import tally
 from loanrisk.operators.scorecards import SCORECARD, confusion_at_cutoff
 from loanrisk.operators.vocabulary import Vocabulary
-from loanrisk.sources.changing import LatestTable
 from loanrisk.sources.store import Draft, Store
 from loanrisk.sources.tables import read_loans, read_scorecards, stream_feed, stream_scores
 from loanrisk.streaming.delivery import first_deliveries, follow
-from loanrisk.streaming.totals import LiveTotals, add_to_totals
+from loanrisk.streaming.totals import add_to_totals, follow_totals
 
 DAY_MICROSECONDS = 24 * 60 * 60 * 10**6
 
@@ -33,9 +32,7 @@ def follow_classes(feed: DataFrame, store: Store, interval: str | None = None) -
         return loans.dropna(subset=STATUS).groupBy(STATUS).agg(F.count("*").alias("n_loans"))
 
     states = feed.select("id", *VERSION, F.when(is_open(), OPEN_STATUS).otherwise(outcome()).alias(STATUS))
-    totals = LiveTotals("classes", (STATUS,), LatestTable("states"), count)
-    totals.declare(store, states.schema)
-    return follow(states, store, totals.apply, interval)
+    return follow_totals(states, store, "classes", count, by=[STATUS], interval=interval)
 
 
 def follow_funnel(feed: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
@@ -90,7 +87,7 @@ def follow_scorecards(
     """Keep ``confusions``: each scorecard's newest calls against the newest outcomes.
 
     A join of two streams cannot take a match back when one side is superseded. Both sides are therefore
-    kept in one table by loan, in which the outcome is the row without a scorecard. The cutoffs are fixed
+    kept in one state by loan, in which the outcome is the row without a scorecard. The cutoffs are fixed
     at the first start, because the counts so far rest on them.
     """
     cutoffs = store.ensure("scorecards", lambda: scorecards)
@@ -104,9 +101,7 @@ def follow_scorecards(
         ended = rows.dropna(subset="went_late").groupBy("id").agg(*tally(F.col("went_late")))
         return confusion_at_cutoff(ended.join(rows.dropna(subset=SCORECARD), "id"), cutoffs)
 
-    totals = LiveTotals("confusions", (SCORECARD,), LatestTable("facts", key=("id", SCORECARD)), count)
-    totals.declare(store, facts.schema)
-    return follow(facts, store, totals.apply, interval)
+    return follow_totals(facts, store, "confusions", count, by=[SCORECARD], per=[SCORECARD], interval=interval)
 
 
 def stream_class_distribution(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.streaming import StreamingQuery
 
 from loanrisk.operators.frames import small_table
 from loanrisk.runtime.workspace import materialize
-from loanrisk.sources.changing import LatestTable
 from loanrisk.sources.store import Draft, Store
+from loanrisk.streaming.delivery import follow
+from loanrisk.streaming.newest import revisions
 
 
 def add_to_totals(draft: Draft, name: str, by: Sequence[str], changes: DataFrame) -> None:
@@ -22,34 +22,26 @@ def add_to_totals(draft: Draft, name: str, by: Sequence[str], changes: DataFrame
     draft.replace(name, totals.where(" OR ".join(f"{count} != 0" for count in counts)) if by else totals)
 
 
-@dataclass(frozen=True)
-class LiveTotals:
-    """The table ``name``, which always equals ``count`` of the newest ``records``.
+def follow_totals(
+    records: DataFrame,
+    store: Store,
+    name: str,
+    count: Callable[[DataFrame], DataFrame],
+    by: Sequence[str] = (),
+    per: Sequence[str] = (),
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Keep the table ``name`` equal to ``count`` of the newest record of each loan id and value of ``per``.
 
-    ``count`` gives counts grouped ``by`` some columns, to which each loan id contributes on its own.
-    A batch can then be applied by taking back what its loans contributed so far and adding what they
-    contribute now. The stored records are searched for these loans, but none is rewritten.
+    ``count`` gives counts grouped ``by`` some columns, to which each id contributes on its own. A batch is applied
+    by taking back what its loans contributed so far and adding what they contribute now, so it costs what it holds.
     """
 
-    name: str
-    by: tuple[str, ...]
-    records: LatestTable
-    count: Callable[[DataFrame], DataFrame]
-
-    def declare(self, store: Store, record_schema: StructType) -> None:
-        """Start without any records, unless the store has the totals already."""
-        self.records.declare(store, record_schema)
-        store.declare(**{self.name: self.count(small_table(store.spark, [], record_schema)).schema})
-
-    def create(self, draft: Draft, starting_records: DataFrame) -> None:
-        """Start from the given records, one per key."""
-        draft.replace(self.name, self.count(self.records.create(draft, starting_records)))
-
-    def apply(self, batch: DataFrame, draft: Draft) -> None:
-        stored = self.records.unmerged(draft)
-        arrived = self.records.add(draft, batch)
-        before = materialize(self.records.newest(stored.join(arrived, "id", "left_semi")))
-        after = self.records.newest(before.unionByName(arrived))
-        old = self.count(before)
-        taken_back = old.withColumns({column: -F.col(column) for column in old.columns if column not in self.by})
-        add_to_totals(draft, self.name, self.by, self.count(after).unionByName(taken_back))
+    def correct(batch: DataFrame, draft: Draft) -> None:
+        revised = materialize(batch)
+        old, new = (count(revised.where(F.col("is_new") == is_new)) for is_new in (False, True))
+        taken_back = old.withColumns({column: -F.col(column) for column in old.columns if column not in by})
+        add_to_totals(draft, name, by, new.unionByName(taken_back))
+
+    store.ensure(name, lambda: count(small_table(store.spark, [], records.schema)))
+    return follow(revisions(records, per), store, correct, interval)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import math
+import re
 from contextlib import redirect_stdout
 from datetime import datetime
 from pathlib import Path
@@ -54,6 +55,18 @@ def plan_of(result: DataFrame, mode: str = "formatted") -> str:
     return printed.getvalue()
 
 
+def steps_after(result: DataFrame, scan: str) -> list[list[str]]:
+    """For each line of the plan that matches the pattern ``scan``, the operators that its rows then pass through."""
+    paths, above = [], []
+    for line in plan_of(result, "simple").splitlines()[1:]:
+        if operator := re.search(r"[A-Z]\w+", line):
+            above = [(depth, name) for depth, name in above if depth < operator.start()]
+            if re.search(scan, line):
+                paths.append([name for _, name in reversed(above)])
+            above.append((operator.start(), operator[0]))
+    return paths
+
+
 def _plain(value):
     if isinstance(value, datetime):
         return value.replace(tzinfo=None)

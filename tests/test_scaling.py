@@ -16,8 +16,11 @@ from loanrisk.plans import (
     refresh,
     refresh_sql,
 )
+from loanrisk.sources.book import BOOK, start_book
+from loanrisk.sources.store import Store
+from loanrisk.sources.tables import read_feed, read_loans
 from loanrisk.streaming import monitors, monitors_sql
-from tests.support import assert_matches_sql, assert_same_rows, plan_of
+from tests.support import assert_matches_sql, assert_same_rows, plan_of, steps_after
 
 LIKE_A_CLUSTER = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "32"}
 
@@ -58,6 +61,18 @@ def test_a_lookup_is_broadcast_only_while_it_measures_small(spark, skewed, confi
         assert "Broadcast" not in plan_of(joins.lookup_join(skewed, long, "key"))
 
 
+def test_a_merge_leaves_the_stored_rows_in_their_buckets_and_a_hot_id_spread(spark, small_dir, configured):
+    store, loans = Store(spark), read_loans(spark, small_dir).repartition(32)
+    with configured({**LIKE_A_CLUSTER, "spark.sql.maxMetadataStringLength": "5000"}):
+        start_book(store, loans.withColumn("id", F.expr("if(hash(id) % 2 = 0, -1, id)")))
+        with store.update() as draft:
+            BOOK.add(draft, read_feed(spark, small_dir))
+        merged = BOOK.read(store.current())
+        (steps,) = steps_after(merged, "FileScan .*description.*Bucketed: true")
+        assert not {"Exchange", "Sort"} & set(steps)
+        assert largest_partition_share(merged) < 0.2
+
+
 def test_exact_medians_equal_sparks_own(skewed):
     values = skewed.withColumn("value", F.expr("nullif(id * id % 101, 7)"))
     assert_same_rows(exact_medians(values, ["key"], "value"), values.groupBy("key").agg(F.median("value")))

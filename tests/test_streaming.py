@@ -108,6 +108,29 @@ def test_a_tree_that_has_learned_a_change_takes_over(spark, tmp_path):
     assert rows_of(comparisons.where("in_service").select("challenger", "model_version")) == [(2, 2), (3, 2)]
 
 
+def test_repeated_and_outdated_records_are_no_reason_to_refit(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "data", loans=[loan(id=number) for number in range(100)])
+    outcomes = [record(number, hours=2, id=number, loan_status="Default") for number in range(20)]
+    outdated = [record(100 + number, hours=1, id=number) for number in range(20)]
+    for delivery in (outcomes, outcomes + outdated):
+        deliver(data_dir, "loan_feed", delivery)
+        retraining.stream_model_retraining(spark, data_dir, str(tmp_path / "output"))
+    comparisons = Store(spark, str(tmp_path / "output")).read("comparisons")
+    assert rows_of(comparisons.select("challenger").distinct()) == [(2,)]
+
+
+def test_a_small_batch_touches_only_its_own_part_of_a_large_state(spark, tmp_path):
+    feed = [record(number, id=number * 5000, loan_status="Current") for number in range(300)]
+    data_dir, store = write_tables(tmp_path / "data", loan_feed=feed), Store(spark, str(tmp_path / "output"))
+    for arriving in ([], [record(999, hours=1, id=0, loan_status="Default")]):
+        deliver(data_dir, "loan_feed", arriving)
+        query = monitors.follow_classes(tables.stream_feed(spark, data_dir), store)
+        query.awaitTermination()
+    (state,) = query.lastProgress.stateOperators
+    assert (state.numRowsTotal, state.numRowsUpdated, store.current().names()) == (300, 1, ["classes"])
+    assert rows_of(store.read("classes")) == [("Current", 299), ("Late", 1)]
+
+
 def test_a_checkpoint_that_does_not_fit_the_tables_is_refused(spark, odd_dir, tmp_path):
     with Store(spark, str(tmp_path)).update() as draft:
         draft.notes["last_batch"] = 7
