@@ -1,4 +1,7 @@
-"""Jobs that start from CSV exports. ``csv_path`` is one file or a folder of them."""
+"""Jobs that start from CSV exports. ``csv_path`` is one file or a folder of them.
+
+With ``ignore_ids``, every job also takes exports whose ``id`` column is absent or empty.
+"""
 
 from __future__ import annotations
 
@@ -17,32 +20,39 @@ from loanrisk.operators.cohorts import count_classes, open_loans
 from loanrisk.operators.forecasts import overall
 from loanrisk.operators.vocabulary import MODEL_ATTRIBUTES, count_tokens, number_tokens
 from loanrisk.runtime.workspace import materialize
-from loanrisk.sources.csv_exports import CsvExports
+from loanrisk.schema import LOAN_SCHEMA, QUARANTINE_SCHEMA
+from loanrisk.sources.csv_exports import CsvExports, accepted, rejected_lines
 from loanrisk.sources.store import Store
 
 
-def csv_file_audit(spark: SparkSession, csv_path: str) -> DataFrame:
+def csv_file_audit(spark: SparkSession, csv_path: str, ignore_ids: bool = False) -> DataFrame:
     """Vet each export before use: absent columns, unreadable lines, and records of the wrong width."""
-    return CsvExports.read(spark, csv_path).audit()
+    return CsvExports.read(spark, csv_path, ignore_ids).audit()
 
 
-def csv_schema_inference(spark: SparkSession, csv_path: str) -> DataFrame:
+def csv_schema_inference(spark: SparkSession, csv_path: str, ignore_ids: bool = False) -> DataFrame:
     """Infer each column's type from all of its values, and count the values that force it to be text."""
-    return CsvExports.read(spark, csv_path).infer_types()
+    return CsvExports.read(spark, csv_path, ignore_ids).infer_types()
 
 
-def csv_ingest(spark: SparkSession, csv_path: str, output: str | None = None) -> DataFrame:
+def csv_ingest(spark: SparkSession, csv_path: str, output: str | None = None, ignore_ids: bool = False) -> DataFrame:
     """Publish the exports as one typed table ``loans``, and their unreadable lines as ``quarantine``."""
-    exports = CsvExports.read(spark, csv_path)
-    return Store(spark, output).publish(loans=exports.loans(), quarantine=exports.rejected_lines()).read("loans")
+    exports, store = CsvExports.read(spark, csv_path, ignore_ids), Store(spark, output)
+    with store.update() as draft:
+        draft.clear("loans", LOAN_SCHEMA)
+        draft.clear("quarantine", QUARANTINE_SCHEMA)
+        exports.append_to(draft)
+    return store.read("loans")
 
 
-def csv_class_profile(spark: SparkSession, csv_path: str, output: str | None = None) -> DataFrame:
+def csv_class_profile(
+    spark: SparkSession, csv_path: str, output: str | None = None, ignore_ids: bool = False
+) -> DataFrame:
     """Take a first look at exports: publish their ``row_counts``, ``classes`` and ``vocabulary``.
 
     The result joins the three in one list, by ``section`` and ``item``.
     """
-    loans = materialize(CsvExports.read(spark, csv_path).loans(MODEL_ATTRIBUTES))
+    loans = materialize(CsvExports.read(spark, csv_path, ignore_ids).loans(MODEL_ATTRIBUTES))
     sizes = loans.agg(F.count("*").alias("raw"), F.count_if(is_history()).alias(HISTORY))
     published = Store(spark, output).publish(
         row_counts=sizes.unpivot([], None, "stage", "n"),
@@ -64,14 +74,15 @@ def loan_risk_report(
 ) -> DataFrame:
     """Run the whole analysis: count and clean the loans, compare nine models, forecast the open loans.
 
-    Publishes ``row_counts``, ``classes``, ``vocabulary``, ``confusions``, ``metrics`` and ``forecast``
-    together, and returns a summary of them with one row per model.
+    Publishes ``row_counts``, ``rejected_lines`` by reason, ``classes``, ``vocabulary``, ``confusions``, ``metrics``
+    and ``forecast`` together, and returns a summary of them with one row per model.
     """
     exports = CsvExports.read(spark, csv_path, ignore_ids)
     exports.require(REQUIRED_COLUMNS)
     # The text is parsed once. Every later step reads just its own columns of this table.
-    loans = materialize(exports.loans(["id", *REQUIRED_COLUMNS]))
-    examples = Examples.from_loans(loans)
+    parsed = materialize(exports.parsed(["id", *REQUIRED_COLUMNS]))
+    loans = accepted(parsed)
+    examples = Examples.from_loans(loans).written()
     models = examples.train.fit_all()
     (tree,) = (model for model in models if isinstance(model, DecisionTree) and model.feature_set == MIXED20)
     predictions = Forecaster(examples.vocabulary, tree).score(open_loans(loans))
@@ -81,6 +92,7 @@ def loan_risk_report(
         draft.replace_all(
             {
                 "row_counts": count_funnel(loans),
+                "rejected_lines": rejected_lines(parsed).groupBy("reason").agg(F.count("*").alias("n")),
                 "classes": count_classes(loans),
                 "vocabulary": examples.vocabulary.table,
                 "confusions": confusion_by_model(examples.test.rows, models),

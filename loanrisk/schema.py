@@ -57,6 +57,8 @@ SCORE_SCHEMA = StructType(
     ]
 )
 
+QUARANTINE_SCHEMA = StructType([StructField(name, StringType()) for name in ("file_name", "reason", "line")])
+
 # Abbreviated column names of the exports, and the names used for them in features and reports.
 READABLE_NAMES = {
     "loan_amnt": "loan_amount",

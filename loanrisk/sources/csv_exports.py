@@ -24,6 +24,8 @@ from loanrisk.functions.values import is_finite, number, whole_number
 from loanrisk.operators.joins import lookup_join
 from loanrisk.runtime.workspace import materialize
 from loanrisk.schema import LOAN_SCHEMA
+from loanrisk.sources.store import Draft
+from loanrisk.sources.tables import MAX_BATCH_BYTES
 
 # Why a line is rejected
 BAD_QUOTING = "quoting"
@@ -32,6 +34,8 @@ BAD_ID = "id"
 # Column types from the narrowest to the widest
 INFERRED_TYPES = ("int", "bigint", "double", "string")
 
+MAX_COLUMNS = 2000
+
 # Quantifiers are possessive, so matching takes linear time and no stack on fields of any length.
 _PLAIN = r'[^",]*+'
 _WITHIN_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
@@ -41,8 +45,9 @@ _FIELD_CONTENT = rf'\G"?+((?<="){_WITHIN_QUOTES}|{_PLAIN})"?+,'
 _FEW_DIGITS = r"\A[0-9]{1,9}+\z"
 _LIKE_A_NUMBER = r"\A[\x00-\x20]*+[-+.0-9][-+.0-9eE]*+[\x00-\x20]*+\z"
 
-# The folder and the name of an export in parts. Spark writes a placeholder for an empty name.
-_PART_OF_EXPORT = r"\A(.*/file_name=(?:__HIVE_DEFAULT_PARTITION__|([^/]*)))/[^/]*\z"
+# How the folder of an export in parts begins, and the placeholder that Spark writes for an empty name
+_PARTS_PREFIX = "file_name="
+_EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
 
 _CONVERSIONS = {
     LongType(): whole_number,
@@ -56,12 +61,14 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return _located(spark.read.text(path, recursiveFileLookup=True))
 
 
-def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
+def stream_lines(spark: SparkSession, folder: str, in_parts: bool = False) -> DataFrame:
     """The lines of exports as they arrive. An export must appear in the folder whole, as by a rename.
 
-    Batches have no size limit, because one could separate the parts of an export from its header.
+    A backlog is worked off in batches of limited size, unless exports come ``in_parts``: a limit could then
+    separate the parts of one from its header.
     """
-    return _located(spark.readStream.text(folder, recursiveFileLookup=True))
+    limit = {} if in_parts else {"maxBytesPerTrigger": MAX_BATCH_BYTES}
+    return _located(spark.readStream.options(**limit).text(folder, recursiveFileLookup=True))
 
 
 def _located(text: DataFrame) -> DataFrame:
@@ -71,21 +78,26 @@ def _located(text: DataFrame) -> DataFrame:
 class CsvExports:
     """A set of exports. Creating it takes one pass over the lines to find the headers.
 
-    With ``ignore_ids``, for anonymized exports, each record gets a hash of its line as its id.
+    Lines are never sorted or shuffled: they look up a few numbers per file, and with those one of the distinct
+    headers. With ``ignore_ids``, for anonymized exports, each record gets a hash of its line as its id.
     """
 
     def __init__(self, lines: DataFrame, ignore_ids: bool = False):
-        self._headers = materialize(_headers(lines))
-        split = lines.where(_is_filled("line")).withColumn("fields", _fields(F.col("line")))
+        self._ignore_ids = ignore_ids
+        self._files = materialize(_headers(lines))
+        self._layouts = _layouts(self._files)
+        layout_of_file = self._files.select(_file_key(), "layout", "header_block")
+        placed = lookup_join(lines.where(_is_filled("line")).select("*", _file_key()), layout_of_file, "file_key")
         if ignore_ids:
             loan_id = F.when(F.col("line") != F.col("header"), F.xxhash64("line"))
         else:
             loan_id = whole_number(f"get(fields, {_position('id')})")
         # Header lines are among these, always with a reason, because a header has no id.
         self._lines = (
-            lookup_join(split, self._headers, "file_path")
+            lookup_join(placed.withColumn("fields", _fields(F.col("line"))), self._layouts, "layout")
             .withColumn("id", loan_id)
             .withColumn("reason", F.when(F.isnull("fields"), BAD_QUOTING).when(F.isnull("id"), BAD_ID))
+            .withColumn("file_name", _file_name())
         )
 
     @classmethod
@@ -93,58 +105,73 @@ class CsvExports:
         return cls(read_lines(spark, path), ignore_ids)
 
     def require(self, columns: Sequence[str] = REQUIRED_COLUMNS) -> None:
-        """Fail if one of the columns is in no header."""
-        present = self._headers.select(F.explode(F.array_intersect("names", F.lit(list(columns))))).distinct()
-        absent = set(columns) - {name for (name,) in present.collect()}
+        """Fail if one of the columns is in no header, or if ``id`` is in none although ids count."""
+        wanted = [*columns] if self._ignore_ids else ["id", *columns]
+        present = self._layouts.select(F.explode(F.array_intersect("names", F.lit(wanted)))).distinct()
+        absent = set(wanted) - {name for (name,) in present.collect()}
         if absent:
-            raise ValueError(f"no CSV header has the columns {', '.join(sorted(absent))}")
+            advice = "; read exports without an id with ignore_ids (--ignore-ids)" if "id" in absent else ""
+            raise ValueError(f"no CSV header has the columns {', '.join(sorted(absent))}{advice}")
 
-    def loans(self, columns: Sequence[str] = tuple(LOAN_SCHEMA.names)) -> DataFrame:
-        """The accepted records with the given columns of a loan book, among which ``file_name`` may be.
+    def parsed(self, columns: Sequence[str] = tuple(LOAN_SCHEMA.names)) -> DataFrame:
+        """Every line with the given columns of a loan book, among which ``file_name`` may be, and its ``rejection``.
 
-        Empty and absent fields are null, as are numbers that do not convert. Unknown columns are ignored.
+        That is null for an accepted record. Empty and absent fields are null, as are numbers that do not convert.
+        Unknown columns are ignored. Write this once, and take both the loans and ``rejected_lines`` from it.
         """
         wanted = [LOAN_SCHEMA[name] for name in columns if name not in ("id", "file_name")]
         positions = F.expr(f"array({', '.join(_position(column.name) for column in wanted)})")
         values = {column.name: _CONVERSIONS[column.dataType](f"texts[{index}]") for index, column in enumerate(wanted)}
+        may_be_header = F.expr("file_block_start <=> header_block AND line = header").alias("may_be_header")
+        rejection = F.struct("file_name", "reason", "line", "file_key", "file_block_start", may_be_header)
         return (
-            self._lines.where(F.isnull("reason"))
-            .withColumn("texts", F.transform(positions, lambda position: _undoubled(F.get("fields", position))))
+            self._lines.withColumn("texts", F.transform(positions, lambda at: _undoubled(F.get("fields", at))))
             .withColumns(values)
-            .select(*columns)
+            .select(*columns, F.when(F.isnotnull("reason"), rejection).alias("rejection"))
         )
 
-    def rejected_lines(self) -> DataFrame:
-        """The lines with broken quoting or without a usable id, with their file and that ``reason``."""
-        # Repeats of a header are rejected records, so just one line like it is left out. No window
-        # exceeds a block, even if all lines of a large file are rejected.
-        block = Window.partitionBy("file_path", "file_block_start").orderBy(F.col("line") != F.col("header"))
-        in_header_block = F.col("leads_export") & (F.col("file_block_start") == F.col("first_block"))
-        return (
-            self._lines.where(F.isnotnull("reason"))
-            .withColumn("is_header", in_header_block & (F.row_number().over(block) == 1))
-            .where(~F.col("is_header"))
-            .select("file_name", "reason", "line")
-        )
+    def loans(self, columns: Sequence[str] = tuple(LOAN_SCHEMA.names)) -> DataFrame:
+        """Just the accepted records of ``parsed``."""
+        return accepted(self.parsed(columns))
+
+    def append_to(self, draft: Draft, columns: Sequence[str] = tuple(LOAN_SCHEMA.names)) -> None:
+        """Add the records to the table ``loans`` and the rejected lines to ``quarantine``, splitting each line once."""
+        others = draft.append_where("loans", self.parsed(columns), columns, F.isnull("rejection"))
+        draft.append("quarantine", rejected_lines(others))
+
+    def typed_table(self) -> DataFrame:
+        """The accepted records with every column of any header, by name, each in its inferred type."""
+        types = dict(self.infer_types().select("column_name", "inferred_type").take(MAX_COLUMNS + 1))
+        if len(types) > MAX_COLUMNS:
+            raise ValueError(f"the headers name more than {MAX_COLUMNS} columns; some files may lack theirs")
+
+        def typed(name: str) -> Column:
+            field = F.get("fields", (F.array_position("names", F.lit(name)) - 1).cast("int"))
+            return F.nullif(_undoubled(field), F.lit("")).cast(types[name]).alias(name)
+
+        return self._lines.where(F.isnull("reason")).select(*map(typed, sorted(types)))
 
     def audit(self) -> DataFrame:
         """Per export, what became of its records and which required columns its header lacks."""
-        accepted = F.isnull("reason")
+        is_accepted = F.isnull("reason")
         surplus = F.array_size("fields") - F.array_size("names")
-        counts = self._lines.groupBy("export").agg(
-            F.count_if(accepted).alias("n_accepted"),
-            F.count_if(F.col("reason") == BAD_QUOTING).alias(BAD_QUOTING),
-            F.count_if(F.col("reason") == BAD_ID).alias(BAD_ID),
-            F.count_if(accepted & (surplus < 0)).alias("n_short"),
-            F.count_if(accepted & (surplus > 0)).alias("n_long"),
-        )
-        exports = self._headers.where("leads_export").join(counts, "export", "left").fillna(0)
+        conditions = {
+            "n_accepted": is_accepted,
+            BAD_QUOTING: F.col("reason") == BAD_QUOTING,
+            BAD_ID: F.col("reason") == BAD_ID,
+            "n_short": is_accepted & (surplus < 0),
+            "n_long": is_accepted & (surplus > 0),
+        }
+        by_file = self._lines.groupBy("file_path").agg(*(F.count_if(holds).alias(n) for n, holds in conditions.items()))
+        counts = by_file.groupBy(_export().alias("export")).agg(*(F.sum(name).alias(name) for name in conditions))
+        exports = self._files.where("leads_export").join(self._layouts, "layout")
+        exports = exports.join(counts, "export", "left").fillna(0, list(conditions))
         # The header itself was counted as badly quoted if it names nothing, and else as lacking an id.
-        bad_quoting = F.col(BAD_QUOTING) - (F.isnotnull("header") & F.isnull("names")).cast("int")
+        bad_quoting = F.col(BAD_QUOTING) - (F.isnotnull("header_block") & F.isnull("names")).cast("int")
         bad_id = F.col(BAD_ID) - F.isnotnull("names").cast("int")
         missing = F.array_except(F.lit(sorted(REQUIRED_COLUMNS)), F.coalesce("names", F.array()))
         return exports.select(
-            "file_name",
+            _file_name().alias("file_name"),
             (F.col("n_accepted") + bad_quoting + bad_id).alias("n_records"),
             "n_accepted",
             bad_quoting.alias("n_bad_quoting"),
@@ -171,24 +198,53 @@ class CsvExports:
         )
 
 
+def accepted(parsed: DataFrame) -> DataFrame:
+    """The records among the lines of ``CsvExports.parsed``."""
+    return parsed.where(F.isnull("rejection")).drop("rejection")
+
+
+def rejected_lines(parsed: DataFrame) -> DataFrame:
+    """The lines of ``CsvExports.parsed`` with broken quoting or no usable id, with their file and that ``reason``."""
+    # Repeats of a header are rejected records, so just one line like it is left out. No window
+    # exceeds a block, even if all lines of a large file are rejected.
+    block = Window.partitionBy("file_key", "file_block_start").orderBy(F.desc("may_be_header"))
+    return (
+        parsed.where(F.isnotnull("rejection"))
+        .select("rejection.*")
+        .withColumn("is_header", F.col("may_be_header") & (F.row_number().over(block) == 1))
+        .where(~F.col("is_header"))
+        .select("file_name", "reason", "line")
+    )
+
+
 def _headers(lines: DataFrame) -> DataFrame:
-    """Per file, its export's ``header``, the ``names`` in it and the ``positions`` of the loan columns.
+    """Per file, its ``export``, that export's ``header``, and a hash of the header as its ``layout``.
 
-    ``leads_export`` marks one file of each export: the one with the header, which is in its ``first_block``.
+    ``leads_export`` marks one file of each export: the one with the header, which is in its ``header_block``.
     """
     parts = Window.partitionBy("export").orderBy(F.isnull("line"), F.length("file_path"), "file_path")
-    files = _with_export(_first_lines(lines)).withColumns(
-        {"header": F.first("line").over(parts), "leads_export": F.row_number().over(parts) == 1}
+    return (
+        _first_lines(lines)
+        .withColumn("export", _export())
+        .withColumns({"header": F.first("line").over(parts), "leads_export": F.row_number().over(parts) == 1})
+        .withColumns({"layout": F.xxhash64("header"), "header_block": F.expr("if(leads_export, first_block, NULL)")})
+        .drop("line", "first_block")
     )
 
+
+def _layouts(files: DataFrame) -> DataFrame:
+    """Each distinct ``header``, with the ``names`` in it and the ``positions`` of the loan columns."""
+
     def position(name: Column) -> Column:
         return (F.array_position("spelled", name) - 1).cast("int")
 
     return (
-        files.withColumn("spelled", F.transform(_fields(F.col("header")), _undoubled))
+        files.select("layout", "header")
+        .distinct()
+        .withColumn("spelled", F.transform(_fields(F.col("header")), _undoubled))
         .withColumn("names", F.transform("spelled", lambda name, index: F.when(position(name) == index, name)))
         .withColumn("positions", F.transform(F.lit(LOAN_SCHEMA.names), position))
-        .drop("line", "spelled")
+        .drop("spelled")
     )
 
 
@@ -196,24 +252,35 @@ def _first_lines(lines: DataFrame) -> DataFrame:
     """Each file's first ``line`` that is not blank, and the start of the block that holds it."""
     # A task reads each block of a file from front to back, so the generated ids rise within a block.
     place = F.when(_is_filled("line"), F.struct("file_block_start", F.monotonically_increasing_id()))
+    # On its own, an aggregate of text makes Spark sort all lines. Beside a set, it is kept in a hash table.
+    first_block = F.array_min(F.collect_set("place.file_block_start"))
     return (
         lines.withColumn("place", place)
         .groupBy("file_path")
-        .agg(F.min_by("line", "place").alias("line"), F.min("place.file_block_start").alias("first_block"))
+        .agg(F.min_by("line", "place").alias("line"), first_block.alias("first_block"))
     )
 
 
-def _with_export(files: DataFrame) -> DataFrame:
-    """Add the path of the ``export`` that each file is or belongs to, and that export's ``file_name``."""
-    folder, folder_name = (F.regexp_extract("file_path", _PART_OF_EXPORT, group) for group in (1, 2))
-    own_name = _unescaped(F.substring_index("file_path", "/", -1))
-    return files.withColumns(
-        {
-            "export": F.when(folder != "", folder).otherwise(F.col("file_path")),
-            # A partition value is escaped once in the folder's name and once more in its URI.
-            "file_name": F.when(folder != "", _unescaped(_unescaped(folder_name))).otherwise(own_name),
-        }
-    )
+def _file_key() -> Column:
+    return F.xxhash64("file_path").alias("file_key")
+
+
+def _folder_of_parts() -> Column:
+    """The name of the folder of a file that is part of an export; else null."""
+    folder = F.substring_index(F.substring_index("file_path", "/", -2), "/", 1)
+    return F.when(folder.startswith(_PARTS_PREFIX), folder)
+
+
+def _export() -> Column:
+    """The path of the export that a file is or belongs to."""
+    return F.nvl2(_folder_of_parts(), F.regexp_replace("file_path", "/[^/]*$", ""), "file_path")
+
+
+def _file_name() -> Column:
+    """The name of that export. A partition value is escaped once in the folder's name and once more in its URI."""
+    value = F.substr(_folder_of_parts(), F.lit(len(_PARTS_PREFIX) + 1))
+    of_parts = F.when(value == _EMPTY_NAME, "").otherwise(_unescaped(value))
+    return _unescaped(F.coalesce(of_parts, F.substring_index("file_path", "/", -1)))
 
 
 def _position(column: str) -> str:

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType
 
 from loanrisk.functions.status import STATUS, cohort
-from loanrisk.schema import LOAN_SCHEMA
+from loanrisk.schema import LOAN_SCHEMA, QUARANTINE_SCHEMA
 from loanrisk.sources.book import BOOK, book_overview, start_book
 from loanrisk.sources.csv_exports import CsvExports, stream_lines
 from loanrisk.sources.store import Draft, Store
@@ -15,15 +15,15 @@ from loanrisk.sources.tables import read_loans, stream_feed
 from loanrisk.streaming.delivery import follow
 
 
-def follow_exports(lines: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
+def follow_exports(
+    lines: DataFrame, store: Store, interval: str | None = None, ignore_ids: bool = False
+) -> StreamingQuery:
     """Append the records of arriving CSV files to ``loans``, and their unreadable lines to ``quarantine``."""
     loans = StructType([StructField("file_name", StringType()), *LOAN_SCHEMA])
-    store.declare(loans=loans, quarantine=StructType.fromDDL("file_name string, reason string, line string"))
+    store.declare(loans=loans, quarantine=QUARANTINE_SCHEMA)
 
     def ingest(batch: DataFrame, draft: Draft) -> None:
-        exports = CsvExports(batch)
-        draft.append("loans", exports.loans(loans.names))
-        draft.append("quarantine", exports.rejected_lines())
+        CsvExports(batch, ignore_ids).append_to(draft, loans.names)
 
     return follow(lines, store, ingest, interval)
 
@@ -34,10 +34,12 @@ def follow_book(loans: DataFrame, feed: DataFrame, store: Store, interval: str |
     return follow(feed, store, lambda batch, draft: BOOK.add(draft, batch), interval)
 
 
-def stream_csv_ingest(spark: SparkSession, csv_folder: str, output: str | None = None) -> DataFrame:
+def stream_csv_ingest(
+    spark: SparkSession, csv_folder: str, output: str | None = None, ignore_ids: bool = False, in_parts: bool = False
+) -> DataFrame:
     """Load the exports that have landed in a folder since the last run, and list all loans loaded so far."""
     store = Store(spark, output)
-    follow_exports(stream_lines(spark, csv_folder), store).awaitTermination()
+    follow_exports(stream_lines(spark, csv_folder, in_parts), store, ignore_ids=ignore_ids).awaitTermination()
     return store.read("loans").select(
         "file_name", "id", cohort().alias("cohort"), STATUS, "loan_amnt", "emp_title", "revol_util", "total_acc"
     )

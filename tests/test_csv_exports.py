@@ -7,16 +7,19 @@ import pytest
 
 from loanrisk import cli
 from loanrisk.feature_sets import REQUIRED_COLUMNS
+from loanrisk.operators import joins
 from loanrisk.plans import exports
 from loanrisk.plans.common_sql import WITH_BOOK
+from loanrisk.runtime.workspace import materialize
 from loanrisk.schema import LOAN_SCHEMA
-from loanrisk.sources.csv_exports import CsvExports
+from loanrisk.sources import csv_exports
+from loanrisk.sources.csv_exports import CsvExports, read_lines, rejected_lines
 from loanrisk.sources.store import Store
 from loanrisk.sources.tables import read_loans
 from loanrisk.streaming.ingest import stream_csv_ingest
 from tests.brute_force import Book
 from tests.builders import frame, loan, write_csv, write_tables
-from tests.support import assert_matches_sql, assert_same_rows, rows_of
+from tests.support import assert_matches_sql, assert_same_rows, rows_of, steps_after
 
 BROKEN_FILES = {
     "mixed.csv": "\n".join(
@@ -101,7 +104,7 @@ def test_broken_lines_are_quarantined_and_a_rerun_adds_nothing(spark, broken_fol
 def test_splitting_files_anywhere_changes_nothing(spark, broken_folder, configured):
     def outcome():
         read = CsvExports.read(spark, broken_folder)
-        return rows_of(read.loans()), rows_of(read.rejected_lines())
+        return rows_of(read.loans()), rows_of(rejected_lines(read.parsed()))
 
     whole = outcome()
     with configured({"spark.sql.files.maxPartitionBytes": "4"}):
@@ -131,6 +134,35 @@ def test_types_are_inferred_from_all_accepted_values(spark, broken_folder):
     ]
 
 
+def test_all_columns_can_be_read_in_their_inferred_types(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('id,rate,a.b\n1,5,"x ""y"""\n2, 1e1 ,\n')
+    (tmp_path / "b.csv").write_text("big,id,rate\n3000000000,3,-Infinity\n")
+    table = CsvExports.read(spark, str(tmp_path)).typed_table()
+    assert table.dtypes == [("a.b", "string"), ("big", "bigint"), ("id", "int"), ("rate", "double")]
+    assert rows_of(table) == [(None, None, 2, 10.0), (None, 3000000000, 3, float("-inf")), ('x "y"', None, 1, 5.0)]
+
+
+def test_lines_are_neither_sorted_nor_shuffled_with_up_to_a_million_files(spark, tmp_path, monkeypatch, configured):
+    n_files, plans = 100, []
+    for number in range(n_files):
+        write_csv(tmp_path / f"an_export_with_a_long_name_{number}.csv", [loan()])
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", joins.MAX_BROADCAST_BYTES * n_files // 1_000_000)
+    monkeypatch.setattr(csv_exports, "materialize", lambda rows: plans.append(rows) or materialize(rows))
+    with configured({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        parsed = CsvExports(read_lines(spark, str(tmp_path))).parsed()
+        (for_headers,), (for_records,) = (steps_after(rows, "FileScan text") for rows in (*plans, parsed))
+    assert set(for_headers[: for_headers.index("Exchange")]) == {"Project", "ObjectHashAggregate"}
+    assert set(for_records) <= {"Project", "Filter", "BroadcastHashJoin", "AdaptiveSparkPlan"}
+
+
+def test_a_backlog_of_files_is_loaded_in_limited_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_exports, "MAX_BATCH_BYTES", 1)
+    for number in range(2):
+        write_csv(tmp_path / "in" / f"{number}.csv", [loan(id=number)])
+    assert stream_csv_ingest(spark, str(tmp_path / "in"), str(tmp_path / "out")).count() == 2
+    assert Store(spark, str(tmp_path / "out")).current().notes["last_batch"] == 1
+
+
 def test_long_fields_compressed_files_and_exports_in_parts_are_read_whole(spark, tmp_path):
     note = 'a "quoted", word ' * 20_000
     write_csv(tmp_path / "long.csv", [loan(id=1, description=note)])
@@ -154,7 +186,7 @@ def test_an_export_without_ids_can_be_read(spark, tmp_path):
     anonymous = CsvExports.read(spark, str(tmp_path / "anonymous.csv"), ignore_ids=True)
     assert_same_rows(anonymous.loans().select(*REQUIRED_COLUMNS), frame(spark, loans).select(*REQUIRED_COLUMNS))
     assert anonymous.loans().select("id").distinct().count() == 2
-    assert anonymous.rejected_lines().isEmpty()
+    assert rejected_lines(anonymous.parsed()).isEmpty()
 
 
 def test_the_class_profile_describes_the_exported_book(spark, exported):
@@ -192,7 +224,26 @@ def test_the_report_covers_nine_models_and_all_usable_loans(spark, exported, tmp
         assert row.recall == row.tp / row.n_test_late and row.half_f1 == pytest.approx(row.f1 / 2)
         assert row.n_late + row.n_repay == row.n_scored == len(book.open())
     published = Store(spark, str(tmp_path)).current()
-    assert published.names() == ["classes", "confusions", "forecast", "metrics", "row_counts", "vocabulary"]
+    assert published.names() == "classes confusions forecast metrics rejected_lines row_counts vocabulary".split()
+    assert published.read("rejected_lines").isEmpty()
+
+
+def test_the_report_counts_rejected_lines_by_reason(spark, tmp_path):
+    write_csv(tmp_path / "in" / "good.csv", [loan(id=number) for number in range(10)])
+    (tmp_path / "in" / "mixed.csv").write_text(BROKEN_FILES["mixed.csv"])
+    exports.loan_risk_report(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    assert rows_of(Store(spark, str(tmp_path / "out")).read("rejected_lines")) == [("id", 5), ("quoting", 4)]
+
+
+def test_jobs_take_an_export_without_ids_only_on_request(spark, tmp_path):
+    write_csv(tmp_path / "anonymous.csv", [loan(dti="1"), loan(dti="2")], list(REQUIRED_COLUMNS))
+    path = str(tmp_path)
+    with pytest.raises(ValueError, match="columns id; .*--ignore-ids"):
+        exports.loan_risk_report(spark, path)
+    assert [exports.csv_ingest(spark, path, ignore_ids=ignored).count() for ignored in (False, True)] == [0, 2]
+    assert rows_of(exports.csv_file_audit(spark, path, ignore_ids=True)) == [("anonymous.csv", 2, 2, 0, 0, 0, 0, "")]
+    assert ("dti", "int", 2, 0) in rows_of(exports.csv_schema_inference(spark, path, ignore_ids=True))
+    assert ("rows", "raw", 2, None) in rows_of(exports.csv_class_profile(spark, path, ignore_ids=True))
 
 
 def test_the_report_names_the_columns_that_no_header_has(spark, tmp_path):
