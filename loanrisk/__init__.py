@@ -1,3 +1,10 @@
 """Credit-risk analytics on loan books: cleaning, features, classifiers and repayment forecasts."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Code that runs in tasks travels with each job, so executors do not need this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -7,18 +7,14 @@ depend on the scales, and needs about a dozen passes over the rows.
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 # A fit ends when a further step would lower the mean loss by less than the tolerance.
 MAX_ITERATIONS = 100
 TOLERANCE = 1e-6

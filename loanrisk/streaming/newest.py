@@ -2,17 +2,13 @@
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 # Ids that differ only in this many low bits share one entry of the state, and with it one call into Python.
 _ID_BITS_PER_ENTRY = 10
 
