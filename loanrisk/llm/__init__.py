@@ -1,11 +1 @@
-"""Operators that prepare text corpora for training language models.
-
-Nothing else in the library imports this package. Its task-side code travels with each job, so executors need
-NumPy, Arrow and the tokenizer libraries, but not the package itself.
-"""
-
-import sys
-
-from pyspark import cloudpickle
-
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+"""Operators that prepare text corpora for training language models. Nothing else in the library imports them."""

@@ -76,11 +76,12 @@ class QualityModel:
 
     def score(self) -> Column:
         """The probability that the whole of the column ``text`` is good prose; 0 if it is null or has no words."""
+        weights, intercept = self.weights, self.intercept
 
         def score_texts(texts: pa.Array) -> pa.Array:
             prose = Prose(texts)
             numbers, values = prose.features()
-            margins = self.intercept + np.bincount(numbers.owners, self.weights[numbers.values] * values, len(texts))
+            margins = intercept + np.bincount(numbers.owners, weights[numbers.values] * values, len(texts))
             return pa.array((prose.n_words > 0) / (1 + np.exp(-margins)))
 
         return per_text(score_texts, "double")
