@@ -40,8 +40,12 @@ class LabelModel:
                 break
         return model
 
+    @property
+    def prior_log_odds(self) -> float:
+        return float(np.log(self.good_share / (1 - self.good_share)))
+
     def posterior(self, votes: np.ndarray) -> np.ndarray:
         """The probability that a text with each pattern of votes is good."""
         on_bad, on_good = self.accuracies
         evidence = (votes == GOOD) @ np.log(on_good / (1 - on_bad)) + (votes == BAD) @ np.log((1 - on_good) / on_bad)
-        return 1 / (1 + np.exp(-evidence) * (1 - self.good_share) / self.good_share)
+        return 1 / (1 + np.exp(-evidence - self.prior_log_odds))

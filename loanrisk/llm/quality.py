@@ -13,44 +13,42 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import StructType
 
-from loanrisk.llm.arrays import sliced
-from loanrisk.llm.frames import per_text, put_back, set_aside, valid_text, written
+from loanrisk.llm.arrays import ranges, sliced
+from loanrisk.llm.frames import per_text, put_back, set_aside, valid_text
 from loanrisk.llm.label_model import LabelModel
 from loanrisk.llm.quality_signals import LABELLERS, N_FEATURES, Labeller, Prose
 
-MAX_TRAINING_TEXTS = 20_000
+SAMPLE_BYTES = 2**25
 MIN_SCORE = 0.5
 
 # The patterns of votes are counted in one place, and there are up to 3 ** MAX_LABELLERS of them.
 MAX_LABELLERS = 12
 
-_PENALTY = 1e-4
-_MAX_ITERATIONS = 30
+# Gradient descent. Feature vectors have a bounded length, so one step size suits every corpus.
+_N_STEPS = 3000
+_TEXTS_PER_STEP = 32
+_STEP_SIZE = 2.0
 
 
 @dataclass(frozen=True)
 class QualityModel:
-    """The scorer's weight for each hashed feature, and the label model that taught it."""
+    """The scorer's weight for each hashed feature, and the label model, whose prior is its intercept."""
 
     weights: np.ndarray
-    intercept: float
     label_model: LabelModel
 
     @classmethod
     def fit(
-        cls, docs: DataFrame, labellers: Sequence[Labeller] = LABELLERS, max_training_texts: int = MAX_TRAINING_TEXTS
+        cls, docs: DataFrame, labellers: Sequence[Labeller] = LABELLERS, sample_bytes: int = SAMPLE_BYTES
     ) -> QualityModel:
-        """Fit the label model on the votes for all texts, and the scorer on about ``max_training_texts`` of them.
+        """Fit the label model on the votes for all texts, and the scorer on a sample of about ``sample_bytes``.
 
-        That sample is drawn by a hash of the text. Copies of a text count once in both fits, so that a large group
-        of them teaches no more than any other text. Without any votes the scorer is undecided, at 0.5.
+        The sample holds whole texts, drawn by their hash, and only its features leave the executors. Copies of a text
+        count once in both fits, so that a large group of them teaches no more than any other text. Without any words
+        the scorer is undecided, at 0.5.
         """
         if not 0 < len(labellers) <= MAX_LABELLERS:
             raise ValueError(f"there must be from 1 to {MAX_LABELLERS} labellers")
@@ -58,25 +56,22 @@ class QualityModel:
         def vote(texts: pa.Array) -> pa.Array:
             return pa.array(_votes(Prose(texts), labellers).tolist(), pa.list_(pa.int8()))
 
-        voted = docs.select(F.xxhash64("text"), per_text(vote, "array<tinyint>").alias("votes")).distinct()
-        patterns = sorted(voted.groupBy("votes").count().collect())
-        counts = np.array([count for _, count in patterns], float)
-        label_model = LabelModel.fit(np.reshape([votes for votes, _ in patterns], (-1, len(labellers))), counts)
+        texts = docs.select(F.xxhash64("text").alias("hash"), valid_text().alias("text"))
+        votes = per_text(vote, "array<tinyint>").alias("votes")
+        voted = texts.select("hash", F.octet_length("text").alias("n_bytes"), votes).distinct()
+        patterns = sorted(voted.groupBy("votes").agg(F.count("*").alias("n"), F.sum("n_bytes").alias("size")).collect())
+        matrix = np.reshape([pattern.votes for pattern in patterns], (-1, len(labellers)))
+        label_model = LabelModel.fit(matrix, np.array([pattern.n for pattern in patterns], float))
 
-        draw = F.shiftrightunsigned(F.xxhash64("text"), 11) / 2.0**53
-        sample = docs.where(draw < max_training_texts / max(counts.sum(), 1)).select(valid_text().alias("text"))
-        layout = StructType().add("label", "double").add("weight", "double").add("features", VectorUDT())
+        share = sample_bytes / max(sum(pattern.size for pattern in patterns), 1)
+        sample = texts.where(F.shiftrightunsigned("hash", 11) < share * 2.0**53).distinct()
         label = partial(_examples, labellers=labellers, label_model=label_model)
-        examples = written(sample.distinct().mapInArrow(label, layout))
-        if examples.isEmpty():
-            return cls(np.zeros(N_FEATURES), 0.0, label_model)
-        learner = LogisticRegression(weightCol="weight", regParam=_PENALTY, standardization=False)
-        scorer = learner.setMaxIter(_MAX_ITERATIONS).fit(examples)
-        return cls(scorer.coefficients.toArray(), scorer.intercept, label_model)
+        examples = sample.mapInArrow(label, "hash long, good double, numbers array<int>, values array<float>").toArrow()
+        return cls(_fit_weights(examples.sort_by("hash"), label_model.prior_log_odds), label_model)
 
     def score(self) -> Column:
         """The probability that the whole of the column ``text`` is good prose; 0 if it is null or has no words."""
-        weights, intercept = self.weights, self.intercept
+        weights, intercept = self.weights, self.label_model.prior_log_odds
 
         def score_texts(texts: pa.Array) -> pa.Array:
             prose = Prose(texts)
@@ -109,15 +104,30 @@ def _votes(prose: Prose, labellers: Sequence[Labeller]) -> np.ndarray:
 def _examples(
     batches: Iterator[pa.RecordBatch], labellers: Sequence[Labeller], label_model: LabelModel
 ) -> Iterator[pa.RecordBatch]:
-    """Each text with votes as a good and as a bad example, weighted by its posterior unless that is negligible."""
-    vector = to_arrow_type(VectorUDT.sqlType())
+    """The features of each text that has words, and its posterior probability of being ``good``."""
     for batch in sliced(batches):
         prose = Prose(batch["text"])
         votes, (numbers, values) = _votes(prose, labellers), prose.features()
-        sparse = [np.zeros(batch.num_rows, np.int8), np.full(batch.num_rows, N_FEATURES, np.int32)]
-        sparse += [pa.ListArray.from_arrays(numbers.offsets, part) for part in (numbers.values, values)]
-        features = pa.StructArray.from_arrays(sparse, vector.names).cast(vector)
-        good = label_model.posterior(votes)
-        for label, weights in enumerate((1 - good, good)):
-            examples = pa.record_batch({"label": np.full_like(good, label), "weight": weights, "features": features})
-            yield examples.filter(votes.any(axis=1) & (weights > 1e-3))
+        examples = {
+            "hash": batch["hash"],
+            "good": label_model.posterior(votes),
+            "numbers": pa.ListArray.from_arrays(numbers.offsets, numbers.values.astype(np.int32)),
+            "values": pa.ListArray.from_arrays(numbers.offsets, values.astype(np.float32)),
+        }
+        yield pa.record_batch(examples).filter(prose.n_words > 0)
+
+
+def _fit_weights(examples: pa.Table, intercept: float) -> np.ndarray:
+    """The weights of a logistic regression on soft labels, by stochastic gradient descent."""
+    weights = np.zeros(N_FEATURES)
+    if not examples.num_rows:
+        return weights
+    good, offsets = examples["good"].to_numpy(), examples["numbers"].combine_chunks().offsets.to_numpy()
+    numbers, values = (examples[name].combine_chunks().values.to_numpy() for name in ("numbers", "values"))
+    for texts in np.random.default_rng(0).integers(len(good), size=(_N_STEPS, _TEXTS_PER_STEP)):
+        lengths = offsets[texts + 1] - offsets[texts]
+        cells, owners = ranges(offsets[texts], lengths), np.repeat(np.arange(len(texts)), lengths)
+        margins = intercept + np.bincount(owners, weights[numbers[cells]] * values[cells], len(texts))
+        pulls = (good[texts] - 1 / (1 + np.exp(-margins))) * (_STEP_SIZE / len(texts))
+        np.add.at(weights, numbers[cells], pulls[owners] * values[cells])
+    return weights

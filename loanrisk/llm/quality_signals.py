@@ -14,6 +14,9 @@ from loanrisk.llm.label_model import ABSTAIN, BAD, GOOD
 
 N_FEATURES = 2**16
 
+# Shares among a handful of words say little. The features of a text with this many count half.
+_FEW_WORDS = 5
+
 # Frequent function words of English, German, French and Spanish.
 _FUNCTION_WORDS = """
     the of and to in a is that it for with as was on be by at this from are
@@ -94,7 +97,7 @@ class Prose:
         cells, counts = np.unique(self._owners * N_FEATURES + numbers, return_counts=True)
         owners, numbers = np.divmod(cells, N_FEATURES)
         offsets = np.searchsorted(owners, np.arange(len(self.n_words) + 1))
-        return Packed(numbers, offsets), np.sqrt(counts / self.n_words[owners])
+        return Packed(numbers, offsets), np.sqrt(counts * self.n_words[owners]) / (self.n_words[owners] + _FEW_WORDS)
 
     def _in_text(self) -> np.ndarray:
         """Hashes that are equal for the same word in the same text."""

@@ -24,9 +24,9 @@ def test_the_label_model_recovers_accuracies_and_beats_a_majority_vote():
 
 def test_a_model_fitted_on_a_sample_of_other_documents_agrees_with_held_out_labels(spark, sample_dir):
     docs, labels = (jobs.read_table(spark, sample_dir, name) for name in ("documents", "labels"))
-    model = QualityModel.fit(docs.join(labels, "doc_id", "left_anti"), max_training_texts=400)
+    model = QualityModel.fit(docs.join(labels, "doc_id", "left_anti"), sample_bytes=1_000_000)
     judged = score_quality(docs.join(labels, "doc_id"), model).toPandas()
-    assert judged[judged.quality == 1].kept.mean() >= 0.99 and judged[judged.quality == 0].kept.mean() <= 0.1
+    assert judged[judged.quality == 1].kept.mean() >= 0.99 and judged[judged.quality == 0].kept.mean() <= 0.05
 
 
 def test_a_clean_corpus_is_kept_whole(spark):
