@@ -29,7 +29,7 @@ _LEAF = "replica int, file string, offset long, length long, hash binary, record
 class MerkleForest:
     """The trees of all files in all replicas, as written tables.
 
-    ``levels`` run from the offset ranges up to the roots, with the columns ``replica``, ``file``, ``node`` and ``hash``.
+    ``levels`` run from the offset ranges up to the roots, each with ``replica``, ``file``, ``node`` and ``hash``.
     """
 
     replicas: list[str]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import string
 from collections.abc import Callable, Iterator, Sequence
+from itertools import starmap
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -55,7 +56,7 @@ def find_spans(text: str, transducers: Sequence[Transducer] = TRANSDUCERS) -> li
     normalized, spans = Normalized(text, transducers), []
     for kind, detect in DETECTORS.items():
         plain = set(detect(text))
-        revealed = {normalized.source_span(*span) for span in detect(normalized.text)} if normalized.text != text else ()
+        revealed = starmap(normalized.source_span, detect(normalized.text)) if normalized.text != text else ()
         spans += [Span(kind, *span, span not in plain) for span in sorted(plain.union(revealed))]
     return spans
 

@@ -27,7 +27,7 @@ def test_any_two_substitutions_in_a_window_are_tolerated_and_no_three(spark):
     rng = random.Random(0)
     item = words(rng, 13)
     changes = [*combinations(range(13), 2), *combinations(range(13), 3)]
-    quotes = [", ".join("other" if n in changed else word.upper() for n, word in enumerate(item)) for changed in changes]
+    quotes = [", ".join("other" if n in each else word.upper() for n, word in enumerate(item)) for each in changes]
     docs = documents(spark, [f"{prose(rng, n % 4)} {quote}" for n, quote in enumerate(quotes)])
     result = find_contamination(docs, documents(spark, [" ".join(item)], ITEMS))
     assert "Python" not in plan_of(result)
@@ -66,7 +66,7 @@ def test_odd_rows(spark, odd_docs, odd_texts, no_docs, by_tag):
 def test_the_job_flags_every_document_that_quotes_an_item_and_few_others(spark, sample_dir):
     docs, items = (jobs.read_table(spark, sample_dir, name).collect() for name in ("documents", "benchmark"))
     quoting = {doc.doc_id for doc in docs if any(item.text in doc.text for item in items)}
-    flagged = {row.doc_id: row.item_ids for row in jobs.benchmark_overlap(spark, sample_dir).collect() if row.contaminated}
+    flagged = {row.doc_id: row.item_ids for row in jobs.benchmark_overlap(spark, sample_dir).collect() if row.item_ids}
     assert quoting and quoting <= flagged.keys()
     texts, item_texts = {doc.doc_id: doc.text for doc in docs}, dict(items)
     assert all(overlaps(texts[n], item_texts[int(item)]) for n, found in flagged.items() for item in found.split(","))

@@ -12,8 +12,8 @@ from loanrisk.llm import jobs
 from loanrisk.llm.deobfuscation import Normalized
 from loanrisk.llm.pii import find_personal_data, find_spans
 
-PIECES = [*"@@..  -+(_a1", "25", "256", "1.2.3", "b.c", "4111 1111 1111 1111", "+49 30 123456", "[at]", " two", "​"]
-JUMBLES = st.lists(st.sampled_from([*PIECES, "１", "İ", "😀", " dot ", "ﬁ"]), max_size=25).map("".join)
+PIECES = [*"@@..  -+(_a1", "25", "256", "1.2.3", "b.c", "4111 1111 1111 1111", "+49 30 123456", "[at]", " two"]
+JUMBLES = st.lists(st.sampled_from([*PIECES, "\u200b", "１", "İ", "😀", " dot ", "ﬁ"]), max_size=25).map("".join)
 
 
 def plain_spans(text):
@@ -52,7 +52,7 @@ def test_plain_spans_follow_their_definitions_and_offsets_lead_back_to_the_sourc
         ("email", "jo dot doe at mail dot example dot org"),
         ("email", "jo @ example.org"),
         ("email", "jо＠ехample．org"),
-        ("email", "jo@​example­.org"),
+        ("email", "jo@\u200bexample\u00ad.org"),
         ("ip", "192[.]0[.]2[.]17"),
         ("ip", "one nine two dot zero dot two dot 17"),
         ("card", "four one one one 1111 1111 ONE-one-one-one"),
@@ -61,7 +61,7 @@ def test_plain_spans_follow_their_definitions_and_offsets_lead_back_to_the_sourc
     ],
 )
 def test_a_disguise_is_reported_as_exactly_its_source_characters(kind, disguised):
-    text = f"İ 😀 ﬁve​ [dot] seven… write: {disguised}; thanks"
+    text = f"İ 😀 ﬁve\u200b [dot] seven… write: {disguised}; thanks"
     assert [(span.kind, text[span.start : span.end], span.disguised) for span in find_spans(text)] == [
         (kind, disguised, True)
     ]

@@ -82,7 +82,8 @@ def test_a_sort_needs_less_memory_than_even_its_result(tmp_path):
 def test_removal_equals_brute_force_even_when_a_popular_passage_is_spread(spark, width, shard_bytes):
     rng = random.Random(0)
     popular, other = prose(rng, 40), prose(rng, 200)
-    texts = [f"{prose(rng, 3)} {reworded(rng, popular, n % 2)} {rng.choice(['x', 'y', prose(rng, 3)])}" for n in range(60)]
+    endings = [rng.choice(["x", "y", prose(rng, 3)]) for _ in range(60)]
+    texts = [f"{prose(rng, 3)} {reworded(rng, popular, n % 2)} {ending}" for n, ending in enumerate(endings)]
     texts += [other, other[:300], other[250:], reworded(rng, other, 9), "a" * 49, "a" * 50, "a" * 700, "ab" * 200]
     texts += ["0123456789" * 5, "é" * 30, "©" + "é" * 24 + "è", "q" * 25 + "r" * 25, "q" * 25, "r" * 25]
     rng.shuffle(texts)

@@ -14,8 +14,8 @@ from tests.llm.corpus import documents
 
 # Special strings, contractions, unusual spaces, and letters whose lower case or composition depends on context.
 PIECES = [
-    *"<|endoftext|> <|startoftext|> <|ENDOFTEXT|> <| 's 'LL ' Word 2024 ... ΟΔΟΣ İ ß ǅ é ́ 漢字 😀 ½".split(),
-    *"  \n\t\r\x00\x1c\x85\xa0 ​가Å\U00010d50",
+    *"<|endoftext|> <|startoftext|> <|ENDOFTEXT|> <| 's 'LL ' Word 2024 ... ΟΔΟΣ İ ß ǅ e\u0301 \u0301 漢字 😀 ½".split(),
+    *"  \n\t\r\x00\x1c\x85\xa0\u2003\u200b\u1100\u1161\u212b\U00010d50",
 ]
 
 
@@ -24,8 +24,8 @@ def path_of(name):
 
 
 def library_counts(name, texts):
-    encodings = Tokenizer.from_file(path_of(name)).encode_batch([text or "" for text in texts], add_special_tokens=False)
-    return [len(encoding) for encoding in encodings]
+    tokenizer = Tokenizer.from_file(path_of(name))
+    return [len(tokenizer.encode(text or "", add_special_tokens=False)) for text in texts]
 
 
 def jumbles(n_texts):
