@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanrisk.llm.decontamination import drop_contaminated
-from loanrisk.llm.frames import written
 from loanrisk.llm.jobs import read_table
 from loanrisk.llm.lines import drop_repeated_lines
 from loanrisk.llm.minhash import drop_near_duplicates
 from loanrisk.llm.mixing import cyclic_weights, take_mix
 from loanrisk.llm.quality import drop_low_quality
+from loanrisk.runtime.files import Files
+from loanrisk.runtime.workspace import new_folder, scratch_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,8 +55,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents`` of a data folder."""
+    """Apply all stages to the table ``documents`` of a data folder. A stage's working tables go when it ends."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = written(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        folder = new_folder(spark, name)
+        with scratch_scope(spark):
+            stage(spark, docs, sf_dir).write.parquet(folder)
+        Files(spark, folder).remove_on_exit(folder)
+        docs = spark.read.parquet(folder)
     return docs
