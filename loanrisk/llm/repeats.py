@@ -30,6 +30,7 @@ from loanrisk.llm.collisions import shared_keys
 from loanrisk.llm.external import Scratch, Spool
 from loanrisk.llm.frames import document_key, lookup, put_back, set_aside, written
 from loanrisk.llm.induced_sort import sort_suffixes
+from loanrisk.operators.joins import salted_join
 from loanrisk.runtime.workspace import shared_folder
 
 MIN_BYTES = 50
@@ -74,9 +75,9 @@ def remove_repeats(
     judge = partial(_judge_shard, min_bytes=min_bytes, scratch=scratch)
     judged = written(_in_shards(pieces, shard_bytes).mapInArrow(judge, f"{_STRETCH}, contested binary"))
     repeats = judged.where("contested IS NULL").drop("contested")
-    repeats = repeats.unionByName(_lost_contests(judged.where("contested IS NOT NULL"), min_bytes))
+    repeats = repeats.unionByName(_lost_contests(judged.where("contested IS NOT NULL").distinct(), min_bytes))
 
-    rows = lookup(rows, written(_merged_spans(repeats, min_bytes)), "doc", "left")
+    rows = salted_join(rows, _merged_spans(repeats, min_bytes), "doc", "left")
     rows = rows.withColumns({"spans": F.coalesce("spans", F.array()), "bytes": F.expr("binary(coalesce(text, ''))")})
     gaps = """zip_with(array_prepend(spans.end, 0), array_append(spans.start, length(bytes)),
                        (start, end) -> string(substring(bytes, start + 1, end - start)))"""
@@ -103,7 +104,8 @@ def _shared_pieces(texts: DataFrame, min_bytes: int) -> DataFrame:
     stretches = by_document.mapInArrow(_join_stretches, f"{_STRETCH}, first_owner long")
     stretches = stretches.groupBy(F.expr(_DOC)).agg(F.collect_set(F.struct("start", "n_windows", "first_owner")))
 
-    cut = lookup(texts, written(stretches.toDF("doc", "stretches")), "doc")
+    # Most documents share some passage, so tables by document are never worth measuring for a broadcast.
+    cut = salted_join(texts, stretches.toDF("doc", "stretches"), "doc")
     cut = cut.select("doc.*", "text", F.inline("stretches"))
     piece = F.substring("text", F.col("start") + 1, F.col("n_windows") + (min_bytes - 1))
     return written(cut.withColumns({"text": piece, "number": F.monotonically_increasing_id()}))
