@@ -65,6 +65,7 @@ def run_job(arguments: Sequence[str] | None = None) -> None:
     parser.add_argument("path", help="the data folder or, for the CSV jobs, the exports")
     parser.add_argument("--output", help="the folder for the result and for whatever else the job stores")
     parser.add_argument("--models", help="for forecasts: the output of model_save_and_score, to use instead of a fit")
+    parser.add_argument("--history", help="for csv_forecast_export without --models: the data folder to fit on")
     parser.add_argument("--ignore-ids", action="store_true", help="for exports whose id column is absent or empty")
     options = parser.parse_args(arguments)
     job = available[options.job]
@@ -73,7 +74,7 @@ def run_job(arguments: Sequence[str] | None = None) -> None:
         parser.error(f"{options.job} cannot use saved models")
 
     store = Store(get_session(), options.output)
-    offered = {"output": store.root, "models": options.models, "ignore_ids": options.ignore_ids}
+    offered = {**vars(options), "output": store.root}
     result = job(store.spark, options.path, **{name: offered[name] for name in offered.keys() & parameters.keys()})
     store.publish(**{options.job: result}).read(options.job).show(SHOWN_ROWS, truncate=False)
     print(f"The results are in {store.root}")

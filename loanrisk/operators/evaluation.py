@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from loanrisk.functions.columns import as_rows
 from loanrisk.functions.metrics import CONFUSION, f1, precision
+from loanrisk.operators.joins import lookup_join
 from loanrisk.operators.running import running_totals
+from loanrisk.runtime.workspace import materialize
 
 TALLY = ("n_late", "n_other")
 
@@ -102,6 +104,36 @@ def areas_under(curve: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
+def paired_areas(tallies: DataFrame, by: Sequence[str], first: str, second: str) -> DataFrame:
+    """The ROC areas of two scores on the same written tallies, and DeLong's standard error of their difference.
+
+    A loan's *placement* is the share of the other class that a score puts on the right side of it, ties counting
+    half. An area is the mean placement of either class, and the error follows from how the two placements differ.
+    """
+    for score in (first, second):
+        curve = threshold_curve(tallies.select(*by, F.col(score).alias("score"), *TALLY), by)
+        placements = F.struct(
+            F.expr("try_divide(tn + n_other / 2, fp + tn) AS n_late"),
+            F.expr("try_divide(tp - n_late / 2, tp + fn) AS n_other"),
+        )
+        places = materialize(curve.select(F.struct(*by, "threshold").alias("at"), placements.alias(score)))
+        at = F.struct(*by, F.col(score).alias("threshold"))
+        tallies = lookup_join(tallies.withColumn("at", at).drop(score), places, "at").drop("at")
+
+    def mean(value: Column, count: str) -> Column:
+        return F.try_divide(F.sum(value * F.col(count)), F.sum(count))
+
+    def variance_of_mean(count: str) -> Column:
+        gap = F.col(first)[count] - F.col(second)[count]
+        return F.try_divide(F.abs(mean(gap * gap, count) - mean(gap, count) ** 2), F.sum(count) - 1)
+
+    return tallies.groupBy(*by).agg(
+        *sum_tallies(),
+        *(mean(F.col(score)["n_late"], "n_late").alias(f"{score}_roc") for score in (first, second)),
+        F.sqrt(sum(map(variance_of_mean, TALLY))).alias("std_error"),
+    )
+
+
 def best_f1_point() -> Column:
     """An aggregate over a ``threshold_curve``: its point with the best F1, the strictest on ties."""
     return F.max_by(F.struct("threshold", *CONFUSION), F.struct(f1(), "threshold"))

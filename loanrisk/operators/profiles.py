@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from loanrisk.feature_sets import CATEGORIES
 from loanrisk.functions.columns import as_rows, named
 from loanrisk.functions.status import LATE, STATUS, is_history, is_late, is_open, outcome
-from loanrisk.functions.values import issue_year
+from loanrisk.functions.values import is_finite, issue_year
 from loanrisk.operators.changes import VERSION, latest
 from loanrisk.operators.cleaning import feature_value
 from loanrisk.operators.cohorts import both_cohorts
@@ -18,6 +18,8 @@ from loanrisk.operators.frames import for_sketching
 from loanrisk.operators.quantiles import approximate_quantiles, exact_medians
 from loanrisk.operators.running import running_totals
 
+_CELL = "struct<column_name: string, stored_type: string, number: double, length: int>"
+
 
 def zip_areas(loans: DataFrame) -> DataFrame:
     """Past lateness, open loans, members and the median debt ratio of each zip prefix."""
@@ -99,6 +101,33 @@ def summarize_features(rows: DataFrame, by: str, features: Sequence[str]) -> Dat
     )
 
 
+def summarize_columns(table: DataFrame) -> DataFrame:
+    """For a table of a file name and then texts and numbers: per file and column, its values' count and extent."""
+    columns = table.dtypes[1:]
+    cells = [
+        F.struct(
+            F.lit(name),
+            F.lit(kind),
+            F.lit(None) if kind == "string" else F.col(f"value_{position}").cast("double"),
+            F.length(f"value_{position}") if kind == "string" else F.lit(None),
+        ).cast(_CELL)
+        for position, (name, kind) in enumerate(columns)
+    ]
+    finite = F.when(is_finite("number"), F.col("number"))
+    return (
+        table.toDF("file_name", *(f"value_{position}" for position in range(len(columns))))
+        .select("file_name", F.inline(F.array(*cells).cast(f"array<{_CELL}>")))
+        .groupBy("file_name", "column_name", "stored_type")
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.count(F.coalesce("number", "length")).alias("n_values"),
+            F.min(finite).alias("min_number"),
+            F.max(finite).alias("max_number"),
+            F.sum("length").alias("n_chars"),
+        )
+    )
+
+
 def bin_edges(rows: DataFrame, features: Sequence[str], bins: int) -> DataFrame:
     """The estimated inner edges of equally filled bins for each feature, from one pass."""
     shares = [edge / bins for edge in range(1, bins)]

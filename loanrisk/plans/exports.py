@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from loanrisk.feature_sets import MIXED20, REQUIRED_COLUMNS
 from loanrisk.functions.metrics import metric_report
-from loanrisk.functions.status import HISTORY, STATUS, is_history
+from loanrisk.functions.status import HISTORY, STATUS, is_history, is_open
 from loanrisk.models.comparison import MODEL_KEY, confusion_by_model, metrics_by_threshold
 from loanrisk.models.forecaster import Forecaster
 from loanrisk.models.training import Examples
@@ -18,11 +18,16 @@ from loanrisk.models.trees import DecisionTree
 from loanrisk.operators.cleaning import count_funnel
 from loanrisk.operators.cohorts import count_classes, open_loans
 from loanrisk.operators.forecasts import overall
+from loanrisk.operators.profiles import summarize_columns
 from loanrisk.operators.vocabulary import MODEL_ATTRIBUTES, count_tokens, number_tokens
+from loanrisk.runtime.session import configured
 from loanrisk.runtime.workspace import materialize
 from loanrisk.schema import LOAN_SCHEMA, QUARANTINE_SCHEMA
-from loanrisk.sources.csv_exports import CsvExports, accepted, rejected_lines
+from loanrisk.sources.csv_exports import BAD_QUOTING, CsvExports, accepted, rejected_lines
 from loanrisk.sources.store import Store
+from loanrisk.sources.tables import read_loans
+
+_CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def csv_file_audit(spark: SparkSession, csv_path: str, ignore_ids: bool = False) -> DataFrame:
@@ -45,6 +50,46 @@ def csv_ingest(spark: SparkSession, csv_path: str, output: str | None = None, ig
     return store.read("loans")
 
 
+def csv_typed_table(spark: SparkSession, csv_path: str, output: str | None = None) -> DataFrame:
+    """Publish all columns of the exports in their inferred types as ``records``, and describe each per file.
+
+    Ids play no part. Badly quoted lines go to ``quarantine``. Headers may differ in case only, and reading such a
+    table needs ``spark.sql.caseSensitive``.
+    """
+    exports = CsvExports.read(spark, csv_path)
+    quarantine = rejected_lines(exports.parsed([STATUS]).where(F.col("rejection.reason") == BAD_QUOTING))
+    with configured(spark, {"spark.sql.caseSensitive": "true"}):
+        published = Store(spark, output).publish(records=exports.typed_table(), quarantine=quarantine)
+        return materialize(summarize_columns(published.read("records")))
+
+
+def csv_forecast_export(
+    spark: SparkSession, csv_path: str, history: str | None = None, models: str | None = None, output: str | None = None
+) -> DataFrame:
+    """Hand every line of the exports back as CSV, with the forecast for its loan or the reason it has none.
+
+    The tree is loaded from ``models``, or else fitted on the book in the data folder ``history``. Ids play no part.
+    """
+    if not (models or history):
+        raise ValueError("a forecast needs saved models, or a data folder with the history to learn from")
+    saved = models and Forecaster.load(Store(spark, models).current())
+    forecaster = saved or Forecaster.fit(read_loans(spark, history))
+    lines = CsvExports.read(spark, csv_path).numbered(REQUIRED_COLUMNS)
+    scored = forecaster.score(lines, keep=["file_name", "record_no", "line", "is_well_quoted", STATUS])
+    state = (
+        F.when(~F.col("is_well_quoted"), "bad_quoting")
+        .when(is_open(), F.when(F.isnull("prediction"), "unusable").otherwise("scored"))
+        .otherwise("not_open")
+    )
+    if_scored = (F.when(state == "scored", F.col(name)).alias(name) for name in ("n_unseen", "forecast"))
+    result = scored.select("file_name", "record_no", state.alias("state"), *if_scored, "line")
+
+    with Store(spark, output).update() as draft, draft.new_artifact("forecast_csv") as folder:
+        result.write.options(**_CSV_DIALECT).csv(folder)
+    written = spark.read.options(**_CSV_DIALECT).csv(folder, result.schema, multiLine=True)
+    return written.drop("line").fillna({"file_name": ""})
+
+
 def csv_class_profile(
     spark: SparkSession, csv_path: str, output: str | None = None, ignore_ids: bool = False
 ) -> DataFrame:

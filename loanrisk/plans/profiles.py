@@ -8,10 +8,11 @@ from loanrisk.functions.split import TRAIN, split_by_id
 from loanrisk.functions.status import OPEN, REPAID_LABEL, STATUS, is_late, is_open, outcome_token
 from loanrisk.operators import profiles
 from loanrisk.operators.categories import late_rates
+from loanrisk.operators.correlations import correlations
 from loanrisk.operators.features import complete_rows, encode, has_features
 from loanrisk.operators.frames import where_computed
 from loanrisk.operators.vocabulary import Vocabulary
-from loanrisk.plans.features import features_numeric13
+from loanrisk.plans.features import features_mixed20, features_numeric13
 from loanrisk.sources.tables import read_feed, read_loans
 
 
@@ -53,6 +54,12 @@ def feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.summarize_features(usable, "loan_group", MIXED20.features)
 
 
+def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlate the 20 features with each other and with lateness, by value and by rank, to show redundant ones."""
+    rows = features_mixed20(spark, data_dir)
+    return correlations(rows.select(*MIXED20.features, is_late().cast("double").alias("late")))
+
+
 def approx_feature_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate 32 equally filled bins per numeric feature, which is as finely as trees can cut it."""
     return profiles.bin_edges(features_numeric13(spark, data_dir), NUMERIC13.features, DEFAULT_BINS)

@@ -3,11 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanrisk.feature_sets import MIXED20
 from loanrisk.functions.metrics import metric_report, precision, rates, recall
+from loanrisk.functions.status import is_late
 from loanrisk.functions.values import token
+from loanrisk.models.logistic import LogisticModel
+from loanrisk.models.training import Examples
 from loanrisk.operators import scorecards
-from loanrisk.operators.evaluation import areas_under, class_curve, evenly_spread
+from loanrisk.operators.evaluation import areas_under, class_curve, evenly_spread, paired_areas, tally
 from loanrisk.operators.scorecards import SCORECARD
+from loanrisk.runtime.workspace import materialize
 from loanrisk.sources.tables import read_loans, read_scorecards, read_scores
 
 
@@ -45,6 +50,18 @@ def curve_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     return areas_under(_curves(spark, data_dir), [SCORECARD])
 
 
+def model_vs_scorecards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test whether the 20-feature regression ranks held-out loans better than each scorecard that scored them."""
+    examples = Examples.from_loans(read_loans(spark, data_dir), [MIXED20])
+    chance = examples.train.fit(LogisticModel.fit_lateness).late_chance()
+    held_out = examples.test.complete(MIXED20).groupBy("id", chance.alias("model")).agg(*tally(is_late()))
+    scores = scorecards.latest_scores(read_scores(spark, data_dir)).withColumnRenamed("score", "scorecard")
+    areas = paired_areas(materialize(held_out.join(scores, "id").drop("id")), [SCORECARD], "scorecard", "model")
+    return areas.selectExpr(
+        SCORECARD, "n_late + n_other AS n_test", "n_late AS n_test_late", "scorecard_roc", "model_roc", "std_error"
+    )
+
+
 def best_f1_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how much F1 each scorecard would gain by moving its cutoff to the best threshold."""
     return scorecards.best_thresholds(_curves(spark, data_dir), read_scorecards(spark, data_dir))

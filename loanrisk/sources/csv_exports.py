@@ -87,7 +87,8 @@ class CsvExports:
         self._files = materialize(_headers(lines))
         self._layouts = _layouts(self._files)
         layout_of_file = self._files.select(_file_key(), "layout", "header_block")
-        placed = lookup_join(lines.where(_is_filled("line")).select("*", _file_key()), layout_of_file, "file_key")
+        filled = lines.where(_is_filled("line")).withColumn("serial", F.monotonically_increasing_id())
+        placed = lookup_join(filled.select("*", _file_key()), layout_of_file, "file_key")
         if ignore_ids:
             loan_id = F.when(F.col("line") != F.col("header"), F.xxhash64("line"))
         else:
@@ -119,16 +120,31 @@ class CsvExports:
         That is null for an accepted record. Empty and absent fields are null, as are numbers that do not convert.
         Unknown columns are ignored. Write this once, and take both the loans and ``rejected_lines`` from it.
         """
+        may_be_header = F.expr("file_block_start <=> header_block AND line = header").alias("may_be_header")
+        rejection = F.struct("file_name", "reason", "line", "file_key", "file_block_start", may_be_header)
+        return self._converted(columns).select(*columns, F.when(F.isnotnull("reason"), rejection).alias("rejection"))
+
+    def numbered(self, columns: Sequence[str]) -> DataFrame:
+        """Every ``line`` after a header, with ``file_name``, ``record_no`` from 1, ``is_well_quoted`` and ``columns``.
+
+        The lines of a block have consecutive serial numbers, so only the blocks of an export need to be put in order.
+        """
+        block, is_well_quoted = F.struct("file_path", "file_block_start"), F.isnotnull("fields")
+        lines = self._converted(columns).withColumns({"block": block, "is_well_quoted": is_well_quoted})
+        lines = materialize(lines.select("block", "serial", "line", "is_well_quoted", *columns))
+        blocks = lines.groupBy("block").agg(F.min("serial").alias("first"), F.count("*").alias("n"))
+        in_order = Window.partitionBy(_export()).orderBy(F.length("file_path"), "file_path", "file_block_start")
+        shift = F.sum("n").over(in_order) - F.col("n") - F.col("first")
+        shifts = blocks.select("*", "block.*").select("block", _file_name().alias("file_name"), shift.alias("shift"))
+        placed = lookup_join(lines, materialize(shifts), "block").withColumn("record_no", F.expr("serial + shift"))
+        return placed.where("record_no > 0").drop("block", "serial", "shift")
+
+    def _converted(self, columns: Sequence[str]) -> DataFrame:
         wanted = [LOAN_SCHEMA[name] for name in columns if name not in ("id", "file_name")]
         positions = F.expr(f"array({', '.join(_position(column.name) for column in wanted)})")
         values = {column.name: _CONVERSIONS[column.dataType](f"texts[{index}]") for index, column in enumerate(wanted)}
-        may_be_header = F.expr("file_block_start <=> header_block AND line = header").alias("may_be_header")
-        rejection = F.struct("file_name", "reason", "line", "file_key", "file_block_start", may_be_header)
-        return (
-            self._lines.withColumn("texts", F.transform(positions, lambda at: _undoubled(F.get("fields", at))))
-            .withColumns(values)
-            .select(*columns, F.when(F.isnotnull("reason"), rejection).alias("rejection"))
-        )
+        texts = F.transform(positions, lambda position: _undoubled(F.get("fields", position)))
+        return self._lines.withColumn("texts", texts).withColumns(values)
 
     def loans(self, columns: Sequence[str] = tuple(LOAN_SCHEMA.names)) -> DataFrame:
         """Just the accepted records of ``parsed``."""
@@ -140,16 +156,24 @@ class CsvExports:
         draft.append("quarantine", rejected_lines(others))
 
     def typed_table(self) -> DataFrame:
-        """The accepted records with every column of any header, by name, each in its inferred type."""
-        types = dict(self.infer_types().select("column_name", "inferred_type").take(MAX_COLUMNS + 1))
+        """Every well-quoted record, with or without an id: its file's name, then all named columns in inferred types.
+
+        Repeats of a header are left out. The first column is ``file_name``, after underscores if that name is taken.
+        """
+        records = self._lines.where(F.isnotnull("fields") & ~F.col("fields").eqNullSafe(F.col("header_fields")))
+        named = _inferred_types(records).where(F.col("column_name") != "")
+        types = dict(named.select("column_name", "inferred_type").take(MAX_COLUMNS + 1))
         if len(types) > MAX_COLUMNS:
             raise ValueError(f"the headers name more than {MAX_COLUMNS} columns; some files may lack theirs")
+        file_column = "file_name"
+        while file_column in map(str.lower, types):
+            file_column = f"_{file_column}"
 
         def typed(name: str) -> Column:
             field = F.get("fields", (F.array_position("names", F.lit(name)) - 1).cast("int"))
             return F.nullif(_undoubled(field), F.lit("")).cast(types[name]).alias(name)
 
-        return self._lines.where(F.isnull("reason")).select(*map(typed, sorted(types)))
+        return records.select(F.col("file_name").alias(file_column), *map(typed, sorted(types)))
 
     def audit(self) -> DataFrame:
         """Per export, what became of its records and which required columns its header lacks."""
@@ -183,19 +207,7 @@ class CsvExports:
 
     def infer_types(self) -> DataFrame:
         """The narrowest type that holds all accepted values of each column, and how many values are text."""
-        values = (
-            self._lines.where(F.isnull("reason"))
-            .select("fields", F.posexplode("names").alias("position", "column_name"))
-            .where(F.isnotnull("column_name"))
-            .select("column_name", F.get("fields", F.col("position")).alias("text"))
-            .select("column_name", _narrowest_type("text").alias("type"))
-        )
-        text = INFERRED_TYPES.index("string")
-        return values.groupBy("column_name").agg(
-            F.get(F.lit(list(INFERRED_TYPES)), F.coalesce(F.max("type"), F.lit(text))).alias("inferred_type"),
-            F.count("type").alias("n_values"),
-            F.count_if(F.col("type") == text).alias("n_text"),
-        )
+        return _inferred_types(self._lines.where(F.isnull("reason")))
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
@@ -241,7 +253,8 @@ def _layouts(files: DataFrame) -> DataFrame:
     return (
         files.select("layout", "header")
         .distinct()
-        .withColumn("spelled", F.transform(_fields(F.col("header")), _undoubled))
+        .withColumn("header_fields", _fields(F.col("header")))
+        .withColumn("spelled", F.transform("header_fields", _undoubled))
         .withColumn("names", F.transform("spelled", lambda name, index: F.when(position(name) == index, name)))
         .withColumn("positions", F.transform(F.lit(LOAN_SCHEMA.names), position))
         .drop("spelled")
@@ -306,6 +319,21 @@ def _undoubled(field: Column) -> Column:
     return F.replace(field, F.lit('""'), F.lit('"'))
 
 
+def _inferred_types(records: DataFrame) -> DataFrame:
+    values = (
+        records.select("fields", F.posexplode("names").alias("position", "column_name"))
+        .where(F.isnotnull("column_name"))
+        .select("column_name", F.get("fields", F.col("position")).alias("text"))
+        .select("column_name", _narrowest_type("text").alias("type"))
+    )
+    text = INFERRED_TYPES.index("string")
+    return values.groupBy("column_name").agg(
+        F.get(F.lit(list(INFERRED_TYPES)), F.coalesce(F.max("type"), F.lit(text))).alias("inferred_type"),
+        F.count("type").alias("n_values"),
+        F.count_if(F.col("type") == text).alias("n_text"),
+    )
+
+
 def _narrowest_type(column: str) -> Column:
     """The index in ``INFERRED_TYPES`` of the first type that holds the text; null for an empty field."""
     as_int, as_bigint, as_double, as_string = range(len(INFERRED_TYPES))

@@ -134,12 +134,44 @@ def test_types_are_inferred_from_all_accepted_values(spark, broken_folder):
     ]
 
 
-def test_all_columns_can_be_read_in_their_inferred_types(spark, tmp_path):
-    (tmp_path / "a.csv").write_text('id,rate,a.b\n1,5,"x ""y"""\n2, 1e1 ,\n')
-    (tmp_path / "b.csv").write_text("big,id,rate\n3000000000,3,-Infinity\n")
-    table = CsvExports.read(spark, str(tmp_path)).typed_table()
-    assert table.dtypes == [("a.b", "string"), ("big", "bigint"), ("id", "int"), ("rate", "double")]
-    assert rows_of(table) == [(None, None, 2, 10.0), (None, 3000000000, 3, float("-inf")), ('x "y"', None, 1, 5.0)]
+def test_all_columns_are_stored_in_their_inferred_types_with_or_without_ids(spark, tmp_path):
+    inbox, output = tmp_path / "in", str(tmp_path / "out")
+    inbox.mkdir()
+    (inbox / "a.csv").write_text('id,a.b,file_name,\n1,5,"é ""y"""\n"id",a.b,file_name,\n, 1e1 ,,x\nun"quoted\n')
+    (inbox / "b.csv").write_text("ID,a.b\n3000000000,-Infinity\n")
+    (inbox / "c.csv").write_text("unused\n")
+    assert rows_of(exports.csv_typed_table(spark, str(inbox), output)) == [
+        ("a.csv", "ID", "bigint", 2, 0, None, None, None),
+        ("a.csv", "a.b", "double", 2, 2, 5.0, 10.0, None),
+        ("a.csv", "file_name", "string", 2, 1, None, None, 5),
+        ("a.csv", "id", "int", 2, 1, 1.0, 1.0, None),
+        ("b.csv", "ID", "bigint", 1, 1, 3e9, 3e9, None),
+        ("b.csv", "a.b", "double", 1, 1, None, None, None),
+        ("b.csv", "file_name", "string", 1, 0, None, None, None),
+        ("b.csv", "id", "int", 1, 0, None, None, None),
+    ]
+    assert rows_of(Store(spark, output).read("quarantine")) == [("a.csv", "quoting", 'un"quoted')]
+    assert exports.csv_typed_table(spark, str(inbox / "c.csv")).isEmpty()
+
+
+def test_every_line_comes_back_in_order_with_its_forecast_or_a_reason(spark, tmp_path, configured):
+    past = [loan(id=n, grade="AB"[n % 2], loan_status=["Fully Paid", "Default"][n % 2]) for n in range(40)]
+    current = [loan(loan_status="Current", **changes) for changes in ({"grade": "A"}, {"purpose": "new"}, {"dti": "?"})]
+    path = tmp_path / "in" / "anonymous.csv"
+    write_csv(path, [*current, loan()], list(REQUIRED_COLUMNS), lineterminator="\n")
+    header, *records = path.read_text().splitlines()
+    lines = [*records, header, ' un"quoted, ', "4 loans"]
+    path.write_text("\n \n".join(["", header, *lines]))
+
+    with configured({"spark.sql.files.maxPartitionBytes": "300"}):
+        history, output = write_tables(tmp_path / "data", loans=past), str(tmp_path / "out")
+        result = exports.csv_forecast_export(spark, str(path), history, output=output)
+    reasons = ["unusable", "not_open", "not_open", "bad_quoting", "not_open"]
+    expected = [("scored", 0, "repay"), ("scored", 1, "late"), *((reason, None, None) for reason in reasons)]
+    assert rows_of(result) == [("anonymous.csv", number, *row) for number, row in enumerate(expected, start=1)]
+    files = (tmp_path / "out" / "forecast_csv").rglob("*.csv")
+    written = [row for file in files for row in csv.DictReader(file.read_text().splitlines())]
+    assert [row["line"] for row in sorted(written, key=lambda row: row["record_no"])] == lines
 
 
 def test_lines_are_neither_sorted_nor_shuffled_with_up_to_a_million_files(spark, tmp_path, monkeypatch, configured):

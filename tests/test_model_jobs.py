@@ -12,7 +12,7 @@ from loanrisk.feature_sets import REQUIRED_COLUMNS
 from loanrisk.functions.split import drawn_within
 from loanrisk.models.training import Examples
 from loanrisk.models.trees import DecisionTree, RandomForest
-from loanrisk.plans import classifiers, comparisons, forecasts, refresh, segments
+from loanrisk.plans import classifiers, comparisons, forecasts, refresh, scorecards, segments
 from loanrisk.plans.common_sql import CATEGORIES, FEATURES
 from loanrisk.sources.store import Store
 from loanrisk.sources.tables import read_loans
@@ -121,6 +121,21 @@ def test_written_examples_no_longer_read_the_book(spark, odd_dir):
     assert_same_rows(written.train.rows.drop("drawn"), examples.train.rows)
 
 
+def test_the_regression_and_each_scorecard_are_compared_on_all_pairs_of_test_rows(spark, sample_dir, book):
+    test = book.history(split="test")
+    scores = scorecards.score_outcome_pairs(spark, sample_dir).drop("label").distinct().toPandas()
+    scored = test.assign(chance=brute_force.late_chances(book.history(split="train"), test)).merge(scores, on="id")
+    results = {row.scorecard_id: row for row in scorecards.model_vs_scorecards(spark, sample_dir).collect()}
+    assert results.keys() == set(scored.scorecard_id)
+    for scorecard, rows in scored.groupby("scorecard_id"):
+        late, other, result = rows[rows.label == 1], rows[rows.label != 1], results[scorecard]
+        gaps = (np.subtract.outer(late[name].to_numpy(), other[name].to_numpy()) for name in ("score", "chance"))
+        theirs, ours = ((np.sign(gap) + 1) / 2 for gap in gaps)
+        variance = sum((ours - theirs).mean(axis).var(ddof=1) / ours.shape[1 - axis] for axis in (0, 1))
+        assert result[1:4] == pytest.approx((len(rows), len(late), theirs.mean()))
+        assert result[4:] == pytest.approx((ours.mean(), variance**0.5), rel=1e-3)
+
+
 def test_model_comparison(spark, sample_dir, book):
     metrics = comparisons.model_comparison(spark, sample_dir).collect()
     assert len({(row.feature_set, row.algorithm, row.threshold) for row in metrics}) == len(metrics) == 18

@@ -1,8 +1,10 @@
-"""Vintages, transitions and drift on a few made-up loans, worked out by hand."""
+"""Profiles of a few made-up loans, worked out by hand, and correlations against pandas."""
 
 import pytest
 
 from loanrisk.plans import profiles
+from loanrisk.plans.common_sql import FEATURES
+from tests.brute_force import Book
 from tests.builders import loan, record, write_tables
 from tests.support import rows_of
 
@@ -42,3 +44,16 @@ def test_drift_is_the_widest_gap_that_a_cutoff_or_a_set_of_codes_opens(spark, tm
     drift = dict(profiles.feature_drift(spark, write_tables(tmp_path, loans=past + current + unusable)).collect())
     assert (drift.pop("dti"), drift.pop("grade")) == pytest.approx((0.5, 0.75))
     assert list(drift.values()) == 18 * [0]
+
+
+@pytest.mark.parametrize("tables", ["small_dir", "odd_dir", "empty_dir"])
+def test_correlations_equal_those_of_pandas(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    history = Book(data_dir).history()
+    variables = history[FEATURES["mixed20"]].assign(late=(history.label == 1).astype(float))
+    result = profiles.feature_correlations(spark, data_dir).toPandas()
+    assert len(result) == 210 and set(result.n_rows) == {len(history)}
+    for method in ("pearson", "spearman"):
+        matrix = variables.corr(method)
+        expected = [matrix.loc[pair] for pair in zip(result.feature_a, result.feature_b)]
+        assert result[method].astype(float).tolist() == pytest.approx(expected, abs=1e-9, nan_ok=True)
