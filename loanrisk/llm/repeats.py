@@ -18,7 +18,6 @@ import math
 from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
-from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +30,7 @@ from loanrisk.llm.external import Scratch, Spool
 from loanrisk.llm.frames import document_key, lookup, put_back, set_aside, written
 from loanrisk.llm.induced_sort import sort_suffixes
 from loanrisk.operators.joins import salted_join
+from loanrisk.runtime.files import Files
 from loanrisk.runtime.workspace import shared_folder
 
 MIN_BYTES = 50
@@ -85,8 +85,9 @@ def remove_repeats(
 
 
 def _mounted_shared_folder(spark: SparkSession) -> str | None:
-    folder = urlparse(shared_folder(spark))
-    return folder.path if folder.scheme == "file" else None
+    folder = shared_folder(spark)
+    scheme, _, path = Files(spark, folder).uri(folder).partition(":")
+    return path if scheme == "file" else None
 
 
 def _shared_pieces(texts: DataFrame, min_bytes: int) -> DataFrame:
