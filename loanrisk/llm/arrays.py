@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -117,16 +118,43 @@ def window_hashes(values: np.ndarray, width: int) -> np.ndarray:
 
 def shingle_hashes(sequences: Packed, width: int) -> Packed:
     """32-bit hashes of each sequence's windows. A shorter sequence is one shingle, and an empty one has none."""
-    values, lengths = sequences.values.astype(np.uint32, copy=False), sequences.lengths
-    padding = np.maximum(width - lengths, 0)
-    hashes = window_hashes(np.insert(values, np.repeat(sequences.offsets[1:], padding), 0), width)
-    counts = np.where(lengths > 0, lengths + padding - width + 1, 0)
-    is_within = np.ones(len(hashes) + width - 1, bool)
-    is_within[ranges(offsets_of(lengths + padding)[:-1] + counts, lengths + padding - counts)] = False
-    hashes = hashes[is_within[: len(hashes)]]
+    values, is_start, offsets = _shingle_layout(sequences, width)
+    hashes = window_hashes(values.astype(np.uint32, copy=False), width)[is_start]
     hashes ^= hashes >> 15
     hashes *= _BASE.astype(np.uint32)
-    return Packed(hashes, offsets_of(counts))
+    return Packed(hashes, offsets)
+
+
+def shingle_sets(sequences: Packed, width: int) -> list[np.ndarray]:
+    """The distinct shingles of each sequence of positive symbols, as sorted numbers.
+
+    These are not hashes: within one call, two numbers are equal exactly if their shingles are.
+    """
+    values, is_start, offsets = _shingle_layout(sequences, width)
+    numbers, bound, base = np.zeros(len(is_start), np.int64), 1, int(values.max(initial=0)) + 1
+    for position in range(width):
+        if bound * base >= 2**63:
+            numbers, bound = np.unique(numbers, return_inverse=True)[1], len(numbers)
+        numbers *= base
+        numbers += values[position : position + len(numbers)]
+        bound *= base
+    numbers, is_new = numbers[is_start], np.ones(offsets[-1] + 1, bool)
+    for start, end in pairwise(offsets):
+        numbers[start:end].sort()
+    is_new[1:-1] = numbers[1:] != numbers[:-1]
+    is_new[offsets] = True
+    return [numbers[start:end][is_new[start:end]] for start, end in pairwise(offsets)]
+
+
+def _shingle_layout(sequences: Packed, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The values with zeros after short sequences, which of their windows are shingles, and the offsets of those."""
+    lengths = sequences.lengths
+    padding = np.maximum(width - lengths, 0)
+    values = np.insert(sequences.values, np.repeat(sequences.offsets[1:], padding), 0)
+    counts = np.where(lengths > 0, lengths + padding - width + 1, 0)
+    is_start = np.ones(len(values), bool)
+    is_start[ranges(offsets_of(lengths + padding)[:-1] + counts, lengths + padding - counts)] = False
+    return values, is_start[: len(values) - width + 1], offsets_of(counts)
 
 
 def row_hashes(matrix: np.ndarray) -> np.ndarray:

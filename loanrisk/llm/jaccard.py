@@ -11,7 +11,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
-from itertools import groupby
+from itertools import groupby, islice
 from typing import NamedTuple, Protocol
 
 import numpy as np
@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanrisk.llm.arrays import sliced
+from loanrisk.llm.arrays import SLICE_BYTES, sliced
 from loanrisk.llm.collisions import bucket_entries, in_tiles, neighbourhoods, shared_keys
 from loanrisk.llm.components import union_find
 from loanrisk.llm.frames import digest, lookup, valid_text, written
@@ -28,8 +28,6 @@ from loanrisk.llm.frames import digest, lookup, valid_text, written
 BLOCK_WEIGHT = 2**19
 _WEIGHT_PER_TEXT = 1024
 
-_LINKS_PER_BATCH = 10_000
-
 
 class Scheme(Protocol):
     """How texts become shingle sets and bucket keys, and how similar two sets must be."""
@@ -37,7 +35,8 @@ class Scheme(Protocol):
     threshold: float
     n_keys: int
 
-    def shingles(self, text: str) -> set: ...
+    def shingles(self, texts: list[str]) -> list[np.ndarray]:
+        """The full shingle set of each text, as numbers that are comparable among these texts."""
 
     def keys(self, texts: pa.Array) -> np.ndarray:
         """A row of ``n_keys`` unsigned 64-bit keys for each text."""
@@ -118,22 +117,30 @@ def _verified(tiles: DataFrame, scheme: Scheme) -> DataFrame:
 
 
 def _verify(batches: Iterator[pa.RecordBatch], scheme: Scheme) -> Iterator[pa.RecordBatch]:
-    def as_batch(pairs: list[tuple[int, int]]) -> pa.RecordBatch:
-        return pa.record_batch(list(np.array(pairs, np.int64).reshape(-1, 2).T), names=["node", "root"])
-
-    rows = (_Member(*row) for batch in sliced(batches) for row in zip(*batch.to_pydict().values()))
-    links = []
-    for _, tile in groupby(rows, key=lambda member: member[:3]):
-        links.extend(_spanning_links(list(tile), scheme))
-        if len(links) >= _LINKS_PER_BATCH:
-            yield as_batch(links)
-            links = []
-    yield as_batch(links)
+    threshold = Fraction(str(scheme.threshold))
+    for tiles in _bundles_of_tiles(batches):
+        sets, links = iter(scheme.shingles([member.text for tile in tiles for member in tile])), []
+        for tile in tiles:
+            links += _spanning_links(tile, _ShingleSets(list(islice(sets, len(tile))), threshold))
+        yield pa.record_batch(list(np.array(links, np.int64).reshape(-1, 2).T), names=["node", "root"])
 
 
-def _spanning_links(tile: list[_Member], scheme: Scheme) -> Iterator[tuple[int, int]]:
+def _bundles_of_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[list[list[_Member]]]:
+    """Whole tiles, with enough text together that shingling it at once pays."""
+    rows = (_Member(*row) for batch in sliced(batches) for row in zip(*batch.to_pydict().values()))
+    tiles, n_chars = [], 0
+    for _, members in groupby(rows, key=lambda member: member[:3]):
+        tiles.append(list(members))
+        n_chars += sum(len(member.text) for member in tiles[-1])
+        if n_chars >= SLICE_BYTES:
+            yield tiles
+            tiles, n_chars = [], 0
+    if tiles:
+        yield tiles
+
+
+def _spanning_links(tile: list[_Member], sets: _ShingleSets) -> Iterator[tuple[int, int]]:
     """Enough verified links to connect all that can be connected in a tile. Sets of members are bit masks."""
-    sets = _ShingleSets([member.text for member in tile], scheme)
     in_bucket, in_component, merged_into = defaultdict(int), defaultdict(int), {}
 
     def find(root: int) -> int:
@@ -163,13 +170,11 @@ def _spanning_links(tile: list[_Member], scheme: Scheme) -> Iterator[tuple[int,
 class _ShingleSets:
     """Full shingle sets, kept as their differences from the first, which are small among near copies."""
 
-    def __init__(self, texts: list[str], scheme: Scheme):
-        self._numerator, self._denominator = Fraction(str(scheme.threshold)).as_integer_ratio()
-        first = scheme.shingles(texts[0])
-        self._sizes, self._differences = [len(first)], [set()]
-        for shingles in map(scheme.shingles, texts[1:]):
-            self._sizes.append(len(shingles))
-            self._differences.append((shingles - first) | (first - shingles))
+    def __init__(self, sets: list[np.ndarray], threshold: Fraction):
+        self._numerator, self._denominator = threshold.as_integer_ratio()
+        self._sizes = [len(shingles) for shingles in sets]
+        differences = (np.setxor1d(sets[0], shingles, assume_unique=True).tolist() for shingles in sets[1:])
+        self._differences = [set(), *map(set, differences)]
 
     def are_similar(self, one: int, other: int) -> bool:
         ours, theirs = self._differences[one], self._differences[other]

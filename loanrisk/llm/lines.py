@@ -10,7 +10,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanrisk.llm.arrays import Packed, odd_factors, offsets_of, row_hashes, shingle_hashes
+from loanrisk.llm.arrays import Packed, odd_factors, offsets_of, row_hashes, shingle_hashes, shingle_sets
 from loanrisk.llm.frames import WORD, digest, document_key, lookup, put_back, set_aside, written
 from loanrisk.llm.jaccard import first_of_kind
 
@@ -35,16 +35,13 @@ class CharacterBands:
         if not (0 < self.threshold <= 1 and min(self.shingle_chars, self.n_keys, self.hashes_per_key) > 0):
             raise ValueError(f"all settings must be positive, and the threshold at most 1: {self}")
 
-    def shingles(self, text: str) -> set[str]:
-        line, width = _comparable(text), self.shingle_chars
-        return {line[start : start + width] for start in range(max(len(line) - width, 0) + 1)}
+    def shingles(self, texts: list[str]) -> list[np.ndarray]:
+        return shingle_sets(_characters(texts), self.shingle_chars)
 
     def keys(self, texts: pa.Array) -> np.ndarray:
-        lines = [_comparable(text) for text in texts.to_pylist()]
-        code_points = np.frombuffer("".join(lines).encode("utf-32-le"), np.uint32)
-        shingles = shingle_hashes(Packed(code_points, offsets_of([len(line) for line in lines])), self.shingle_chars)
+        shingles = shingle_hashes(_characters(texts.to_pylist()), self.shingle_chars)
         signatures = _signatures(shingles, self.n_keys * self.hashes_per_key)
-        return row_hashes(signatures.reshape(len(lines), self.n_keys, self.hashes_per_key))
+        return row_hashes(signatures.reshape(len(texts), self.n_keys, self.hashes_per_key))
 
 
 def dedup_lines(docs: DataFrame, scheme: CharacterBands = CharacterBands()) -> DataFrame:
@@ -84,8 +81,10 @@ def _rewritten(docs: DataFrame, scheme: CharacterBands) -> DataFrame:
     return rows.withColumns({"kept_text": kept_text, "n_lines": F.expr("if(text != '', bigint(size(lines)), 0)")})
 
 
-def _comparable(line: str) -> str:
-    return line.strip().lower() or line
+def _characters(lines: list[str]) -> Packed:
+    lines = [line.strip().lower() or line for line in lines]
+    code_points = np.frombuffer("".join(lines).encode("utf-32-le"), np.uint32)
+    return Packed(code_points + 1, offsets_of([len(line) for line in lines]))
 
 
 def _signatures(sets: Packed, size: int) -> np.ndarray:

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanrisk.llm.arrays import find_words, mix, odd_factors, row_hashes, shingle_hashes, utf8
+from loanrisk.llm.arrays import Packed, find_words, mix, odd_factors, row_hashes, shingle_hashes, shingle_sets, utf8
 from loanrisk.llm.frames import WORD, digest, lookup, per_text, put_back, set_aside
 from loanrisk.llm.jaccard import first_of_kind
 
@@ -43,16 +43,17 @@ class TensoredBands:
     def n_keys(self) -> int:
         return math.comb(self.n_halves, 2)
 
-    def shingles(self, text: str) -> set[tuple[bytes, ...]]:
-        words = text.encode().lower().split()
-        return set(zip(*(words[start:] for start in range(min(self.shingle_words, len(words))))))
+    def shingles(self, texts: list[str]) -> list[np.ndarray]:
+        words = pa.array([text.encode().lower().split() for text in texts], pa.list_(pa.binary()))
+        numbers = words.flatten().dictionary_encode().indices.to_numpy()
+        return shingle_sets(Packed(numbers + 1, words.offsets.to_numpy()), self.shingle_words)
 
     def keys(self, texts: pa.Array) -> np.ndarray:
         """The table keys of texts that have at least one word."""
         shingles = shingle_hashes(find_words(utf8(texts)).hashes, self.shingle_words)
-        values, n_halves = shingles.values.astype(np.uint32), self.n_halves
+        n_halves = self.n_halves
         permutations = odd_factors(0, n_halves * self.hashes_per_half).astype(np.uint32).reshape(n_halves, -1, 1)
-        minima = [np.minimum.reduceat(half * values, shingles.offsets[:-1], axis=1) for half in permutations]
+        minima = [np.minimum.reduceat(half * shingles.values, shingles.offsets[:-1], axis=1) for half in permutations]
         halves = row_hashes(np.transpose(minima, (2, 0, 1)))
         first, second = np.triu_indices(n_halves, 1)
         return mix(halves[:, first] + halves[:, second])
@@ -70,7 +71,7 @@ def near_duplicates(docs: DataFrame, scheme: TensoredBands = TensoredBands()) ->
     """
 
     def count_shingles(texts: pa.Array) -> pa.Array:
-        return pa.array([len(scheme.shingles(text)) for text in texts.to_pylist()], pa.int64())
+        return pa.array(map(len, scheme.shingles(texts.to_pylist())), pa.int64())
 
     return put_back(
         _with_components(docs, scheme),
