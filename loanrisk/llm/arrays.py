@@ -159,6 +159,8 @@ def _shingle_layout(sequences: Packed, width: int) -> tuple[np.ndarray, np.ndarr
 
 def row_hashes(matrix: np.ndarray) -> np.ndarray:
     """Hash along the last axis. Equal rows hash differently at different places of the axis before it."""
+    if matrix.itemsize == 4 and matrix.shape[-1] % 2 == 0:
+        matrix = np.ascontiguousarray(matrix).view(np.uint64)
     places = odd_factors(matrix.shape[-1], matrix.shape[-2])
     return mix(matrix.astype(np.uint64, copy=False) @ odd_factors(0, matrix.shape[-1]) + places)
 

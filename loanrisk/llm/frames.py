@@ -48,6 +48,11 @@ def digest(*columns: str) -> Column:
     return F.struct(F.xxhash64(*columns).alias("high"), F.xxhash64(F.lit(1), *columns).alias("low"))
 
 
+def has_words(column: str) -> Column:
+    """Whether a text is more than white space. Its first byte mostly tells, which spares decoding it."""
+    return (F.col(column) >= "!") | F.col(column).rlike(WORD)
+
+
 def valid_text() -> Column:
     """The column ``text`` with null as empty, and with U+FFFD for bytes that are not UTF-8."""
     return F.make_valid_utf8(F.coalesce("text", F.lit("")))

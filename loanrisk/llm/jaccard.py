@@ -10,8 +10,8 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator
 from fractions import Fraction
-from functools import partial
-from itertools import groupby, islice
+from functools import cache, partial
+from itertools import chain, groupby, islice
 from typing import NamedTuple, Protocol
 
 import numpy as np
@@ -48,21 +48,23 @@ class _Member(NamedTuple):
     high: int
     block: int
     root: int
-    keys: list[int]
+    keys: np.ndarray
     text: str
 
 
 def first_of_kind(items: DataFrame, scheme: Scheme) -> DataFrame:
-    """For rows of ``place`` and ``text``: the ``digest`` of each text that has copies or near copies, and the
-    smallest place in its component as ``first_place``.
+    """Those rows of ``place`` and ``text`` that have copies or near copies.
+
+    Each has its ``place``, the ``digest`` of its text, and the smallest place in its component as ``first_place``.
     """
-    copies = items.groupBy(digest("text").alias("digest"))
-    copies = written(copies.agg(F.min("place").alias("place"), F.count("*").alias("n_copies")))
-    linked = copies.join(_components(items, scheme, copies.agg(F.sum("n_copies")).first()[0] or 0), "digest", "left")
-    repeated = written(linked.where("n_copies > 1 OR root IS NOT NULL"))
-    firsts = written(repeated.where("root IS NOT NULL").groupBy("root").agg(F.min("place").alias("first_place")))
-    placed = lookup(repeated, firsts, "root", "left")
-    return written(placed.select("digest", F.coalesce("first_place", "place").alias("first_place")))
+    placed = written(items.select("place", digest("text").alias("digest")))
+    copied = placed.groupBy("digest.high", "digest.low").count().where("count > 1")
+    copied = copied.select(F.struct("high", "low").alias("digest"))
+    kinds = written(copied.join(_components(items, scheme, placed.count()), "digest", "full"))
+    kind = F.when(F.isnull("root"), F.col("digest")).otherwise(F.expr("struct(root AS high, 0L AS low)"))
+    repeated = written(lookup(placed, kinds, "digest").withColumn("kind", kind))
+    firsts = written(repeated.groupBy("kind").agg(F.min("place").alias("first_place")))
+    return lookup(repeated, firsts, "kind").select("place", "digest", "first_place")
 
 
 def _components(items: DataFrame, scheme: Scheme, n_items: int) -> DataFrame:
@@ -71,7 +73,8 @@ def _components(items: DataFrame, scheme: Scheme, n_items: int) -> DataFrame:
     texts = texts.withColumn("node", F.col("digest.high"))
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (bucket_entries(batch["node"].to_numpy(), scheme.keys(batch["text"])) for batch in sliced(batches))
+        distinct = (batch.take(np.unique(batch["node"], return_index=True)[1]) for batch in batches)
+        return (bucket_entries(batch["node"].to_numpy(), scheme.keys(batch["text"])) for batch in sliced(distinct))
 
     members = written(neighbourhoods(shared_keys(texts.select("node", "text"), entries, n_items * scheme.n_keys)))
     wanted = lookup(texts, written(members.select("node").distinct()), "node")
@@ -127,7 +130,8 @@ def _verify(batches: Iterator[pa.RecordBatch], scheme: Scheme) -> Iterator[pa.Re
 
 def _bundles_of_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[list[list[_Member]]]:
     """Whole tiles, with enough text together that shingling it at once pays."""
-    rows = (_Member(*row) for batch in sliced(batches) for row in zip(*batch.to_pydict().values()))
+    columns = ([column.to_numpy(zero_copy_only=False).tolist() for column in batch] for batch in sliced(batches))
+    rows = chain.from_iterable(map(_Member, *values) for values in columns)
     tiles, n_chars = [], 0
     for _, members in groupby(rows, key=lambda member: member[:3]):
         tiles.append(list(members))
@@ -150,7 +154,7 @@ def _spanning_links(tile: list[_Member], sets: _ShingleSets) -> Iterator[tuple[i
 
     for number, member in enumerate(tile):
         candidates = 0
-        for key in member.keys:
+        for key in member.keys.tolist():
             if member.block == member.high:
                 candidates |= in_bucket[key]
             if member.block == member.low:
@@ -173,11 +177,16 @@ class _ShingleSets:
     def __init__(self, sets: list[np.ndarray], threshold: Fraction):
         self._numerator, self._denominator = threshold.as_integer_ratio()
         self._sizes = [len(shingles) for shingles in sets]
-        differences = (np.setxor1d(sets[0], shingles, assume_unique=True).tolist() for shingles in sets[1:])
-        self._differences = [set(), *map(set, differences)]
+        differences = [sets[0][:0], *(np.setxor1d(sets[0], shingles, assume_unique=True) for shingles in sets[1:])]
+        self._n_differences = [len(difference) for difference in differences]
+        self._difference = cache(lambda number: set(differences[number].tolist()))
 
     def are_similar(self, one: int, other: int) -> bool:
-        ours, theirs = self._differences[one], self._differences[other]
-        n_unshared = len(ours) + len(theirs) - 2 * len(ours & theirs)
-        n_shared = (self._sizes[one] + self._sizes[other] - n_unshared) // 2
-        return n_shared * self._denominator >= (n_shared + n_unshared) * self._numerator
+        """Sizes alone bound the unshared shingles from both sides. Sets are intersected only if that leaves doubt."""
+        ours, theirs = self._n_differences[one], self._n_differences[other]
+        total = self._sizes[one] + self._sizes[other]
+        allowed = total * (self._denominator - self._numerator) // (self._denominator + self._numerator)
+        if max(abs(ours - theirs), abs(self._sizes[one] - self._sizes[other])) > allowed:
+            return False
+        excess = ours + theirs - allowed
+        return excess <= 0 or 2 * len(self._difference(one) & self._difference(other)) >= excess

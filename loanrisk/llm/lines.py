@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanrisk.llm.arrays import Packed, odd_factors, offsets_of, row_hashes, shingle_hashes, shingle_sets
-from loanrisk.llm.frames import WORD, digest, document_key, lookup, put_back, set_aside, written
+from loanrisk.llm.frames import document_key, has_words, lookup, put_back, set_aside, written
 from loanrisk.llm.jaccard import first_of_kind
 
 _EMPTY = np.uint32(2**32 - 1)
@@ -60,7 +60,7 @@ def dedup_lines(docs: DataFrame, scheme: CharacterBands = CharacterBands()) -> D
 
 def drop_repeated_lines(docs: DataFrame, scheme: CharacterBands = CharacterBands()) -> DataFrame:
     """The columns of ``docs`` after ``dedup_lines``, without the documents that lost all their words."""
-    rows = _rewritten(docs, scheme).where((F.size("removed") == 0) | F.col("kept_text").rlike(WORD))
+    rows = _rewritten(docs, scheme).where((F.size("removed") == 0) | has_words("kept_text"))
     return put_back(rows, docs, text=F.col("kept_text"))
 
 
@@ -68,10 +68,9 @@ def _rewritten(docs: DataFrame, scheme: CharacterBands) -> DataFrame:
     rows = set_aside(docs, "doc_id", "text").withColumn("doc", document_key())
     lines = rows.select("doc", F.posexplode(F.split("text", "\n")).alias("number", "text"))
     place = F.struct(F.isnull("doc.doc_id").alias("lacks_id"), "doc", "number")
-    lines = lines.where(F.col("text").rlike(WORD)).select(place.alias("place"), "text")
+    lines = lines.where(has_words("text")).select(place.alias("place"), "text")
 
-    repeated = lookup(lines.select("place", digest("text").alias("digest")), first_of_kind(lines, scheme), "digest")
-    removals = repeated.where("place != first_place").groupBy(F.col("place.doc").alias("doc"))
+    removals = first_of_kind(lines, scheme).where("place != first_place").groupBy(F.col("place.doc").alias("doc"))
     removals = written(removals.agg(F.sort_array(F.collect_set("place.number")).alias("removed")))
 
     rows = lookup(rows, removals, "doc", "left")
