@@ -19,6 +19,8 @@ MAX_BROADCAST_BYTES = 16 * 2**20
 WORD = r"[^\x20\x09-\x0D]+"
 
 _WHILE_WRITING = {
+    # A batch of texts is held several times over on its way to Python.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     # Once a table is written, nothing goes back to the shuffles that made it.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # Tasks that pack rows depend on their order. If a retry packs them differently, all readers start again.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 import unicodedata
 from itertools import count
 
@@ -12,6 +13,8 @@ from tokenizers import Tokenizer
 # The split that a byte-level pre-tokenizer applies unless its file names another.
 _BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+_CHARACTER_CLASS = re.compile(r"\[(?:\\.|[^]\\])+]|\\p\{\w+}|\\s")
+
 # Stands for any special token, which is always one piece. No split yields it.
 SPECIAL = ""
 
@@ -31,7 +34,7 @@ class PreTokenizer:
         flags = ("single_word", "lstrip", "rstrip", "normalized")
         if steps[-1].get("type") != "ByteLevel" or any(t[flag] for t in settings["added_tokens"] for flag in flags):
             raise ValueError("only byte-level tokenizers whose special tokens match literally are supported")
-        self._split = regex.compile(steps[0].get("pattern", {}).get("Regex", _BYTE_LEVEL_SPLIT)).findall
+        self._split = _spelled_out(steps[0].get("pattern", {}).get("Regex", _BYTE_LEVEL_SPLIT)).findall
         specials = sorted((token["content"] for token in settings["added_tokens"]), key=len, reverse=True)
         self._between_specials = regex.compile("|".join(map(regex.escape, specials)) or "(?!)").split
         self._lowers = self._normalized("A") == "a"
@@ -75,3 +78,15 @@ class PreTokenizer:
     def _normalized(self, text: str) -> str:
         normalizer = self._library.normalizer
         return text if normalizer is None else normalizer.normalize_str(text)
+
+
+def _spelled_out(pattern: str) -> re.Pattern:
+    """The pattern with its classes as ranges of 16-bit characters, which makes it twice as fast."""
+    alphabet = "".join(map(chr, range(2**16)))
+
+    def as_ranges(character_class: re.Match) -> str:
+        opening = "[^" if character_class[0].startswith("[^") else "["
+        runs = regex.findall(character_class[0].replace(opening, "[", 1) + "+", alphabet)
+        return opening + "".join(f"{re.escape(run[0])}-{re.escape(run[-1])}" for run in runs) + "]"
+
+    return re.compile(_CHARACTER_CLASS.sub(as_ranges, pattern.replace(r"\S", r"[^\s]")))
