@@ -7,6 +7,7 @@ import pytest
 
 from loanrisk.llm.lines import CharacterBands, dedup_lines, drop_repeated_lines
 from tests.llm.corpus import documents, jaccard_components, prose, reworded
+from tests.support import plan_of
 
 
 def without_repeats(texts):
@@ -51,4 +52,6 @@ def test_odd_rows(odd_docs, odd_texts, no_docs, by_tag):
 
 def test_dropping_removes_only_documents_that_lost_all_their_words(spark):
     docs = documents(spark, ["one line\none line", "one line\n\n", "", None, "one line\nanother"])
-    assert sorted(drop_repeated_lines(docs).collect()) == [(0, "one line"), (2, ""), (3, None), (4, "another")]
+    kept = drop_repeated_lines(docs)
+    assert plan_of(kept).count("split(") == 1
+    assert sorted(kept.collect()) == [(0, "one line"), (2, ""), (3, None), (4, "another")]
