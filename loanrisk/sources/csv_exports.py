@@ -85,7 +85,7 @@ class CsvExports:
     def __init__(self, lines: DataFrame, ignore_ids: bool = False):
         self._ignore_ids = ignore_ids
         self._files = materialize(_headers(lines))
-        self._layouts = _layouts(self._files)
+        self._layouts = materialize(_layouts(self._files))
         layout_of_file = self._files.select(_file_key(), "layout", "header_block")
         filled = lines.where(_is_filled("line")).withColumn("serial", F.monotonically_increasing_id())
         placed = lookup_join(filled.select("*", _file_key()), layout_of_file, "file_key")

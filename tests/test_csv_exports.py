@@ -182,7 +182,7 @@ def test_lines_are_neither_sorted_nor_shuffled_with_up_to_a_million_files(spark,
     monkeypatch.setattr(csv_exports, "materialize", lambda rows: plans.append(rows) or materialize(rows))
     with configured({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         parsed = CsvExports(read_lines(spark, str(tmp_path))).parsed()
-        (for_headers,), (for_records,) = (steps_after(rows, "FileScan text") for rows in (*plans, parsed))
+        (for_headers,), (for_records,) = (steps_after(rows, "FileScan text") for rows in (plans[0], parsed))
     assert set(for_headers[: for_headers.index("Exchange")]) == {"Project", "ObjectHashAggregate"}
     assert set(for_records) <= {"Project", "Filter", "BroadcastHashJoin", "AdaptiveSparkPlan"}
 
