@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from loanrisk.operators.frames import for_sketching
 
@@ -28,7 +28,7 @@ def lookup_join(
     max_bytes: int | None = None,
 ) -> DataFrame:
     """Join a written ``table`` that may be of any size: broadcast if it measures small, else salted."""
-    if _measured_bytes(table) <= (MAX_BROADCAST_BYTES if max_bytes is None else max_bytes):
+    if measured_bytes(table) <= (MAX_BROADCAST_BYTES if max_bytes is None else max_bytes):
         return rows.join(F.broadcast(table), key, how)
     return salted_join(rows, table, key, how, keys)
 
@@ -58,10 +58,15 @@ def hot_fingerprints(rows: DataFrame, key: str) -> list[int]:
     return fingerprints.freqItems(["fingerprint"], HOT_SHARE).first()[0]
 
 
-def _measured_bytes(table: DataFrame) -> int:
+def measured_bytes(table: DataFrame) -> int:
     """The uncompressed size of a table, which the size of its files can understate many times over."""
-    row_bytes = F.lit(_BYTES_PER_FIELD * len(table.columns))
-    for field in table.schema:
-        if isinstance(field.dataType, (StringType, ArrayType)):
-            row_bytes += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
+    row_bytes = sum(_value_bytes(F.col(field.name), field.dataType) for field in table.schema)
     return table.agg(F.sum(row_bytes)).first()[0] or 0
+
+
+def _value_bytes(value: Column, kind: DataType) -> Column:
+    if isinstance(kind, StructType):
+        return sum((_value_bytes(value[field.name], field.dataType) for field in kind), F.lit(0))
+    if isinstance(kind, (StringType, BinaryType, ArrayType, MapType)):
+        return F.coalesce(F.octet_length(value.cast("string")), F.lit(0)) + _BYTES_PER_FIELD
+    return F.lit(_BYTES_PER_FIELD)

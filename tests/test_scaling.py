@@ -53,6 +53,12 @@ def test_a_salted_join_spreads_a_hot_key_and_equals_a_plain_one(spark, skewed, c
         assert largest_partition_share(joined) < 0.2 < largest_partition_share(plain)
 
 
+@pytest.mark.parametrize("value", ["struct(struct(text))", "binary(text)", "map(1, text)", "struct(array(text))"])
+def test_a_table_is_measured_with_its_nested_and_binary_values(spark, value):
+    table = spark.range(10).selectExpr("repeat('x', 9999) AS text").selectExpr(f"{value} AS value")
+    assert 99_990 < joins.measured_bytes(table) < 101_000
+
+
 def test_a_lookup_is_broadcast_only_while_it_measures_small(spark, skewed, configured, monkeypatch):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 10_000)
     short, long = (spark.range(10).selectExpr("id AS key", f"repeat('x', {length}) AS text") for length in (9, 9999))
