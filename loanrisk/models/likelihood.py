@@ -2,13 +2,14 @@
 
 A loan's amounts are almost equal to each other, stray classes are rare, and one mistyped value can set the scale
 of a whole column. Each of these slows or stalls a method that only follows gradients. Newton's method does not
-depend on the scales, and needs about a dozen passes over the rows.
+depend on the scales, and needs about ten passes over the rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -20,10 +21,12 @@ MAX_ITERATIONS = 100
 TOLERANCE = 1e-6
 
 _STEP_LENGTHS = 0.5 ** np.arange(0.5, 30, 0.5)
-_STRETCH = 1024
 _ROUNDING = 1e-13
 _ROWS_AT_ONCE = 2048
 
+# A value is huge if it exceeds the geometric mean of its feature this many times.
+_HUGE = 1000
+
 Summands = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
@@ -32,16 +35,19 @@ def likeliest_weights(
 ) -> tuple[np.ndarray, bool]:
     """The weights of each class after the first, and whether they are optimal, for rows of ``label`` and ``features``.
 
-    One huge value can hold its feature's weight near zero for many steps that gain next to nothing, even if its row
-    would profit from a larger weight. Before a fit ends, it therefore tries each feature's weights stretched far
-    enough to put such a row beyond doubt, and goes on from there if that does no harm.
+    One huge value can hold its feature's weights near zero for many steps that gain next to nothing, even if its row
+    would profit from larger ones. Before a fit ends, it therefore tries the nudges that put such a row beyond doubt,
+    and goes on from any that does no harm.
     """
-    greatest = rows.agg(*(F.max(F.abs(F.col("features")[slot])) for slot in range(n_features))).first()
+    sizes = [F.abs(F.col("features")[slot]) for slot in range(n_features)]
+    extents = rows.agg(*map(F.max, sizes), *(F.avg(F.log1p(size)) for size in sizes)).first()
+    greatest, usual_logs = np.reshape(extents, (2, n_features))
     # At these scales, neither the greatest squares overflow nor ordinary ones vanish.
     scales = np.sqrt(np.maximum(greatest, 1.0))
     mean = partial(_mean_over_rows, rows, n_rows, scales)
 
-    weights, unstretched = np.zeros((n_classes - 1, n_features)), list(range(n_features))
+    weights = _prior_weights(mean(partial(_moments, n_classes)), n_rows, n_classes, n_features)
+    nudges = list(_nudges(np.log1p(greatest) - usual_logs, scales, n_classes))
     point = mean(partial(_loss_and_derivatives, weights))
     for _ in range(max_iterations):
         loss, step, gain = _newton_step(point, weights.shape)
@@ -50,31 +56,58 @@ def likeliest_weights(
             if point[0] < loss:
                 weights = weights + step
                 continue
-            losses = mean(partial(_losses, [weights + length * step for length in _STEP_LENGTHS]))
+            candidates = [weights + part for part in _parts_of(step)]
+            losses = mean(partial(_losses, candidates))
             if not losses.min() < loss:
                 break
-            weights = weights + _STEP_LENGTHS[losses.argmin()] * step
+            weights = candidates[losses.argmin()]
         else:
-            slots = [slot for slot in unstretched if weights[:, slot].any()]
-            stretched = [weights * np.where(np.arange(n_features) == slot, _STRETCH, 1) for slot in slots]
-            *losses, loss_after_step = mean(partial(_losses, [*stretched, weights + step]))
+            *losses, loss_after_step = mean(partial(_losses, [weights + move for move in [*nudges, step]]))
             if not min(losses, default=np.inf) <= loss + _ROUNDING:
                 return (weights + step if loss_after_step < loss else weights) / scales, True
-            weights = stretched[np.argmin(losses)]
-            unstretched.remove(slots[np.argmin(losses)])
+            weights = weights + nudges.pop(np.argmin(losses))
         point = mean(partial(_loss_and_derivatives, weights))
     return weights / scales, False
 
 
+def _nudges(log_excess: np.ndarray, scales: np.ndarray, n_classes: int) -> Iterator[np.ndarray]:
+    """Changes that rule one class in or out for the row with a feature's huge value, and hardly touch other rows."""
+    for slot in np.flatnonzero(log_excess > np.log(_HUGE)):
+        for number, sign in product(range(n_classes), (1, -1)):
+            change = np.zeros((n_classes, len(scales)))
+            change[number, slot] = sign * 3 * log_excess[slot] / scales[slot]
+            yield change[1:] - change[0]
+
+
+def _parts_of(step: np.ndarray) -> list[np.ndarray]:
+    """Shorter steps, and the step of each class alone, since a huge value may bar the way for just one class."""
+    return [*(length * step for length in _STEP_LENGTHS), *(step * alone[:, None] for alone in np.eye(len(step)))]
+
+
+def _prior_weights(moments: np.ndarray, n_rows: int, n_classes: int, n_features: int) -> np.ndarray:
+    """The weights that come nearest to giving every row the classes' overall shares, although there is no intercept.
+
+    From zero, a Newton step lowers the log odds of a rare class by only about one, and each step is a pass.
+    """
+    shares, means, products = np.split(moments, [n_classes, n_classes + n_features])
+    log_shares = np.log(shares + 0.5 / n_rows)
+    return np.outer(log_shares[1:] - log_shares[0], _solved(products, means))
+
+
 def _newton_step(point: np.ndarray, shape: tuple[int, ...]) -> tuple[float, np.ndarray, float]:
     """The loss at a point, the step to the minimum of its quadratic model, and what that promises to gain."""
     (loss,), gradient, curvature = np.split(point, [1, 1 + np.prod(shape)])
-    curvature = curvature.reshape(len(gradient), -1)
-    units = np.sqrt(np.where(curvature.diagonal() > 0, curvature.diagonal(), 1))
-    step = -np.linalg.lstsq(curvature / units / units[:, None], gradient / units, rcond=_ROUNDING)[0] / units
+    step = -_solved(curvature, gradient)
     return loss, step.reshape(shape), -gradient @ step / 2
 
 
+def _solved(symmetric: np.ndarray, right_side: np.ndarray) -> np.ndarray:
+    """Solve a flattened symmetric system that may be singular and have very unequal scales."""
+    matrix = symmetric.reshape(len(right_side), -1)
+    units = np.sqrt(np.where(matrix.diagonal() > 0, matrix.diagonal(), 1))
+    return np.linalg.lstsq(matrix / units / units[:, None], right_side / units, rcond=_ROUNDING)[0] / units
+
+
 def _mean_over_rows(rows: DataFrame, n_rows: int, scales: np.ndarray, summands: Summands) -> np.ndarray:
     """Each task adds up the vectors that ``summands`` gives for its rows, and Spark adds those up by position."""
 
@@ -91,6 +124,12 @@ def _mean_over_rows(rows: DataFrame, n_rows: int, scales: np.ndarray, summands:
     return np.array([mean for _, mean in sorted(means.collect())])
 
 
+def _moments(n_classes: int, features: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """The rows of each class, the sums of the features and the sums of their products, in one vector."""
+    counts = np.bincount(labels, minlength=n_classes)
+    return np.concatenate([counts, features.sum(axis=0), (features.T @ features).ravel()])
+
+
 def _log_chances(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
     """The logarithm of each class's probability, with a row per class and a column per loan."""
     margins = np.vstack([np.zeros(len(features)), weights @ features.T])

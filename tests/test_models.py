@@ -91,6 +91,25 @@ def test_an_outlier_in_a_telling_feature_does_not_cost_the_regression_that_featu
     assert model.weights[1] == pytest.approx(brute_force.likeliest_weights(features, label)[:, 1], abs=1e-3)
 
 
+@pytest.mark.filterwarnings("ignore:the regression on plane has not converged")
+@pytest.mark.parametrize("outlier", [1e9, 1e200])
+def test_a_stray_class_does_not_let_an_outlier_cost_the_regression_a_feature(spark, outlier):
+    rng = np.random.default_rng(0)
+    features = np.column_stack([rng.normal(5, 1, 3000), np.ones(3000)])
+    label = np.where(np.arange(3000) < 5, 2, rng.random(3000) < 1 / (1 + np.exp(-features @ [2, -10])))
+    examples = examples_of(spark, x=[outlier, *features[:, 0]], y=3001 * [1], label=[1, *label])
+    model = examples.fit(LogisticModel.fit, PLANE)
+    assert model.weights[1] == pytest.approx(brute_force.likeliest_weights(features, label)[:, 1], rel=0.01)
+
+
+def test_a_rare_class_costs_the_regression_few_steps(spark):
+    rng = np.random.default_rng(0)
+    x = rng.normal(size=6000)
+    label = np.where(np.arange(6000) < 5, 2, rng.random(6000) < 1 / (1 + np.exp(-x)))
+    examples = examples_of(spark, x=x, y=6000 * [1], label=label)
+    assert examples.fit(lambda training: LogisticModel.fit(training, max_iterations=6), PLANE).converged
+
+
 def test_a_regression_that_stops_short_says_so(spark):
     examples = examples_of(spark, x=10 * [-1, 1], y=range(20), label=10 * [0, 1])
     with pytest.warns(RuntimeWarning, match="has not converged"):
