@@ -10,6 +10,7 @@ from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from loanrisk.llm.deobfuscation import TRANSDUCERS, Normalized, Transducer
 from loanrisk.llm.frames import per_text
@@ -52,6 +53,19 @@ def find_personal_data(docs: DataFrame, transducers: Sequence[Transducer] = TRAN
     return docs.withColumn("pii_spans", per_text(search, _SPANS))
 
 
+def redact_personal_data(docs: DataFrame, transducers: Sequence[Transducer] = TRANSDUCERS) -> DataFrame:
+    """Rewrite ``text`` with a marker such as ``<email>`` in place of each span of ``find_personal_data``.
+
+    Spans that overlap become one marker, of the kind that starts first. All other characters stay as they were
+    written, look-alikes included. A null text stays null, other columns stay, and an empty table stays empty.
+    """
+
+    def rewrite(texts: pa.Array) -> pa.Array:
+        return pa.array([_redacted(text, find_spans(text, transducers)) for text in texts.to_pylist()], pa.string())
+
+    return docs.withColumn("text", F.when(F.isnotnull("text"), per_text(rewrite, "string")))
+
+
 def find_spans(text: str, transducers: Sequence[Transducer] = TRANSDUCERS) -> list[Span]:
     normalized, spans = Normalized(text, transducers), []
     for kind, detect in DETECTORS.items():
@@ -61,6 +75,15 @@ def find_spans(text: str, transducers: Sequence[Transducer] = TRANSDUCERS) -> li
     return spans
 
 
+def _redacted(text: str, spans: list[Span]) -> str:
+    parts, covered = [], 0
+    for span in sorted(spans, key=lambda span: span.start):
+        if span.start >= covered:
+            parts += [text[covered : span.start], f"<{span.kind}>"]
+        covered = max(covered, span.end)
+    return "".join([*parts, text[covered:]])
+
+
 def _emails(text: str) -> Iterator[tuple[int, int]]:
     """Searching from the ``@`` backwards avoids trying every start in a long word."""
     free_from = 0

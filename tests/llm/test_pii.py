@@ -10,7 +10,8 @@ from hypothesis import strategies as st
 
 from loanrisk.llm import jobs
 from loanrisk.llm.deobfuscation import Normalized
-from loanrisk.llm.pii import find_personal_data, find_spans
+from loanrisk.llm.pii import find_personal_data, find_spans, redact_personal_data
+from tests.llm.corpus import documents
 
 PIECES = [*"@@..  -+(_a1", "25", "256", "1.2.3", "b.c", "4111 1111 1111 1111", "+49 30 123456", "[at]", " two"]
 JUMBLES = st.lists(st.sampled_from([*PIECES, "\u200b", "１", "İ", "😀", " dot ", "ﬁ"]), max_size=25).map("".join)
@@ -90,6 +91,18 @@ def test_odd_rows(odd_docs, no_docs, by_tag):
     assert find_personal_data(no_docs).collect() == []
 
 
+def test_redaction_replaces_the_source_characters_of_identifiers_and_nothing_else(spark, odd_docs, no_docs, by_tag):
+    redacted = {
+        "😀 ﬁve: jo [dot] doe@example.org, or 192[.]0[.]2[.]17": "😀 ﬁve: <email>, or <ip>",
+        "jo@192.0.2.1.example.org; +49 30 123456": "<email>; <phone>",
+        "Ｌｏｏｋ at one dot": "Ｌｏｏｋ at one dot",
+    }
+    rows = sorted(redact_personal_data(documents(spark, redacted)).collect())
+    assert [row.text for row in rows] == list(redacted.values())
+    assert by_tag(redact_personal_data(odd_docs)) == by_tag(odd_docs)
+    assert redact_personal_data(no_docs).isEmpty()
+
+
 def test_the_job_counts_and_digests_the_plain_spans(spark, sample_dir):
     texts = dict(jobs.read_table(spark, sample_dir, "documents").select("doc_id", "text").collect())
     rows = jobs.personal_data(spark, sample_dir).collect()
