@@ -15,12 +15,10 @@ from pyspark.sql import functions as F
 
 from loanrisk.functions.columns import computed_once
 from loanrisk.llm.frames import document_key, lookup, put_back, set_aside, written
+from loanrisk.llm.sparse_joins import sieved, sparse_lookup
 
 _TOKEN = r"[\p{L}\p{M}\p{N}]+"
 
-# The Bloom filter of the benchmark's seeds has at most this many 64-bit words, however large the benchmark is.
-FILTER_WORDS = 2**22
-
 
 @dataclass(frozen=True)
 class SpacedSeeds:
@@ -62,18 +60,20 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds
     test_seeds = written(_seeds(items, "item", seeds).withColumnRenamed("position", "item_position"))
 
     tokenized = rows.select("doc", computed_once(_tokens()).alias("tokens"))
-    hits = lookup(_maybe_among(_seeds(tokenized, "doc", seeds), test_seeds), test_seeds, "seed")
+    promising, _ = sieved(_seeds(tokenized, "doc", seeds), test_seeds, "seed")
+    hits = lookup(promising, test_seeds, "seed")
     alignments = hits.groupBy("doc", "item").agg(F.collect_set(F.expr("position - item_position")).alias("shifts"))
     alignments = written(lookup(written(alignments), items.withColumnRenamed("tokens", "item_tokens"), "item"))
 
-    aligned = lookup(rows.select("doc", "text"), alignments, "doc").withColumn("tokens", computed_once(_tokens()))
+    aligned = sparse_lookup(rows.select("doc", "text"), alignments, "doc")
+    aligned = aligned.withColumn("tokens", computed_once(_tokens()))
     matches = _matched_positions(aligned.withColumn("shift", F.explode("shifts")), seeds)
     overlaps = matches.groupBy("doc").agg(
         F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids"),
         F.size(F.collect_set("position")).cast("long").alias("n_matched"),
     )
     return put_back(
-        lookup(rows, written(overlaps), "doc", "left"),
+        sparse_lookup(rows, written(overlaps), "doc", "left"),
         docs,
         contaminated=F.col("n_matched").isNotNull(),
         item_ids=F.coalesce("item_ids", F.array()),
@@ -102,15 +102,6 @@ def _seeds(tokenized: DataFrame, key: str, seeds: SpacedSeeds) -> DataFrame:
     return placed.selectExpr(key, "position", f"explode(array({', '.join(hashes)})) AS seed").where("seed IS NOT NULL")
 
 
-def _maybe_among(seeds: DataFrame, test_seeds: DataFrame) -> DataFrame:
-    """The seeds that pass a Bloom filter, so that few are shuffled when the test seeds are too many to broadcast."""
-    word = F.pmod("seed", F.lit(FILTER_WORDS)).alias("word")
-    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(seed, {shift}) & 63))" for shift in (40, 46, 52, 58)))
-    words = test_seeds.groupBy(word).agg(F.bit_or(bits).alias("present"))
-    probed = seeds.select("*", word).join(F.broadcast(words), "word")
-    return probed.where(F.col("present").bitwiseAND(bits) == bits).select(seeds.columns)
-
-
 def _matched_positions(aligned: DataFrame, seeds: SpacedSeeds) -> DataFrame:
     """The ``position`` of each document token that equals the item's, within a window with enough such tokens."""
     agreeing = """filter(sequence(shift, shift + size(item_tokens) - 1),

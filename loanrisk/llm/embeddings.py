@@ -15,6 +15,7 @@ from loanrisk.llm.collisions import bucket_entries, in_tiles, neighbourhoods, sh
 from loanrisk.llm.components import smallest_connected, union_find
 from loanrisk.llm.cross_polytope import CrossPolytope
 from loanrisk.llm.frames import digest, lookup, put_back, set_aside, written
+from loanrisk.llm.sparse_joins import sparse_lookup
 
 MIN_COSINE = 0.98
 
@@ -68,7 +69,7 @@ def embedding_duplicates(
     )
     component_id = F.coalesce("component_id", "vec_id")
     return put_back(
-        lookup(rows, written(results), "digest", "left"),
+        sparse_lookup(rows, written(results), "digest", "left"),
         vectors,
         n_links=F.coalesce("n_links", F.lit(0)),
         component_id=component_id,

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanrisk.llm.arrays import text_slices
-from loanrisk.operators.joins import lookup_join
+from loanrisk.operators.joins import lookup_join, measured_bytes
 from loanrisk.runtime.session import configured
 from loanrisk.runtime.workspace import materialize
 
@@ -35,6 +35,11 @@ def written(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def is_small(table: DataFrame) -> bool:
+    """Whether a written table measures small enough for a broadcast."""
+    return measured_bytes(table) <= MAX_BROADCAST_BYTES
+
+
 def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join a written table: as a broadcast if it measures small, else with the hot keys of ``rows`` salted."""
     return lookup_join(rows, table, key, how, max_bytes=MAX_BROADCAST_BYTES)

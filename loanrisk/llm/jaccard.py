@@ -23,6 +23,7 @@ from loanrisk.llm.arrays import SLICE_BYTES, sliced
 from loanrisk.llm.collisions import bucket_entries, in_tiles, neighbourhoods, shared_keys
 from loanrisk.llm.components import union_find
 from loanrisk.llm.frames import digest, lookup, valid_text, written
+from loanrisk.llm.sparse_joins import sparse_lookup
 
 # A neighbourhood is cut into blocks of about this weight: the bytes of each text, plus a fixed amount.
 BLOCK_WEIGHT = 2**19
@@ -62,7 +63,7 @@ def first_of_kind(items: DataFrame, scheme: Scheme) -> DataFrame:
     copied = copied.select(F.struct("high", "low").alias("digest"))
     kinds = written(copied.join(_components(items, scheme, placed.count()), "digest", "full"))
     kind = F.when(F.isnull("root"), F.col("digest")).otherwise(F.expr("struct(root AS high, 0L AS low)"))
-    repeated = written(lookup(placed, kinds, "digest").withColumn("kind", kind))
+    repeated = written(sparse_lookup(placed, kinds, "digest").withColumn("kind", kind))
     firsts = written(repeated.groupBy("kind").agg(F.min("place").alias("first_place")))
     return lookup(repeated, firsts, "kind").select("place", "digest", "first_place")
 
@@ -77,7 +78,7 @@ def _components(items: DataFrame, scheme: Scheme, n_items: int) -> DataFrame:
         return (bucket_entries(batch["node"].to_numpy(), scheme.keys(batch["text"])) for batch in sliced(distinct))
 
     members = written(neighbourhoods(shared_keys(texts.select("node", "text"), entries, n_items * scheme.n_keys)))
-    wanted = lookup(texts, written(members.select("node").distinct()), "node")
+    wanted = sparse_lookup(texts, written(members.select("node").distinct()), "node")
     contents = wanted.groupBy("node").agg(F.min(F.struct("digest", "text")).alias("one")).select("node", "one.*")
     members = written(members.join(contents, "node").withColumn("weight", F.octet_length("text") + _WEIGHT_PER_TEXT))
 

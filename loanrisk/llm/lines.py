@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from loanrisk.functions.columns import computed_once
 from loanrisk.llm.arrays import Packed, odd_factors, offsets_of, row_hashes, shingle_hashes, shingle_sets
-from loanrisk.llm.frames import document_key, has_words, lookup, put_back, set_aside, written
+from loanrisk.llm.frames import document_key, has_words, put_back, set_aside, written
 from loanrisk.llm.jaccard import first_of_kind
+from loanrisk.llm.sparse_joins import sparse_lookup
 
 _EMPTY = np.uint32(2**32 - 1)
 _ATTEMPTS_AT_ONCE = 12
@@ -74,7 +75,7 @@ def _rewritten(docs: DataFrame, scheme: CharacterBands) -> DataFrame:
     removals = first_of_kind(lines, scheme).where("place != first_place").groupBy(F.col("place.doc").alias("doc"))
     removals = written(removals.agg(F.sort_array(F.collect_set("place.number")).alias("removed")))
 
-    rows = lookup(rows, removals, "doc", "left").withColumn("removed", F.coalesce("removed", F.array()))
+    rows = sparse_lookup(rows, removals, "doc", "left").withColumn("removed", F.coalesce("removed", F.array()))
     # Copied into a filter on the result, the split would run again for every line of a document.
     rows = rows.withColumn("lines", computed_once(F.split("text", "\n")))
     kept_lines = F.expr("transform(array_except(sequence(0, size(lines) - 1), removed), number -> lines[number])")

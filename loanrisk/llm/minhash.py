@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanrisk.llm.arrays import Packed, find_words, mix, odd_factors, row_hashes, shingle_hashes, shingle_sets, utf8
-from loanrisk.llm.frames import digest, has_words, lookup, per_text, put_back, set_aside, written
+from loanrisk.llm.frames import digest, has_words, per_text, put_back, set_aside, written
 from loanrisk.llm.jaccard import first_of_kind
+from loanrisk.llm.sparse_joins import sparse_lookup
 
 
 @dataclass(frozen=True)
@@ -96,6 +97,6 @@ def _with_components(docs: DataFrame, scheme: TensoredBands) -> DataFrame:
     rows = set_aside(docs, "doc_id", "text")
     items = rows.where(has_words("text")).select(F.col("doc_id").alias("place"), "text")
     firsts = written(first_of_kind(items, scheme).drop("place").distinct()).withColumn("has_copies", F.lit(True))
-    rows = lookup(rows.withColumn("digest", digest("text")), firsts, "digest", "left")
+    rows = sparse_lookup(rows.withColumn("digest", digest("text")), firsts, "digest", "left")
     rows = rows.withColumn("component_id", F.coalesce("first_place", "doc_id"))
     return rows.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
