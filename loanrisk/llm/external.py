@@ -104,6 +104,13 @@ class ExternalQueue:
         self._head = self._head[:, n_tuples:]
         self._length -= n_tuples
 
+    def drained(self, n_wanted: int) -> Iterator[np.ndarray]:
+        """Pop all tuples in order, at most ``n_wanted`` at a time."""
+        while self._length:
+            tuples = self.peek(n_wanted)
+            self.drop(tuples.shape[1])
+            yield tuples
+
     def _spill(self) -> None:
         merged = _merged(self._in_memory + self._unsorted)
         run = self._scratch.zeros(merged.size, np.int64).reshape(merged.shape)
@@ -132,4 +139,6 @@ class ExternalQueue:
 
 def _merged(parts: list[np.ndarray]) -> np.ndarray:
     tuples = np.concatenate(parts, axis=1)
+    if len(tuples) == 1:
+        return np.sort(tuples)
     return tuples.take(tuples[0].argsort(kind="stable"), axis=1)

@@ -24,6 +24,7 @@ MAX_PREFIX = 2**15
 
 _NEVER = np.iinfo(np.int64).max
 _MIN_BULK, _MAX_BULK = 256, 16384
+_MAX_STEPS_AHEAD, _MAX_PREFIX_AHEAD = 6, 128
 
 
 class Suffixes(NamedTuple):
@@ -190,16 +191,8 @@ def _sweep(
     prefixes = _PrefixInduction(text, n_symbols, max_prefix, scratch)
     rank, n_wanted = 0, _MIN_BULK
     while len(queue):
-        keys, values = queue.peek(n_wanted)
-        buckets, starts = keys >> 32, values >> 16
-        targets = direction * text[starts - 1]
-        targets[(targets < buckets) | (starts == 0)] = _NEVER
-        # Tuples can be popped together as long as none of them pushes one that would come between them.
-        n_popped = np.count_nonzero(buckets <= np.minimum.accumulate(targets))
-        queue.drop(n_popped)
-        buckets, starts, common = buckets[:n_popped], starts[:n_popped], values[:n_popped].astype(np.uint16)
-
-        sources = (targets[:n_popped] != _NEVER).nonzero()[0]
+        buckets, starts, common, targets, n_ahead = _pop_bulk(text, queue, n_wanted, direction, max_prefix)
+        n_popped, sources = len(starts), (targets != _NEVER).nonzero()[0]
         pushed = np.sort(targets[sources] << 32 | sources)
         sources, targets = pushed & 0xFFFFFFFF, pushed >> 32
         if len(sources) == n_popped and targets[-1] == buckets[0] and _is_past(queue, buckets[0]):
@@ -208,7 +201,7 @@ def _sweep(
             buckets = targets = np.full(n_popped, buckets[0])
         induced = prefixes.advance(rank, buckets, starts, common, sources, targets // direction)
         tuples = _tuples(targets, sources + (rank + 1), starts[sources] - 1, induced)
-        queue.push(tuples[:, len(sources) - len(pushed) :])
+        queue.push(tuples[:, len(sources) - len(pushed) + n_ahead :])
 
         is_output = buckets & 1 == 0 if upwards else slice(None)
         all_starts.append(starts[is_output])
@@ -218,6 +211,63 @@ def _sweep(
     return Suffixes(all_starts.finish(), all_common.finish())
 
 
+def _pop_bulk(
+    text: np.ndarray, queue: ExternalQueue, n_wanted: int, direction: np.int64, max_prefix: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, int]:
+    """The buckets, starts, common prefixes and targets of the next suffixes, and how many of them were never queued.
+
+    With many symbols, a bulk soon pushes a suffix that belongs in its own midst. Ending it there would leave a few
+    hundred tuples a turn, so such suffixes are put in place at once and compared with the one before them, unless
+    ``max_prefix`` makes that comparison too long.
+    """
+    keys, values = queue.peek(n_wanted)
+    buckets, starts = keys >> 32, values >> 16
+    targets = _targets(text, buckets, starts, direction)
+    ahead, horizon = None, targets.min()
+    if buckets[0] < horizon < buckets[-1] and max_prefix <= _MAX_PREFIX_AHEAD:
+        near = (targets < buckets[-1]).nonzero()[0]
+        ahead, horizon = _induced_ahead(text, buckets[near], starts[near], direction, buckets[-1])
+    n_popped = buckets.searchsorted(horizon, "right")
+    queue.drop(n_popped)
+    bulk = buckets[:n_popped], starts[:n_popped], values[:n_popped].astype(np.uint16), targets[:n_popped]
+    if ahead is None:
+        return *bulk, 0
+
+    places = buckets.searchsorted(ahead[0], "right") + np.arange(ahead.shape[1])
+    was_queued = np.ones(n_popped + len(places), bool)
+    was_queued[places] = False
+    buckets, starts, common, targets = merged = [np.empty(len(was_queued), column.dtype) for column in bulk]
+    for column, queued, induced in zip(merged, bulk, (*ahead, 0, _targets(text, *ahead, direction))):
+        column[was_queued], column[places] = queued, induced
+    common[places] = _common_prefixes(text, starts[places], starts[places - 1], 0, max_prefix)
+    return buckets, starts, common, targets, len(places)
+
+
+def _targets(text: np.ndarray, buckets: np.ndarray, starts: np.ndarray, direction: np.int64) -> np.ndarray:
+    """The bucket into which each suffix pushes the one before it, if that one's turn is still to come."""
+    targets = direction * text[starts - 1]
+    return np.where((targets < buckets) | (starts == 0), _NEVER, targets)
+
+
+def _induced_ahead(
+    text: np.ndarray, buckets: np.ndarray, starts: np.ndarray, direction: np.int64, horizon: int
+) -> tuple[np.ndarray, int]:
+    """The buckets and starts, in order, of all that suffixes in order induce in the buckets before ``horizon``.
+
+    A chain of pushes that is too long to follow brings the horizon nearer, so that is returned too.
+    """
+    known = given = np.array([buckets, starts, np.zeros_like(starts)])
+    for n_steps in range(1, _MAX_STEPS_AHEAD + 1):
+        targets = _targets(text, known[0], known[1], direction)
+        induced = np.array([targets, known[1] - 1, known[2] + 1]).compress(targets < horizon, axis=1)
+        if given.size + induced.size == known.size:
+            break
+        known = np.concatenate([given, induced], axis=1)
+        known = known.take(known[0].argsort(kind="stable"), axis=1)
+    horizon = known[0].min(where=known[2] == n_steps, initial=horizon)
+    return known[:2].compress((known[2] > 0) & (known[0] < horizon), axis=1), horizon
+
+
 def _is_past(queue: ExternalQueue, bucket: int) -> bool:
     return not len(queue) or queue.peek(_MIN_BULK)[0, 0] >> 32 > bucket
 

@@ -6,9 +6,11 @@ Shards cut by position would miss repeats between them, so they are cut by conte
    equal anchors, so a window whose anchor no other document has cannot be a repeat and is not sent anywhere.
 2. All other windows go to the shard of the first document with their anchor. Neighbouring windows mostly agree on
    that document, so whole passages travel as single pieces.
-3. Each shard is sorted by external induced sorting. Suffixes with a long enough common prefix are the copies of one
+3. A shared anchor does not make a shared window, so a shard cuts off the bytes that lie only in windows whose own
+   hash occurs once. That frees the copies of a passage from their surroundings, and equal pieces are stored once.
+4. Each shard is sorted by external induced sorting. Suffixes with a long enough common prefix are the copies of one
    window, and all but those of the smallest ``doc_id`` are repeats. Hashes only route; bytes decide.
-4. A passage that is too popular for one shard is spread over several. The few windows that each of those would
+5. A passage that is too popular for one shard is spread over several. The few windows that each of those would
    keep are then compared with each other.
 """
 
@@ -24,9 +26,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loanrisk.llm.arrays import gathered, mix, offsets_of, ranges, runs, sliced, utf8, window_hashes
+from loanrisk.llm.arrays import gathered, mix, odd_factors, offsets_of, ranges, runs, sliced, utf8, window_hashes
 from loanrisk.llm.collisions import shared_keys
-from loanrisk.llm.external import Scratch, Spool
+from loanrisk.llm.external import ExternalQueue, Scratch, Spool
 from loanrisk.llm.frames import document_key, lookup, put_back, set_aside, written
 from loanrisk.llm.induced_sort import sort_suffixes
 from loanrisk.operators.joins import salted_join
@@ -40,6 +42,7 @@ MEMORY_ITEMS = 2**20
 _NO_DOCUMENT = np.iinfo(np.int64).max
 _STRETCHES_AT_ONCE = 2**18
 _PIECES_AT_ONCE = 512
+_HASHES_AT_ONCE = 2**14
 
 _DOC = "struct(doc_id, variant) AS doc"
 _STRETCH = "doc_id long, variant long, start int, n_windows int"
@@ -172,10 +175,14 @@ class _Shard(NamedTuple):
     holders: np.ndarray
     pieces: np.ndarray
 
+    def in_batches(self) -> Iterator[np.ndarray]:
+        return (self.pieces[first : first + _PIECES_AT_ONCE] for first in range(0, len(self.pieces), _PIECES_AT_ONCE))
+
 
 def _judge_shard(batches: Iterator[pa.RecordBatch], min_bytes: int, scratch: Scratch) -> Iterator[pa.RecordBatch]:
     """Stretches of repeated windows, and with their bytes as ``contested`` those that spread pieces would keep."""
     shard = _spooled(batches, min_bytes, scratch)
+    shard = _spooled(_trimmed(shard, min_bytes, scratch), min_bytes, scratch)
     suffixes = sort_suffixes(shard.text, min_bytes, scratch)
     groups, first_holders = scratch.zeros(len(shard.text), np.int32), scratch.zeros(len(shard.text), np.int64)
     n_groups = 0
@@ -186,8 +193,7 @@ def _judge_shard(batches: Iterator[pa.RecordBatch], min_bytes: int, scratch: Scr
         np.minimum.at(first_holders, numbers, shard.holders[starts])
         n_groups = numbers[-1] + 1
 
-    for first in range(0, len(shard.pieces), _PIECES_AT_ONCE):
-        pieces = shard.pieces[first : first + _PIECES_AT_ONCE]
+    for pieces in shard.in_batches():
         offsets = ranges(pieces["offset"], pieces["n_windows"])
         owners = np.repeat(np.arange(len(pieces)), pieces["n_windows"])
         is_repeat = first_holders[groups[offsets]] < pieces["doc_id"][owners]
@@ -229,6 +235,50 @@ def _spooled(batches: Iterator[pa.RecordBatch], min_bytes: int, scratch: Scratch
     return _Shard(text.finish(), holders.finish(), pieces.finish())
 
 
+def _trimmed(shard: _Shard, min_bytes: int, scratch: Scratch) -> Iterator[pa.RecordBatch]:
+    """The parts of the pieces that windows with a possible copy cover, ordered so that equal parts are adjacent."""
+    may_repeat, queue = _may_repeat(shard, min_bytes, scratch), ExternalQueue(scratch)
+    for pieces in shard.in_batches():
+        offsets = ranges(pieces["offset"], pieces["n_windows"])
+        is_kept = may_repeat[offsets]
+        offsets, owners = offsets[is_kept], np.repeat(np.arange(len(pieces)), pieces["n_windows"])[is_kept]
+        # Overlapping windows stay in one part, so that the parts are never longer than their piece.
+        firsts, lengths = runs(owners, np.cumsum(np.diff(offsets, prepend=0) > min_bytes))
+        n_windows = offsets[firsts + lengths - 1] - offsets[firsts] + 1
+        parts, offsets = pieces[owners[firsts]], offsets[firsts]
+        parts["start"] += offsets - parts["offset"]
+        parts["offset"], parts["n_windows"] = offsets, n_windows
+        heads = shard.text[offsets[:, None] + np.arange(min_bytes)]
+        keys = (heads @ odd_factors(0, min_bytes)).view(np.int64) + n_windows
+        queue.push(np.array([keys, *(parts[name] for name in _PIECE.names)])[:, keys.argsort()])
+
+    for _, *given, offsets, n_windows in queue.drained(_PIECES_AT_ONCE):
+        texts = [shard.text[start:end].tobytes() for start, end in zip(offsets, offsets + n_windows + min_bytes - 1)]
+        yield pa.record_batch({**dict(zip(_PIECE.names, given)), "text": pa.array(texts, pa.large_binary())})
+
+
+def _may_repeat(shard: _Shard, min_bytes: int, scratch: Scratch) -> np.ndarray:
+    """For each offset, whether its window may have a copy: by its hash, in an equal piece, or in another shard."""
+    may_repeat, queue = scratch.zeros(len(shard.text), bool), ExternalQueue(scratch)
+    offset_mask = 2 ** len(shard.text).bit_length() - 1
+    for block in scratch.blocks(len(shard.text) - min_bytes + 1):
+        hashes = window_hashes(shard.text[block.start : block.stop + min_bytes - 1].astype(np.uint64), min_bytes)
+        keys = hashes.view(np.int64) & ~offset_mask | np.arange(block.start, block.stop)
+        queue.push(np.sort(keys)[None])
+
+    keys = np.zeros(0, np.int64)
+    for (popped,) in queue.drained(_HASHES_AT_ONCE):
+        keys = np.concatenate([keys[-1:], popped])
+        twins = np.flatnonzero((keys[1:] ^ keys[:-1]) & ~offset_mask == 0)
+        may_repeat[keys[twins] & offset_mask] = may_repeat[keys[twins + 1] & offset_mask] = True
+
+    for pieces in shard.in_batches():
+        whole = pieces[(pieces["spread"] > 0) | (pieces["doc_id"] > shard.holders[pieces["offset"]])]
+        whole = whole[runs(whole["offset"])[0]]
+        may_repeat[ranges(whole["offset"], whole["n_windows"])] = True
+    return may_repeat
+
+
 def _lost_contests(contested: DataFrame, min_bytes: int) -> DataFrame:
     """The windows that came first in their own shard but not in all. Each shard enters one document per window."""
     windows = contested.withColumn("step", F.explode(F.sequence(F.lit(0), F.col("n_windows") - 1))).select(

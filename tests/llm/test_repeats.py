@@ -6,13 +6,15 @@ import random
 import tracemalloc
 from itertools import groupby
 from os.path import commonprefix
+from unittest import mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from loanrisk.llm import jobs
+from loanrisk.llm import jobs, repeats
 from loanrisk.llm.external import ExternalQueue, Scratch
 from loanrisk.llm.induced_sort import sort_suffixes
 from loanrisk.llm.repeats import remove_repeats
@@ -42,6 +44,19 @@ def assert_like_brute_force(result, width):
         assert ([edge for span in row.removed_spans for edge in span], row.kept_bytes) == (list(edges), kept)
 
 
+def assert_shard_like_brute_force(rows, width, scratch):
+    """Judge rows of id and text as the pieces of one shard."""
+    pieces = [
+        {"doc_id": doc_id, "variant": number, "start": 0, "spread": False, "text": text.encode()}
+        for number, (doc_id, text) in enumerate(rows)
+    ]
+    found = [np.zeros(len(piece["text"]), bool) for piece in pieces]
+    for batch in repeats._judge_shard(iter([pa.RecordBatch.from_pylist(pieces)]), width, scratch):
+        for stretch in batch.to_pylist():
+            found[stretch["variant"]][stretch["start"] :][: stretch["n_windows"] + width - 1] = True
+    assert [list(removed) for removed in found] == [list(removed) for removed, _ in removed_bytes(rows, width)]
+
+
 @settings(deadline=None, max_examples=60, derandomize=True, database=None)
 @given(parts=REPETITIVE_TEXTS, max_prefix=st.integers(1, 60), capacity=st.sampled_from([16, 10_000]))
 def test_suffixes_and_common_prefixes_equal_those_of_plain_sorting(tmp_path_factory, parts, max_prefix, capacity):
@@ -53,6 +68,52 @@ def test_suffixes_and_common_prefixes_equal_those_of_plain_sorting(tmp_path_fact
     assert list(result.common[1:-1]) == [len(commonprefix(pair)[:max_prefix]) for pair in zip(suffixes, suffixes[1:])]
 
 
+def test_a_text_of_many_symbols_is_sorted_in_few_turns():
+    rng = np.random.default_rng(0)
+    passage, slope = rng.integers(5000, size=30_000), np.arange(100, 200)
+    text = np.concatenate([passage, slope, slope[::-1], np.full(40, 150), passage, slope]).astype(np.int32)
+    with mock.patch.object(ExternalQueue, "drop", autospec=True, side_effect=ExternalQueue.drop) as drop:
+        result = sort_suffixes(text, 25, Scratch(None), 5000)
+    assert drop.call_count < 300
+
+    assert sorted(result.starts) == list(range(len(text)))
+    ranks = np.append(np.argsort(result.starts), -1)
+    assert list(np.lexsort((ranks[1:], text))) == list(result.starts)
+    heads = [text[start : start + 25].tolist() for start in result.starts]
+    assert list(result.common[1:-1]) == [len(commonprefix(pair)) for pair in zip(heads, heads[1:])]
+
+
+def test_a_shard_sorts_a_passage_once_and_without_its_surroundings():
+    rng = random.Random(0)
+    phrase, passage = rng.randbytes(15).hex(), rng.randbytes(100).hex()
+    marks = [chr(code) for code in range(ord("A"), ord("Z") + 1)]
+    middles = [f"{mark}{passage if number % 2 else phrase}{mark}" for number, mark in enumerate(marks)]
+    texts = [rng.randbytes(20).hex() + middle + rng.randbytes(20).hex() for middle in middles]
+    with mock.patch.object(repeats, "sort_suffixes", wraps=sort_suffixes) as sort:
+        assert_shard_like_brute_force(list(enumerate(texts)), 50, Scratch(None))
+    assert sort.call_args.args[0].tobytes() == passage.encode()
+
+
+@settings(deadline=None, max_examples=60, derandomize=True, database=None)
+@given(
+    rows=st.lists(st.tuples(st.integers(-2, 4), st.text("abé", min_size=7, max_size=40)), min_size=1, max_size=8),
+    width=st.integers(1, 7),
+    capacity=st.sampled_from([64, 10_000]),
+)
+def test_trimming_a_shard_loses_no_repeat(tmp_path_factory, rows, width, capacity):
+    scratch = Scratch(str(tmp_path_factory.getbasetemp()), capacity)
+    assert_shard_like_brute_force(rows, width, scratch)
+    assert_shard_like_brute_force([*rows, (1, rows[0][1])], width, scratch)
+
+
+def test_windows_with_equal_hashes_are_told_apart_by_their_bytes():
+    rng = random.Random(0)
+    passage = prose(rng, 60)
+    texts = [passage, prose(rng, 60), reworded(rng, passage, 2)]
+    with mock.patch.object(repeats, "window_hashes", lambda values, width: values[width - 1 :] * 0):
+        assert_shard_like_brute_force(list(enumerate(texts)), 50, Scratch(None))
+
+
 def test_a_queue_that_spills_pops_in_the_order_of_a_heap(tmp_path):
     rng, queue, heap = np.random.default_rng(0), ExternalQueue(Scratch(str(tmp_path), 32)), []
     for keys in np.sort(rng.permutation(3000).reshape(-1, 30)):
